@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions import ColumnOrName
+from rollbook.functions import ColumnOrName, as_column
 
 
 def full_name() -> Column:
@@ -14,15 +14,22 @@ def full_name() -> Column:
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
-    """``text`` with the letters A to Z, and only those, in lower case."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """``text`` with the letters A to Z, and only those, in lower case.
+
+    Translating is slow, and looking first spares it for the many texts without a capital.
+    """
+    text = as_column(text)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def clean_address(email: ColumnOrName) -> Column:
     """An email address without surrounding spaces and with A to Z in lower case."""
-    return ascii_lower(F.trim(email))
+    return F.trim(ascii_lower(email))
 
 
 def clean_name(name: ColumnOrName) -> Column:
     """A name in Unicode lower case, without surrounding or repeated spaces."""
-    return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
+    name = as_column(name)
+    single_spaced = F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
+    return F.lower(F.trim(single_spaced))

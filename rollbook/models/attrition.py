@@ -73,12 +73,12 @@ def _staff_on(
         )
         .where(F.col("posts") > 0)
     )
-    latest = [F.max_by(name, "from_date").alias(name) for name in ("salary", "gained", "years_observed")]
+    pay_facts = ("salary", "gained", "years_observed")
     pay = (
         known(raise_history(salaries.where(F.col("from_date") <= max(outlooks))))
         .where(started)
         .groupBy("emp_no", "day")
-        .agg(*latest)
+        .agg(*[F.max_by(name, "from_date").alias(name) for name in pay_facts])
     )
     hires = employees.select("emp_no", "hire_date")
     return staff.join(pay, ["emp_no", "day"], "left").join(hires, "emp_no", "left")

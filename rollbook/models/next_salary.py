@@ -80,8 +80,8 @@ def _features() -> Column:
     """The wait for the raise, what the person's own pace makes of it, and the last surprise."""
     wait = days_between("from_date", "next_date") / DAYS_PER_YEAR
     evidence = F.col("years_observed") + PRIOR_YEARS
-    own_pace = F.try_divide("gained", "years_observed")
-    surprise = F.when(is_plausible(F.col("log_raise")), F.col("log_raise") - own_pace * F.col("years"))
+    usual_raise = F.try_divide("gained", "years_observed") * F.col("years")
+    surprise = F.when(is_plausible(F.col("log_raise")), F.col("log_raise") - usual_raise)
     return array_to_vector(
         F.array(
             wait,

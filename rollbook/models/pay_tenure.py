@@ -31,7 +31,11 @@ def pay_tenure_regression(
         snapshot(salaries, as_of)
         .where(salary.isNotNull())
         .groupBy("emp_no")
-        .agg(F.count("*").alias("n"), F.sum(salary).alias("y"), F.sum(wide(salary * salary)).alias("yy"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(salary).alias("y"),
+            F.sum(wide(salary * salary)).alias("yy"),
+        )
     )
     people = pay.join(employees.where(F.col("hire_date").isNotNull()), "emp_no")
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import clean_name
 from rollbook.operators.components import links_to_lowest
-from rollbook.operators.similarity import edits_up_to_one, within_one_edit
+from rollbook.operators.similarity import is_within_one_edit, within_one_edit
 from rollbook.plans.school.design import STAND_IN_BIRTH_DATE, personal_address
-from rollbook.sources import files
 from rollbook.sources.inputs import read_table
 from rollbook.sources.tables import concurrently, publish_all
 from rollbook.sources.workspace import materialize, new_folder
@@ -52,7 +51,8 @@ class MatchModel:
     def probability(self, pattern: Pattern) -> float:
         """The probability that two records with these levels are one person."""
         evidence = [key for key in zip(LEVELS, pattern, strict=True) if key[1] != MISSING]
-        odds = self.prior_odds * prod(self.same_person[key] / self.strangers[key] for key in evidence)
+        ratios = [self.same_person[key] / self.strangers[key] for key in evidence]
+        odds = self.prior_odds * prod(ratios)
         return odds / (1 + odds)
 
     @classmethod
@@ -147,7 +147,8 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     def side(end: str, name: str) -> DataFrame:
         return records.select(F.col("record").alias(end), F.struct(*records.columns).alias(name))
 
-    return equal.union(misspelled).distinct().join(side("a", "one"), "a").join(side("b", "other"), "b")
+    pairs = equal.union(misspelled).distinct()
+    return pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -171,7 +172,7 @@ def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.where(one["student_no"] != other["student_no"]).select(
         F.least(one["student_no"], other["student_no"]).alias("student_no_a"),
         F.greatest(one["student_no"], other["student_no"]).alias("student_no_b"),
-        level("name", one_edit=edits_up_to_one(one["name"], other["name"]) == 1).alias("name"),
+        level("name", one_edit=is_within_one_edit(one["name"], other["name"])).alias("name"),
         level("address", same_mailbox=one["mailbox"] == other["mailbox"]).alias("email"),
         level("birth_date").alias("birth_date"),
     )

@@ -1,4 +1,4 @@
-"""First-come admission of whole batches under a unique key."""
+"""Admitting batches of rows whole or not at all, first come first served."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,9 +8,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.operators.duplicates import repeated
-from rollbook.operators.joins import skew_join
+from rollbook.operators.constraints import REASON, RowRules, accepted, conform
+from rollbook.operators.duplicates import COPIES, count_copies, repeated
+from rollbook.operators.joins import flag_matches, skew_join
 from rollbook.operators.ordered_blocks import (
     as_one_block,
     cut_into_blocks,
@@ -21,6 +23,49 @@ from rollbook.operators.tasks import TASK_ROWS, runs_in_tasks
 from rollbook.sources.workspace import materialize
 
 
+def judge_batches(
+    incoming: DataFrame, batch: str, rules: RowRules, stored: DataFrame, key: Sequence[str] = ()
+) -> DataFrame:
+    """Each batch's ``row_count`` and ``verdict`` when they are offered to ``stored`` in order.
+
+    A batch is ``invalid`` if a row breaks ``rules``. Under a primary ``key``, whose parts the rules
+    must require, it is a ``duplicate_key`` if it has a key twice, or one that is stored or came
+    with an earlier admitted batch. Every other batch is ``admitted``.
+    """
+    faulty = F.bool_or(rules.first_fault().isNotNull())
+    batches = incoming.groupBy(batch).agg(
+        F.count("*").alias("row_count"),
+        F.when(faulty, "invalid").otherwise("admitted").alias("verdict"),
+    )
+    if not key:
+        return batches
+
+    claim = StructType([incoming.schema[batch], *(stored.schema[part] for part in key)])
+    well_formed = conform(accepted(with_batch_reason(incoming, batch, batches)), claim)
+    claims = materialize(count_copies(well_formed, claim.names))
+    wanted = claims.select(*key).distinct()
+    taken = skew_join(stored, wanted, key, "left_semi").select(*key).distinct()
+    clashing = materialize(
+        flag_matches(claims, taken, key, "_taken")
+        .where(F.col("_taken") | (F.col(COPIES) > 1))
+        .select(batch)
+        .distinct()
+    )
+    contenders = skew_join(claims, clashing, [batch], "left_anti")
+    duplicates = clashing.union(outbid_batches(contenders, batch, key))
+    verdict = F.when(F.col("_duplicate"), "duplicate_key").otherwise(F.col("verdict"))
+    return flag_matches(batches, duplicates, [batch], "_duplicate").select(
+        batch, "row_count", verdict.alias("verdict")
+    )
+
+
+def with_batch_reason(incoming: DataFrame, batch: str, verdicts: DataFrame) -> DataFrame:
+    """Add ``reason``: the verdict on the row's batch, or null if that was admitted."""
+    turned_away = verdicts.where(F.col("verdict") != "admitted")
+    reasons = turned_away.select(batch, F.col("verdict").alias(REASON))
+    return skew_join(incoming, reasons, [batch], "left").select(*incoming.columns, REASON)
+
+
 def outbid_batches(
     claims: DataFrame, batch: str, keys: Sequence[str], task_rows: int = TASK_ROWS
 ) -> DataFrame:

@@ -72,11 +72,13 @@ def refused(validated: DataFrame) -> DataFrame:
     return validated.where(F.col(REASON).isNotNull())
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Bring ``rows`` into ``schema`` by column name.
+def conform(rows: DataFrame, schema: StructType, columns: Sequence[str] = ()) -> DataFrame:
+    """Bring ``rows`` into ``schema`` by their column names, or by position as ``columns``.
 
     Columns that ``rows`` lacks are null, and so is date text not written as YYYY-MM-DD.
     """
+    if columns:
+        rows = rows.toDF(*columns)
 
     def value(target: StructField) -> Column:
         if target.name not in rows.columns:

@@ -1,11 +1,12 @@
-"""Keeping many-to-many joins linear.
+"""A separate route for the few keys that have very many rows.
 
 Pairing a person's assignments with their pay records is cheap for real careers. A placeholder
 number or a repeated load can put millions of rows of both tables under one key, and no way of
-splitting tasks helps against that many pairs. Such keys take a route that forms no pairs.
+splitting tasks helps against that many pairs. Such keys take a route that forms no pairs, and
+all other keys are spared its extra shuffles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +15,44 @@ from rollbook.operators.joins import skew_join
 from rollbook.sources.workspace import materialize
 
 CROWD_ROWS = 32
+# Up to this many crowded keys become a filter; more are joined as a table.
+LISTED_KEYS = 2_000
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+Route = Callable[..., DataFrame]
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys on more than CROWD_ROWS rows, or None if there are none.
+def find_crowds(rows: DataFrame, key: str) -> Split | None:
+    """Look for keys on more than CROWD_ROWS rows; ``key`` is a whole number and never null.
 
-    They are written out so that Spark knows their size, and broadcasts them if they are few.
+    Returns a function that splits any table into its ordinary and its crowded keys, or None if no
+    key is crowded.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > CROWD_ROWS).select(key)
-    return None if crowded.isEmpty() else materialize(crowded)
+    keys = rows.groupBy(key).count().where(F.col("count") > CROWD_ROWS).select(key)
+    listed = sorted(value for (value,) in keys.take(LISTED_KEYS + 1))
+    if not listed:
+        return None
+    if len(listed) <= LISTED_KEYS:
+        is_crowded = F.expr(f"`{key}` IN ({', '.join(f'{value:d}' for value in listed)})")
+        return lambda table: (table.where(~is_crowded), table.where(is_crowded))
+    keys = materialize(keys)
+    return lambda table: (
+        skew_join(table, keys, [key], "left_anti"),
+        skew_join(table, keys, [key], "left_semi"),
+    )
 
 
 def by_crowding(
-    left: DataFrame, right: DataFrame, key: str, ordinary: Combine, crowded: Combine
+    tables: Sequence[DataFrame], key: str, ordinary: Route, crowded: Route
 ) -> DataFrame:
-    """Combine two tables with ``crowded`` for keys that crowd ``left``, else with ``ordinary``.
+    """Apply ``crowded`` to the keys that crowd the first table and ``ordinary`` to all others.
 
-    ``ordinary`` can join freely, as each right row meets at most CROWD_ROWS left rows. Pass the
-    smaller table as ``left``, because its keys are counted first.
+    Both receive their share of every table. ``ordinary`` can join and use windows freely, since a
+    key has at most CROWD_ROWS rows in the first table. That table is read an extra time to count
+    its keys, so it should be the smallest.
     """
-    keys = crowded_keys(left, key)
-    if keys is None:
-        return ordinary(left, right)
-
-    def sides(how: str) -> list[DataFrame]:
-        return [skew_join(side, keys, [key], how) for side in (left, right)]
-
-    return ordinary(*sides("left_anti")).unionByName(crowded(*sides("left_semi")))
+    split = find_crowds(tables[0], key)
+    if split is None:
+        return ordinary(*tables)
+    ordinary_shares, crowded_shares = zip(*map(split, tables), strict=True)
+    return ordinary(*ordinary_shares).unionByName(crowded(*crowded_shares))

@@ -1,15 +1,16 @@
 """Finding and resolving repeated rows and keys.
 
-All of these aggregate where a window would be the obvious choice. Copies then collapse before
-the shuffle, and a key with a billion rows costs no more than any other.
+Keys with many rows are aggregated and never put through a window. Their copies then collapse
+before the shuffle, so that no task has to hold them all.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import REASON
+from rollbook.operators.constraints import REASON, accepted, refused
+from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import repeat_rows, spread_range
 from rollbook.operators.joins import flag_matches, skew_join
 
@@ -55,19 +56,35 @@ def rows_not_kept(rows: DataFrame, kept: DataFrame, keys: Sequence[str]) -> Data
     return repeat_rows(variants.select(*rows.columns, surplus), COPIES)
 
 
-def enforce_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``reason`` to the rows that cannot be stored under the non-null primary key ``keys``.
+def enforce_key(validated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Among rows that have no ``reason`` yet, give one to those that break the primary key.
 
     Of identical rows one passes and the others are a ``surplus_copy``. Rows that share a key but
     differ are all a ``conflicting_key``, since nothing tells which of them is right.
     """
-    marked = flag_matches(rows, repeated(rows, keys), keys, "_shared")
-    variants = count_copies(marked.where("_shared"), rows.columns)
-    variants = flag_matches(variants, repeated(variants, keys), keys, "_conflict")
-    reason = F.when(F.col("_conflict"), "conflicting_key").when(F.col("_copy") > 1, "surplus_copy")
-    shared = spread_range(variants, 1, COPIES, "_copy").select(*rows.columns, reason.alias(REASON))
-    alone = marked.where(~F.col("_shared")).drop("_shared")
-    return alone.unionByName(shared, allowMissingColumns=True)
+    columns = [name for name in validated.columns if name != REASON]
+    key_fault = F.when(F.col("_conflict"), "conflicting_key").when(
+        F.col("_copy") > 1, "surplus_copy"
+    )
+    verdict = [*columns, F.coalesce(REASON, key_fault).alias(REASON)]
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        rivals = Window.partitionBy(*keys, REASON).orderBy(*columns)
+        all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = rows.withColumns(
+            {"_copy": F.row_number().over(rivals), "_variant": F.dense_rank().over(rivals)}
+        )
+        differ = F.max("_variant").over(all_rivals) > 1
+        return ranked.withColumn("_conflict", differ).select(verdict)
+
+    def by_aggregates(rows: DataFrame) -> DataFrame:
+        variants = count_copies(accepted(rows), columns).withColumn(REASON, F.lit(None))
+        variants = flag_matches(variants, repeated(variants, keys), keys, "_conflict")
+        judged = spread_range(variants, 1, COPIES, "_copy").select(verdict)
+        return judged.union(refused(rows).select(*columns, REASON))
+
+    hashed = validated.withColumn("_key", F.xxhash64(*keys))
+    return by_crowding([hashed], "_key", by_window, by_aggregates)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

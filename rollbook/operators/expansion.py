@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnOrName, as_column
 
-CHUNK_ROWS = 10_000
+CHUNK_ROWS = 1_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def explode_range(
@@ -19,22 +21,23 @@ def explode_range(
     return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last)))
 
 
-def spread_range(
-    rows: DataFrame, first: int, last: str, name: str, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
+def spread_range(rows: DataFrame, first: int, last: str, name: str) -> DataFrame:
     """Like ``explode_range``, for ranges of any length.
 
     Long ranges are cut into chunks, which are spread over the cluster before they are expanded.
-    The partition count is fixed because chunks are tiny until then, and adaptive execution
-    would merge them into one task again.
+    Chunks grow with the square root of the range, so neither they nor their list gets large. The
+    partition count is fixed because adaptive execution would merge the tiny rows into one task.
     """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     start, end = F.lit(first).cast("bigint"), F.col(last).cast("bigint")
+    step = F.greatest(F.ceil(F.sqrt(end - start)), F.lit(CHUNK_ROWS))
     chunks = (
         rows.where(start <= end)
-        .withColumn("_chunk", F.explode(F.sequence(start, end, F.lit(chunk_rows))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_chunk")
+        .withColumn("_chunk", F.explode(F.sequence(start, end, step)))
+        .repartition(tasks, *rows.columns, "_chunk")
     )
-    chunk_end = F.least(F.col("_chunk") + (chunk_rows - 1), end)
+    chunk_end = F.least(F.col("_chunk") + step - 1, end)
     return chunks.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
 
 

@@ -17,8 +17,7 @@ _CELL_LEVELS = 22
 def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row per left and right period of a key that share a day, dated by the shared days."""
     return by_crowding(
-        left.where(has_days()),
-        right.where(has_days()),
+        [left.where(has_days()), right.where(has_days())],
         key,
         ordinary=lambda few, others: _join_and_filter(few, others, key),
         crowded=lambda many, others: _join_by_cells(many, others, key),
@@ -81,8 +80,7 @@ def yearly_overlap_totals(
     ``value``. ``days`` and ``day_total`` do the same with each pair weighted by those days.
     """
     parts = by_crowding(
-        left.where(has_days()),
-        right.where(has_days() & F.col(value).isNotNull()),
+        [left.where(has_days()), right.where(has_days() & F.col(value).isNotNull())],
         key,
         ordinary=lambda few, others: _parts_from_pairs(few, others, key, group, value),
         crowded=lambda many, others: _parts_from_running_sums(many, others, key, group, value),

@@ -4,7 +4,7 @@ Every window here runs over rows already reduced to one per key and point in tim
 therefore bounds what a task receives, however many rows a key has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,8 @@ _WORD_BITS = 64
 
 def _start_days(periods: DataFrame, key: str) -> DataFrame:
     """Per key and start day: the rows, their last end, and the last end of all earlier starts."""
-    earlier = Window.partitionBy(key).orderBy("from_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(key).orderBy("from_date")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     return (
         periods.groupBy(key, "from_date")
         .agg(F.max("to_date").alias("to_date"), F.count("*").alias("starting"))
@@ -136,29 +137,32 @@ def count_covering(spans: DataFrame, keys: Sequence[str], member: str) -> DataFr
     )
 
 
-def net_changes(spans: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
-    """Per key and ``point``, by how much the total of the spans over that point changes.
-
-    A span runs from ``first`` to ``last`` and costs two rows however long it is.
-    """
+def _net_changes(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and ``point``, by how much the total of the spans over that point changes."""
 
     def change(point: Column, sign: int) -> Column:
-        signed = [(value if sign > 0 else -value).alias(name) for name, value in measures.items()]
+        signed = [(sign * F.col(name)).alias(name) for name in measures]
         return F.struct(point.alias("point"), *signed)
 
     return (
         spans.where(F.col("first") <= F.col("last"))
-        .select(key, F.inline(F.array(change(F.col("first"), 1), change(F.col("last") + 1, -1))))
-        .groupBy(key, "point")
+        .select(*keys, F.inline(F.array(change(F.col("first"), 1), change(F.col("last") + 1, -1))))
+        .groupBy(*keys, "point")
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
 
 
-def totals_at_every_point(changes: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Add ``net_changes`` up to each key's totals at every point from its first span to its last."""
-    in_time = Window.partitionBy(key).orderBy("point")
-    steps = changes.select(
-        key,
+def totals_at_every_point(
+    spans: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Per ``keys`` and whole number ``point``, the sums of the spans over it; zero in gaps.
+
+    A span runs from ``first`` to ``last`` and costs two rows however long it is. Only the sums
+    are expanded to one row per point.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("point")
+    steps = _net_changes(spans, keys, measures).select(
+        *keys,
         F.col("point").alias("first"),
         (F.lead("point").over(in_time) - 1).alias("last"),
         *[F.sum(name).over(in_time).alias(name) for name in measures],

@@ -20,7 +20,7 @@ _STATE_COLUMNS = ("number", "holder", "applied", "settled_to")
 
 
 def replay_changes(numbers: DataFrame, log: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Each ``original`` number that the log affects, its ``final`` one, and the changes ``applied``.
+    """Each affected ``original`` number, its ``final`` one, and the count of changes ``applied``.
 
     ``numbers`` has one column. ``log`` has three: the request's unique place in the order, the
     number whose current holder it concerns, and the new number, or null to delete the holder. A
@@ -102,7 +102,8 @@ def _without_futile(touches: DataFrame) -> DataFrame:
 
     This settles a flood of requests for one number at once instead of block by block.
     """
-    chances = touches.groupBy("number").agg(F.min(F.when(_can_act(), F.col("event"))).alias("first"))
+    first_chance = F.min(F.when(_can_act(), F.col("event")))
+    chances = touches.groupBy("number").agg(first_chance.alias("first"))
     futile = (
         skew_join(touches, chances, ["number"])
         .where(F.col("first").isNull() | (F.col("event") < F.col("first")))

@@ -1,19 +1,21 @@
 """An exact self-join on texts that are at most one edit apart.
 
 Comparing all texts of a block is quadratic, and blocks such as birth dates grow with the data.
-Two texts are one edit apart exactly if deleting one code point from the longer gives the
-shorter, or deleting the same position from both makes them equal. Both are equi-joins on the
-shortened text in which every match is a result, so the work follows input and output alone.
+One edit leaves the first or the second half of a text untouched, so only texts that share a half
+can match. Where few share one, they are compared directly. Where many do, matches are found by
+deleting each position of the other half in turn and joining on what remains.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.duplicates import repeated
+from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
 from rollbook.operators.joins import skew_join
 from rollbook.sources.workspace import materialize
 
+_ENTRY = ("member", "block", "text")
+
 
 def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> DataFrame:
     """Pairs of members ``a`` < ``b`` with texts in one block at a ``distance`` of 0 or 1.
@@ -21,83 +23,85 @@ def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> Data
     An edit inserts, deletes or replaces one code point. Members with several texts get their
     smallest distance. Rows with a null block or a null or empty text match nothing.
     """
-    entries = rows.select(
-        F.col(member).alias("member"), F.col(block).alias("block"), F.col(text).alias("text")
-    ).where(F.col("block").isNotNull() & (F.col("text") != ""))
-    entries = materialize(_with_possible_partner(entries))
-    spellings = close_spellings(entries.select("block", "text").distinct())
-
-    def side(name: str) -> DataFrame:
-        entry = F.struct("member", "block", "text").alias(f"{name}_entry")
-        return entries.select(spelling_id().alias(name), entry)
+    entries = rows.select(member, block, text).toDF(*_ENTRY).where(F.col("block").isNotNull())
+    candidates = by_crowding([_halves(entries)], "half", _pairs_sharing_a_half, _pairs_by_deletion)
 
-    same = entries.select(spelling_id().alias("one"), spelling_id().alias("other"))
-    pairs = spellings.union(same).distinct().join(side("one"), "one").join(side("other"), "other")
-
-    # The joins above compared hashes, so the values themselves decide here.
-    one, other = F.col("one_entry"), F.col("other_entry")
+    # Candidates were found through hashes, so the values themselves decide here.
     return (
-        pairs.where((one["member"] != other["member"]) & (one["block"] == other["block"]))
+        candidates.where(F.col("member") != F.col("other_member"))
+        .where(F.col("block") == F.col("other_block"))
+        .where(is_within_one_edit(F.col("text"), F.col("other_text")))
         .groupBy(
-            F.least(one["member"], other["member"]).alias("a"),
-            F.greatest(one["member"], other["member"]).alias("b"),
+            F.least("member", "other_member").alias("a"),
+            F.greatest("member", "other_member").alias("b"),
         )
-        .agg(F.min(edits_up_to_one(one["text"], other["text"])).alias("distance"))
-        .where(F.col("distance").isNotNull())
+        .agg(F.min((F.col("text") != F.col("other_text")).cast("int")).alias("distance"))
     )
 
 
-def edits_up_to_one(left: Column, right: Column) -> Column:
-    """The edit distance of two texts if it is 0 or 1, else null."""
-    return F.nullif(F.levenshtein(left, right, 1), F.lit(-1))
-
+def is_within_one_edit(left: Column, right: Column) -> Column:
+    """Whether two texts are equal or one edit apart."""
+    return F.levenshtein(left, right, 1) >= 0
 
-def spelling_id(text: Column | str = "text") -> Column:
-    """A hash that stands for a text in its block."""
-    return F.xxhash64("block", text)
 
+def _halves(entries: DataFrame) -> DataFrame:
+    """Each entry once per ``half``; ``kept`` is its length, negative for the second half.
 
-def _with_possible_partner(entries: DataFrame) -> DataFrame:
-    """The distinct entries whose first or second half another member in the block shares.
-
-    One edit leaves one half untouched, so no match is lost, and most texts are dismissed at the
-    price of a few hashes instead of one per code point. Halves are those of the shorter text,
-    so a text also offers the halves that a partner one code point shorter would have.
+    A match goes by the halves of its shorter text, so a text also offers those that a partner
+    one code point shorter would have.
     """
-    length = F.char_length("text")
-    sized = explode_range(entries, F.shiftright(length - 1, 1), F.shiftright(length, 1), "size")
-    halves = F.array(
-        F.xxhash64("block", F.lit("head"), F.left("text", "size")),
-        F.xxhash64("block", F.lit("tail"), F.right("text", "size")),
-    )
-    offered = sized.select(*entries.columns, F.explode(halves).alias("half"))
-    shared = (
-        offered.groupBy("half")
-        .agg((F.min("member") < F.max("member")).alias("shared"))
-        .where("shared")
+    length = F.nullif(F.char_length("text"), F.lit(0))
+    sizes = F.sequence(F.shiftright(length - 1, 1), F.shiftright(length, 1))
+    kept = F.col("kept")
+    half = F.when(kept > 0, F.left("text", kept)).otherwise(F.right("text", -kept))
+    return (
+        entries.withColumn("kept", F.explode(sizes))
+        .withColumn("kept", F.explode(F.array(kept, -kept)))
+        .withColumn("half", F.xxhash64("block", kept, half))
     )
-    return skew_join(offered, shared, ["half"], "left_semi").select(*entries.columns).distinct()
 
 
-def close_spellings(spellings: DataFrame) -> DataFrame:
-    """Pairs ``one``, ``other`` of the ``spelling_id`` of distinct texts that are one edit apart.
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
 
-    ``spellings`` has one row per ``block`` and ``text``. A pair can occur more than once.
-    """
-    position = F.col("position")
+
+def _pairs_sharing_a_half(halves: DataFrame) -> DataFrame:
+    """Each entry with the few before it under the same half."""
+    before = Window.partitionBy("half").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
+    other = F.struct(*[F.col(name).alias(f"other_{name}") for name in _ENTRY])
+    with_others = halves.withColumn("others", F.collect_list(other).over(before))
+    return with_others.select(*_ENTRY, F.inline("others"))
+
+
+def _pairs_by_deletion(halves: DataFrame) -> DataFrame:
+    halves = materialize(halves.drop("half").distinct())
+    entries = halves.select(*_ENTRY).distinct().withColumn("spelling", F.xxhash64("block", "text"))
+    same = entries.select("spelling", F.col("spelling").alias("other_spelling"))
+    spellings = _close_spellings(halves).union(same).distinct()
+    others = _as_other(entries, *entries.columns)
+    pairs = skew_join(others, skew_join(entries, spellings, ["spelling"]), ["other_spelling"])
+    return pairs.drop("spelling", "other_spelling")
+
+
+def _close_spellings(halves: DataFrame) -> DataFrame:
+    """Pairs of hashed texts of which one shortens to the other, or both at one position alike."""
+    kept, length, position = F.col("kept"), F.char_length("text"), F.col("position")
+    spellings = halves.select("block", "text", "kept").distinct()
+    # The position just past the other half stands for deleting nothing.
+    first, past = F.greatest(kept, F.lit(0)) + 1, length + F.least(kept, F.lit(0)) + 1
     shortened = F.concat(F.left("text", position - 1), F.substr("text", position + 1))
-    deletions = explode_range(
-        spellings.withColumn("one", spelling_id()), 1, F.char_length("text"), "position"
-    ).select("one", "position", spelling_id(shortened).alias("rest"))
-
-    whole = spellings.select(spelling_id().alias("rest"))
-    inserted = deletions.join(whole, "rest", "left_semi").select("one", F.col("rest").alias("other"))
-
-    gap = ["rest", "position"]
-    rivals = deletions.join(repeated(deletions, gap), gap, "left_semi")
-    replaced = (
-        rivals.join(rivals.withColumnRenamed("one", "other"), gap)
-        .where(F.col("one") < F.col("other"))
-        .select("one", "other")
+    rest = F.when(position < past, shortened).otherwise(F.col("text"))
+    variants = explode_range(spellings, first, past, "position").select(
+        F.xxhash64("block", "text").alias("spelling"),
+        F.when(position < past, position).otherwise(0).alias("deleted"),
+        F.xxhash64("block", rest).alias("rest"),
+    )
+    inserts = (F.col("deleted") > 0) & (F.col("other_deleted") == 0)
+    replaces = (F.col("deleted") == F.col("other_deleted")) & (
+        F.col("spelling") < F.col("other_spelling")
+    )
+    return (
+        variants.join(_as_other(variants, "spelling", "deleted"), "rest")
+        .where(inserts | replaces)
+        .select("spelling", "other_spelling")
     )
-    return inserted.union(replaced)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import REASON, accepted, conform, refused, validate
+from rollbook.operators.constraints import REASON, accepted, conform, validate
 from rollbook.operators.duplicates import enforce_key
 from rollbook.operators.joins import skew_join
 from rollbook.plans.school.design import (
@@ -23,13 +23,14 @@ from rollbook.plans.school.design import (
 )
 from rollbook.sources import files, schemas
 from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import cached, concurrently, publish, publish_all
+from rollbook.sources.tables import concurrently, publish, publish_split
 from rollbook.sources.workspace import new_folder
+from rollbook.sources.year_ranges import PARTITION
 
 
-def _stored_and_refused(**validated: DataFrame) -> dict[str, DataFrame]:
-    stored = {name: accepted(rows) for name, rows in validated.items()}
-    return stored | {f"refused_{name}": refused(rows) for name, rows in validated.items()}
+def _store(output_dir: str, name: str, validated: DataFrame, *partition_by: str) -> DataFrame:
+    paths = (files.join(output_dir, table) for table in (name, f"refused_{name}"))
+    return publish_split(validated, REASON, *paths, partition_by)
 
 
 def school_build_linked(
@@ -42,15 +43,13 @@ def school_build_linked(
     """
     output_dir = output_dir or new_folder(spark, "school")
     teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
-    parents = publish_all(
-        output_dir,
-        _stored_and_refused(
-            teachers=validate(teachers, TEACHER_RULES), courses=validate(courses, COURSE_RULES)
-        ),
+    teachers, courses = concurrently(
+        spark,
+        partial(_store, output_dir, "teachers", validate(teachers, TEACHER_RULES)),
+        partial(_store, output_dir, "courses", validate(courses, COURSE_RULES)),
     )
-    teachers, courses = parents["teachers"], parents["courses"]
-    with cached(validate(students, STUDENT_RULES, student_parents(teachers, courses))) as checked:
-        stored = publish_all(output_dir, _stored_and_refused(students=checked))["students"]
+    checked = validate(students, STUDENT_RULES, student_parents(teachers, courses))
+    stored = _store(output_dir, "students", checked)
     return (
         stored.join(teachers, "teacher_no", "left")
         .join(courses, "course_no")
@@ -69,18 +68,14 @@ def school_build_partitioned(
     """
     output_dir = output_dir or new_folder(spark, "school")
     teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
-    tables = _stored_and_refused(
-        teachers=_with_unique_phones(validate(teachers, TEACHER_RULES)),
-        courses=validate(courses, COURSE_RULES),
+    teachers = _with_unique_phones(validate(teachers, TEACHER_RULES))
+    students = enforce_key(validate(students, keyed(STUDENT_RULES)), STUDENT_KEY)
+    stored, *_ = concurrently(
+        spark,
+        partial(_store, output_dir, "students", BIRTH_RANGES.assign(students), PARTITION),
+        partial(_store, output_dir, "teachers", teachers),
+        partial(_store, output_dir, "courses", validate(courses, COURSE_RULES)),
     )
-    students = validate(students, keyed(STUDENT_RULES))
-    with cached(enforce_key(accepted(students), STUDENT_KEY)) as checked:
-        tables["refused_students"] = refused(students).unionByName(refused(checked))
-        stored, _ = concurrently(
-            spark,
-            partial(BIRTH_RANGES.publish, accepted(checked), files.join(output_dir, "students")),
-            partial(publish_all, output_dir, tables),
-        )
     return stored
 
 

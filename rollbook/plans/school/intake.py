@@ -6,6 +6,7 @@ before any of its rows, so a job that is started again acts on the same verdicts
 is already loaded changes nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import iso_date
-from rollbook.operators.admission import outbid_batches
+from rollbook.operators.admission import judge_batches, with_batch_reason
 from rollbook.operators.constraints import (
     REASON,
-    RowRules,
     accepted,
     already_used,
     assign_keys,
@@ -24,8 +24,8 @@ from rollbook.operators.constraints import (
     refused,
     validate,
 )
-from rollbook.operators.duplicates import COPIES, count_copies, last_per_key, repeated, upsert
-from rollbook.operators.joins import flag_matches, skew_join
+from rollbook.operators.duplicates import last_per_key, repeated, upsert
+from rollbook.operators.joins import flag_matches
 from rollbook.plans.school.design import (
     STUDENT_INTAKE_RULES,
     STUDENT_KEY,
@@ -60,15 +60,25 @@ class _Append:
         return publish(rows, load_of(files.join(self.output_dir, table), load))
 
     def rows_before(self) -> DataFrame:
-        """The stored table without this load. Creates the table if it does not exist yet."""
-        original = read_table(self.spark, self.data_dir, self.table)
-        self._publish(original, self.table, FIRST_LOAD)
+        """The stored table without this load; until it exists, the input that it will copy."""
         path = files.join(self.output_dir, self.table)
-        return read_loads(self.spark, path, original.schema, without=self.load)
+        if not files.exists(self.spark, load_of(path, FIRST_LOAD)):
+            return read_table(self.spark, self.data_dir, self.table)
+        return read_loads(self.spark, path, schemas.TABLES[self.table], without=self.load)
+
+    def decide(self, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store the verdicts that ``judge`` reaches given ``rows_before``, and create the table.
 
-    def record(self, verdicts: DataFrame) -> DataFrame:
-        """Store this load's verdicts, or return those that an earlier attempt stored."""
-        return self._publish(verdicts, f"verdicts_{self.table}", self.load)
+        If an earlier attempt stored verdicts, those are returned.
+        """
+        original = read_table(self.spark, self.data_dir, self.table)
+        stored = self.rows_before()
+        verdicts, _ = concurrently(
+            self.spark,
+            lambda: self._publish(judge(stored), f"verdicts_{self.table}", self.load),
+            lambda: self._publish(original, self.table, FIRST_LOAD),
+        )
+        return verdicts
 
     def append(self, admitted: DataFrame, turned_away: DataFrame) -> DataFrame:
         """Store the admitted rows under the table's schema and the others as they came."""
@@ -101,59 +111,18 @@ def insert_rows(
         spark, data_dir, "student_intake", "teachers", "courses"
     )
     checked = validate(intake, STUDENT_INTAKE_RULES, student_parents(teachers, courses))
-    _, verdicts = concurrently(spark, target.rows_before, partial(target.record, checked))
+    verdicts = target.decide(lambda _: checked)
     target.append(accepted(verdicts), refused(verdicts))
     return verdicts.select(
         "row_id", "student_no", _if_inserted(iso_date("birth_date"), "birth_date"), _outcome()
     )
 
 
-def _batch_verdicts(intake: DataFrame, rules: RowRules) -> DataFrame:
-    """Each batch's size, and whether all its rows meet ``rules`` (``admitted``) or not."""
-    faulty = F.bool_or(rules.first_fault().isNotNull())
-    return intake.groupBy("batch_no").agg(
-        F.count("*").alias("row_count"),
-        F.when(faulty, "invalid").otherwise("admitted").alias("verdict"),
-    )
-
-
-def _with_batch_reason(intake: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The intake with the verdict on each refused batch as the reason of all its rows."""
-    reasons = verdicts.where(F.col("verdict") != "admitted").select(
-        "batch_no", F.col("verdict").alias(REASON)
-    )
-    return skew_join(intake, reasons, ["batch_no"], "left").select(*intake.columns, REASON)
-
-
 def _append_batches(target: _Append, intake: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rows = _with_batch_reason(intake, verdicts)
+    rows = with_batch_reason(intake, "batch_no", verdicts)
     return target.append(accepted(rows), refused(rows))
 
 
-def keyed_batch_verdicts(intake: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each batch's verdict when the batches are offered to ``stored`` in order, under its key."""
-    batches = materialize(_batch_verdicts(intake, keyed(STUDENT_INTAKE_RULES)))
-    well_formed = accepted(_with_batch_reason(intake, batches))
-    typed = well_formed.withColumn("birth_date", iso_date("birth_date"))
-    claims = materialize(count_copies(typed, ["batch_no", *STUDENT_KEY]))
-
-    wanted = claims.select(*STUDENT_KEY).distinct()
-    taken = skew_join(stored, wanted, STUDENT_KEY, "left_semi").select(*STUDENT_KEY).distinct()
-    clashing = materialize(
-        flag_matches(claims, taken, STUDENT_KEY, "taken")
-        .where(F.col("taken") | (F.col(COPIES) > 1))
-        .select("batch_no")
-        .distinct()
-    )
-    contenders = skew_join(claims, clashing, ["batch_no"], "left_anti")
-    duplicates = clashing.union(outbid_batches(contenders, "batch_no", STUDENT_KEY))
-    return flag_matches(batches, duplicates, ["batch_no"], "duplicate").select(
-        "batch_no",
-        "row_count",
-        F.when(F.col("duplicate"), "duplicate_key").otherwise(F.col("verdict")).alias("verdict"),
-    )
-
-
 def constrained_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = DEFAULT_LOAD
 ) -> DataFrame:
@@ -165,7 +134,8 @@ def constrained_append(
     """
     target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "students", load)
     intake = read_table(spark, data_dir, "student_intake")
-    verdicts = target.record(keyed_batch_verdicts(intake, target.rows_before()))
+    rules = keyed(STUDENT_INTAKE_RULES)
+    verdicts = target.decide(partial(judge_batches, intake, "batch_no", rules, key=STUDENT_KEY))
     _append_batches(target, intake, verdicts)
     return verdicts
 
@@ -179,13 +149,9 @@ def keyless_append_audit(
     """
     target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "students", load)
     intake = read_table(spark, data_dir, "student_intake")
-
-    def append() -> DataFrame:
-        verdicts = target.record(_batch_verdicts(intake, STUDENT_INTAKE_RULES))
-        return _append_batches(target, intake, verdicts)
-
-    before, appended = concurrently(spark, target.rows_before, append)
-    table = before.unionByName(appended.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    verdicts = target.decide(partial(judge_batches, intake, "batch_no", STUDENT_INTAKE_RULES))
+    appended = _append_batches(target, intake, verdicts).withColumn("is_new", F.lit(True))
+    table = target.rows_before().unionByName(appended, allowMissingColumns=True)
     return repeated(table, ["student_no"], F.count("is_new").alias("appended"))
 
 
@@ -215,7 +181,7 @@ def teacher_intake_load(
     """
     target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "teachers", load)
     intake = read_table(spark, data_dir, "teacher_intake")
-    verdicts = target.record(teacher_verdicts(intake, target.rows_before()))
+    verdicts = target.decide(partial(teacher_verdicts, intake))
     target.append(accepted(verdicts), refused(verdicts).drop("generated"))
     return verdicts.select("row_id", _if_inserted(F.col("teacher_no"), "teacher_no"), _outcome())
 

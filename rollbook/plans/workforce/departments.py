@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import last_year_ended
 from rollbook.functions.numbers import quotient, wide
-from rollbook.operators.crowding import crowded_keys
+from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
 from rollbook.operators.joins import skew_join, snapshot
 from rollbook.operators.periods import clip, count_covering
@@ -124,7 +124,8 @@ def largest_dept_by_headcount(
     )
     return (
         staff.join(person_pay, ["emp_no", "point"], "left")
-        .groupBy(F.col("point").alias("report_year"), "dept_no", F.col("members").alias("headcount"))
+        .withColumnsRenamed({"point": "report_year", "members": "headcount"})
+        .groupBy("report_year", "dept_no", "headcount")
         .agg(F.sum(wide("total")).alias("total"), F.sum("count").alias("count"))
         .select("report_year", "dept_no", "headcount", mean_salary())
     )
@@ -161,10 +162,7 @@ def _with_previous_entry(entries: DataFrame, order: list[str]) -> DataFrame:
         previous = F.lag(F.struct(*order)).over(Window.partitionBy("emp_no").orderBy(*order))
         return rows.repartition("emp_no").distinct().withColumn("previous", previous)
 
-    crowded = crowded_keys(entries, "emp_no")
-    if crowded is None:
-        return by_window(entries)
-    long_careers = skew_join(entries, crowded, ["emp_no"], "left_semi").distinct()
-    return by_window(skew_join(entries, crowded, ["emp_no"], "left_anti")).unionByName(
-        number_rows(long_careers, ["emp_no"], order, "place", previous="previous").drop("place")
-    )
+    def by_pieces(rows: DataFrame) -> DataFrame:
+        return number_rows(rows.distinct(), ["emp_no"], order, "_", previous="previous").drop("_")
+
+    return by_crowding([entries], "emp_no", by_window, by_pieces)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import quotient, wide
-from rollbook.operators.crowding import crowded_keys
+from rollbook.operators.crowding import find_crowds
 from rollbook.operators.duplicates import COPIES, count_copies
-from rollbook.operators.joins import skew_join, snapshot
+from rollbook.operators.joins import snapshot
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
@@ -35,10 +35,10 @@ def approx_salary_quantiles_by_dept(
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
     posts = snapshot(dept_emp, as_of)
     pay = snapshot(salaries, as_of).where(F.col("salary").isNotNull())
-    crowded = crowded_keys(posts, "emp_no")
-    if crowded is None:
+    split = find_crowds(posts, "emp_no")
+    if split is None:
         return _sketched_percentiles(posts.join(pay, "emp_no"))
-    return _weighted_percentiles(posts, _condensed_pay(pay, crowded))
+    return _weighted_percentiles(posts, _condensed_pay(*split(pay)))
 
 
 def _sketched_percentiles(pairs: DataFrame) -> DataFrame:
@@ -53,12 +53,11 @@ def _sketched_percentiles(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _condensed_pay(pay: DataFrame, crowded: DataFrame) -> DataFrame:
+def _condensed_pay(ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
     """Pay records with a ``weight``; those of a crowded person shrink to PAY_SLICES rows."""
     middles = [(place + 0.5) / PAY_SLICES for place in range(PAY_SLICES)]
     sketched = (
-        skew_join(pay, crowded, ["emp_no"], "left_semi")
-        .groupBy("emp_no")
+        crowded.groupBy("emp_no")
         .agg(
             F.count("*").alias("records"),
             F.percentile_approx("salary", middles, RANK_ACCURACY).alias("salaries"),
@@ -66,7 +65,7 @@ def _condensed_pay(pay: DataFrame, crowded: DataFrame) -> DataFrame:
         .select("emp_no", "records", F.explode("salaries").alias("salary"))
     )
     # Weights are in units of one record divided by PAY_SLICES, which keeps them whole.
-    others = skew_join(pay, crowded, ["emp_no"], "left_anti").withColumn("weight", F.lit(PAY_SLICES))
+    others = ordinary.withColumn("weight", F.lit(PAY_SLICES))
     return others.unionByName(sketched.withColumnRenamed("records", "weight"))
 
 
@@ -100,7 +99,7 @@ def yearly_staff_sketches(salaries: DataFrame) -> DataFrame:
 
 
 def paid_staff_between(sketches: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """From ``yearly_staff_sketches`` alone, the people with a new pay record in a range of years."""
+    """From ``yearly_staff_sketches``, the people with a new pay record in a range of years."""
     return sketches.where(F.col("salary_year").between(first_year, last_year)).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people_estimate")
     )

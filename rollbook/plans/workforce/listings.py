@@ -99,7 +99,7 @@ def intake_and_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's rank by new assignments in each year; ties share a rank, none is skipped."""
+    """Each department's yearly rank by new assignments; ties share a rank, none is skipped."""
     intake = intake_by_dept_year(spark, data_dir).where(F.col("year").isNotNull())
     # k distinct counts take at least k * (k + 1) / 2 assignments, so this window stays small.
     busiest_first = Window.partitionBy("year").orderBy(F.desc("quantity"))

@@ -56,8 +56,8 @@ def _longest_serving(spark: SparkSession, data_dir: str, as_of: date) -> DataFra
     dept_manager, employees = read_tables(spark, data_dir, "dept_manager", "employees")
     experience = completed_years("hire_date", as_of).cast("bigint")
     veterans = with_highest(employees.withColumn("experience", experience), "experience")
-    managers = snapshot(dept_manager, as_of).groupBy("emp_no").agg(F.min("dept_no").alias("dept_no"))
-    return managers.join(veterans, "emp_no")
+    by_manager = snapshot(dept_manager, as_of).groupBy("emp_no")
+    return by_manager.agg(F.min("dept_no").alias("dept_no")).join(veterans, "emp_no")
 
 
 def senior_manager_whole_years(

@@ -9,11 +9,12 @@ from rollbook.functions.dates import valid_on
 from rollbook.functions.numbers import rounded_ratio, wide
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import point_in_time_join, skew_join, snapshot
+from rollbook.operators.joins import point_in_time_join, skew_join
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
-from rollbook.plans.workforce.totals import current_pay_by_dept, salary_totals
+from rollbook.plans.workforce.totals import salary_totals
 from rollbook.sources.inputs import read_tables
+from rollbook.sources.workspace import checkpoint
 
 TOP_GAPS = 10
 
@@ -25,10 +26,9 @@ def top_salary_gap_current(
 
     Repeated rows weigh in the mean, but a person, department and salary take one place only.
     """
-    salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    totals = current_pay_by_dept(salaries, dept_emp, as_of)
-    gaps = _widest_gaps(snapshot(salaries, as_of), snapshot(dept_emp, as_of), totals, k)
-    return gaps.drop(COPIES)
+    histories = read_tables(spark, data_dir, "salaries", "dept_emp")
+    salaries, dept_emp = (history.where(valid_on(as_of)) for history in histories)
+    return _widest_gaps(salaries, dept_emp, as_of, k).drop(COPIES)
 
 
 def top_salary_gap_history(
@@ -39,7 +39,7 @@ def top_salary_gap_history(
     Every pair takes a place of its own, so one person can fill the whole list.
     """
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    gaps = _widest_gaps(salaries, dept_emp, current_pay_by_dept(salaries, dept_emp, as_of), k)
+    gaps = _widest_gaps(salaries, dept_emp, as_of, k)
     places = explode_range(gaps, 1, F.least(COPIES, F.lit(k)), "copy").drop("copy", COPIES)
     return _widest_first(places, k, "salary").withColumnRenamed("avg_salary", "avg_dept")
 
@@ -54,16 +54,33 @@ def _gap_to_mean(*salaries: str) -> Column:
     return rounded_ratio(F.greatest(F.lit(0), *spreads), "count").alias("difference")
 
 
-def _widest_gaps(pay: DataFrame, posts: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+def _memberships(pay: DataFrame, posts: DataFrame, as_of: date) -> DataFrame:
+    """Per person and department: the ``low`` and ``high`` pay, and the department's totals."""
+    current_salary = F.when(valid_on(as_of), F.col("salary"))
+    people = pay.groupBy("emp_no").agg(
+        F.min("salary").alias("low"),
+        F.max("salary").alias("high"),
+        F.sum(current_salary).alias("total"),
+        F.count(current_salary).alias("count"),
+    )
+    held = count_copies(posts, ["emp_no", "dept_no"], F.count_if(valid_on(as_of)).alias("current"))
+    members = checkpoint(skew_join(held, people, ["emp_no"]))
+    totals = (
+        members.where((F.col("current") > 0) & (F.col("count") > 0))
+        .groupBy("dept_no")
+        .agg(*[F.sum(wide(name) * F.col("current")).alias(name) for name in ("total", "count")])
+    )
+    return skew_join(members.drop("total", "count"), totals, ["dept_no"])
+
+
+def _widest_gaps(pay: DataFrame, posts: DataFrame, as_of: date, k: int) -> DataFrame:
     """The first ``k`` distinct (person, department, salary) by gap, with their pairs as copies.
 
     A person's widest gap in a department is that of their lowest or highest pay. The best ``k``
     memberships by that measure hold all the winners, so only their pay records are looked at.
     """
     pay = pay.where(F.col("salary").isNotNull())
-    extremes = pay.groupBy("emp_no").agg(F.min("salary").alias("low"), F.max("salary").alias("high"))
-    members = skew_join(count_copies(posts, ["emp_no", "dept_no"]), extremes, ["emp_no"])
-    members = skew_join(members, totals.where(F.col("count") > 0), ["dept_no"])
+    members = _memberships(pay, posts, as_of)
     finalists = _widest_first(members.select("*", _gap_to_mean("low", "high")), k)
     gaps = (
         pay.join(F.broadcast(finalists), "emp_no")

@@ -112,11 +112,8 @@ def _edits(salaries: DataFrame, winners: DataFrame) -> DataFrame:
     must have been running, and so is one that the insertion splits.
     """
     affected = skew_join(salaries, winners.select("emp_no").distinct(), ["emp_no"], "left_semi")
-    bounds = affected.select(
-        "emp_no",
-        "to_date",
-        F.posexplode(F.array("from_date", F.when(has_days(), F.col("to_date")))).alias("end", "day"),
-    )
+    days = F.array("from_date", F.when(has_days(), F.col("to_date")))
+    bounds = affected.select("emp_no", "to_date", F.posexplode(days).alias("end", "day"))
     notified = winners.select("emp_no", F.col("from_date").alias("day"), "salary")
     starts = F.col("end") == 0
     timeline = (

@@ -11,7 +11,7 @@ from rollbook.operators.crowding import by_crowding
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.expansion import repeat_rows
 from rollbook.operators.joins import skew_join, snapshot
-from rollbook.operators.periods import clip, net_changes, totals_at_every_point
+from rollbook.operators.periods import clip, totals_at_every_point
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
@@ -89,13 +89,13 @@ def _claims(spark: SparkSession, data_dir: str, as_of: date, budget: int) -> Dat
         levels = _add_up(pay, "emp_no")
         if all_pay.where(F.col("cents") < 0).isEmpty():
             levels = _merge_unaffordable(levels, budget)
-        weighted = {"pairs": F.col("pairs") * F.col(COPIES), "amount": wide("amount") * F.col(COPIES)}
+        copies = F.col(COPIES)
+        weighted = {"pairs": F.col("pairs") * copies, "amount": wide("amount") * copies}
         memberships = count_copies(posts, ["emp_no", "dept_no"])
         return memberships.join(levels, "emp_no").withColumns(weighted).drop(COPIES)
 
     return by_crowding(
-        snapshot(dept_emp, as_of),
-        all_pay,
+        [snapshot(dept_emp, as_of), all_pay],
         "emp_no",
         ordinary=lambda posts, pay: posts.join(pay, "emp_no"),
         crowded=condensed,
@@ -123,30 +123,41 @@ def month_end_payroll(
 ) -> DataFrame:
     """Per department and month end from ``since`` to ``until``, the totals of the valid pairs.
 
-    Only changes of the totals travel through the joins. They become one row per month at the very
-    end, when there is one series per department.
+    A pair is noted only where it starts and where it ends. The totals become one row per month at
+    the very end, when there is one series per department.
     """
-
-    def in_months(history: DataFrame) -> DataFrame:
-        return clip(history, since, until).withColumns(
+    measures = ["pairs", "annual_payroll"]
+    posts, pay = (
+        clip(history, since, until).withColumns(
             {"first": month_number("from_date"), "last": last_month_ended("to_date")}
         )
-
-    pay_changes = net_changes(
-        in_months(salaries.where(F.col("salary").isNotNull())),
-        "emp_no",
-        {"pairs": F.lit(1), "annual_payroll": F.col("salary").cast("bigint")},
+        for history in (dept_emp, salaries.where(F.col("salary").isNotNull()))
     )
-    # A change of a person's pay bears on an assignment from then on, until the assignment ends.
-    effects = (
-        in_months(dept_emp)
-        .join(pay_changes, "emp_no")
-        .withColumn("first", F.greatest("first", "point"))
-    )
-    measures = ["pairs", "annual_payroll"]
-    dept_changes = net_changes(effects, "dept_no", {name: F.col(name) for name in measures})
+    pay = pay.withColumns({"pairs": F.lit(1), "annual_payroll": F.col("salary").cast("bigint")})
+
+    def shared_months(posts: DataFrame, pay: DataFrame) -> DataFrame:
+        pay = pay.withColumnsRenamed({"first": "paid_from", "last": "paid_to"})
+        return posts.join(pay, "emp_no").select(
+            "dept_no",
+            F.greatest("first", "paid_from").alias("first"),
+            F.least("last", "paid_to").alias("last"),
+            *measures,
+        )
+
+    def month_by_month(posts: DataFrame, pay: DataFrame) -> DataFrame:
+        """Multiply a person's pay in each month by their number of posts in each department."""
+        held = totals_at_every_point(posts.withColumn("n", F.lit(1)), ["emp_no", "dept_no"], ["n"])
+        paid = totals_at_every_point(pay, ["emp_no"], measures)
+        return held.join(paid, ["emp_no", "point"]).select(
+            "dept_no",
+            F.col("point").alias("first"),
+            F.col("point").alias("last"),
+            *[(F.col(name) * F.col("n")).alias(name) for name in measures],
+        )
+
+    spans = by_crowding([posts, pay], "emp_no", shared_months, month_by_month)
     return (
-        totals_at_every_point(dept_changes, "dept_no", measures)
+        totals_at_every_point(spans, ["dept_no"], measures)
         .where(F.col("pairs") > 0)
         .select(
             month_end("point").alias("month_end"),

@@ -6,6 +6,6 @@ WITH served AS (
     FROM employees
     WHERE hire_date <= DATE '2020-06-30'
 )
-SELECT emp_no, concat_ws(' ', first_name, last_name) AS full_name, year(hire_date)::INT AS hire_year,
-       service_days, service_years, completed_years
+SELECT emp_no, concat_ws(' ', first_name, last_name) AS full_name,
+       year(hire_date)::INT AS hire_year, service_days, service_years, completed_years
 FROM employees LEFT JOIN served USING (emp_no)

@@ -1,7 +1,7 @@
 """Sums and counts of pay that several reports share.
 
-Pay is added up per person before it meets the assignments. The totals equal those over all
-pairs, but the pairs are never formed.
+The totals are those over all pairs, but the work stays linear in the rows of the two histories,
+however many of them belong to one person.
 """
 
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import rounded_ratio, wide
+from rollbook.operators.crowding import by_crowding
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.joins import skew_join, snapshot
 
@@ -40,17 +41,26 @@ def yearly_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame) -> DataFrame:
     Members without any pay record appear under the null year; ``has_pay`` is false for a row
     that has nobody else.
     """
-    person_years = salaries.groupBy("emp_no", F.year("from_date").alias("salary_year")).agg(
-        *salary_totals()
+    records = salaries.select(
+        "emp_no",
+        F.year("from_date").alias("salary_year"),
+        F.col("salary").alias("total"),
+        F.col("salary").isNotNull().cast("int").alias("count"),
     )
+    sums = [F.sum(name).alias(name) for name in ("total", "count")]
+
+    def paired(posts: DataFrame, pay: DataFrame) -> DataFrame:
+        return posts.join(pay, "emp_no", "left")
+
+    def condensed(posts: DataFrame, pay: DataFrame) -> DataFrame:
+        years = pay.groupBy("emp_no", "salary_year").agg(*sums)
+        weighted = {name: wide(name) * F.col(COPIES) for name in ("total", "count")}
+        return paired(count_copies(posts, posts.columns), years).withColumns(weighted).drop(COPIES)
+
     return (
-        count_copies(dept_emp, ["emp_no", "dept_no"])
-        .join(person_years, "emp_no", "left")
+        by_crowding([dept_emp.select("emp_no", "dept_no"), records], "emp_no", paired, condensed)
         .groupBy("dept_no", "salary_year")
-        .agg(
-            F.sum(wide("total") * F.col(COPIES)).alias("total"),
-            F.sum(F.col("count") * F.col(COPIES)).alias("count"),
-        )
+        .agg(*sums)
         .withColumn("has_pay", F.col("count").isNotNull())
     )
 

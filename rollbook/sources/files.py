@@ -40,6 +40,14 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def rename(spark: SparkSession, folder: str, target: str) -> None:
+    """Give ``folder`` the unused name ``target``."""
+    system, source = _locate(spark, folder)
+    _, destination = _locate(spark, target)
+    if not system.rename(source, destination):
+        raise OSError(f"could not rename {folder} to {target}")
+
+
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden folder to fill, then give it the name ``path`` in one rename.
@@ -49,10 +57,9 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """
     system, target = _locate(spark, path)
     staging = join(target.getParent().toString(), f"_staging-{uuid.uuid4().hex}")
-    _, source = _locate(spark, staging)
     try:
         yield staging
-        if not system.exists(target) and not system.rename(source, target):
-            raise OSError(f"could not rename {staging} to {path}")
+        if not system.exists(target):
+            rename(spark, staging, path)
     finally:
-        system.delete(source, True)
+        system.delete(_locate(spark, staging)[1], True)

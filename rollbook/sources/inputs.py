@@ -1,4 +1,8 @@
-"""Input tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
+"""Input tables: one Parquet file or folder per table in a data folder.
+
+It is named ``<table>.parquet`` or plainly ``<table>``, so one job's output folder can be the next
+job's data folder.
+"""
 
 import re
 
@@ -8,21 +12,31 @@ from rollbook.sources import files
 from rollbook.sources.schemas import TABLES
 
 MICRO_BATCH_BYTES = 64 * 2**30
+# By default a stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where an input table lies."""
-    return files.join(data_dir, f"{table}.parquet")
+def _stored_name(spark: SparkSession, data_dir: str, table: str) -> str:
+    for name in (f"{table}.parquet", table):
+        if files.exists(spark, files.join(data_dir, name)):
+            return name
+    raise FileNotFoundError(f"there is no table {table!r} in {data_dir}")
 
 
 def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
     """The stored size of an input table, for choosing how many files to write."""
-    return files.size(spark, table_path(data_dir, table))
+    return files.size(spark, files.join(data_dir, _stored_name(spark, data_dir, table)))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    path = files.join(data_dir, _stored_name(spark, data_dir, table))
+    return _declared_columns(spark.read.schema(TABLES[table]).parquet(path), table)
+
+
+def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Drop the columns that Spark adds for partition folders."""
+    return rows if rows.columns == TABLES[table].names else rows.select(*TABLES[table].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -39,9 +53,10 @@ def read_stream(
     with one alternative, which matches a file as well as a folder.
     """
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return (
+    stream = (
         spark.readStream.schema(TABLES[table])
         .option("maxBytesPerTrigger", batch_bytes)
-        .option("maxFileAge", "36500d")
-        .parquet(files.join(folder, f"{{{table}.parquet}}"))
+        .option("maxFileAge", ANY_FILE_AGE)
+        .parquet(files.join(folder, "{" + _stored_name(spark, data_dir, table) + "}"))
     )
+    return _declared_columns(stream, table)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import in_period
 from rollbook.sources import files
-from rollbook.sources.tables import load_of, publish, read_folders
+from rollbook.sources.tables import load_of, no_rows, publish, read_folders
 
 
 class _Load(NamedTuple):
@@ -68,4 +68,4 @@ class SnapshotTable:
             for other in newer:
                 rows = rows.where(~in_period(self.date_column, other.first, other.last))
             parts.append(rows)
-        return reduce(DataFrame.union, parts or [read_folders(self.spark, [], self.schema)])
+        return reduce(DataFrame.union, parts or [no_rows(self.spark, self.schema)])

@@ -5,6 +5,7 @@ it skips the folders that exist and writes the rest. A table that grows holds on
 per load, named ``load=<name>``, so loading under the same name twice appends once.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,12 +14,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources import files
 
 CONCURRENT_JOBS = 6
 
+_NO_REASON = "none"
+
 Result = TypeVar("Result")
 
 
@@ -36,6 +40,30 @@ def publish(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def publish_split(
+    rows: DataFrame, reason: str, path: str, refused_path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Publish the rows with a null ``reason`` at ``path`` and all others at ``refused_path``.
+
+    One write, partitioned by reason, fills both tables, so ``rows`` are neither computed twice
+    nor cached. Returns the table at ``path``.
+    """
+    spark = rows.sparkSession
+    schema = rows.drop(reason).schema
+    if not files.exists(spark, path):
+        with files.staged(spark, path) as passed, files.staged(spark, refused_path) as both:
+            rows.fillna({reason: _NO_REASON}).write.partitionBy(reason, *partition_by).parquet(both)
+            reasons = set(files.partition_values(spark, both, reason))
+            # A table without rows still needs a file that holds its schema.
+            if _NO_REASON in reasons:
+                files.rename(spark, files.join(both, f"{reason}={_NO_REASON}"), passed)
+            else:
+                no_rows(spark, schema).write.parquet(passed)
+            if reasons <= {_NO_REASON}:
+                no_rows(spark, rows.schema).write.parquet(both, mode="append")
+    return spark.read.schema(schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -52,6 +80,8 @@ def publish_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataF
 
 def load_of(table: str, load: str) -> str:
     """The folder of one named load of a growing table."""
+    if not re.fullmatch(r"[\w.-]+", load):
+        raise ValueError(f"a load name consists of letters, digits, '_', '.' and '-': {load!r}")
     return files.join(table, f"load={load}")
 
 
@@ -65,7 +95,12 @@ def read_loads(
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read any number of published folders, none included, as one table."""
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 @contextmanager

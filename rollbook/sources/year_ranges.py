@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import in_year
@@ -35,12 +35,12 @@ class YearRanges:
         """The one partition that can hold ``year``."""
         return self.names[bisect_right(self.bounds, year)]
 
-    def name_of_row(self) -> Column:
-        """The partition that each row belongs to."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the name of the partition that each row belongs to."""
         choice = F.when(F.col(self.column).isNull(), self.names[0])
         for bound, name in zip(self.bounds, self.names[:-1], strict=True):
             choice = choice.when(F.year(self.column) < bound, name)
-        return choice.otherwise(self.names[-1])
+        return rows.withColumn(PARTITION, choice.otherwise(self.names[-1]))
 
     def publish(self, rows: DataFrame, path: str) -> DataFrame:
         """Store ``rows`` by partition and read them back with their partition name.
@@ -48,7 +48,7 @@ class YearRanges:
         Every task writes its own file per partition. Shuffling by partition first would push
         each range through a single task.
         """
-        return publish(rows.withColumn(PARTITION, self.name_of_row()), path, [PARTITION])
+        return publish(self.assign(rows), path, [PARTITION])
 
     def scan(self, stored: DataFrame, *names: str) -> DataFrame:
         """The rows of the named partitions. No file of another partition is opened."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.tasks import runs_in_tasks
 from rollbook.sources import files
-from rollbook.sources.tables import cached, read_folders
+from rollbook.sources.tables import cached, no_rows
 from rollbook.streaming.keyed_table import KeyedTable
 
 POLL_SECONDS = 1
@@ -58,7 +58,7 @@ def maintain(
     ``finish`` turns the totals that a micro-batch changed into rows of the table.
     """
     spark = totals.sparkSession
-    schema = finish(read_folders(spark, [], totals.schema)).schema
+    schema = finish(no_rows(spark, totals.schema)).schema
     table = KeyedTable(spark, files.join(output_dir, name), schema, keys)
 
     def store(changed: DataFrame, batch_id: int) -> None:

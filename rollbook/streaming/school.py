@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import accepted, conform, refused, validate
+from rollbook.operators.joins import skew_join
 from rollbook.plans.school.design import BIRTH_RANGES, STUDENT_INTAKE_RULES, student_parents
 from rollbook.plans.school.enrolments import with_teacher_names
 from rollbook.sources import files, schemas
@@ -25,7 +26,7 @@ def stream_student_intake(
     intake = read_stream(spark, data_dir, "student_intake")
     checked = validate(intake, STUDENT_INTAKE_RULES, parents)
     typed = conform(accepted(checked), schemas.STUDENTS)
-    students = drop_repeats(typed, typed.columns).withColumn(PARTITION, BIRTH_RANGES.name_of_row())
+    students = BIRTH_RANGES.assign(drop_repeats(typed, typed.columns))
 
     sinks = {
         "students": students.writeStream.partitionBy(PARTITION),
@@ -68,13 +69,14 @@ def stream_duplicate_keys(
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    stored = (
-        read_table(spark, data_dir, "students")
-        .groupBy("student_no")
-        .agg(F.count("*").alias("stored_rows"))
-    )
+    students = read_table(spark, data_dir, "students")
 
     def flag(numbers: DataFrame) -> DataFrame:
+        stored = (
+            skew_join(students, numbers, ["student_no"], "left_semi")
+            .groupBy("student_no")
+            .agg(F.count("*").alias("stored_rows"))
+        )
         return (
             stored.join(numbers, "student_no", "right")
             .fillna(0, subset=["stored_rows"])

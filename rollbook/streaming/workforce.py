@@ -10,7 +10,7 @@ from rollbook.plans.workforce import REPORT_DATE
 from rollbook.plans.workforce.totals import current_pay_by_dept, mean_salary
 from rollbook.sources import files
 from rollbook.sources.inputs import read_stream, read_table
-from rollbook.sources.tables import read_folders
+from rollbook.sources.tables import no_rows
 from rollbook.sources.workspace import new_folder
 from rollbook.streaming.keyed_table import KeyedTable
 from rollbook.streaming.running import drop_repeats, maintain, run
@@ -33,7 +33,7 @@ def stream_current_avg_salary_by_dept(
     name = f"current_avg_salary_by_dept/as_of={as_of}"
     salaries = read_stream(spark, data_dir, "salaries")
     dept_emp = read_table(spark, data_dir, "dept_emp")
-    no_totals = current_pay_by_dept(read_folders(spark, [], salaries.schema), dept_emp, as_of)
+    no_totals = current_pay_by_dept(no_rows(spark, salaries.schema), dept_emp, as_of)
     schema = no_totals.select("*", mean_salary()).schema
     report = KeyedTable(spark, files.join(output_dir, name), schema, ["dept_no"])
 

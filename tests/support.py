@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollbook.catalog import Job, result_sql
 from rollbook.sources.schemas import TABLES
@@ -19,13 +21,20 @@ from rollbook.sources.schemas import TABLES
 # Unrounded results of floating-point arithmetic; all other columns must match exactly.
 INEXACT_COLUMNS = {"slope", "intercept", "r_squared"}
 
+# Small tables would be broadcast and merged into one task, which hides mistakes in partitioning.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
-    schema = to_arrow_schema(TABLES[table])
+def _arrow_table(columns: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    schema = to_arrow_schema(columns)
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -33,7 +42,7 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Sequence] | pa.Table
     """Add one more Parquet file to an input table."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
+    content = rows if isinstance(rows, pa.Table) else _arrow_table(TABLES[table], rows)
     pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
@@ -45,13 +54,33 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"threads": 2})
+    for table in TABLES:
+        path = Path(data_dir) / f"{table}.parquet"
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
+    return connection
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the given rows that needs no Python worker to be read."""
+    return spark.createDataFrame(_arrow_table(StructType.fromDDL(schema), rows))
+
+
+def input_rows(data_dir: str, table: str) -> list[tuple]:
+    return rows_of(pq.read_table(Path(data_dir) / f"{table}.parquet"))
+
+
+def stored(spark: SparkSession, output_dir: str, table: str, *columns: str) -> Counter:
+    """The rows of an output table, as any reader of Parquet folders would find them."""
+    rows = spark.read.parquet(f"{output_dir}/{table}")
+    return bag(rows.select(*columns) if columns else rows)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(source)).create_view(table)
-        return pa.table(connection.sql(sql).arrow())
+    return pa.table(_database(data_dir).sql(sql).arrow())
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
