@@ -40,13 +40,22 @@ def flag_matches(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: s
     )
 
 
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in ``others``. Either table may have a hot key.
+
+    Spark cannot split the right side of a left join. Where that side may be the skewed one, an
+    inner join and these rows take the left join's place.
+    """
+    return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def snapshot(history: DataFrame, day: date) -> DataFrame:
     """The rows of a history that are valid on ``day``, without their periods."""
     return history.where(valid_on(day)).drop("from_date", "to_date")
 
 
 def point_in_time_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], day: date, how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], day: date
 ) -> DataFrame:
     """Join two histories as they stood on ``day``. The date filters reach both scans."""
-    return snapshot(left, day).join(snapshot(right, day), list(keys), how)
+    return snapshot(left, day).join(snapshot(right, day), list(keys))

@@ -27,7 +27,8 @@ def running_totals(
     2 ** PIECE_BITS rows.
     """
     piece = [*keys, _PIECE]
-    pieces = levels.withColumn(_PIECE, F.shiftright(order, PIECE_BITS))
+    # A nullable piece would add a null check to one branch only, and Spark would scan twice.
+    pieces = levels.withColumn(_PIECE, F.coalesce(F.shiftright(order, PIECE_BITS), F.lit(0)))
     group = Window.partitionBy(*keys).orderBy(_PIECE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (

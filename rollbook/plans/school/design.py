@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import ascii_lower, clean_address
 from rollbook.operators.constraints import ForeignKey, RowRules
 from rollbook.sources.lookup import LookupLayout
+from rollbook.sources.schemas import STUDENTS, TEACHERS
 from rollbook.sources.year_ranges import YearRanges
 
 # The declared lengths of names and email addresses, in Unicode code points.
@@ -35,9 +36,9 @@ STUDENT_RULES = RowRules(
 TEACHER_INTAKE_RULES = replace(TEACHER_RULES, required=("teacher_name", "phone_no"))
 STUDENT_INTAKE_RULES = replace(STUDENT_RULES, date_texts=("birth_date",))
 
-BY_PHONE = LookupLayout("phone_no")
-BY_EMAIL = LookupLayout("email", fold=ascii_lower)
-BY_STUDENT_NO = LookupLayout("student_no")
+BY_PHONE = LookupLayout(TEACHERS, "phone_no")
+BY_EMAIL = LookupLayout(STUDENTS, "email", fold=ascii_lower)
+BY_STUDENT_NO = LookupLayout(STUDENTS, "student_no")
 
 
 def keyed(rules: RowRules) -> RowRules:

@@ -51,12 +51,10 @@ def _look_up(
     layout: LookupLayout,
     value: object,
 ) -> DataFrame:
-    stored = layout.publish(
-        read_table(spark, data_dir, table),
-        _path(spark, output_dir, f"{table}_by_{layout.column}"),
-        buckets_for(table_bytes(spark, data_dir, table)),
-    )
-    return layout.find(stored, value)
+    path = _path(spark, output_dir, f"{table}_by_{layout.column}")
+    buckets = buckets_for(table_bytes(spark, data_dir, table))
+    layout.create(read_table(spark, data_dir, table), path, buckets)
+    return layout.find(spark, path, value)
 
 
 def teacher_phone_lookup(

@@ -1,49 +1,44 @@
 """Faults in the history tables, to be looked at before the reports are trusted."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.duplicates import COPIES, count_copies
+from rollbook.operators.duplicates import count_copies
+from rollbook.sources import files
 from rollbook.sources.inputs import read_table
 from rollbook.sources.tables import publish_all
 from rollbook.sources.workspace import new_folder
 
-HISTORIES = ("salaries", "dept_emp", "dept_manager")
+# For each rule, how many of the identical copies of a row break it.
+PERIOD_RULES = {
+    "unknown_employee": "if(is_employee, 0, copies)",
+    "missing_bound": "if(from_date IS NULL OR to_date IS NULL, copies, 0)",
+    "reversed_period": "if(to_date < from_date, copies, 0)",
+    "before_hire": "if(from_date < hire_date, copies, 0)",
+    "surplus_copy": "copies - 1",
+}
+RULES = {
+    "salaries": PERIOD_RULES | {"missing_salary": "if(salary IS NULL, copies, 0)"},
+    "dept_emp": PERIOD_RULES,
+    "dept_manager": PERIOD_RULES,
+}
 
 
-def _violations_by_rule(history: DataFrame) -> dict[str, Column]:
-    """For each rule, how many copies of a distinct row break it."""
-    broken = {
-        "unknown_employee": F.col("known").isNull(),
-        "missing_bound": F.col("from_date").isNull() | F.col("to_date").isNull(),
-        "reversed_period": F.col("to_date") < F.col("from_date"),
-        "before_hire": F.col("from_date") < F.col("hire_date"),
-    }
-    if "salary" in history.columns:
-        broken["missing_salary"] = F.col("salary").isNull()
-    counts = {rule: F.when(test, F.col(COPIES)) for rule, test in broken.items()}
-    return counts | {"surplus_copy": F.col(COPIES) - 1}
+def _row_per_rule(violations: Mapping[str, str]) -> Column:
+    entries = ", ".join(f"'{rule}', {count}" for rule, count in violations.items())
+    return F.expr(f"stack({len(violations)}, {entries})").alias("rule", "violations")
 
 
-def _by_rule(counts: dict[str, Column]) -> Column:
-    entries = [
-        F.struct(F.lit(rule).alias("rule"), count.alias("violations"))
-        for rule, count in counts.items()
-    ]
-    return F.inline(F.array(*entries))
-
-
-def history_faults(history: DataFrame, employees: DataFrame) -> DataFrame:
+def history_faults(history: DataFrame, employees: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Each distinct faulty row once per ``rule`` that it breaks, with its ``violations``."""
-    counts = _violations_by_rule(history)
-    people = employees.select("emp_no", "hire_date", F.lit(True).alias("known"))
+    people = employees.select("emp_no", "hire_date", F.lit(True).alias("is_employee"))
     return (
         count_copies(history, history.columns)
         .join(people, "emp_no", "left")
-        .where(F.greatest(*counts.values()) > 0)
-        .select(*history.columns, _by_rule(counts))
+        .select(*history.columns, _row_per_rule(rules))
         .where(F.col("violations") > 0)
     )
 
@@ -54,25 +49,22 @@ def hr_integrity_report(
     """Count the faults in the three histories by rule, and store the offending rows.
 
     Every rule has a row, even if nothing breaks it. The rows behind the counts go to
-    ``<table>_faults``.
+    ``faults/<table>``.
     """
-    output_dir = output_dir or new_folder(spark, "integrity")
+    folder = files.join(output_dir or new_folder(spark, "integrity"), "faults")
     employees = read_table(spark, data_dir, "employees")
-    histories = {name: read_table(spark, data_dir, name) for name in HISTORIES}
+    histories = {name: read_table(spark, data_dir, name) for name in RULES}
     faults = publish_all(
-        output_dir,
-        {f"{name}_faults": history_faults(rows, employees) for name, rows in histories.items()},
+        folder, {name: history_faults(histories[name], employees, RULES[name]) for name in RULES}
     )
-    summaries = [_summary(name, rows, faults[f"{name}_faults"]) for name, rows in histories.items()]
+    summaries = [_summary(name, histories[name], faults[name]) for name in RULES]
     return reduce(DataFrame.union, summaries)
 
 
 def _summary(name: str, history: DataFrame, faults: DataFrame) -> DataFrame:
-    rules = list(_violations_by_rule(history))
-    totals = faults.agg(
-        *[F.sum(F.when(F.col("rule") == rule, F.col("violations"))).alias(rule) for rule in rules]
-    )
-    return totals.select(
+    totals = {rule: f"coalesce(sum(if(rule = '{rule}', violations, 0)), 0)" for rule in RULES[name]}
+    return faults.select(_row_per_rule(totals)).select(
         F.lit(name).alias("table_name"),
-        _by_rule({rule: F.coalesce(rule, F.lit(0)) for rule in rules}),
-    ).withColumn("rows_checked", history.agg(F.count("*")).scalar())
+        "*",
+        history.agg(F.count("*")).scalar().alias("rows_checked"),
+    )

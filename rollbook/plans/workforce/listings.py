@@ -168,8 +168,8 @@ def cumulative_dept_payroll(
     """Each current monthly salary with the cost of all in its department that are no higher."""
     pairs = (
         current_pay_by_assignment(spark, data_dir, as_of)
-        .where(F.col("salary").isNotNull())
         .withColumn("cents", monthly_cents("salary"))
+        .where(F.col("cents").isNotNull())
     )
     levels = pairs.groupBy("dept_no", "cents").agg(F.sum("cents").alias("amount"))
     costs = running_totals(levels, ["dept_no"], "cents", ["amount"])

@@ -12,7 +12,6 @@ from rollbook.operators.expansion import explode_range
 from rollbook.operators.joins import point_in_time_join, skew_join
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
-from rollbook.plans.workforce.totals import salary_totals
 from rollbook.sources.inputs import read_tables
 from rollbook.sources.workspace import checkpoint
 
@@ -106,8 +105,13 @@ def pay_position_in_dept(
     ``pay_rank`` is 1 for the highest pay; equal earners share a rank and no rank is skipped.
     """
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    pairs = point_in_time_join(dept_emp, salaries, ["emp_no"], as_of).dropna(subset=["salary"])
-    levels = pairs.groupBy("dept_no", "salary").agg(*salary_totals(), F.lit(1).alias("levels"))
+    pay = salaries.where(F.col("salary").isNotNull())
+    pairs = point_in_time_join(dept_emp, pay, ["emp_no"], as_of)
+    levels = (
+        pairs.groupBy("dept_no", "salary")
+        .count()
+        .withColumns({"total": F.col("count") * F.col("salary"), "levels": F.lit(1)})
+    )
     positions = running_totals(levels, ["dept_no"], "salary", ["total", "count", "levels"]).select(
         "dept_no",
         "salary",

@@ -12,7 +12,7 @@ from rollbook.operators.periods import gaps_and_overlaps
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish, publish_all
-from rollbook.sources.workspace import checkpoint, new_folder
+from rollbook.sources.workspace import materialize, new_folder
 
 
 def pay_steps(salaries: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def merge_notices(salaries: DataFrame, notices: DataFrame) -> DataFrame:
     """
     start = ["emp_no", "from_date"]
     winners = last_per_key(notices, start, "recorded_at", "change_no").select(*start, "salary")
-    edits = checkpoint(_edits(salaries, winners))
+    edits = materialize(_edits(salaries, winners))
     inserted = edits.where("inserts").select(
         "emp_no",
         F.col("notified").alias("salary"),

@@ -81,7 +81,7 @@ def _claims(spark: SparkSession, data_dir: str, as_of: date, budget: int) -> Dat
     cents = monthly_cents("salary")
     all_pay = (
         snapshot(salaries, as_of)
-        .where(F.col("salary").isNotNull())
+        .where(cents.isNotNull())
         .select("emp_no", cents.alias("cents"), F.lit(1).alias("pairs"), cents.alias("amount"))
     )
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import snapshot
 from rollbook.plans.workforce import (
@@ -20,7 +21,7 @@ from rollbook.plans.workforce import (
 from rollbook.plans.workforce.totals import yearly_pay_by_dept
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
-from rollbook.sources.tables import cached, concurrently, publish
+from rollbook.sources.tables import cached, concurrently, create, read_folders
 from rollbook.sources.workspace import new_folder
 
 STANDARD_REPORTS = (
@@ -59,7 +60,9 @@ def hr_report_run(
     def run(report: Callable[..., DataFrame]) -> DataFrame:
         dated = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
         path = files.join(output_dir, report.__name__, f"as_of={as_of}")
-        return publish(report(spark, data_dir, **dated), path).agg(
+        if not files.exists(spark, path):
+            create(report(spark, data_dir, **dated), path)
+        return read_folders(spark, [path], StructType()).agg(
             F.lit(report.__name__).alias("report"),
             F.lit(as_of).alias("as_of"),
             F.count("*").alias("row_count"),

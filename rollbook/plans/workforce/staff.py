@@ -14,7 +14,7 @@ from rollbook.functions.dates import (
 )
 from rollbook.functions.text import full_name
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import point_in_time_join, skew_join
+from rollbook.operators.joins import skew_join, snapshot, unmatched
 from rollbook.operators.periods import count_covering, spells
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources.inputs import read_table, read_tables
@@ -28,9 +28,14 @@ def staff_roster_today(spark: SparkSession, data_dir: str, as_of: date | None =
     dept_emp, salaries, employees = read_tables(
         spark, data_dir, "dept_emp", "salaries", "employees"
     )
-    posts = point_in_time_join(dept_emp, salaries, ["emp_no"], as_of or utc_today(), "left")
-    return skew_join(posts, employees, ["emp_no"]).select(
-        "emp_no", full_name(), "dept_no", "salary"
+    day = as_of or utc_today()
+    posts, pay = snapshot(dept_emp, day), snapshot(salaries, day)
+    unpaid = unmatched(posts, pay, ["emp_no"])
+    return (
+        posts.join(pay, "emp_no")
+        .unionByName(unpaid, allowMissingColumns=True)
+        .transform(skew_join, employees, ["emp_no"])
+        .select("emp_no", full_name(), "dept_no", "salary")
     )
 
 

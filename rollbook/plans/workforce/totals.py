@@ -36,11 +36,7 @@ def current_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame, as_of: date) -
 
 
 def yearly_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame) -> DataFrame:
-    """Per department and pay start year, the ``total`` and ``count`` over pairs of any date.
-
-    Members without any pay record appear under the null year; ``has_pay`` is false for a row
-    that has nobody else.
-    """
+    """Per department and pay start year, the ``total`` and ``count`` over pairs of any date."""
     records = salaries.select(
         "emp_no",
         F.year("from_date").alias("salary_year"),
@@ -50,24 +46,21 @@ def yearly_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("total", "count")]
 
     def paired(posts: DataFrame, pay: DataFrame) -> DataFrame:
-        return posts.join(pay, "emp_no", "left")
+        return posts.join(pay, "emp_no")
 
     def condensed(posts: DataFrame, pay: DataFrame) -> DataFrame:
         years = pay.groupBy("emp_no", "salary_year").agg(*sums)
         weighted = {name: wide(name) * F.col(COPIES) for name in ("total", "count")}
         return paired(count_copies(posts, posts.columns), years).withColumns(weighted).drop(COPIES)
 
-    return (
-        by_crowding([dept_emp.select("emp_no", "dept_no"), records], "emp_no", paired, condensed)
-        .groupBy("dept_no", "salary_year")
-        .agg(*sums)
-        .withColumn("has_pay", F.col("count").isNotNull())
-    )
+    posts = dept_emp.select("emp_no", "dept_no")
+    pairs = by_crowding([posts, records], "emp_no", paired, condensed)
+    return pairs.groupBy("dept_no", "salary_year").agg(*sums)
 
 
 def yearly_means(yearly_pay: DataFrame) -> DataFrame:
-    """Each department's mean for every year of ``yearly_pay_by_dept`` that has a pair."""
-    return yearly_pay.where("has_pay").select("dept_no", "salary_year", mean_salary())
+    """Each department's mean for every year of ``yearly_pay_by_dept``."""
+    return yearly_pay.select("dept_no", "salary_year", mean_salary())
 
 
 def running_means(yearly_pay: DataFrame) -> DataFrame:

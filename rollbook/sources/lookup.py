@@ -7,14 +7,16 @@ out row groups inside it, and the sort order lets Parquet's page index skip to t
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.sources.tables import publish
+from rollbook.sources import files
+from rollbook.sources.tables import create, no_rows, read_folders
 
 BUCKET_BYTES = 512 * 2**20
 MIN_BUCKETS = 8
-MAX_BUCKETS = 2**16
+MAX_BUCKETS = 2**18
 
 _FOLDED = "lookup_key"
 _BUCKETS = "lookup_buckets"
@@ -26,14 +28,15 @@ def buckets_for(table_bytes: int) -> int:
     return min(max(table_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def _bucket_of(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.col(_BUCKETS)).cast("int")
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 @dataclass(frozen=True)
 class LookupLayout:
-    """Lookups on ``column``. Values that ``fold`` maps to the same result count as equal."""
+    """Lookups on one column of a table. Values that ``fold`` makes equal count as equal."""
 
+    schema: StructType
     column: str
     fold: Callable[[Column], Column] | None = None
 
@@ -41,33 +44,41 @@ class LookupLayout:
     def _key(self) -> str:
         return _FOLDED if self.fold else self.column
 
-    def publish(self, rows: DataFrame, path: str, buckets: int = MIN_BUCKETS) -> DataFrame:
-        """Store ``rows`` for lookups and read them back, layout columns included.
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_FOLDED, self.fold(F.col(self.column))) if self.fold else rows
+
+    def create(self, rows: DataFrame, path: str, buckets: int = MIN_BUCKETS) -> None:
+        """Store ``rows`` for lookups, unless a table is there already.
 
         The bucket count becomes part of the path, so a reader cannot assume a wrong one.
         Rebalancing spreads a bucket that a frequent value has swollen over several tasks.
         """
-        if self.fold:
-            rows = rows.withColumn(_FOLDED, self.fold(F.col(self.column)))
+        if files.partition_values(rows.sparkSession, path, _BUCKETS):
+            return
         arranged = (
-            rows.withColumn(_BUCKETS, F.lit(buckets))
-            .withColumn(_BUCKET, _bucket_of(F.col(self._key)))
+            self._with_key(rows.to(self.schema))
+            .withColumn(_BUCKET, _bucket_of(self._key, buckets))
             .hint("rebalance", _BUCKET)
-            .sortWithinPartitions(_BUCKETS, _BUCKET, self._key)
+            .sortWithinPartitions(_BUCKET, self._key)
         )
         bloom_filter = {
             f"parquet.bloom.filter.enabled#{self._key}": "true",
             "parquet.bloom.filter.adaptive.enabled": "true",
         }
-        return publish(arranged, path, [_BUCKETS, _BUCKET], bloom_filter)
-
-    def find(self, stored: DataFrame, value: object) -> DataFrame:
-        """The stored rows with the given value. Null matches nothing."""
-        wanted = F.lit(value).cast(stored.schema[self.column].dataType)
-        if self.fold:
-            wanted = self.fold(wanted)
-        return (
-            stored.where(F.col(_BUCKET) == _bucket_of(wanted))
-            .where(F.col(self._key) == wanted)
-            .drop(_FOLDED, _BUCKETS, _BUCKET)
-        )
+        create(arranged, files.join(path, f"{_BUCKETS}={buckets}"), [_BUCKET], bloom_filter)
+
+    def find(self, spark: SparkSession, path: str, value: object) -> DataFrame:
+        """The stored rows with the given value; null matches nothing.
+
+        Only the value's bucket is listed and read, so the cost does not grow with the table.
+        """
+        literal = F.lit(value).cast(self.schema[self.column].dataType).alias(self.column)
+        wanted = self._with_key(spark.range(1, numPartitions=1).select(literal))
+        for buckets in files.partition_values(spark, path, _BUCKETS):
+            key, bucket = wanted.select(self._key, _bucket_of(self._key, int(buckets))).first()
+            folder = files.join(path, f"{_BUCKETS}={buckets}", f"{_BUCKET}={bucket}")
+            if files.exists(spark, folder):
+                stored_schema = self._with_key(no_rows(spark, self.schema)).schema
+                rows = read_folders(spark, [folder], stored_schema)
+                return rows.where(F.col(self._key) == key).drop(_FOLDED)
+        return no_rows(spark, self.schema)

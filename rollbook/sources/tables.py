@@ -26,18 +26,28 @@ _NO_REASON = "none"
 Result = TypeVar("Result")
 
 
-def publish(
+def create(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Write ``rows`` to ``path`` unless a table is there already, and read the table back."""
+) -> None:
+    """Write ``rows`` to ``path`` unless a table is there already."""
     spark = rows.sparkSession
     if not files.exists(spark, path):
         with files.staged(spark, path) as staging:
             rows.write.options(**(options or {})).parquet(staging, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def publish(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``create`` a table and read it back."""
+    create(rows, path, partition_by, options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_split(

@@ -1,7 +1,9 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,12 +26,6 @@ def scan_details(plan: str, detail: str) -> list[str]:
     return re.findall(rf"{detail}: (\[.*?\]|struct<.*>)", plan.split("== Initial Plan ==")[0])
 
 
-def files_read(result) -> int:
-    """The files that the one scan of an executed result opened."""
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value()
-
-
 def test_the_report_date_reaches_both_scans(spark, sample):
     plan = executed_plan(pay.current_avg_salary_by_dept(spark, sample))
     pushed = scan_details(plan, "PushedFilters")
@@ -69,7 +65,14 @@ def test_one_partition_of_birth_years_is_read(spark, sample, output, job):
 def test_a_lookup_opens_one_file_and_pushes_its_value_down(spark, sample, output, job):
     found = job(spark, sample, output)
     assert "EqualTo(" in scan_details(executed_plan(found), "PushedFilters")[0]
-    assert files_read(found) == 1 < len(found.inputFiles())
+    assert len(found.inputFiles()) == 1 < len(list(Path(output).rglob("*.parquet")))
+
+
+def test_lookup_files_are_sorted_by_their_key(spark, sample, output):
+    storage.student_email_lookup(spark, sample, output)
+    for path in Path(output).rglob("*.parquet"):
+        keys = pq.ParquetFile(path).read()["lookup_key"].drop_null().to_pylist()
+        assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

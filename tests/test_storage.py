@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import ascii_lower
 from rollbook.plans.school import storage
-from rollbook.plans.school.design import BIRTH_RANGES, BY_EMAIL
+from rollbook.plans.school.design import BIRTH_RANGES
 from rollbook.plans.workforce.payroll import monthly_dept_payroll_backfill
+from rollbook.sources.lookup import LookupLayout
 from rollbook.sources.snapshots import SnapshotTable
 from rollbook.sources.sorted_files import FILE_BYTES, publish_sorted
 from rollbook.sources.tables import publish, publish_split
@@ -82,10 +84,13 @@ def test_lookups_ignore_only_the_case_of_a_to_z(spark, output):
     # Made-up addresses.
     emails = ["Ann@post.example", "ann@POST.example", " ann@post.example", "É@x", "é@x", "", None]
     rows = frame(spark, enumerate(emails), "id int, email string")
-    BY_EMAIL.publish(rows, output, buckets=5)
-    table = BY_EMAIL.publish(rows, output, buckets=64)
-    for wanted, ids in [("ANN@post.example", [0, 1]), ("É@X", [3]), ("", [5]), (None, [])]:
-        assert sorted(rows_of(BY_EMAIL.find(table, wanted))) == [(id_, emails[id_]) for id_ in ids]
+    layout = LookupLayout(rows.schema, "email", fold=ascii_lower)
+    layout.create(rows, output, buckets=50)
+    layout.create(rows, output, buckets=3)
+    answers = {"ANN@post.example": [0, 1], "É@X": [3], "": [5], "nobody": [], None: []}
+    for wanted, ids in answers.items():
+        found = layout.find(spark, output, wanted)
+        assert sorted(rows_of(found)) == [(id_, emails[id_]) for id_ in ids]
 
 
 def exported_files(folder):

@@ -233,6 +233,6 @@ def test_unusable_notices_are_kept_with_their_reason(spark, awkward, output):
 
 def test_the_integrity_report_stores_the_rows_behind_its_counts(spark, awkward, output):
     integrity.hr_integrity_report(spark, awkward, output)
-    faults = stored(spark, output, "salaries_faults")
+    faults = stored(spark, output, "faults/salaries")
     unpaid = Counter(row for row in input_rows(awkward, "salaries") if row[1] is None)
     assert {row[:4]: row[5] for row in faults if row[4] == "missing_salary"} == unpaid
