@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from math import prod
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,18 @@ class MatchModel:
         odds = self.prior_odds * prod(ratios)
         return odds / (1 + odds)
 
+    def rates(self) -> pa.Table:
+        """One row per field and level, with its two rates."""
+        fields, levels = zip(*self.same_person, strict=True)
+        return pa.table(
+            {
+                "field": fields,
+                "level": levels,
+                "same_person": list(self.same_person.values()),
+                "strangers": [self.strangers[key] for key in self.same_person],
+            }
+        )
+
     @classmethod
     def fit(
         cls, candidates: Mapping[Pattern, int], random_pairs: Mapping[Pattern, int], records: int
@@ -111,12 +124,8 @@ def student_match_model(
         .agg(F.max(F.struct(probability.alias("match_probability"), *levels)).alias("best"))
         .select("student_no_a", "student_no_b", "best.*")
     )
-    rates = spark.createDataFrame(
-        [(*key, rate, model.strangers[key]) for key, rate in model.same_person.items()],
-        "field string, level string, same_person double, strangers double",
-    )
-    tables = {"matches": scores, "agreement_rates": rates.repartition(1)}
-    return publish_all(output_dir, tables)["matches"]
+    rates = spark.createDataFrame(model.rates()).coalesce(1)
+    return publish_all(output_dir, {"matches": scores, "agreement_rates": rates})["matches"]
 
 
 def _records(students: DataFrame) -> DataFrame:

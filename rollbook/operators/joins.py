@@ -32,6 +32,14 @@ def skew_join(
     )
 
 
+def join_expanded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of tables that were exploded into many rows, with neither side broadcast.
+
+    Spark's size estimate overlooks an explode and could take a huge side for a small one.
+    """
+    return left.join(right.hint("merge"), list(keys))
+
+
 def flag_matches(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``, true where the row's keys are in ``known``, which holds no key twice."""
     marks = known.select(*keys, F.lit(True).alias(flag))

@@ -7,7 +7,7 @@ from rollbook.functions.dates import days_between, has_days
 from rollbook.functions.numbers import wide
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import join_expanded, skew_join
 from rollbook.operators.periods import split_by_year
 
 # 2 ** 22 days are more than the ten thousand years that four digits can write.
@@ -46,8 +46,9 @@ def _join_by_cells(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     start, end = F.unix_date("from_date"), F.unix_date("to_date")
     other_start, other_end = F.unix_date("_other_from"), F.unix_date("_other_to")
     cell = [key, "_level", "_cell"]
-    right_inside = _tiling(left, start, end).join(_cells_around(right, other_start), cell)
-    left_inside = _cells_around(left, start).join(_tiling(right, other_start + 1, other_end), cell)
+    left_days, right_days = _tiling(left, start, end), _tiling(right, other_start + 1, other_end)
+    right_inside = join_expanded(left_days, _cells_around(right, other_start), cell)
+    left_inside = join_expanded(_cells_around(left, start), right_days, cell)
     return _shared_days(right_inside.unionByName(left_inside).drop("_level", "_cell"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import join_expanded, skew_join
 from rollbook.sources.workspace import materialize
 
 _ENTRY = ("member", "block", "text")
@@ -74,6 +74,7 @@ def _pairs_sharing_a_half(halves: DataFrame) -> DataFrame:
 
 
 def _pairs_by_deletion(halves: DataFrame) -> DataFrame:
+    """Match the distinct spellings first, and only then pair the members who use them."""
     halves = materialize(halves.drop("half").distinct())
     entries = halves.select(*_ENTRY).distinct().withColumn("spelling", F.xxhash64("block", "text"))
     same = entries.select("spelling", F.col("spelling").alias("other_spelling"))
@@ -101,7 +102,7 @@ def _close_spellings(halves: DataFrame) -> DataFrame:
         F.col("spelling") < F.col("other_spelling")
     )
     return (
-        variants.join(_as_other(variants, "spelling", "deleted"), "rest")
+        join_expanded(variants, _as_other(variants, "spelling", "deleted"), ["rest"])
         .where(inserts | replaces)
         .select("spelling", "other_spelling")
     )

@@ -1,5 +1,7 @@
 """Deleting and renumbering teachers and courses, with the students following along."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,18 @@ from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish_all
 from rollbook.sources.workspace import materialize, new_folder
 
-# Each parent table of the students, with its key and the table of requests to change it.
-PARENTS = (
-    ("teachers", "teacher_no", "teacher_changes"),
-    ("courses", "course_no", "course_changes"),
-)
+
+class Parent(NamedTuple):
+    """A table that students refer to, with its key and the table of requests to change it."""
+
+    table: str
+    key: str
+    requests: str
+
+
+TEACHERS = Parent("teachers", "teacher_no", "teacher_changes")
+COURSES = Parent("courses", "course_no", "course_changes")
+PARENTS = (TEACHERS, COURSES)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,27 +81,36 @@ def teacher_change_replay(
     A request concerns whoever holds its number at that moment, and freed numbers can be taken
     again. Stores the final teachers and students, and returns what became of each teacher.
     """
-    teachers, log, students = read_tables(
-        spark, data_dir, "teachers", "teacher_changes", "students"
-    )
-    fates = materialize(replay_changes(teachers.select("teacher_no"), log))
-    fates = fates.withColumnRenamed("original", "teacher_no")
+    return _replay(spark, data_dir, output_dir or new_folder(spark, "school"), TEACHERS)
+
+
+def course_change_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply course renumberings and deletions one after another, chains and swaps included.
+
+    Stores the final courses and students, and returns what became of each course.
+    """
+    return _replay(spark, data_dir, output_dir or new_folder(spark, "school"), COURSES)
+
+
+def _replay(spark: SparkSession, data_dir: str, output_dir: str, parent: Parent) -> DataFrame:
+    name, key, requests = parent
+    originals, log, students = read_tables(spark, data_dir, name, requests, "students")
+    fates = replay_changes(originals.select(key), log)
+    fates = materialize(fates.withColumnRenamed("original", key))
     deleted = F.col("final").isNull()
-    remaining = delete_cascading(teachers, students, "teacher_no", fates.where(deleted))
-    final = renumber_cascading(*remaining, "teacher_no", fates.where(~deleted), "final")
-    publish_all(
-        output_dir or new_folder(spark, "school"),
-        dict(zip(("teachers", "students"), final, strict=True)),
-    )
+    remaining = delete_cascading(originals, students, key, fates.where(deleted))
+    final, final_students = renumber_cascading(*remaining, key, fates.where(~deleted), "final")
+    publish_all(output_dir, {name: final, "students": final_students})
 
-    unchanged = F.col("applied").isNull()
-    final_number = F.when(unchanged, F.col("teacher_no")).otherwise(F.col("final"))
+    final_number = F.when(F.col("applied").isNull(), F.col(key)).otherwise(F.col("final"))
     return (
-        teachers.join(fates, "teacher_no", "left")
-        .join(students.groupBy("teacher_no").count(), "teacher_no", "left")
+        originals.join(fates, key, "left")
+        .join(students.groupBy(key).count(), key, "left")
         .select(
-            "teacher_no",
-            final_number.alias("final_teacher_no"),
+            key,
+            final_number.alias(f"final_{key}"),
             F.coalesce("applied", F.lit(0)).alias("changes_applied"),
             F.coalesce("count", F.lit(0)).alias("student_rows"),
         )

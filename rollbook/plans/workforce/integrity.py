@@ -1,14 +1,17 @@
 """Faults in the history tables, to be looked at before the reports are trusted."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.duplicates import count_copies
+from rollbook.operators.joins import snapshot
+from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
-from rollbook.sources.inputs import read_table
+from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish_all
 from rollbook.sources.workspace import new_folder
 
@@ -68,3 +71,30 @@ def _summary(name: str, history: DataFrame, faults: DataFrame) -> DataFrame:
         "*",
         history.agg(F.count("*")).scalar().alias("rows_checked"),
     )
+
+
+def miscounted_staff(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The people whom the current-pay reports leave out or count more than once.
+
+    A person enters those reports once per current assignment and current pay record. ``problem``
+    is ``unpaid`` or ``unassigned`` if one of the two is missing, and otherwise ``counted_often``.
+    """
+    dept_emp, salaries = read_tables(spark, data_dir, "dept_emp", "salaries")
+    posts = snapshot(dept_emp, as_of).select("emp_no", F.lit(True).alias("is_post"))
+    pay = snapshot(salaries, as_of).select("emp_no", F.lit(False))
+    assignments, pay_records = F.col("assignments"), F.col("pay_records")
+    problem = (
+        F.when(pay_records == 0, "unpaid")
+        .when(assignments == 0, "unassigned")
+        .when(assignments + pay_records > 2, "counted_often")
+    )
+    return (
+        posts.union(pay)
+        .groupBy("emp_no")
+        .agg(
+            F.count_if("is_post").alias("assignments"),
+            F.count_if(~F.col("is_post")).alias("pay_records"),
+        )
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+    )

@@ -16,6 +16,7 @@ from rollbook.functions.dates import (
 from rollbook.functions.text import full_name
 from rollbook.operators.expansion import repeat_rows
 from rollbook.operators.joins import skew_join, snapshot
+from rollbook.operators.periods import gaps_and_overlaps
 from rollbook.operators.ranking import nth_per_group, with_highest
 from rollbook.operators.windows import number_rows
 from rollbook.plans.workforce import REPORT_DATE
@@ -177,3 +178,14 @@ def manager_succession(spark: SparkSession, data_dir: str) -> DataFrame:
         days_between(previous_end, "from_date").alias("handover_days"),
         F.coalesce(F.col("joined") < F.col("from_date"), F.lit(False)).alias("from_inside"),
     )
+
+
+def manager_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches between two terms in which a department had no manager at all."""
+    breaks = gaps_and_overlaps(read_table(spark, data_dir, "dept_manager"), "dept_no")
+    return breaks.where(F.col("problem") == "gap").select(
+        "dept_no",
+        F.date_add("covered_until", 1).alias("vacant_from"),
+        F.date_sub("from_date", 1).alias("vacant_to"),
+        (days_between("covered_until", "from_date") - 1).alias("days"),
+    )

@@ -10,7 +10,7 @@ from rollbook.functions.numbers import from_cents, monthly_cents, rounded_ratio,
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.expansion import repeat_rows
-from rollbook.operators.joins import skew_join, snapshot
+from rollbook.operators.joins import join_expanded, skew_join, snapshot
 from rollbook.operators.periods import clip, totals_at_every_point
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
@@ -148,7 +148,7 @@ def month_end_payroll(
         """Multiply a person's pay in each month by their number of posts in each department."""
         held = totals_at_every_point(posts.withColumn("n", F.lit(1)), ["emp_no", "dept_no"], ["n"])
         paid = totals_at_every_point(pay, ["emp_no"], measures)
-        return held.join(paid, ["emp_no", "point"]).select(
+        return join_expanded(held, paid, ["emp_no", "point"]).select(
             "dept_no",
             F.col("point").alias("first"),
             F.col("point").alias("last"),

@@ -53,7 +53,7 @@ def hr_report_run(
 
     A report goes to ``<report>/as_of=<date>``, so runs for several dates can share a folder, and
     a run that was stopped writes only the reports still missing. The two intermediate results
-    that most reports need are cached, which saves about ten passes over the pay history.
+    that several reports need are cached, and Spark substitutes them into those reports' plans.
     """
     output_dir = output_dir or new_folder(spark, "reports")
 

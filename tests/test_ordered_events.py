@@ -14,7 +14,7 @@ from rollbook.operators.admission import outbid_batches
 from rollbook.operators.ordered_blocks import cut_into_blocks, is_oversized
 from rollbook.operators.replay import replay_changes
 from rollbook.operators.tasks import TASK_ROWS
-from rollbook.plans.school.changes import teacher_change_replay
+from rollbook.plans.school import changes
 from rollbook.plans.school.intake import constrained_append
 from rollbook.sources.schemas import STUDENTS
 from tests.support import bag, frame, input_rows, rows_of, stored
@@ -89,12 +89,21 @@ def test_replay_follows_chains_swaps_and_reused_numbers(spark, task_rows):
     assert sorted(rows_of(result)) == [(old, *fate) for old, fate in fates.items() if fate[1]]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "crowded", "empty"])
-def test_teacher_change_replay(spark, request, tables, output):
+@pytest.mark.parametrize(
+    ("job", "parent", "tables"),
+    [
+        (changes.teacher_change_replay, changes.TEACHERS, "sample"),
+        (changes.teacher_change_replay, changes.TEACHERS, "crowded"),
+        (changes.teacher_change_replay, changes.TEACHERS, "empty"),
+        (changes.course_change_replay, changes.COURSES, "awkward"),
+    ],
+)
+def test_replayed_changes_reach_the_students(spark, request, output, job, parent, tables):
     data_dir = request.getfixturevalue(tables)
-    teachers, students = input_rows(data_dir, "teachers"), input_rows(data_dir, "students")
-    fates = replay_one_by_one([row[0] for row in teachers], input_rows(data_dir, "teacher_changes"))
-    enrolments = Counter(row[1] for row in students)
+    originals, students = input_rows(data_dir, parent.table), input_rows(data_dir, "students")
+    fates = replay_one_by_one([row[0] for row in originals], input_rows(data_dir, parent.requests))
+    foreign_key = STUDENTS.names.index(parent.key)
+    enrolments = Counter(row[foreign_key] for row in students)
 
     def following(rows, place):
         return Counter(
@@ -103,10 +112,10 @@ def test_teacher_change_replay(spark, request, tables, output):
             if row[place] not in fates or fates[row[place]][0] is not None
         )
 
-    result = teacher_change_replay(spark, data_dir, output)
+    result = job(spark, data_dir, output)
     assert bag(result) == Counter((old, *fate, enrolments[old]) for old, fate in fates.items())
-    assert stored(spark, output, "teachers") == following(teachers, 0)
-    assert stored(spark, output, "students") == following(students, 1)
+    assert stored(spark, output, parent.table) == following(originals, 0)
+    assert stored(spark, output, "students") == following(students, foreign_key)
 
 
 def typed_student(number, teacher, course, name, email, born):
