@@ -10,18 +10,24 @@ from datetime import date
 from rollbook.catalog import jobs
 from rollbook.session import build_session
 
-PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 OPTION_HELP = {
     "output_dir": "folder for the job's tables; a new one in spark.checkpoint.dir if not given",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "batch_bytes": "input per micro-batch; default: %(default)s",
+    "load": "a name for this intake, under which it is appended once; default: %(default)s",
 }
 
 
+def iso_date(text: str) -> date:
+    """A date written YYYY-MM-DD."""
+    return date.fromisoformat(text)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=PARSERS[kind],
+        type=iso_date if kind is date else kind,
         default=parameter.default,
         help=OPTION_HELP.get(parameter.name, "default: %(default)s"),
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnOrName, as_column
 
+# Spark's edit distance takes time quadratic in the length, so it serves only up to this length.
+SHORT_TEXT = 64
+
 
 def full_name() -> Column:
     """``first_name`` and ``last_name`` joined by a space; a null part is skipped."""
@@ -33,3 +36,30 @@ def clean_name(name: ColumnOrName) -> Column:
     name = as_column(name)
     single_spaced = F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
     return F.lower(F.trim(single_spaced))
+
+
+def is_within_one_edit(left: Column, right: Column) -> Column:
+    """Whether two texts are equal, or are after inserting, deleting or replacing one code point.
+
+    For long texts, what follows their first difference must agree once that is skipped in one or
+    both of them.
+    """
+
+    def agree_after(common: Column) -> Column:
+        left_rest, right_rest = F.substr(left, common + 2), F.substr(right, common + 2)
+        return (
+            (left_rest == right_rest)
+            | (left_rest == F.substr(right, common + 1))
+            | (right_rest == F.substr(left, common + 1))
+        )
+
+    def extend(common: Column, step: Column) -> Column:
+        longer = common + step
+        return F.when(F.left(left, longer) == F.left(right, longer), longer).otherwise(common)
+
+    halving_steps = F.expr("transform(sequence(29, 0), bit -> shiftleft(1, bit))")
+    return (
+        F.when(left == right, True)
+        .when(F.char_length(left) <= SHORT_TEXT, F.levenshtein(left, right, 1) >= 0)
+        .otherwise(F.aggregate(halving_steps, F.lit(0), extend, agree_after))
+    )

@@ -15,7 +15,7 @@ from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import materialize, new_folder
+from rollbook.sources.workspace import materialize, output_folder
 
 HORIZON_YEARS = 3
 RIDGE_PENALTY = 1e-3
@@ -35,7 +35,7 @@ def attrition_risk_model(
     as-of date, and sees nothing later. ``has_left`` is what then really happened; it serves only
     to report how well the scores rank the leavers.
     """
-    output_dir = files.join(output_dir or new_folder(spark, "attrition"), f"as_of={as_of}")
+    output_dir = files.join(output_folder(spark, data_dir, output_dir), f"as_of={as_of}")
     tables = read_tables(spark, data_dir, "dept_emp", "salaries", "employees")
     outlooks = {_shifted(as_of, -years): as_of, as_of: _shifted(as_of, years)}
     staff = materialize(_staff_on(outlooks, *tables)).withColumns(

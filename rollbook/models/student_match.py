@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import clean_name
+from rollbook.functions.text import clean_name, is_within_one_edit
 from rollbook.operators.components import links_to_lowest
-from rollbook.operators.similarity import is_within_one_edit, within_one_edit
+from rollbook.operators.similarity import within_one_edit
 from rollbook.plans.school.design import STAND_IN_BIRTH_DATE, personal_address
 from rollbook.sources.inputs import read_table
 from rollbook.sources.tables import concurrently, publish_all
-from rollbook.sources.workspace import materialize, new_folder
+from rollbook.sources.workspace import materialize, output_folder
 
 # How far two records can agree in each field. A missing value counts neither for nor against.
 LEVELS = {
@@ -103,7 +103,7 @@ def student_match_model(
     agree in the same fields, each is paired with one of them, so the pairs connect the group
     without listing all its combinations. What the model learned is stored as ``agreement_rates``.
     """
-    output_dir = output_dir or new_folder(spark, "student-matches")
+    output_dir = output_folder(spark, data_dir, output_dir)
     records = materialize(_records(read_table(spark, data_dir, "students")))
     record_count = records.count()
     candidates, random_counts = concurrently(

@@ -23,8 +23,8 @@ from rollbook.operators.tasks import TASK_ROWS, runs_in_tasks
 from rollbook.sources.workspace import materialize
 
 
-def judge_batches(
-    incoming: DataFrame, batch: str, rules: RowRules, stored: DataFrame, key: Sequence[str] = ()
+def assess_batches(
+    incoming: DataFrame, stored: DataFrame, batch: str, rules: RowRules, key: Sequence[str] = ()
 ) -> DataFrame:
     """Each batch's ``row_count`` and ``verdict`` when they are offered to ``stored`` in order.
 

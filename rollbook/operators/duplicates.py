@@ -80,8 +80,8 @@ def enforce_key(validated: DataFrame, keys: Sequence[str]) -> DataFrame:
     def by_aggregates(rows: DataFrame) -> DataFrame:
         variants = count_copies(accepted(rows), columns).withColumn(REASON, F.lit(None))
         variants = flag_matches(variants, repeated(variants, keys), keys, "_conflict")
-        judged = spread_range(variants, 1, COPIES, "_copy").select(verdict)
-        return judged.union(refused(rows).select(*columns, REASON))
+        assessed = spread_range(variants, 1, COPIES, "_copy").select(verdict)
+        return assessed.union(refused(rows).select(*columns, REASON))
 
     hashed = validated.withColumn("_key", F.xxhash64(*keys))
     return by_crowding([hashed], "_key", by_window, by_aggregates)

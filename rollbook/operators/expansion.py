@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnOrName, as_column
+from rollbook.session import SHUFFLE_PARTITIONS
 
 CHUNK_ROWS = 1_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def explode_range(
     rows: DataFrame, first: ColumnOrName | int, last: ColumnOrName | int, name: str
@@ -29,7 +28,7 @@ def spread_range(rows: DataFrame, first: int, last: str, name: str) -> DataFrame
     partition count is fixed because adaptive execution would merge the tiny rows into one task.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     start, end = F.lit(first).cast("bigint"), F.col(last).cast("bigint")
     step = F.greatest(F.ceil(F.sqrt(end - start)), F.lit(CHUNK_ROWS))
     chunks = (

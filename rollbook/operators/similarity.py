@@ -6,9 +6,10 @@ can match. Where few share one, they are compared directly. Where many do, match
 deleting each position of the other half in turn and joining on what remains.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import is_within_one_edit
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
 from rollbook.operators.joins import join_expanded, skew_join
@@ -39,11 +40,6 @@ def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> Data
     )
 
 
-def is_within_one_edit(left: Column, right: Column) -> Column:
-    """Whether two texts are equal or one edit apart."""
-    return F.levenshtein(left, right, 1) >= 0
-
-
 def _halves(entries: DataFrame) -> DataFrame:
     """Each entry once per ``half``; ``kept`` is its length, negative for the second half.
 

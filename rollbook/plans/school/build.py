@@ -1,7 +1,6 @@
 """Creating and loading the school database, in either of its two designs.
 
-Each table ``<name>`` is stored beside ``refused_<name>``, which holds the other input rows with
-their reason. Tables that exist already are left alone.
+Input rows that break a rule are kept with their reason. Tables that exist are left alone.
 """
 
 from functools import partial
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.constraints import REASON, accepted, conform, validate
 from rollbook.operators.duplicates import enforce_key
 from rollbook.operators.joins import skew_join
+from rollbook.plans.school.database import SchoolDatabase
 from rollbook.plans.school.design import (
     BIRTH_RANGES,
     COURSE_RULES,
@@ -23,16 +23,11 @@ from rollbook.plans.school.design import (
 )
 from rollbook.sources import files, schemas
 from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import concurrently, publish, publish_split
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.tables import concurrently, publish
+from rollbook.sources.workspace import output_folder
 from rollbook.sources.year_ranges import PARTITION
 
 
-def _store(output_dir: str, name: str, validated: DataFrame, *partition_by: str) -> DataFrame:
-    paths = (files.join(output_dir, table) for table in (name, f"refused_{name}"))
-    return publish_split(validated, REASON, *paths, partition_by)
-
-
 def school_build_linked(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,15 +36,15 @@ def school_build_linked(
     Parents are loaded first, so refusing one also refuses its students. Students have no key and
     need no teacher. Returns the stored students with the names of their teacher and course.
     """
-    output_dir = output_dir or new_folder(spark, "school")
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
     teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
     teachers, courses = concurrently(
         spark,
-        partial(_store, output_dir, "teachers", validate(teachers, TEACHER_RULES)),
-        partial(_store, output_dir, "courses", validate(courses, COURSE_RULES)),
+        partial(school.create, "teachers", validate(teachers, TEACHER_RULES)),
+        partial(school.create, "courses", validate(courses, COURSE_RULES)),
     )
     checked = validate(students, STUDENT_RULES, student_parents(teachers, courses))
-    stored = _store(output_dir, "students", checked)
+    stored = school.create("students", checked)
     return (
         stored.join(teachers, "teacher_no", "left")
         .join(courses, "course_no")
@@ -66,15 +61,15 @@ def school_build_partitioned(
     is stored if they are identical and none if they differ. Foreign keys are not checked.
     Returns the stored students with the name of their partition.
     """
-    output_dir = output_dir or new_folder(spark, "school")
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
     teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
     teachers = _with_unique_phones(validate(teachers, TEACHER_RULES))
     students = enforce_key(validate(students, keyed(STUDENT_RULES)), STUDENT_KEY)
     stored, *_ = concurrently(
         spark,
-        partial(_store, output_dir, "students", BIRTH_RANGES.assign(students), PARTITION),
-        partial(_store, output_dir, "teachers", teachers),
-        partial(_store, output_dir, "courses", validate(courses, COURSE_RULES)),
+        partial(school.create, "students", BIRTH_RANGES.assign(students), PARTITION),
+        partial(school.create, "teachers", teachers),
+        partial(school.create, "courses", validate(courses, COURSE_RULES)),
     )
     return stored
 
@@ -96,6 +91,6 @@ def typed_student_intake(
 
     No row is refused; a birth date that is not a real date written YYYY-MM-DD becomes null.
     """
-    output_dir = output_dir or new_folder(spark, "school")
+    output_dir = output_folder(spark, data_dir, output_dir)
     typed = conform(read_table(spark, data_dir, "student_intake"), schemas.STUDENTS)
     return publish(typed, files.join(output_dir, "typed_student_intake"))

@@ -10,7 +10,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.operators.replay import replay_changes
 from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish_all
-from rollbook.sources.workspace import materialize, new_folder
+from rollbook.sources.workspace import materialize, output_folder
 
 
 class Parent(NamedTuple):
@@ -38,7 +38,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
         tables[name], tables["students"] = delete_cascading(
             parent, tables["students"], key, deletions
         )
-    return publish_all(output_dir or new_folder(spark, "school"), tables)["students"]
+    return publish_all(output_folder(spark, data_dir, output_dir), tables)["students"]
 
 
 def _simultaneous_moves(requests: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cascade_update(spark: SparkSession, data_dir: str, output_dir: str | None =
         tables[name], tables["students"] = renumber_cascading(
             parent, tables["students"], key, moves, f"new_{key}"
         )
-    return publish_all(output_dir or new_folder(spark, "school"), tables)["students"]
+    return publish_all(output_folder(spark, data_dir, output_dir), tables)["students"]
 
 
 def teacher_change_replay(
@@ -81,7 +81,7 @@ def teacher_change_replay(
     A request concerns whoever holds its number at that moment, and freed numbers can be taken
     again. Stores the final teachers and students, and returns what became of each teacher.
     """
-    return _replay(spark, data_dir, output_dir or new_folder(spark, "school"), TEACHERS)
+    return _replay(spark, data_dir, output_folder(spark, data_dir, output_dir), TEACHERS)
 
 
 def course_change_replay(
@@ -91,7 +91,7 @@ def course_change_replay(
 
     Stores the final courses and students, and returns what became of each course.
     """
-    return _replay(spark, data_dir, output_dir or new_folder(spark, "school"), COURSES)
+    return _replay(spark, data_dir, output_folder(spark, data_dir, output_dir), COURSES)
 
 
 def _replay(spark: SparkSession, data_dir: str, output_dir: str, parent: Parent) -> DataFrame:

@@ -18,7 +18,7 @@ from rollbook.plans.school.design import personal_address
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 
 OPTIONAL_FIELDS = ("teacher_no", "email", "birth_date")
 
@@ -50,7 +50,7 @@ def students_deduplicate(
 
     The kept row is one whole input row with the fewest nulls. Returns the kept rows.
     """
-    output_dir = output_dir or new_folder(spark, "school")
+    output_dir = output_folder(spark, data_dir, output_dir)
     students = read_table(spark, data_dir, "students")
     null_fields = sum(F.col(name).isNull().cast("int") for name in OPTIONAL_FIELDS)
     best = last_per_key(students, ["student_no"], -null_fields).select(

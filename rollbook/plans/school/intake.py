@@ -1,12 +1,12 @@
 """Adding incoming students and teachers to the stored tables.
 
-The appending jobs keep a growing table in ``output_dir``. Its first load is a copy of the input
-table, and each intake adds one more under the name ``load``. The verdicts on an intake are stored
-before any of its rows, so a job that is started again acts on the same verdicts, and a name that
-is already loaded changes nothing.
+The appending jobs add to the database in ``output_dir``. If it lacks the table, they first copy the
+input table there. Each intake is appended under the name ``load``. Its verdicts are stored before
+any of its rows, so a job that is started again acts on the same verdicts, and a name that is
+already loaded changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import iso_date
-from rollbook.operators.admission import judge_batches, with_batch_reason
+from rollbook.operators.admission import assess_batches, with_batch_reason
 from rollbook.operators.constraints import (
     REASON,
+    RowRules,
     accepted,
     already_used,
     assign_keys,
@@ -26,6 +27,7 @@ from rollbook.operators.constraints import (
 )
 from rollbook.operators.duplicates import last_per_key, repeated, upsert
 from rollbook.operators.joins import flag_matches
+from rollbook.plans.school.database import FIRST_LOAD, SchoolDatabase
 from rollbook.plans.school.design import (
     STUDENT_INTAKE_RULES,
     STUDENT_KEY,
@@ -33,60 +35,51 @@ from rollbook.plans.school.design import (
     keyed,
     student_parents,
 )
-from rollbook.sources import files, schemas
+from rollbook.sources import schemas
 from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import concurrently, load_of, publish, publish_all, read_loads
-from rollbook.sources.workspace import materialize, new_folder
+from rollbook.sources.tables import concurrently, publish_all
+from rollbook.sources.workspace import materialize, output_folder
 
-FIRST_LOAD = "initial"
 DEFAULT_LOAD = "intake"
 
 
 @dataclass(frozen=True)
-class _Append:
-    """One named load into the growing copy of an input table."""
+class _Intake:
+    """One named load of the input table ``source`` into the stored ``table``."""
 
-    spark: SparkSession
-    data_dir: str
-    output_dir: str
+    school: SchoolDatabase
+    source: str
     table: str
     load: str
 
     def __post_init__(self) -> None:
         if self.load == FIRST_LOAD:
-            raise ValueError(f"the load name {FIRST_LOAD!r} belongs to the copy of the input table")
+            raise ValueError(f"the load name {FIRST_LOAD!r} belongs to the table's first rows")
 
-    def _publish(self, rows: DataFrame, table: str, load: str) -> DataFrame:
-        return publish(rows, load_of(files.join(self.output_dir, table), load))
+    @property
+    def rows(self) -> DataFrame:
+        return read_table(self.school.spark, self.school.data_dir, self.source)
 
-    def rows_before(self) -> DataFrame:
-        """The stored table without this load; until it exists, the input that it will copy."""
-        path = files.join(self.output_dir, self.table)
-        if not files.exists(self.spark, load_of(path, FIRST_LOAD)):
-            return read_table(self.spark, self.data_dir, self.table)
-        return read_loads(self.spark, path, schemas.TABLES[self.table], without=self.load)
+    def decide(self, assess: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``assess`` makes of the incoming and the stored rows; an earlier record wins.
 
-    def decide(self, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store the verdicts that ``judge`` reaches given ``rows_before``, and create the table.
-
-        If an earlier attempt stored verdicts, those are returned.
+        The table is created meanwhile, if need be.
         """
-        original = read_table(self.spark, self.data_dir, self.table)
-        stored = self.rows_before()
+        stored = self.school.read(self.table, without=self.load)
+        record = partial(self.school.keep, f"verdicts_{self.source}", self.load)
         verdicts, _ = concurrently(
-            self.spark,
-            lambda: self._publish(judge(stored), f"verdicts_{self.table}", self.load),
-            lambda: self._publish(original, self.table, FIRST_LOAD),
+            self.school.spark,
+            lambda: record(assess(self.rows, stored)),
+            lambda: self.school.create_as_copy(self.table),
         )
         return verdicts
 
-    def append(self, admitted: DataFrame, turned_away: DataFrame) -> DataFrame:
-        """Store the admitted rows under the table's schema and the others as they came."""
-        typed = conform(admitted, schemas.TABLES[self.table])
+    def append(self, validated: DataFrame) -> DataFrame:
+        """Append the rows without a reason, keep the others as they came, and return the former."""
         appended, _ = concurrently(
-            self.spark,
-            partial(self._publish, typed, self.table, self.load),
-            partial(self._publish, turned_away, f"refused_{self.table}", self.load),
+            self.school.spark,
+            lambda: self.school.append(self.table, self.load, accepted(validated)),
+            lambda: self.school.keep(f"refused_{self.source}", self.load, refused(validated)),
         )
         return appended
 
@@ -106,21 +99,23 @@ def insert_rows(
 
     There is no key, so repeats are inserted too. Returns the outcome of every incoming row.
     """
-    target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "students", load)
-    intake, teachers, courses = read_tables(
-        spark, data_dir, "student_intake", "teachers", "courses"
-    )
-    checked = validate(intake, STUDENT_INTAKE_RULES, student_parents(teachers, courses))
-    verdicts = target.decide(lambda _: checked)
-    target.append(accepted(verdicts), refused(verdicts))
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    intake = _Intake(school, "student_intake", "students", load)
+    parents = student_parents(school.read("teachers"), school.read("courses"))
+    verdicts = intake.decide(lambda rows, _: validate(rows, STUDENT_INTAKE_RULES, parents))
+    intake.append(verdicts)
     return verdicts.select(
         "row_id", "student_no", _if_inserted(iso_date("birth_date"), "birth_date"), _outcome()
     )
 
 
-def _append_batches(target: _Append, intake: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rows = with_batch_reason(intake, "batch_no", verdicts)
-    return target.append(accepted(rows), refused(rows))
+def _append_batches(
+    school: SchoolDatabase, load: str, rules: RowRules, key: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Append the admitted batches of students, and return the verdicts and the appended rows."""
+    intake = _Intake(school, "student_intake", "students", load)
+    verdicts = intake.decide(partial(assess_batches, batch="batch_no", rules=rules, key=key))
+    return verdicts, intake.append(with_batch_reason(intake.rows, "batch_no", verdicts))
 
 
 def constrained_append(
@@ -132,11 +127,8 @@ def constrained_append(
     key twice, or a key that is stored or came with an earlier admitted batch. A refused batch
     blocks nothing, so a corrected one can follow it. Returns the verdict on every batch.
     """
-    target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "students", load)
-    intake = read_table(spark, data_dir, "student_intake")
-    rules = keyed(STUDENT_INTAKE_RULES)
-    verdicts = target.decide(partial(judge_batches, intake, "batch_no", rules, key=STUDENT_KEY))
-    _append_batches(target, intake, verdicts)
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    verdicts, _ = _append_batches(school, load, keyed(STUDENT_INTAKE_RULES), STUDENT_KEY)
     return verdicts
 
 
@@ -147,11 +139,11 @@ def keyless_append_audit(
 
     The audit reads the stored table. ``appended`` counts the copies that came with this load.
     """
-    target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "students", load)
-    intake = read_table(spark, data_dir, "student_intake")
-    verdicts = target.decide(partial(judge_batches, intake, "batch_no", STUDENT_INTAKE_RULES))
-    appended = _append_batches(target, intake, verdicts).withColumn("is_new", F.lit(True))
-    table = target.rows_before().unionByName(appended, allowMissingColumns=True)
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    _, appended = _append_batches(school, load, STUDENT_INTAKE_RULES)
+    table = school.read("students", without=load).unionByName(
+        appended.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
     return repeated(table, ["student_no"], F.count("is_new").alias("appended"))
 
 
@@ -179,10 +171,10 @@ def teacher_intake_load(
     A number or phone is in use if it is stored or on an earlier well-formed row of the intake,
     even one that was refused in turn. Returns the outcome of every incoming row.
     """
-    target = _Append(spark, data_dir, output_dir or new_folder(spark, "school"), "teachers", load)
-    intake = read_table(spark, data_dir, "teacher_intake")
-    verdicts = target.decide(partial(teacher_verdicts, intake))
-    target.append(accepted(verdicts), refused(verdicts).drop("generated"))
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    intake = _Intake(school, "teacher_intake", "teachers", load)
+    verdicts = intake.decide(teacher_verdicts)
+    intake.append(verdicts.drop("generated"))
     return verdicts.select("row_id", _if_inserted(F.col("teacher_no"), "teacher_no"), _outcome())
 
 
@@ -200,13 +192,13 @@ def student_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The winner replaces all stored rows of its key, nulls included. Malformed rows are set aside.
     """
-    output_dir = output_dir or new_folder(spark, "school")
+    output_dir = output_folder(spark, data_dir, output_dir)
     students, intake = read_tables(spark, data_dir, "students", "student_intake")
     checked = validate(intake, keyed(STUDENT_INTAKE_RULES))
     latest = last_per_key(accepted(checked), STUDENT_KEY, "sent_at", "row_id")
     winners = materialize(conform(latest, schemas.STUDENTS))
     tables = {
         "students": upsert(students, winners, STUDENT_KEY),
-        "refused_students": refused(checked),
+        "refused_student_intake": refused(checked),
     }
     return publish_all(output_dir, tables)["students"]

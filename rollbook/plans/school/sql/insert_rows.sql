@@ -4,7 +4,7 @@ WITH typed AS (
            CASE WHEN regexp_full_match(birth_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(birth_date AS DATE) END AS birth_date
     FROM student_intake
-), judged AS (
+), assessed AS (
     SELECT *,
            CASE WHEN student_no IS NULL OR course_no IS NULL OR student_name IS NULL
                     THEN 'missing_value'
@@ -17,4 +17,4 @@ WITH typed AS (
     FROM typed
 )
 SELECT row_id, student_no, CASE WHEN outcome = 'inserted' THEN birth_date END AS birth_date, outcome
-FROM judged
+FROM assessed

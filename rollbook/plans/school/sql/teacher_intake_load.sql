@@ -1,6 +1,6 @@
 WITH well_formed AS (
     SELECT * FROM teacher_intake WHERE length(teacher_name) <= 255 AND phone_no IS NOT NULL
-), judged AS (
+), assessed AS (
     SELECT row_id, teacher_no,
            CASE WHEN teacher_name IS NULL OR phone_no IS NULL THEN 'missing_value'
                 WHEN length(teacher_name) > 255 THEN 'too_long'
@@ -17,7 +17,7 @@ WITH well_formed AS (
 ), in_use AS (
     SELECT teacher_no FROM teachers
     UNION ALL
-    SELECT teacher_no FROM judged WHERE outcome = 'inserted'
+    SELECT teacher_no FROM assessed WHERE outcome = 'inserted'
 )
 SELECT row_id,
        CASE WHEN outcome = 'inserted' THEN coalesce(
@@ -26,4 +26,4 @@ SELECT row_id,
            + count(*) FILTER (outcome = 'inserted' AND teacher_no IS NULL) OVER (ORDER BY row_id)
        ) END AS teacher_no,
        outcome
-FROM judged
+FROM assessed

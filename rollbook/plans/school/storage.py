@@ -14,19 +14,19 @@ from rollbook.sources import files
 from rollbook.sources.inputs import read_table, table_bytes
 from rollbook.sources.lookup import LookupLayout, buckets_for
 from rollbook.sources.sorted_files import publish_sorted
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 
 
-def _path(spark: SparkSession, output_dir: str | None, table: str) -> str:
-    return files.join(output_dir or new_folder(spark, "school"), table)
+def _path(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> str:
+    return files.join(output_folder(spark, data_dir, output_dir), table)
 
 
 def students_by_birth_range(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all students in ranges of birth year, and return them with their partition's name."""
-    students = read_table(spark, data_dir, "students")
-    return BIRTH_RANGES.publish(students, _path(spark, output_dir, "students_by_birth_range"))
+    path = _path(spark, data_dir, output_dir, "students_by_birth_range")
+    return BIRTH_RANGES.publish(read_table(spark, data_dir, "students"), path)
 
 
 def partition_scan(
@@ -51,7 +51,7 @@ def _look_up(
     layout: LookupLayout,
     value: object,
 ) -> DataFrame:
-    path = _path(spark, output_dir, f"{table}_by_{layout.column}")
+    path = _path(spark, data_dir, output_dir, f"{table}_by_{layout.column}")
     buckets = buckets_for(table_bytes(spark, data_dir, table))
     layout.create(read_table(spark, data_dir, table), path, buckets)
     return layout.find(spark, path, value)
@@ -105,6 +105,6 @@ def students_sorted_export(
     return publish_sorted(
         read_table(spark, data_dir, "students"),
         ["student_no"],
-        _path(spark, output_dir, "students_sorted"),
+        _path(spark, data_dir, output_dir, "students_sorted"),
         table_bytes(spark, data_dir, "students"),
     )

@@ -113,7 +113,8 @@ def largest_dept_by_headcount(
     pay, posts = map(in_year_ends, read_tables(spark, data_dir, "salaries", "dept_emp"))
     winners = group_leaders(count_covering(posts, ["dept_no"], "emp_no"), "point", "members")
     staff = (
-        skew_join(explode_range(posts, "first", "last", "point"), winners, ["dept_no", "point"])
+        skew_join(posts, winners, ["dept_no"])
+        .where(F.col("point").between(F.col("first"), F.col("last")))
         .select("point", "dept_no", "members", "emp_no")
         .distinct()
     )

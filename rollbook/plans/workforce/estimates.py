@@ -14,7 +14,7 @@ from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 
 PERCENTILES = (10, 25, 50, 75, 90)
 # A sketched rank is off by at most one part in this many.
@@ -112,7 +112,7 @@ def approx_paid_staff_by_year(
 
     One small sketch per year is stored, and the figures come from those alone.
     """
-    output_dir = output_dir or new_folder(spark, "paid-staff")
+    output_dir = output_folder(spark, data_dir, output_dir)
     sketches = publish(
         yearly_staff_sketches(read_table(spark, data_dir, "salaries")),
         files.join(output_dir, "yearly_staff_sketches"),

@@ -12,7 +12,7 @@ from rollbook.operators.periods import gaps_and_overlaps
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
 from rollbook.sources.tables import publish, publish_all
-from rollbook.sources.workspace import materialize, new_folder
+from rollbook.sources.workspace import materialize, output_folder
 
 
 def pay_steps(salaries: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def pay_assignment_timeline(
 
     It has a row for each distinct assignment and distinct pay record that share a day.
     """
-    output_dir = output_dir or new_folder(spark, "timeline")
+    output_dir = output_folder(spark, data_dir, output_dir)
     dept_emp, salaries = read_tables(spark, data_dir, "dept_emp", "salaries")
     timeline = overlap_join(dept_emp.distinct(), salaries.distinct(), "emp_no").select(
         "emp_no", "dept_no", "salary", "from_date", "to_date"
@@ -61,7 +61,7 @@ def salary_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge pay notices into the pay history, and store it beside the notices set aside."""
-    output_dir = output_dir or new_folder(spark, "salary-history")
+    output_dir = output_folder(spark, data_dir, output_dir)
     salaries, notices = read_tables(spark, data_dir, "salaries", "salary_changes")
     notices = notices.withColumn(
         REASON,
@@ -71,7 +71,7 @@ def salary_history_merge(
     )
     tables = {
         "salaries": merge_notices(salaries, accepted(notices)),
-        "refused_notices": refused(notices),
+        "refused_salary_changes": refused(notices),
     }
     return publish_all(output_dir, tables)["salaries"]
 

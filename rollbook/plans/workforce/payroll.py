@@ -17,7 +17,7 @@ from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
 from rollbook.sources.snapshots import SnapshotTable
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 
 # What each department may pay out in one month unless the caller gives another amount.
 MONTHLY_BUDGET = 500_000
@@ -180,7 +180,7 @@ def monthly_dept_payroll_backfill(
     The period runs from ``since`` to the as-of date. A later run into the same folder replaces
     the months of its own period and leaves all others as they are.
     """
-    output_dir = output_dir or new_folder(spark, "payroll")
+    output_dir = output_folder(spark, data_dir, output_dir)
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
     months = month_end_payroll(salaries, dept_emp, since, as_of)
     path = files.join(output_dir, "monthly_dept_payroll")

@@ -22,7 +22,7 @@ from rollbook.plans.workforce.totals import yearly_pay_by_dept
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
 from rollbook.sources.tables import cached, concurrently, create, read_folders
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 
 STANDARD_REPORTS = (
     pay.avg_salary_by_year,
@@ -55,7 +55,7 @@ def hr_report_run(
     a run that was stopped writes only the reports still missing. The two intermediate results
     that several reports need are cached, and Spark substitutes them into those reports' plans.
     """
-    output_dir = output_dir or new_folder(spark, "reports")
+    output_dir = output_folder(spark, data_dir, output_dir)
 
     def run(report: Callable[..., DataFrame]) -> DataFrame:
         dated = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.sources import files
 from rollbook.sources.schemas import TABLES
 
-MICRO_BATCH_BYTES = 64 * 2**30
+MICRO_BATCH_BYTES = 8 * 2**30
 # By default a stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 

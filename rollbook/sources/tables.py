@@ -15,7 +15,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.sources import files
 
@@ -99,8 +99,8 @@ def read_loads(
     spark: SparkSession, table: str, schema: StructType, without: str | None = None
 ) -> DataFrame:
     """Read a growing table, optionally as it is without one of its loads."""
-    loads = [load for load in files.partition_values(spark, table, "load") if load != without]
-    return read_folders(spark, [load_of(table, load) for load in loads], schema)
+    rows = read_folders(spark, [table], StructType([*schema, StructField("load", StringType())]))
+    return rows.where(~F.col("load").eqNullSafe(without)).select(*schema.names)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Intermediate results, kept on shared storage so that they outlive any executor."""
+"""Where jobs write: always on shared storage, so that results outlive any executor."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import is_single_machine
 from rollbook.sources import files
 
 
@@ -17,17 +18,28 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+def _new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), "rollbook", f"{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The folder for a job's tables: ``output_dir``, or else a new one in the shared folder.
+
+    The data folder will not do, as the input tables would pass for finished output.
+    """
+    if not output_dir:
+        return _new_folder(spark, "output")
+    if files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
+        raise ValueError(f"the output folder must differ from the data folder: {output_dir}")
+    return output_dir
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and pin them, with their partitioning, in the shared folder."""
     spark = rows.sparkSession
@@ -43,6 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint inherits size estimates that multiply with every join of every pass.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = _new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,14 @@
 """What all streaming jobs share: dropping repeats, triggers, and the keyed sink."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.tasks import runs_in_tasks
+from rollbook.session import SHUFFLE_PARTITIONS, is_single_machine
 from rollbook.sources import files
 from rollbook.sources.tables import cached, no_rows
 from rollbook.streaming.keyed_table import KeyedTable
@@ -30,14 +32,33 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(_thin_out, stream.schema).dropDuplicates(list(keys))
 
 
-def run(output_dir: str, writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start streams with one state store per core unless a number is set.
+
+    Spark's default of 200 would spend most of each micro-batch on saving empty stores.
+    """
+    adjust = is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if adjust:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if adjust:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def run(
+    spark: SparkSession, output_dir: str, writers: Mapping[str, DataStreamWriter], every: str | None
+) -> None:
     """Run named streaming queries side by side until all have ended or one fails."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        for name, writer in writers.items():
-            progress = files.join(output_dir, "_checkpoints", name)
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+        with _state_partitions(spark):
+            for name, writer in writers.items():
+                progress = files.join(output_dir, "_checkpoints", name)
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
         while queries:
             queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
     finally:
@@ -68,5 +89,6 @@ def maintain(
             changed.count()
             table.upsert(finish(changed), batch_id)
 
-    run(output_dir, {name: totals.writeStream.outputMode("update").foreachBatch(store)}, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    run(spark, output_dir, {name: writer}, every)
     return table.read()

@@ -8,47 +8,55 @@ from rollbook.operators.joins import skew_join
 from rollbook.plans.school.design import BIRTH_RANGES, STUDENT_INTAKE_RULES, student_parents
 from rollbook.plans.school.enrolments import with_teacher_names
 from rollbook.sources import files, schemas
-from rollbook.sources.inputs import read_stream, read_table, read_tables
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.inputs import MICRO_BATCH_BYTES, read_stream, read_table, read_tables
+from rollbook.sources.workspace import output_folder
 from rollbook.sources.year_ranges import PARTITION
 from rollbook.streaming.running import drop_repeats, maintain, run
 
 
 def stream_student_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Validate incoming students, drop exact repeats and append the rest by birth-year range.
 
-    Invalid rows go to ``refused_students`` as they came, with their reason.
+    Invalid rows go to ``refused_student_intake`` as they came, with their reason.
     """
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, data_dir, output_dir)
     parents = student_parents(*read_tables(spark, data_dir, "teachers", "courses"))
-    intake = read_stream(spark, data_dir, "student_intake")
+    intake = read_stream(spark, data_dir, "student_intake", batch_bytes)
     checked = validate(intake, STUDENT_INTAKE_RULES, parents)
     typed = conform(accepted(checked), schemas.STUDENTS)
     students = BIRTH_RANGES.assign(drop_repeats(typed, typed.columns))
 
     sinks = {
         "students": students.writeStream.partitionBy(PARTITION),
-        "refused_students": refused(checked).writeStream,
+        "refused_student_intake": refused(checked).writeStream,
     }
     writers = {
         name: sink.format("parquet").option("path", files.join(output_dir, name))
         for name, sink in sinks.items()
     }
-    run(output_dir, writers, every)
+    run(spark, output_dir, writers, every)
     return spark.read.schema(students.schema).parquet(files.join(output_dir, "students"))
 
 
 def stream_students_per_teacher(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each known teacher's number of enrolments up to date as student rows arrive."""
     teachers = read_table(spark, data_dir, "teachers")
     return maintain(
-        read_stream(spark, data_dir, "students").groupBy("teacher_no").count(),
+        read_stream(spark, data_dir, "students", batch_bytes).groupBy("teacher_no").count(),
         ["teacher_no"],
-        output_dir or new_folder(spark, "stream"),
+        output_folder(spark, data_dir, output_dir),
         "students_per_teacher",
         every,
         finish=lambda counts: with_teacher_names(counts, teachers),
@@ -56,11 +64,15 @@ def stream_students_per_teacher(
 
 
 def stream_duplicate_keys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Keep a table of the incoming student numbers that repeat, in the stream or in the table."""
     arrivals = (
-        read_stream(spark, data_dir, "student_intake")
+        read_stream(spark, data_dir, "student_intake", batch_bytes)
         .where(F.col("student_no").isNotNull())
         .groupBy("student_no")
         .agg(
@@ -83,5 +95,5 @@ def stream_duplicate_keys(
             .where(F.col("stored_rows") + F.col("streamed_rows") > 1)
         )
 
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, data_dir, output_dir)
     return maintain(arrivals, ["student_no"], output_dir, "duplicate_keys", every, finish=flag)

@@ -9,9 +9,9 @@ from rollbook.functions.numbers import rounded_mean
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.plans.workforce.totals import current_pay_by_dept, mean_salary
 from rollbook.sources import files
-from rollbook.sources.inputs import read_stream, read_table
+from rollbook.sources.inputs import MICRO_BATCH_BYTES, read_stream, read_table
 from rollbook.sources.tables import no_rows
-from rollbook.sources.workspace import new_folder
+from rollbook.sources.workspace import output_folder
 from rollbook.streaming.keyed_table import KeyedTable
 from rollbook.streaming.running import drop_repeats, maintain, run
 
@@ -21,6 +21,7 @@ def stream_current_avg_salary_by_dept(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
     as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """Keep each department's mean current pay up to date as pay records arrive.
@@ -29,9 +30,9 @@ def stream_current_avg_salary_by_dept(
     row, which a stream cannot keep as state, so each micro-batch adds its totals to those in the
     stored report.
     """
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, data_dir, output_dir)
     name = f"current_avg_salary_by_dept/as_of={as_of}"
-    salaries = read_stream(spark, data_dir, "salaries")
+    salaries = read_stream(spark, data_dir, "salaries", batch_bytes)
     dept_emp = read_table(spark, data_dir, "dept_emp")
     no_totals = current_pay_by_dept(no_rows(spark, salaries.schema), dept_emp, as_of)
     schema = no_totals.select("*", mean_salary()).schema
@@ -51,42 +52,51 @@ def stream_current_avg_salary_by_dept(
         )
         report.upsert(totals.where("changed").select("*", mean_salary()), batch_id)
 
-    run(output_dir, {name: salaries.writeStream.foreachBatch(add)}, every)
+    run(spark, output_dir, {name: salaries.writeStream.foreachBatch(add)}, every)
     return report.read().select("dept_no", F.col("count").alias("pairs"), "avg_salary")
 
 
 def stream_latest_salary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each person's newest notified pay from a feed with late and repeated notices.
 
     Newest means taking effect last, so a back-dated notice displaces nothing that follows it.
     Notices without an amount or a date are ignored.
     """
-    notices = read_stream(spark, data_dir, "salary_changes").dropna(subset=["salary", "from_date"])
+    notices = read_stream(spark, data_dir, "salary_changes", batch_bytes)
     newest = F.max(F.struct("from_date", "recorded_at", "change_no", "salary"))
     latest = (
-        drop_repeats(notices, ["change_no"])
+        drop_repeats(notices.dropna(subset=["salary", "from_date"]), ["change_no"])
         .groupBy("emp_no")
         .agg(
             *[newest[name].alias(name) for name in ("change_no", "salary", "from_date")],
             F.count("*").alias("notices"),
         )
     )
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, data_dir, output_dir)
     return maintain(latest, ["emp_no"], output_dir, "latest_salary", every)
 
 
 def stream_daily_salary_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily counts of pay notices, of those that are back-dated, and their mean amount.
 
     A notice counts once, on the day it was recorded, however late or often it arrives.
     """
-    notices = drop_repeats(read_stream(spark, data_dir, "salary_changes"), ["change_no"])
+    notices = read_stream(spark, data_dir, "salary_changes", batch_bytes)
     daily = (
-        notices.withColumn("recorded_day", F.col("recorded_at").cast("date"))
+        drop_repeats(notices, ["change_no"])
+        .withColumn("recorded_day", F.col("recorded_at").cast("date"))
         .groupBy("recorded_day")
         .agg(
             F.count("*").alias("notices"),
@@ -94,5 +104,5 @@ def stream_daily_salary_changes(
             rounded_mean("salary").alias("avg_salary"),
         )
     )
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, data_dir, output_dir)
     return maintain(daily, ["recorded_day"], output_dir, "daily_salary_changes", every)

@@ -39,11 +39,13 @@ def _arrow_table(columns: StructType, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[Sequence] | pa.Table) -> None:
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file to an input table; a stream never sees it half written."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow_table(TABLES[table], rows)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(content, target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from rollbook.functions.text import is_within_one_edit
 from rollbook.operators import crowding
 from rollbook.operators.similarity import within_one_edit
 from tests.support import frame, rows_of
@@ -52,3 +53,17 @@ def test_long_texts_are_compared_to_their_end(spark, monkeypatch, crowd_rows):
     rows = [(1, 0, stem + "xy"), (2, 0, stem + "xz"), (3, 0, stem + "uv")]
     table = frame(spark, rows, "id long, day int, name string")
     assert rows_of(within_one_edit(table, "id", "day", "name")) == [(1, 2, 1)]
+
+
+def test_short_and_long_texts_get_the_same_verdict(spark):
+    rng = Random(3)
+    words = ["".join(rng.choices("a🌿", k=rng.randrange(5))) for _ in range(400)]
+    pairs = list(zip(words, reversed(words)))
+    padded = [
+        (head + one + tail, head + other + tail)
+        for head, tail in [("", ""), ("é" * 70, ""), ("", "a" * 70), ("é" * 31, "b" * 31)]
+        for one, other in pairs
+    ]
+    table = frame(spark, padded, "one string, other string")
+    verdicts = rows_of(table.select(is_within_one_edit(table.one, table.other)))
+    assert verdicts == [(edit_distance(*pair) <= 1,) for pair in pairs] * 4

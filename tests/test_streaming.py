@@ -1,5 +1,7 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
+import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -43,18 +45,52 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(spark, tmp_path, output,
     Random(4).shuffle(rows)
     data_dir = write_tables(tmp_path / "input", **tables)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        for delivery in range(3):
-            add_file(data_dir, STREAMED_TABLE[job], rows[delivery::3])
-            if delivery == 2:
-                forget_commit(output, batch_id=1)
-            assert assert_matches_sql(job, job(spark, data_dir, output), data_dir)
+        add_file(data_dir, STREAMED_TABLE[job], rows[0::3])
+        add_file(data_dir, STREAMED_TABLE[job], rows[1::3])
+        assert assert_matches_sql(job, job(spark, data_dir, output, batch_bytes=1), data_dir)
+
+        # The empty first file and the two deliveries made one micro-batch each.
+        forget_commit(output, batch_id=2)
+        add_file(data_dir, STREAMED_TABLE[job], rows[2::3])
+        assert assert_matches_sql(job, job(spark, data_dir, output), data_dir)
+
+
+def wait_for(path: Path, job: Future) -> None:
+    deadline = time.monotonic() + 120
+    while not path.exists():
+        assert not job.done() and time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
+    tables = awkward_tables(seed=5)
+    late_rows = tables.pop("students")
+    data_dir = write_tables(tmp_path / "input", **tables)
+    commits = Path(output, "_checkpoints", "students_per_teacher", "commits")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(school.stream_students_per_teacher, spark, data_dir, output, "1 second")
+        try:
+            wait_for(commits / "0", job)
+            add_file(data_dir, "students", late_rows)
+            wait_for(commits / "1", job)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert assert_matches_sql(school.stream_students_per_teacher, job.result(), data_dir)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
+def test_a_stream_before_its_first_file(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path)
+    (tmp_path / f"{STREAMED_TABLE[job]}.parquet" / "part-0000.parquet").unlink()
+    assert job(spark, data_dir).isEmpty()
 
 
 def test_streamed_rows_that_are_invalid_are_kept_with_their_reason(spark, awkward, output):
     school.stream_student_intake(spark, awkward, output)
-    reasons = {reason for (reason,) in stored(spark, output, "refused_students", "reason")}
+    reasons = {reason for (reason,) in stored(spark, output, "refused_student_intake", "reason")}
     assert reasons == {"missing_value", "too_long", "bad_date", "unknown_course", "unknown_teacher"}
-    assert set(stored(spark, output, "refused_students", "row_id").values()) == {1}
+    assert set(stored(spark, output, "refused_student_intake", "row_id").values()) == {1}
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_snapshots(spark, output):

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans.school import build, changes, checks, duplicates, intake
+from rollbook.plans.school.design import BIRTH_RANGES
 from rollbook.plans.workforce import REPORT_DATE, integrity, pay_history, payroll, report_run
 from rollbook.sources import files
+from rollbook.sources.inputs import read_table
 from rollbook.sources.schemas import STUDENT_INTAKE, STUDENTS, TABLES, TEACHER_INTAKE
 from tests.support import (
     assert_matches_sql,
@@ -113,12 +115,34 @@ def test_stored_and_refused_rows_add_up_to_the_input(spark, crowded, output, job
         assert kept + refused == Counter(input_rows(crowded, table))
 
 
-def test_a_built_database_is_a_data_folder_without_orphans(spark, awkward, output):
-    build.school_build_linked(spark, awkward, output)
+def test_a_linked_database_has_no_orphans_after_inserting(spark, awkward, output):
+    built = build.school_build_linked(spark, awkward, output).count()
+    inserted = intake.insert_rows(spark, awkward, output).where("outcome = 'inserted'").count()
+    assert inserted and read_table(spark, output, "students").count() == built + inserted
     assert not checks.check_foreign_key(spark, awkward).isEmpty()
     assert checks.check_foreign_key(spark, output).isEmpty()
 
 
+def test_a_keyed_database_keeps_its_key_and_partitions_until_the_key_is_off(spark, awkward, output):
+    def keys():
+        return stored(spark, output, "students", "student_no", "birth_date", "partition_name")
+
+    built = build.school_build_partitioned(spark, awkward, output).count()
+    intake.constrained_append(spark, awkward, output, load="007")
+    assert len(keys()) > built and set(keys().values()) == {1}
+    assert all(name == BIRTH_RANGES.name_of_year(born.year) for _, born, name in keys())
+
+    audit = rows_of(intake.keyless_append_audit(spark, awkward, output, load="7"))
+    numbers = stored(spark, output, "students", "student_no")
+    assert {row[:1]: row[1] for row in audit} == {key: n for key, n in numbers.items() if n > 1}
+    assert max(keys().values()) > 1
+
+
+def test_the_data_folder_is_refused_as_output_folder(spark, empty):
+    with pytest.raises(ValueError, match="must differ"):
+        changes.cascade_delete(spark, empty, f"file://{empty}/")
+
+
 def test_the_keyed_design_gives_each_phone_to_its_lowest_teacher(spark, crowded, output):
     build.school_build_partitioned(spark, crowded, output)
     owners = "SELECT min(teacher_no), phone_no FROM teachers WHERE length(teacher_name) <= 255"
@@ -139,7 +163,7 @@ def test_inserted_rows_are_appended_and_refused_rows_kept_as_given(spark, awkwar
             refused.append((*row, outcome))
     assert stored(spark, output, "students", *STUDENTS.names) == Counter(table)
     columns = [*STUDENT_INTAKE.names, "reason"]
-    assert stored(spark, output, "refused_students", *columns) == Counter(refused)
+    assert stored(spark, output, "refused_student_intake", *columns) == Counter(refused)
 
 
 def test_three_copies_enter_only_without_the_key(spark, tmp_path):
@@ -169,7 +193,7 @@ def test_a_second_load_builds_on_the_first(spark, tmp_path, output):
         (8, "Bo", 101, "july"),
         (9, "Ed", 103, "august"),
     }
-    refused = stored(spark, output, "refused_teachers", *TEACHER_INTAKE.names)
+    refused = stored(spark, output, "refused_teacher_intake", *TEACHER_INTAKE.names)
     assert refused == Counter(late_rows[:2])
 
 
@@ -224,7 +248,7 @@ def test_deduplication_does_not_depend_on_the_order_of_rows(spark, awkward, tmp_
 
 def test_unusable_notices_are_kept_with_their_reason(spark, awkward, output):
     pay_history.salary_history_merge(spark, awkward, output)
-    assert stored(spark, output, "refused_notices") == Counter(
+    assert stored(spark, output, "refused_salary_changes") == Counter(
         (*row, "missing_salary" if row[2] is None else "missing_date")
         for row in input_rows(awkward, "salary_changes")
         if None in row
