@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnOrName, as_column
-from rollbook.functions.numbers import MONTHS_PER_YEAR, rounded_share
+from rollbook.functions.numbers import MONTHS_PER_YEAR, rounded_ratio
 
 OPEN_END = date(9999, 1, 1)
 DAYS_PER_YEAR = 365
@@ -51,7 +51,7 @@ def days_between(start: Day, end: Day) -> Column:
 
 def years_between(start: Day, end: Day, places: int) -> Column:
     """Days from ``start`` to ``end`` in years of 365 days, rounded to ``places``."""
-    return rounded_share(days_between(start, end), DAYS_PER_YEAR, places)
+    return rounded_ratio(days_between(start, end), DAYS_PER_YEAR, places)
 
 
 def anniversaries(start: Day, end: Day) -> Column:

@@ -30,9 +30,13 @@ def nearest_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def rounded_ratio(total: ColumnOrName, count: ColumnOrName | int, places: int = 2) -> Column:
-    """``total / count`` rounded once, halves away from zero; null unless ``count`` is positive."""
-    scale = 10**places
-    return F.when(as_column(count) > 0, nearest_quotient(wide(total) * scale, wide(count)) / scale)
+    """``total / count`` rounded once, halves away from zero; null unless ``count`` is positive.
+
+    Only the remainder is scaled up before dividing, so a total of any size does not overflow.
+    """
+    total, count, scale = as_column(total), as_column(count), F.lit(10**places).cast("bigint")
+    scaled = quotient(total, count) * scale + nearest_quotient(total % count * scale, count)
+    return F.when(count > 0, scaled / scale)
 
 
 def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:
@@ -40,12 +44,6 @@ def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), places)
 
 
-def rounded_share(value: ColumnOrName, parts: int, places: int = 2) -> Column:
-    """A 32-bit value divided into ``parts``, rounded exactly. Cheap enough for every row."""
-    scale = 10**places
-    return nearest_quotient(as_column(value).cast("bigint") * scale, F.lit(parts)) / scale
-
-
 def monthly_cents(annual: ColumnOrName) -> Column:
     """A month's share of an annual amount, in whole cents."""
     return nearest_quotient(as_column(annual).cast("bigint") * 100, F.lit(MONTHS_PER_YEAR))

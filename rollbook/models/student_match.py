@@ -1,9 +1,10 @@
 """Learning without labels which student numbers belong to one person.
 
 This is the model of Fellegi and Sunter, "A theory for record linkage" (1969). Two records agree
-to some level in each field. How often each level occurs between strangers is measured on random
-pairs. How often it occurs within one person is found by expectation maximisation, which needs
-only the number of candidate pairs for each combination of levels.
+to some level in each field. How often each level occurs between strangers is counted from the
+frequency of values, or else measured on random pairs. How often it occurs within one person is
+found by expectation maximisation, which needs only the number of candidate pairs for each
+combination of levels.
 """
 
 from collections import Counter
@@ -34,6 +35,13 @@ MISSING = "missing"
 # Records are compared if they are equal in one of these, or born on one day and one edit apart.
 BLOCKS = (("address",), ("name", "birth_date"), ("mailbox", "birth_date"), ("mailbox", "name"))
 
+# Columns in which strangers agree too rarely for random pairs to show it, with the level meant.
+RARE_LEVELS = {
+    "name": ("name", "same"),
+    "address": ("email", "same"),
+    "mailbox": ("email", "same_mailbox"),
+}
+
 SMOOTHING = 0.5
 ITERATIONS = 100
 
@@ -69,11 +77,8 @@ class MatchModel:
         )
 
     @classmethod
-    def fit(
-        cls, candidates: Mapping[Pattern, int], random_pairs: Mapping[Pattern, int], records: int
-    ) -> "MatchModel":
+    def fit(cls, candidates: Mapping[Pattern, int], strangers: Rates, records: int) -> "MatchModel":
         """Start by believing every candidate, then re-estimate beliefs and rates in turn."""
-        strangers = _level_rates(random_pairs)
         all_pairs = records * (records - 1) / 2
         matches = dict(candidates)
         for _ in range(ITERATIONS):
@@ -106,13 +111,14 @@ def student_match_model(
     output_dir = output_folder(spark, data_dir, output_dir)
     records = materialize(_records(read_table(spark, data_dir, "students")))
     record_count = records.count()
-    candidates, random_counts = concurrently(
+    candidates, random_counts, rare_rates = concurrently(
         spark,
         lambda: materialize(_compare(_candidate_pairs(records))),
         lambda: _pattern_counts(_compare(_random_pairs(records, record_count))),
+        lambda: _rare_rates(records),
     )
     counts = _pattern_counts(candidates)
-    model = MatchModel.fit(counts, random_counts, record_count)
+    model = MatchModel.fit(counts, _level_rates(random_counts) | rare_rates, record_count)
 
     probability = F.lit(None).cast("double")
     for pattern in counts:
@@ -168,6 +174,23 @@ def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
     )
 
 
+def _rare_rates(records: DataFrame) -> Rates:
+    """For each of RARE_LEVELS, the share of all pairs that agree, without forming a pair."""
+    n = F.col("count").cast("double")
+    totals = (
+        records.unpivot([], list(RARE_LEVELS), "column", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", F.xxhash64("value"))
+        .count()
+        .groupBy("column")
+        .agg(F.sum(n * (n - 1) / 2), F.sum(n) * (F.sum(n) - 1) / 2)
+    )
+    return {
+        RARE_LEVELS[column]: (agreeing + SMOOTHING) / (pairs + 2 * SMOOTHING)
+        for column, agreeing, pairs in totals.collect()
+    }
+
+
 def _compare(pairs: DataFrame) -> DataFrame:
     """The level of agreement in each field, for the pairs of two different student numbers."""
     one, other = F.col("one"), F.col("other")

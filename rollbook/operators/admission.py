@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.constraints import REASON, RowRules, accepted, conform
 from rollbook.operators.duplicates import COPIES, count_copies, repeated
-from rollbook.operators.joins import flag_matches, skew_join
+from rollbook.operators.joins import flag_matches, shared_keys, skew_join
 from rollbook.operators.ordered_blocks import (
     as_one_block,
     cut_into_blocks,
@@ -43,10 +43,8 @@ def assess_batches(
     claim = StructType([incoming.schema[batch], *(stored.schema[part] for part in key)])
     well_formed = conform(accepted(with_batch_reason(incoming, batch, batches)), claim)
     claims = materialize(count_copies(well_formed, claim.names))
-    wanted = claims.select(*key).distinct()
-    taken = skew_join(stored, wanted, key, "left_semi").select(*key).distinct()
     clashing = materialize(
-        flag_matches(claims, taken, key, "_taken")
+        flag_matches(claims, shared_keys(stored, claims, key), key, "_taken")
         .where(F.col("_taken") | (F.col(COPIES) > 1))
         .select(batch)
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.constraints import REASON, accepted, refused
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import repeat_rows, spread_range
-from rollbook.operators.joins import flag_matches, skew_join
+from rollbook.operators.joins import flag_matches, shared_keys, skew_join
 
 COPIES = "copies"
 
@@ -92,10 +92,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
     ``origin`` tells whether a row of the result was ``kept``, ``updated`` or ``inserted``.
     """
-    marked = flag_matches(stored, incoming, keys, "_replaced")
-    kept = marked.where(~F.col("_replaced")).select(*stored.columns, F.lit("kept").alias("origin"))
-    replaced = marked.where("_replaced").select(*keys).distinct()
-    origin = F.when(F.col("_replaced"), "updated").otherwise("inserted").alias("origin")
-    return kept.union(
-        flag_matches(incoming, replaced, keys, "_replaced").select(*stored.columns, origin)
+    kept = skew_join(stored, incoming, keys, "left_anti").withColumn("origin", F.lit("kept"))
+    merged = flag_matches(incoming, shared_keys(stored, incoming, keys), keys, "_stored").select(
+        *stored.columns, F.when(F.col("_stored"), "updated").otherwise("inserted").alias("origin")
     )
+    return merged.unionByName(kept)

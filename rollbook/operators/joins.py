@@ -48,6 +48,15 @@ def flag_matches(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: s
     )
 
 
+def shared_keys(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct non-null keys that occur in both tables.
+
+    Spark filters ``large`` before its shuffle if it finds ``small`` fit for a broadcast.
+    """
+    wanted = small.select(*keys).distinct()
+    return large.select(*keys).distinct().join(wanted, list(keys), "left_semi")
+
+
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``others``. Either table may have a hot key.
 

@@ -79,7 +79,9 @@ def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Every number gets the lowest number of its cluster, and the cluster's size.
     """
     students = read_table(spark, data_dir, "students")
-    addresses = students.select("student_no", personal_address())
+    # Behind an explode, each address is cleaned once rather than again in every later filter.
+    address = F.explode(F.array(personal_address())).alias("address")
+    addresses = students.select("student_no", address)
     links = links_to_lowest(addresses, "student_no", ["address"])
     clusters = connected_components(links).toDF("student_no", "cluster_no")
     sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))

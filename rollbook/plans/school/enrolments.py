@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import completed_years, days_between
+from rollbook.functions.sketches import distinct_sketch
 from rollbook.sources.inputs import read_table, read_tables
 
-# 2 ** 14 registers give distinct counts a standard error of 0.8%; small counts stay near exact.
-REGISTER_BITS = 14
 # A course is popular from this share of all enrolments on.
 POPULAR_SHARE = 0.002
 
@@ -56,7 +55,7 @@ def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_students_per_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different students each known teacher has, beside the exact row count."""
     students, teachers = read_tables(spark, data_dir, "students", "teachers")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("student_no", REGISTER_BITS))
+    estimate = F.hll_sketch_estimate(distinct_sketch("student_no"))
     estimates = students.groupBy("teacher_no").agg(
         F.count("*").alias("enrolments"), F.least(estimate, F.count("*")).alias("students_estimate")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import quotient, wide
+from rollbook.functions.sketches import distinct_sketch
 from rollbook.operators.crowding import find_crowds
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.joins import snapshot
@@ -21,8 +22,6 @@ PERCENTILES = (10, 25, 50, 75, 90)
 RANK_ACCURACY = 1_000
 # A crowded person's pay is cut into this many equal slices, each stood for by its middle value.
 PAY_SLICES = 200
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-REGISTER_BITS = 14
 
 
 def approx_salary_quantiles_by_dept(
@@ -93,7 +92,7 @@ def yearly_staff_sketches(salaries: DataFrame) -> DataFrame:
         .groupBy(F.year("from_date").alias("salary_year"))
         .agg(
             F.count("*").alias("pay_records"),
-            F.hll_sketch_agg("emp_no", REGISTER_BITS).alias("sketch"),
+            distinct_sketch("emp_no").alias("sketch"),
         )
     )
 

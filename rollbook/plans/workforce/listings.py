@@ -19,7 +19,6 @@ from rollbook.functions.numbers import (
     monthly_cents,
     rounded_mean,
     rounded_ratio,
-    rounded_share,
 )
 from rollbook.functions.text import full_name
 from rollbook.operators.joins import point_in_time_join, skew_join, snapshot
@@ -225,7 +224,7 @@ def highest_pay_records(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def monthly_pay_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay record with its annual amount turned into a monthly one, to the cent."""
     return read_table(spark, data_dir, "salaries").select(
-        "emp_no", "from_date", rounded_share("salary", MONTHS_PER_YEAR).alias("month_salary")
+        "emp_no", "from_date", rounded_ratio("salary", MONTHS_PER_YEAR).alias("month_salary")
     )
 
 

@@ -1,7 +1,7 @@
 """Tables laid out for finding rows by one value, where a database would use an index.
 
-A lookup narrows in three steps: the value's hash picks one bucket folder, Bloom filters rule
-out row groups inside it, and the sort order lets Parquet's page index skip to the rows.
+The value's hash picks one bucket folder. Its files are sorted by that hash, so Parquet's row
+group statistics and page index lead straight to the few pages that can hold the value.
 """
 
 from collections.abc import Callable
@@ -9,16 +9,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook.sources import files
 from rollbook.sources.tables import create, no_rows, read_folders
 
-BUCKET_BYTES = 512 * 2**20
-MIN_BUCKETS = 8
+BUCKET_BYTES = 256 * 2**20
+MIN_BUCKETS = 16
 MAX_BUCKETS = 2**18
 
-_FOLDED = "lookup_key"
+_HASH = "lookup_hash"
 _BUCKETS = "lookup_buckets"
 _BUCKET = "lookup_bucket"
 
@@ -28,10 +28,6 @@ def buckets_for(table_bytes: int) -> int:
     return min(max(table_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 @dataclass(frozen=True)
 class LookupLayout:
     """Lookups on one column of a table. Values that ``fold`` makes equal count as equal."""
@@ -40,12 +36,8 @@ class LookupLayout:
     column: str
     fold: Callable[[Column], Column] | None = None
 
-    @property
-    def _key(self) -> str:
-        return _FOLDED if self.fold else self.column
-
-    def _with_key(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_FOLDED, self.fold(F.col(self.column))) if self.fold else rows
+    def _folded(self, value: Column) -> Column:
+        return self.fold(value) if self.fold else value
 
     def create(self, rows: DataFrame, path: str, buckets: int = MIN_BUCKETS) -> None:
         """Store ``rows`` for lookups, unless a table is there already.
@@ -56,29 +48,31 @@ class LookupLayout:
         if files.partition_values(rows.sparkSession, path, _BUCKETS):
             return
         arranged = (
-            self._with_key(rows.to(self.schema))
-            .withColumn(_BUCKET, _bucket_of(self._key, buckets))
+            rows.to(self.schema)
+            .withColumn(_HASH, F.xxhash64(self._folded(F.col(self.column))))
+            .withColumn(_BUCKET, F.pmod(_HASH, F.lit(buckets)))
             .hint("rebalance", _BUCKET)
-            .sortWithinPartitions(_BUCKET, self._key)
+            .sortWithinPartitions(_BUCKET, _HASH)
         )
-        bloom_filter = {
-            f"parquet.bloom.filter.enabled#{self._key}": "true",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-        }
-        create(arranged, files.join(path, f"{_BUCKETS}={buckets}"), [_BUCKET], bloom_filter)
+        create(arranged, files.join(path, f"{_BUCKETS}={buckets}"), [_BUCKET])
 
     def find(self, spark: SparkSession, path: str, value: object) -> DataFrame:
         """The stored rows with the given value; null matches nothing.
 
         Only the value's bucket is listed and read, so the cost does not grow with the table.
         """
-        literal = F.lit(value).cast(self.schema[self.column].dataType).alias(self.column)
-        wanted = self._with_key(spark.range(1, numPartitions=1).select(literal))
-        for buckets in files.partition_values(spark, path, _BUCKETS):
-            key, bucket = wanted.select(self._key, _bucket_of(self._key, int(buckets))).first()
-            folder = files.join(path, f"{_BUCKETS}={buckets}", f"{_BUCKET}={bucket}")
-            if files.exists(spark, folder):
-                stored_schema = self._with_key(no_rows(spark, self.schema)).schema
-                rows = read_folders(spark, [folder], stored_schema)
-                return rows.where(F.col(self._key) == key).drop(_FOLDED)
-        return no_rows(spark, self.schema)
+        bucket_counts = files.partition_values(spark, path, _BUCKETS)
+        if not bucket_counts:
+            raise FileNotFoundError(f"there is no lookup table at {path}")
+        buckets = int(bucket_counts[0])
+        wanted = self._folded(F.lit(value).cast(self.schema[self.column].dataType))
+        (hashed,) = spark.range(1, numPartitions=1).select(F.xxhash64(wanted)).first()
+        folder = files.join(path, f"{_BUCKETS}={buckets}", f"{_BUCKET}={hashed % buckets}")
+        if not files.exists(spark, folder):
+            return no_rows(spark, self.schema)
+        stored = StructType([*self.schema, StructField(_HASH, LongType())])
+        return (
+            read_folders(spark, [folder], stored)
+            .where((F.col(_HASH) == hashed) & (self._folded(F.col(self.column)) == wanted))
+            .drop(_HASH)
+        )

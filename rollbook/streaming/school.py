@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import accepted, conform, refused, validate
-from rollbook.operators.joins import skew_join
 from rollbook.plans.school.design import BIRTH_RANGES, STUDENT_INTAKE_RULES, student_parents
 from rollbook.plans.school.enrolments import with_teacher_names
 from rollbook.sources import files, schemas
@@ -85,9 +84,9 @@ def stream_duplicate_keys(
 
     def flag(numbers: DataFrame) -> DataFrame:
         stored = (
-            skew_join(students, numbers, ["student_no"], "left_semi")
-            .groupBy("student_no")
+            students.groupBy("student_no")
             .agg(F.count("*").alias("stored_rows"))
+            .join(numbers, "student_no", "left_semi")
         )
         return (
             stored.join(numbers, "student_no", "right")

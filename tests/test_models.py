@@ -137,6 +137,9 @@ def test_planted_double_registrations_are_found_and_lookalikes_are_not(spark, tm
             (name[:-1] + "x", email.replace("@", ".home@"), born),
             (f" {name}", None, born),
         ][number % 3]
+    for number in range(310, 314):
+        name, email, born = people[number]
+        again[number] = (", ".join(reversed(name.split())), email, born)
     siblings = {n: (f"{word()} {word()}", people[n][1], birthday()) for n in range(300, 303)}
     entries = dict(enumerate(people)) | {n + 10_000: row for n, row in (again | siblings).items()}
     school = write_tables(tmp_path, students=[(n, 1, 1, *row) for n, row in entries.items()])
@@ -145,6 +148,7 @@ def test_planted_double_registrations_are_found_and_lookalikes_are_not(spark, tm
     found = {pair for pair, probability in scores.items() if probability > 0.5}
     planted = {(number, number + 10_000) for number in again}
     assert len(found & planted) >= 0.98 * max(len(found), len(planted))
+    assert {(number, number + 10_000) for number in range(310, 314)} <= found
     assert all(scores[number, number + 10_000] < 0.5 for number in siblings)
     rates = {row[:2]: row[2:] for row in stored(spark, output, "agreement_rates")}
     assert rates["name", "one_edit"][0] == pytest.approx(1 / 3, abs=0.05)

@@ -64,15 +64,15 @@ def test_one_partition_of_birth_years_is_read(spark, sample, output, job):
 )
 def test_a_lookup_opens_one_file_and_pushes_its_value_down(spark, sample, output, job):
     found = job(spark, sample, output)
-    assert "EqualTo(" in scan_details(executed_plan(found), "PushedFilters")[0]
+    assert "EqualTo(lookup_hash," in scan_details(executed_plan(found), "PushedFilters")[0]
     assert len(found.inputFiles()) == 1 < len(list(Path(output).rglob("*.parquet")))
 
 
-def test_lookup_files_are_sorted_by_their_key(spark, sample, output):
+def test_lookup_files_are_sorted_by_hash(spark, sample, output):
     storage.student_email_lookup(spark, sample, output)
     for path in Path(output).rglob("*.parquet"):
-        keys = pq.ParquetFile(path).read()["lookup_key"].drop_null().to_pylist()
-        assert keys == sorted(keys)
+        hashes = pq.ParquetFile(path).read()["lookup_hash"].to_pylist()
+        assert hashes == sorted(hashes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
