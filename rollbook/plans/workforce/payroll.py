@@ -78,6 +78,7 @@ def _pay_levels(claims: DataFrame, budget: int) -> DataFrame:
 def _claims(spark: SparkSession, data_dir: str, as_of: date, budget: int) -> DataFrame:
     """Current pairs by monthly pay in ``cents``. A row stands for ``pairs``, costing ``amount``."""
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
+    all_posts = snapshot(dept_emp, as_of)
     cents = monthly_cents("salary")
     all_pay = (
         snapshot(salaries, as_of)
@@ -86,31 +87,38 @@ def _claims(spark: SparkSession, data_dir: str, as_of: date, budget: int) -> Dat
     )
 
     def condensed(posts: DataFrame, pay: DataFrame) -> DataFrame:
-        levels = _add_up(pay, "emp_no")
-        if all_pay.where(F.col("cents") < 0).isEmpty():
-            levels = _merge_unaffordable(levels, budget)
+        limit = budget * 100 + _largest_refund(all_posts, all_pay)
+        levels = _merge_unaffordable(_add_up(pay, "emp_no"), limit)
         copies = F.col(COPIES)
         weighted = {"pairs": F.col("pairs") * copies, "amount": wide("amount") * copies}
         memberships = count_copies(posts, ["emp_no", "dept_no"])
         return memberships.join(levels, "emp_no").withColumns(weighted).drop(COPIES)
 
     return by_crowding(
-        [snapshot(dept_emp, as_of), all_pay],
+        [all_posts, all_pay],
         "emp_no",
         ordinary=lambda posts, pay: posts.join(pay, "emp_no"),
         crowded=condensed,
     )
 
 
-def _merge_unaffordable(levels: DataFrame, budget: int) -> DataFrame:
-    """Fold a person's pay from the level at which it alone breaks the budget into that level.
+def _largest_refund(posts: DataFrame, pay: DataFrame) -> int:
+    """The most cents that negative pay adds to what any one department can afford."""
+    refunds = pay.where(F.col("cents") < 0).groupBy("emp_no").agg(F.sum("cents").alias("cents"))
+    by_dept = skew_join(posts, refunds, ["emp_no"]).groupBy("dept_no")
+    (lowest,) = by_dept.agg(F.sum("cents").alias("cents")).agg(F.min("cents")).first()
+    return -(lowest or 0)
 
-    Unless some pay is negative, nothing from there on is paid in any of the person's departments,
-    so no verdict changes, while the person keeps no more levels than a budget can cover.
+
+def _merge_unaffordable(levels: DataFrame, limit: int) -> DataFrame:
+    """Fold a person's pay from the level at which it alone exceeds ``limit`` into that level.
+
+    Nothing from there on is paid in any of the person's departments, so no verdict changes, while
+    the person keeps no more levels than a department can afford.
     """
     cutoffs = (
         running_totals(levels, ["emp_no"], "cents", ["amount"])
-        .where(F.col("amount_so_far") > budget * 100)
+        .where(F.col("amount_so_far") > limit)
         .groupBy("emp_no")
         .agg(F.min("cents").alias("cutoff"))
     )

@@ -6,16 +6,19 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Results do not depend on these settings; speed and tolerance of hot keys do.
-TUNING = {
-    # Split oversized join partitions even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept rows of any age, so their state belongs on disk rather than on the heap.
+# Streams accept rows of any age, so their state belongs on disk rather than on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+}
+
+# Results do not depend on these settings; speed and tolerance of hot keys do.
+TUNING = {
+    # Split oversized join partitions even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STATE_ON_DISK,
 }
 
 
@@ -34,12 +37,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, TUNING)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that nobody has set, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,5 +6,5 @@ again with the same ``output_dir``, it goes on where it left off. Given ``every`
 about ``batch_bytes`` of input, which also bounds what a hot key can send to one task.
 
 No row is ever too late, so there are no watermarks and state grows with the number of keys.
-``rollbook.session`` keeps that state on disk.
+On a cluster that state is kept on disk, unless the session chooses otherwise.
 """

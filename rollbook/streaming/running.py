@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.operators.tasks import runs_in_tasks
-from rollbook.session import SHUFFLE_PARTITIONS, is_single_machine
+from rollbook.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, apply_defaults, is_single_machine
 from rollbook.sources import files
 from rollbook.sources.tables import cached, no_rows
 from rollbook.streaming.keyed_table import KeyedTable
@@ -33,19 +33,19 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start streams with one state store per core unless a number is set.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in how streams keep their state while they start; they copy the settings then.
 
-    Spark's default of 200 would spend most of each micro-batch on saving empty stores.
+    A cluster keeps it on disk. One machine gets a state store per core, since Spark's default of
+    200 would spend most of each micro-batch on saving empty stores.
     """
-    adjust = is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if adjust:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    applied = apply_defaults(spark, per_core if is_single_machine(spark) else STATE_ON_DISK)
     try:
         yield
     finally:
-        if adjust:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def run(
@@ -55,7 +55,7 @@ def run(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with _state_partitions(spark):
+        with _state_defaults(spark):
             for name, writer in writers.items():
                 progress = files.join(output_dir, "_checkpoints", name)
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))

@@ -13,7 +13,7 @@ from rollbook.functions.dates import OPEN_END
 from rollbook.plans.workforce import departments, managers, pay, pay_comparison, payroll, staff
 from rollbook.plans.workforce.pay_history import merge_notices
 from rollbook.sources.inputs import read_tables
-from tests.support import bag, write_tables
+from tests.support import assert_matches_sql, bag, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +176,14 @@ def test_merging_the_same_notices_again_changes_no_salary_or_date(spark, awkward
     once = merge_notices(salaries, notices).drop("origin")
     assert bag(once) != bag(salaries)
     assert bag(merge_notices(once, notices).drop("origin")) == bag(once)
+
+
+@pytest.mark.parametrize("job", [payroll.payroll_within_budget, payroll.payroll_shortfall_by_dept])
+def test_negative_pay_stretches_the_budget_for_a_person_with_many_posts(spark, tmp_path, job):
+    always = (date(2000, 1, 1), OPEN_END)
+    data_dir = write_tables(
+        tmp_path,
+        salaries=[(1, 1_200_000 + n, *always) for n in range(20)] + [(2, -3_000_000, *always)],
+        dept_emp=[(1, f"d{number}", *always) for number in range(40)] + [(2, "d0", *always)] * 2,
+    )
+    assert assert_matches_sql(job, job(spark, data_dir), data_dir)
