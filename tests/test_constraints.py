@@ -3,8 +3,12 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from rollbook.operators import constraints
 from rollbook.operators.constraints import ForeignKey, RowRules
+from rollbook.operators.crowding import CROWD_ROWS
+from rollbook.operators.duplicates import enforce_key
 from rollbook.sources.schemas import COURSES
 from tests.support import bag, frame, rows_of
 
@@ -47,3 +51,19 @@ def test_new_keys_start_at_one_in_an_empty_table(spark):
     rows = frame(spark, [(20, None), (-5, None)], "entered long, id long")
     numbered = constraints.assign_keys(rows, rows.limit(0), "id", "entered")
     assert sorted(rows_of(numbered)) == [(-5, 1, True), (20, 2, True)]
+
+
+@pytest.mark.parametrize("copies", [3, 10 * CROWD_ROWS])
+def test_a_key_admits_one_of_identical_rows_and_none_of_differing_ones(spark, copies):
+    identical = [(1, None, None)] * copies + [(1, "long", "too_long")] * 2
+    differing = [(2, "", None)] * copies + [(2, None, None)]
+    alone = [(3, "", None)]
+    rows = frame(spark, identical + differing + alone, "id int, note string, reason string")
+    assert bag(enforce_key(rows, ["id"])) == {
+        (1, None, None): 1,
+        (1, None, "surplus_copy"): copies - 1,
+        (1, "long", "too_long"): 2,
+        (2, "", "conflicting_key"): copies,
+        (2, None, "conflicting_key"): 1,
+        (3, "", None): 1,
+    }

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import ascii_lower
 from rollbook.plans.school import storage
-from rollbook.plans.school.design import BIRTH_RANGES
+from rollbook.plans.school.design import BIRTH_RANGES, BY_PHONE
 from rollbook.plans.workforce.payroll import monthly_dept_payroll_backfill
+from rollbook.sources.inputs import read_table
 from rollbook.sources.lookup import LookupLayout
 from rollbook.sources.snapshots import SnapshotTable
 from rollbook.sources.sorted_files import FILE_BYTES, publish_sorted
@@ -93,6 +94,13 @@ def test_lookups_ignore_only_the_case_of_a_to_z(spark, output):
         assert sorted(rows_of(found)) == [(id_, emails[id_]) for id_ in ids]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_result(spark, output):
+    with pytest.raises(FileNotFoundError, match="students"):
+        read_table(spark, output, "students")
+    with pytest.raises(FileNotFoundError, match="lookup table"):
+        BY_PHONE.find(spark, output, 1)
+
+
 def exported_files(folder):
     return [rows_of(pq.read_table(path)) for path in sorted(Path(folder).glob("*.parquet"))]
 
@@ -123,6 +131,8 @@ def test_replacing_a_period_leaves_other_dates_alone(spark, output):
     table.replace(days(2, 2, 9), date(2020, 1, 2), date(2020, 1, 4))
     current = {day.day: version for day, version in rows_of(table.read())}
     assert current == {1: 1, 2: 2, 5: 1}
+    table.replace(days(3, 4), date.min, date.max)
+    assert rows_of(table.read()) == [(date(2020, 1, 4), 3)]
 
 
 def test_a_backfill_in_overlapping_parts_equals_one_in_full(spark, crowded, output):
