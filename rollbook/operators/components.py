@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         merges.append(merge)
 
     labels = materialize(
-        edges.groupBy(F.lit(True)).applyInArrow(_label_small_graph, "node long, component long")
+        edges.groupBy(F.lit(True)).applyInArrow(label_small_graph, "node long, component long")
     )
     if not merges:
         return labels
@@ -84,8 +84,11 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 
 @runs_in_tasks
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    """Hook the higher root of every edge onto the lower and flatten, until all edges agree."""
+def label_small_graph(edges: pa.Table) -> pa.Table:
+    """The ``component`` of each ``node`` of a graph whose edges, ``a`` to ``b``, fit in memory.
+
+    The higher root of every edge is hooked onto the lower, until all edges agree.
+    """
     both_ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, positions = np.unique(both_ends, return_inverse=True)
     a, b = np.split(positions, 2)

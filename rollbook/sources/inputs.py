@@ -23,14 +23,19 @@ def _stored_name(spark: SparkSession, data_dir: str, table: str) -> str:
     raise FileNotFoundError(f"there is no table {table!r} in {data_dir}")
 
 
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The file or folder that holds an input table."""
+    return files.join(data_dir, _stored_name(spark, data_dir, table))
+
+
 def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
     """The stored size of an input table, for choosing how many files to write."""
-    return files.size(spark, files.join(data_dir, _stored_name(spark, data_dir, table)))
+    return files.size(spark, table_path(spark, data_dir, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    path = files.join(data_dir, _stored_name(spark, data_dir, table))
+    path = table_path(spark, data_dir, table)
     return _declared_columns(spark.read.schema(TABLES[table]).parquet(path), table)
 
 
