@@ -4,7 +4,7 @@ The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``l
 toxic) and ``benchmark`` (item_id, text).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.byte_bpe import BytePairCodec, encode_texts
@@ -12,9 +12,12 @@ from rollbook.llm.decontamination import flag_contaminated
 from rollbook.llm.documents import document_key, read_corpus_table
 from rollbook.llm.exact_dedup import exact_duplicates, normalised_text
 from rollbook.llm.html_extraction import extract_main_text
+from rollbook.llm.language_model import score_documents
+from rollbook.llm.near_dedup import near_duplicates
 from rollbook.llm.packing import SEQUENCE_LENGTH, write_packed
 from rollbook.llm.sharding import SHARDS, assign_shards
 from rollbook.llm.token_counts import PieceCounter, count_tokens
+from rollbook.llm.toxicity import THRESHOLD, score_toxicity
 from rollbook.operators.joins import skew_join
 from rollbook.sources import files
 from rollbook.sources.workspace import output_folder
@@ -24,6 +27,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of ``folds`` parts, which are the same in every run."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
@@ -37,6 +45,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(exact_duplicates(docs), checksums.distinct(), ["doc_key"]).drop("doc_key")
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id that a chain of near copies connects it to."""
+    return near_duplicates(_documents(spark, data_dir)).drop("doc_key")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """The shard and slot of every document, with a checksum of the text as it arrived there.
 
@@ -54,6 +67,24 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that learns from four fifths of them."""
+    return score_documents(_documents(spark, data_dir), held_out=_in_fold(1, 5))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Every document's toxicity and its evidence, learnt from three quarters of the labels."""
+    held_out = _in_fold(2, 4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(_documents(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def encoding_checksums(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with checksums of the ids and of their decoding."""
     codec = BytePairCodec.from_rank_file(ranks)
