@@ -14,7 +14,8 @@ OPTION_HELP = {
     "output_dir": "folder for the job's tables; a new one in spark.checkpoint.dir if not given",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "batch_bytes": "input per micro-batch; default: %(default)s",
-    "load": "a name for this intake, under which it is appended once; default: %(default)s",
+    "load": "a name for this change, under which it is made once; default: %(default)s",
+    "task_rows": "the most dependent rows that one task settles; default: %(default)s",
 }
 
 

@@ -14,8 +14,9 @@ from rollbook.models.raises import raise_history
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import materialize, output_folder
+from rollbook.sources.workspace import materialize
 
 HORIZON_YEARS = 3
 RIDGE_PENALTY = 1e-3
@@ -35,8 +36,10 @@ def attrition_risk_model(
     as-of date, and sees nothing later. ``has_left`` is what then really happened; it serves only
     to report how well the scores rank the leavers.
     """
-    output_dir = files.join(output_folder(spark, data_dir, output_dir), f"as_of={as_of}")
-    tables = read_tables(spark, data_dir, "dept_emp", "salaries", "employees")
+    job, reads = "attrition_risk_model", ["dept_emp", "salaries", "employees"]
+    own = f"{job}/as_of={as_of}"
+    folder = claim_output(spark, data_dir, output_dir, job, reads, [own], years=years)
+    output_dir, tables = files.join(folder, own), read_tables(spark, data_dir, *reads)
     outlooks = {_shifted(as_of, -years): as_of, as_of: _shifted(as_of, years)}
     staff = materialize(_staff_on(outlooks, *tables)).withColumns(
         {"features": _features(), "label": F.col("has_left").cast("double")}

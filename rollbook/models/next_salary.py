@@ -13,8 +13,9 @@ from rollbook.models.raises import MAX_LOG_RAISE, career, is_plausible, raise_hi
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import materialize, output_folder
+from rollbook.sources.workspace import materialize
 
 # A person's own pace of raises and the general pace weigh the same after this many years.
 PRIOR_YEARS = 0.5
@@ -30,7 +31,9 @@ def next_salary_model(
     A linear model of the logarithm of a raise is fitted to the raises up to the as-of date. It
     sees no later salary. The median relative error is reported beside that of assuming no raise.
     """
-    output_dir = files.join(output_folder(spark, data_dir, output_dir), f"as_of={as_of}")
+    own = f"next_salary_model/as_of={as_of}"
+    folder = claim_output(spark, data_dir, output_dir, "next_salary_model", ["salaries"], [own])
+    output_dir = files.join(folder, own)
     steps = materialize(_steps_with_next(read_table(spark, data_dir, "salaries"), as_of))
     steps = steps.withColumns(
         {"features": _features(), "label": F.log(F.col("actual_salary") / _trusted_salary())}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.constraints import REASON, RowRules, accepted, conform
+from rollbook.operators.constraints import REASON, accepted, conform
 from rollbook.operators.duplicates import COPIES, count_copies, repeated
 from rollbook.operators.joins import flag_matches, shared_keys, skew_join
 from rollbook.operators.ordered_blocks import (
@@ -24,16 +24,20 @@ from rollbook.sources.workspace import materialize
 
 
 def assess_batches(
-    incoming: DataFrame, stored: DataFrame, batch: str, rules: RowRules, key: Sequence[str] = ()
+    validated: DataFrame,
+    stored: DataFrame,
+    batch: str,
+    key: Sequence[str] = (),
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Each batch's ``row_count`` and ``verdict`` when they are offered to ``stored`` in order.
 
-    A batch is ``invalid`` if a row breaks ``rules``. Under a primary ``key``, whose parts the rules
-    must require, it is a ``duplicate_key`` if it has a key twice, or one that is stored or came
+    A batch is ``invalid`` if a row has a ``reason``. Under a primary ``key``, whose parts valid
+    rows must have, it is a ``duplicate_key`` if it has a key twice, or one that is stored or came
     with an earlier admitted batch. Every other batch is ``admitted``.
     """
-    faulty = F.bool_or(rules.first_fault().isNotNull())
-    batches = incoming.groupBy(batch).agg(
+    incoming, faulty = validated.drop(REASON), F.bool_or(F.col(REASON).isNotNull())
+    batches = validated.groupBy(batch).agg(
         F.count("*").alias("row_count"),
         F.when(faulty, "invalid").otherwise("admitted").alias("verdict"),
     )
@@ -50,7 +54,7 @@ def assess_batches(
         .distinct()
     )
     contenders = skew_join(claims, clashing, [batch], "left_anti")
-    duplicates = clashing.union(outbid_batches(contenders, batch, key))
+    duplicates = clashing.union(outbid_batches(contenders, batch, key, task_rows))
     verdict = F.when(F.col("_duplicate"), "duplicate_key").otherwise(F.col("verdict"))
     return flag_matches(batches, duplicates, [batch], "_duplicate").select(
         batch, "row_count", verdict.alias("verdict")

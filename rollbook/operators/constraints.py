@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from rollbook.functions.dates import iso_date
 from rollbook.operators.joins import flag_matches, skew_join
 from rollbook.operators.windows import number_rows
+from rollbook.sources.workspace import materialize
 
 REASON = "reason"
 
@@ -50,16 +51,36 @@ class ForeignKey:
 def validate(
     rows: DataFrame, rules: RowRules, foreign_keys: Sequence[ForeignKey] = ()
 ) -> DataFrame:
-    """Add ``reason``: the first rule or foreign key that the row breaks, or null."""
-    rows = rows.withColumn(REASON, rules.first_fault())
+    """Add ``reason``: the first rule or foreign key that the row breaks, or null.
+
+    The rows are joined to the numbers that are missing rather than to the parents. Those are
+    found first and stored, so Spark knows their size, and while they are few no row is shuffled.
+    """
+    checked = rows.withColumn(REASON, rules.first_fault())
+    if not foreign_keys:
+        return checked
+    missing = materialize(dangling_references(rows, foreign_keys, distinct=True))
     for key in foreign_keys:
-        unknown = F.col(key.column).isNotNull() & ~F.col("_known")
-        rows = (
-            flag_matches(rows, key.parent, [key.column], "_known")
-            .withColumn(REASON, F.coalesce(REASON, F.when(unknown, key.fault)))
-            .drop("_known")
+        own = missing.where(F.col("column_name") == key.column).select("missing_no")
+        checked = (
+            flag_matches(checked, own.toDF(key.column), [key.column], "_missing")
+            .withColumn(REASON, F.coalesce(REASON, F.when(F.col("_missing"), key.fault)))
+            .drop("_missing")
         )
-    return rows
+    return checked
+
+
+def dangling_references(
+    rows: DataFrame, foreign_keys: Sequence[ForeignKey], *kept: str, distinct: bool = False
+) -> DataFrame:
+    """The ``column_name`` and ``missing_no`` of each reference to nothing, from a single scan."""
+    pair = ["column_name", "missing_no"]
+    references = rows.unpivot(list(kept), [key.column for key in foreign_keys], *pair)
+    references = references.dropna(subset=pair)
+    known = (key.parent.unpivot([], key.column, *pair) for key in foreign_keys)
+    parents = reduce(lambda some, more: some.union(more), known)
+    dangling = skew_join(references.distinct() if distinct else references, parents, pair, "anti")
+    return dangling.select(*kept, *pair)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -151,16 +172,27 @@ def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFra
     return child.dropna(subset=list(keys)).join(parent, list(keys), "left_anti")
 
 
-def already_used(rows: DataFrame, stored: DataFrame, column: str, order: str) -> DataFrame:
-    """The rows whose non-null ``column`` is in ``stored`` or on a row earlier by ``order``."""
+def already_used(
+    rows: DataFrame, stored: DataFrame, columns: Sequence[str], order: str
+) -> DataFrame:
+    """The rows whose non-null ``columns`` are in ``stored`` or on a row earlier by ``order``."""
     uses = (
-        rows.select(column, order)
-        .unionByName(stored.select(column), allowMissingColumns=True)
-        .groupBy(column)
+        rows.select(*columns, order)
+        .unionByName(stored.select(*columns), allowMissingColumns=True)
+        .groupBy(*columns)
         .agg(F.min(order).alias("_first"), F.bool_or(F.col(order).isNull()).alias("_stored"))
     )
     is_repeat = F.col("_stored") | (F.col(order) > F.col("_first"))
-    return skew_join(rows, uses, [column]).where(is_repeat).select(*rows.columns)
+    return skew_join(rows, uses, columns).where(is_repeat).select(*rows.columns)
+
+
+def with_fault(validated: DataFrame, faulty: DataFrame, row_id: str, fault: str) -> DataFrame:
+    """Give the reason ``fault`` to the rows that are in ``faulty`` and have no reason yet."""
+    return (
+        flag_matches(validated, faulty, [row_id], "_faulty")
+        .withColumn(REASON, F.coalesce(REASON, F.when(F.col("_faulty"), fault)))
+        .drop("_faulty")
+    )
 
 
 def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:

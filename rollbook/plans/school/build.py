@@ -1,6 +1,7 @@
 """Creating and loading the school database, in either of its two designs.
 
-Input rows that break a rule are kept with their reason. Tables that exist are left alone.
+Input rows that break a rule are kept with their reason. The rules are stored with the tables, and
+later jobs on the same folder uphold them.
 """
 
 from functools import partial
@@ -8,12 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import REASON, accepted, conform, validate
+from rollbook.operators.constraints import REASON, RowRules, accepted, conform, refused, validate
 from rollbook.operators.duplicates import enforce_key
 from rollbook.operators.joins import skew_join
-from rollbook.plans.school.database import SchoolDatabase
+from rollbook.plans.school.database import SchoolDatabase, Step
 from rollbook.plans.school.design import (
-    BIRTH_RANGES,
     COURSE_RULES,
     STUDENT_KEY,
     STUDENT_RULES,
@@ -21,11 +21,12 @@ from rollbook.plans.school.design import (
     keyed,
     student_parents,
 )
-from rollbook.sources import files, schemas
-from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import concurrently, publish
-from rollbook.sources.workspace import output_folder
-from rollbook.sources.year_ranges import PARTITION
+from rollbook.sources import schemas
+from rollbook.sources.inputs import read_table
+from rollbook.sources.origins import claim_output
+from rollbook.sources.tables import FIRST_LOAD, LOAD, concurrently, publish_all
+
+_TABLES = ("teachers", "courses", "students")
 
 
 def school_build_linked(
@@ -37,16 +38,31 @@ def school_build_linked(
     need no teacher. Returns the stored students with the names of their teacher and course.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
-    teachers, courses = concurrently(
-        spark,
-        partial(school.create, "teachers", validate(teachers, TEACHER_RULES)),
-        partial(school.create, "courses", validate(courses, COURSE_RULES)),
-    )
-    checked = validate(students, STUDENT_RULES, student_parents(teachers, courses))
-    stored = school.create("students", checked)
+    build_linked(school)
+    return students_with_names(school)
+
+
+def build_linked(school: SchoolDatabase) -> None:
+    """The step of ``school_build_linked``."""
+
+    def build(step: Step) -> None:
+        step.design.references = True
+        teachers, courses, students = map(school.given, _TABLES)
+        parents = concurrently(
+            school.spark,
+            partial(step.create, "teachers", validate(teachers, TEACHER_RULES)),
+            partial(step.create, "courses", validate(courses, COURSE_RULES)),
+        )
+        step.create("students", validate(students, STUDENT_RULES, student_parents(*parents)))
+
+    school.apply(FIRST_LOAD, "school_build_linked", _TABLES, build)
+
+
+def students_with_names(school: SchoolDatabase) -> DataFrame:
+    """The stored students of a linked database, with the names of their teacher and course."""
+    teachers, courses, students = map(school.read, _TABLES)
     return (
-        stored.join(teachers, "teacher_no", "left")
+        students.join(teachers, "teacher_no", "left")
         .join(courses, "course_no")
         .select(*students.columns, "teacher_name", "course_name")
     )
@@ -62,16 +78,26 @@ def school_build_partitioned(
     Returns the stored students with the name of their partition.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    teachers, courses, students = read_tables(spark, data_dir, "teachers", "courses", "students")
-    teachers = _with_unique_phones(validate(teachers, TEACHER_RULES))
-    students = enforce_key(validate(students, keyed(STUDENT_RULES)), STUDENT_KEY)
-    stored, *_ = concurrently(
-        spark,
-        partial(school.create, "students", BIRTH_RANGES.assign(students), PARTITION),
-        partial(school.create, "teachers", teachers),
-        partial(school.create, "courses", validate(courses, COURSE_RULES)),
-    )
-    return stored
+    build_keyed(school)
+    return school.read_loads("students").drop(LOAD)
+
+
+def build_keyed(school: SchoolDatabase) -> None:
+    """The step of ``school_build_partitioned``."""
+
+    def build(step: Step) -> None:
+        step.design.student_key = step.design.unique_phones = step.design.birth_ranges = True
+        teachers, courses, students = map(school.given, _TABLES)
+        students = enforce_key(validate(students, keyed(STUDENT_RULES)), STUDENT_KEY)
+        teachers = _with_unique_phones(validate(teachers, TEACHER_RULES))
+        concurrently(
+            school.spark,
+            partial(step.create, "students", students),
+            partial(step.create, "teachers", teachers),
+            partial(step.create, "courses", validate(courses, COURSE_RULES)),
+        )
+
+    school.apply(FIRST_LOAD, "school_build_partitioned", _TABLES, build)
 
 
 def _with_unique_phones(teachers: DataFrame) -> DataFrame:
@@ -89,8 +115,14 @@ def typed_student_intake(
 ) -> DataFrame:
     """Store all incoming student rows under the student schema, unless that table exists.
 
-    No row is refused; a birth date that is not a real date written YYYY-MM-DD becomes null.
+    No row is refused. A birth date that is not a real date written YYYY-MM-DD becomes null, and
+    its row is also kept as it came, in ``undated_student_intake``.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
-    typed = conform(read_table(spark, data_dir, "student_intake"), schemas.STUDENTS)
-    return publish(typed, files.join(output_dir, "typed_student_intake"))
+    intake = read_table(spark, data_dir, "student_intake")
+    tables = {
+        "typed_student_intake": conform(intake, schemas.STUDENTS),
+        "undated_student_intake": refused(validate(intake, RowRules(date_texts=("birth_date",)))),
+    }
+    job = "typed_student_intake"
+    folder = claim_output(spark, data_dir, output_dir, job, ["student_intake"], list(tables))
+    return publish_all(folder, tables)[job]

@@ -1,5 +1,11 @@
-"""Deleting and renumbering teachers and courses, with the students following along."""
+"""Deleting and renumbering teachers and courses, with the students following along.
 
+These jobs change the database in ``output_dir``, starting from the input for any table that it
+lacks. A set of requests is applied once, under the name ``load``; another needs another name.
+"""
+
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +14,10 @@ from pyspark.sql import functions as F
 from rollbook.operators.cascades import delete_cascading, renumber_cascading
 from rollbook.operators.joins import skew_join
 from rollbook.operators.replay import replay_changes
-from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import publish_all
-from rollbook.sources.workspace import materialize, output_folder
+from rollbook.operators.tasks import TASK_ROWS
+from rollbook.plans.school.database import SchoolDatabase, Step
+from rollbook.sources.tables import concurrently
+from rollbook.sources.workspace import materialize
 
 
 class Parent(NamedTuple):
@@ -26,19 +33,35 @@ COURSES = Parent("courses", "course_no", "course_changes")
 PARENTS = (TEACHERS, COURSES)
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _replace_all(step: Step, tables: Mapping[str, DataFrame]) -> None:
+    concurrently(step.school.spark, *[partial(step.replace, *table) for table in tables.items()])
+
+
+def cascade_delete(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "deletions"
+) -> DataFrame:
     """Delete the teachers and courses that were asked for, together with their students.
 
     Requests to renumber are ignored. Stores all three tables and returns the students.
     """
-    tables = {"students": read_table(spark, data_dir, "students")}
-    for name, key, log in PARENTS:
-        parent, requests = read_tables(spark, data_dir, name, log)
-        deletions = requests.where(F.col(f"new_{key}").isNull())
-        tables[name], tables["students"] = delete_cascading(
-            parent, tables["students"], key, deletions
-        )
-    return publish_all(output_folder(spark, data_dir, output_dir), tables)["students"]
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    delete_parents(school, load)
+    return school.written("students", load)
+
+
+def delete_parents(school: SchoolDatabase, load: str) -> None:
+    """The step of ``cascade_delete``."""
+
+    def delete(step: Step) -> None:
+        tables = {"students": school.read("students")}
+        for name, key, log in PARENTS:
+            deletions = school.given(log).where(F.col(f"new_{key}").isNull())
+            tables[name], tables["students"] = delete_cascading(
+                school.read(name), tables["students"], key, deletions
+            )
+        _replace_all(step, tables)
+
+    school.apply(load, "cascade_delete", [parent.requests for parent in PARENTS], delete)
 
 
 def _simultaneous_moves(requests: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -55,63 +78,90 @@ def _simultaneous_moves(requests: DataFrame, parent: DataFrame, key: str) -> Dat
     )
 
 
-def cascade_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cascade_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "renumberings"
+) -> DataFrame:
     """Renumber teachers and courses all at once, and carry the new numbers to their students.
 
     A request needs a known old number and a free new one. Each old number keeps its earliest
     request, and of those each new number keeps its earliest. Stores all three tables and returns
     the students, who keep their former numbers in ``old_teacher_no`` and ``old_course_no``.
     """
-    former = {f"old_{key}": F.col(key) for _, key, _ in PARENTS}
-    tables = {"students": read_table(spark, data_dir, "students").withColumns(former)}
-    for name, key, log in PARENTS:
-        parent, requests = read_tables(spark, data_dir, name, log)
-        moves = _simultaneous_moves(requests, parent, key)
-        tables[name], tables["students"] = renumber_cascading(
-            parent, tables["students"], key, moves, f"new_{key}"
-        )
-    return publish_all(output_folder(spark, data_dir, output_dir), tables)["students"]
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+    renumber_parents(school, load)
+    return school.written("students", load)
+
+
+def renumber_parents(school: SchoolDatabase, load: str) -> None:
+    """The step of ``cascade_update``."""
+
+    def renumber(step: Step) -> None:
+        former = {f"old_{key}": F.col(key) for _, key, _ in PARENTS}
+        tables = {"students": school.read("students").withColumns(former)}
+        for name, key, log in PARENTS:
+            parent = school.read(name)
+            moves = _simultaneous_moves(school.given(log), parent, key)
+            tables[name], tables["students"] = renumber_cascading(
+                parent, tables["students"], key, moves, f"new_{key}"
+            )
+        _replace_all(step, tables)
+
+    school.apply(load, "cascade_update", [parent.requests for parent in PARENTS], renumber)
 
 
 def teacher_change_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: str = "teacher_replay",
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Apply teacher renumberings and deletions one after another, chains and swaps included.
 
     A request concerns whoever holds its number at that moment, and freed numbers can be taken
     again. Stores the final teachers and students, and returns what became of each teacher.
     """
-    return _replay(spark, data_dir, output_folder(spark, data_dir, output_dir), TEACHERS)
+    return _replay(SchoolDatabase.at(spark, data_dir, output_dir), load, TEACHERS, task_rows)
 
 
 def course_change_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: str = "course_replay",
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Apply course renumberings and deletions one after another, chains and swaps included.
 
     Stores the final courses and students, and returns what became of each course.
     """
-    return _replay(spark, data_dir, output_folder(spark, data_dir, output_dir), COURSES)
+    return _replay(SchoolDatabase.at(spark, data_dir, output_dir), load, COURSES, task_rows)
 
 
-def _replay(spark: SparkSession, data_dir: str, output_dir: str, parent: Parent) -> DataFrame:
+def _replay(school: SchoolDatabase, load: str, parent: Parent, task_rows: int) -> DataFrame:
     name, key, requests = parent
-    originals, log, students = read_tables(spark, data_dir, name, requests, "students")
-    fates = replay_changes(originals.select(key), log)
-    fates = materialize(fates.withColumnRenamed("original", key))
-    deleted = F.col("final").isNull()
-    remaining = delete_cascading(originals, students, key, fates.where(deleted))
-    final, final_students = renumber_cascading(*remaining, key, fates.where(~deleted), "final")
-    publish_all(output_dir, {name: final, "students": final_students})
-
-    final_number = F.when(F.col("applied").isNull(), F.col(key)).otherwise(F.col("final"))
-    return (
-        originals.join(fates, key, "left")
-        .join(students.groupBy(key).count(), key, "left")
-        .select(
-            key,
-            final_number.alias(f"final_{key}"),
-            F.coalesce("applied", F.lit(0)).alias("changes_applied"),
-            F.coalesce("count", F.lit(0)).alias("student_rows"),
+
+    def replay(step: Step) -> None:
+        originals, students = school.read(name), school.read("students")
+        fates = replay_changes(originals.select(key), school.given(requests), task_rows)
+        fates = materialize(fates.withColumnRenamed("original", key))
+        deleted = F.col("final").isNull()
+        remaining = delete_cascading(originals, students, key, fates.where(deleted))
+        final, final_students = renumber_cascading(*remaining, key, fates.where(~deleted), "final")
+        _replace_all(step, {name: final, "students": final_students})
+
+        final_number = F.when(F.col("applied").isNull(), F.col(key)).otherwise(F.col("final"))
+        report = (
+            originals.join(fates, key, "left")
+            .join(students.groupBy(key).count(), key, "left")
+            .select(
+                key,
+                final_number.alias(f"final_{key}"),
+                F.coalesce("applied", F.lit(0)).alias("changes_applied"),
+                F.coalesce("count", F.lit(0)).alias("student_rows"),
+            )
         )
-    )
+        step.keep(f"replayed_{name}", report)
+
+    school.apply(load, f"replay of {requests}", [requests], replay)
+    return school.written(f"replayed_{name}", load)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import (
     RowRules,
+    dangling_references,
     length_violations,
     null_violations,
-    orphans,
     primary_key_violations,
     unique_violations,
 )
@@ -81,12 +81,4 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each teacher or course that a student row names but that does not exist."""
     students, teachers, courses = read_tables(spark, data_dir, "students", "teachers", "courses")
-    findings = [
-        orphans(students, key.parent, [key.column]).select(
-            "student_no",
-            F.lit(key.column).alias("column_name"),
-            F.col(key.column).alias("missing_no"),
-        )
-        for key in student_parents(teachers, courses)
-    ]
-    return reduce(DataFrame.union, findings)
+    return dangling_references(students, student_parents(teachers, courses), "student_no")

@@ -1,24 +1,42 @@
-"""The school database: a folder of tables that grow by named loads.
+"""The school database: a folder of tables that changes by named steps, and keeps its own rules.
 
-``<table>/load=initial`` holds the rows that a table was created with, and every intake adds one
-more load. ``refused_<input>`` keeps the rows of an input table that were turned away, and
-``verdicts_<input>`` what was decided about an intake.
+A table is a folder of loads, ``<table>/load=<name>``. The first is ``initial``. A step that appends
+adds a load under its own name, and a step that rewrites the table leaves just that load.
+``refused_<input>`` keeps the input rows that a step turned away, and ``_design.json`` the rules
+that every step must uphold and the lookups that it must keep up to date.
+
+A step happens once, and whole or not at all. Its name is recorded with the job and the input, so
+running it again changes nothing, and using the name for anything else is an error.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from rollbook.operators.constraints import REASON, conform
-from rollbook.plans.school.design import BIRTH_RANGES
+from rollbook.plans.school.design import BIRTH_RANGES, LOOKUPS, Design
 from rollbook.sources import files
-from rollbook.sources.inputs import read_table
-from rollbook.sources.schemas import TABLES
-from rollbook.sources.tables import create, load_of, publish, publish_split, read_loads
+from rollbook.sources.inputs import read_table, table_bytes
+from rollbook.sources.lookup import buckets_for
+from rollbook.sources.origins import origin_of, require_origin
+from rollbook.sources.revisions import RevisedFolder, Revision
+from rollbook.sources.schemas import TABLES, TEXT
+from rollbook.sources.tables import (
+    FIRST_LOAD,
+    LOAD,
+    check_load_name,
+    concurrently,
+    load_of,
+    publish_split,
+    read_loads,
+)
 from rollbook.sources.workspace import output_folder
 from rollbook.sources.year_ranges import PARTITION
 
-FIRST_LOAD = "initial"
+_DESIGN = "_design.json"
 
 
 @dataclass(frozen=True)
@@ -27,38 +45,154 @@ class SchoolDatabase:
 
     spark: SparkSession
     data_dir: str
-    folder: str
+    folder: RevisedFolder
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "SchoolDatabase":
         """The database in a job's output folder."""
-        return cls(spark, data_dir, output_folder(spark, data_dir, output_dir))
-
-    def _path(self, table: str, load: str = FIRST_LOAD) -> str:
-        return load_of(files.join(self.folder, table), load)
-
-    def read(self, table: str, without: str | None = None) -> DataFrame:
-        """The rows of a table, optionally without those of one load."""
-        if not files.exists(self.spark, self._path(table)):
-            return read_table(self.spark, self.data_dir, table)
-        return read_loads(self.spark, files.join(self.folder, table), TABLES[table], without)
-
-    def create(self, table: str, validated: DataFrame, *partition_by: str) -> DataFrame:
-        """Create a table from the rows without a ``reason`` unless it exists, and return those."""
-        paths = self._path(table), self._path(f"refused_{table}")
-        return publish_split(validated, REASON, *paths, partition_by)
-
-    def create_as_copy(self, table: str) -> None:
-        """Create a table from its input table as it is, unless it exists."""
-        create(self.read(table), self._path(table))
-
-    def append(self, table: str, load: str, rows: DataFrame) -> DataFrame:
-        """Add a load under the table's schema and partitioning, unless it exists, and return it."""
-        typed, path = conform(rows, TABLES[table]), self._path(table, load)
-        if files.partition_values(self.spark, self._path(table), PARTITION):
-            return BIRTH_RANGES.publish(typed, path).drop(PARTITION)
-        return publish(typed, path)
-
-    def keep(self, name: str, load: str, rows: DataFrame) -> DataFrame:
-        """Store records about a load as they are, unless they exist, and return them."""
-        return publish(rows, self._path(name, load))
+        path = output_folder(spark, data_dir, output_dir)
+        return cls(spark, data_dir, RevisedFolder.open(spark, path))
+
+    @property
+    def design(self) -> Design:
+        """The rules and layout as they are stored now."""
+        return Design(**files.read_json(self.spark, self.path(_DESIGN)) or {})
+
+    def path(self, part: str) -> str:
+        """Where a table or lookup lies."""
+        return files.join(self.folder.path, part)
+
+    def given(self, table: str) -> DataFrame:
+        """An input table."""
+        return read_table(self.spark, self.data_dir, table)
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table."""
+        if table not in self.design.tables:
+            return self.given(table)
+        return self.read_loads(table).drop(LOAD, PARTITION)
+
+    def loads(self, table: str) -> list[str]:
+        """The names of the loads that make up a stored table."""
+        return files.partition_values(self.spark, self.path(table), LOAD)
+
+    def read_loads(self, table: str) -> DataFrame:
+        """The rows of a stored table, each with its ``load`` and ``partition_name``, if any."""
+        schema = StructType([*TABLES[table], StructField(PARTITION, TEXT)])
+        return read_loads(self.spark, self.path(table), schema).select(*schema.names, LOAD)
+
+    def written(self, name: str, step: str) -> DataFrame:
+        """What a step wrote to a table or kept under a name, whatever has happened since."""
+        schema = self.folder.note(step)["schemas"][name]
+        stored = self.spark.read.schema(schema).parquet(self.folder.find(load_of(name, step)))
+        return stored.drop(PARTITION)
+
+    def apply(
+        self,
+        name: str,
+        job: str,
+        reads: Sequence[str],
+        change: Callable[["Step"], object],
+        **parameters: object,
+    ) -> None:
+        """Make a ``change`` as the step ``name``, unless the same ``job`` has made it before.
+
+        That it is the same is told by the input tables that it ``reads`` and its ``parameters``.
+        """
+        check_load_name(name)
+        own = origin_of(self.spark, self.data_dir, job, reads, **parameters)
+        if done := self.folder.note(name):
+            what = f"the load {name!r} of {self.folder.path}"
+            require_origin(done["origin"], own, what, "use another load name or output folder")
+            return
+        schemas: dict[str, str] = {}
+        with self.folder.revise(name, {"origin": own, "schemas": schemas}) as revision:
+            change(step := Step(self, name, revision, self.design, schemas))
+            files.write_json(self.spark, revision.replace(_DESIGN), asdict(step.design))
+
+
+@dataclass(frozen=True)
+class Step:
+    """One change to the database, which goes on reading as before until the step is complete.
+
+    Changes to ``design`` are stored with it.
+    """
+
+    school: SchoolDatabase
+    name: str
+    revision: Revision
+    design: Design
+    schemas: dict[str, str]
+
+    def create(self, table: str, validated: DataFrame) -> DataFrame:
+        """Create a table from the rows without a ``reason``, keep the others, and return those."""
+        folders = map(self.revision.add, [table, f"refused_{table}"])
+        paths = [load_of(folder, FIRST_LOAD) for folder in folders]
+        self.design.tables.append(table)
+        if self._is_partitioned(table):
+            return publish_split(BIRTH_RANGES.assign(validated), REASON, *paths, [PARTITION])
+        return publish_split(validated, REASON, *paths)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows under the table's schema and partitioning, to its lookups as well."""
+        if self.name == FIRST_LOAD:
+            raise ValueError(f"the load name {FIRST_LOAD!r} belongs to the table's first rows")
+        typed = conform(rows, TABLES[table])
+        if table not in self.design.tables:
+            folder = self.revision.add(table)
+            own = partial(self._write, table, typed, load_of(folder, self.name))
+            concurrently(self.school.spark, own, partial(self._copy_given, table, folder))
+            return
+        added = self._write(table, typed, self.revision.add(load_of(table, self.name)))
+        for name in self.design.lookups_of(table):
+            layout = LOOKUPS[name].layout
+            buckets = layout.bucket_count(self.school.spark, self.school.path(name))
+            part = layout.load_folder(name, buckets, self.name)
+            layout.write_load(added, self.revision.add(part), buckets)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and lay out its lookups anew. Returns them as written.
+
+        Columns beyond the table's own are stored too, but only ``written`` shows them.
+        """
+        if table in self.design.tables:
+            self.revision.retire(table)
+        else:
+            self.design.tables.append(table)
+        folder = self.revision.add(table)
+        stored = self._write(table, rows, load_of(folder, self.name))
+        for name in self.design.lookups_of(table):
+            buckets = buckets_for(files.size(self.school.spark, folder))
+            LOOKUPS[name].layout.create(stored, self.revision.replace(name), buckets)
+        return stored
+
+    def add_lookup(self, name: str) -> None:
+        """Lay out one of LOOKUPS, which all later steps keep up to date."""
+        school, (table, layout) = self.school, LOOKUPS[name]
+        is_stored = table in self.design.tables
+        source = school.folder.path if is_stored else school.data_dir
+        buckets = buckets_for(table_bytes(school.spark, source, table))
+        writes = [partial(layout.create, school.read(table), self.revision.add(name), buckets)]
+        if not is_stored:
+            writes.append(partial(self._copy_given, table, self.revision.add(table)))
+        concurrently(school.spark, *writes)
+        self.design.lookups.append(name)
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store records about this step as they are, and return them as written."""
+        return self._write(name, rows, self.revision.add(load_of(name, self.name)))
+
+    def _is_partitioned(self, table: str) -> bool:
+        return table == "students" and self.design.birth_ranges
+
+    def _copy_given(self, table: str, folder: str) -> None:
+        self.school.given(table).write.parquet(load_of(folder, FIRST_LOAD))
+        self.design.tables.append(table)
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> DataFrame:
+        self.schemas[name] = ", ".join(map(" ".join, rows.dtypes))
+        if self._is_partitioned(name):
+            BIRTH_RANGES.assign(rows).write.parquet(path, partitionBy=PARTITION)
+        else:
+            rows.write.parquet(path)
+        return self.school.spark.read.schema(rows.schema).parquet(path).drop(PARTITION)

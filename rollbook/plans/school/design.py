@@ -1,7 +1,8 @@
 """The declared rules and layout of the school's tables."""
 
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,40 @@ BY_EMAIL = LookupLayout(STUDENTS, "email", fold=ascii_lower)
 BY_STUDENT_NO = LookupLayout(STUDENTS, "student_no")
 
 
+class Lookup(NamedTuple):
+    """A copy of a table that is laid out for lookups."""
+
+    table: str
+    layout: LookupLayout
+
+
+LOOKUPS = {
+    "teachers_by_phone_no": Lookup("teachers", BY_PHONE),
+    "students_by_email": Lookup("students", BY_EMAIL),
+    "students_by_student_no": Lookup("students", BY_STUDENT_NO),
+}
+
+
+@dataclass
+class Design:
+    """What one stored database holds, and the rules that it keeps beyond those of single rows.
+
+    Under ``references``, every student refers to a stored course and teacher. Under
+    ``student_key``, no two students share STUDENT_KEY. ``birth_ranges`` partitions the students.
+    """
+
+    tables: list[str] = field(default_factory=list)
+    lookups: list[str] = field(default_factory=list)
+    references: bool = False
+    student_key: bool = False
+    unique_phones: bool = False
+    birth_ranges: bool = False
+
+    def lookups_of(self, table: str) -> list[str]:
+        """The names of the LOOKUPS that copy a table."""
+        return [name for name in self.lookups if LOOKUPS[name].table == table]
+
+
 def keyed(rules: RowRules) -> RowRules:
     """Student ``rules`` under the primary key, which makes every part of the key required."""
     return replace(rules, required=tuple(dict.fromkeys(rules.required + STUDENT_KEY)))

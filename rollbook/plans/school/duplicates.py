@@ -14,11 +14,10 @@ from rollbook.operators.duplicates import (
 )
 from rollbook.operators.joins import skew_join
 from rollbook.operators.similarity import within_one_edit
+from rollbook.plans.school.database import SchoolDatabase, Step
 from rollbook.plans.school.design import personal_address
-from rollbook.sources import files
 from rollbook.sources.inputs import read_table
-from rollbook.sources.tables import publish
-from rollbook.sources.workspace import output_folder
+from rollbook.sources.origins import OtherOrigin
 
 OPTIONAL_FIELDS = ("teacher_no", "email", "birth_date")
 
@@ -44,22 +43,28 @@ def duplicate_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def students_deduplicate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "deduplicated"
 ) -> DataFrame:
-    """Store one most complete row per student number, and all other rows as surplus.
+    """Leave one most complete row per student number, and keep all others as surplus.
 
-    The kept row is one whole input row with the fewest nulls. Returns the kept rows.
+    The kept row is one whole row with the fewest nulls. The database in ``output_dir`` is changed
+    once under the name ``load``; to do so again later, give another. Returns the kept rows.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
-    students = read_table(spark, data_dir, "students")
-    null_fields = sum(F.col(name).isNull().cast("int") for name in OPTIONAL_FIELDS)
-    best = last_per_key(students, ["student_no"], -null_fields).select(
-        *students.columns, null_fields.alias("null_fields"), COPIES
-    )
-    kept = publish(best, files.join(output_dir, "students"))
-    surplus = rows_not_kept(students, kept, ["student_no"])
-    publish(surplus, files.join(output_dir, "surplus_students"))
-    return kept
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+
+    def deduplicate(step: Step) -> None:
+        students = school.read("students")
+        null_fields = sum(F.col(name).isNull().cast("int") for name in OPTIONAL_FIELDS)
+        best = last_per_key(students, ["student_no"], -null_fields).select(
+            *students.columns, null_fields.alias("null_fields"), COPIES
+        )
+        kept = step.replace("students", best)
+        step.keep("surplus_students", rows_not_kept(students, kept, ["student_no"]))
+
+    school.apply(load, "students_deduplicate", [], deduplicate)
+    if school.loads("students") != [load]:
+        raise OtherOrigin(f"the students have changed since the load {load!r}; use another name")
+    return school.written("students", load)
 
 
 def student_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

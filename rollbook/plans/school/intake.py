@@ -1,13 +1,10 @@
 """Adding incoming students and teachers to the stored tables.
 
-The appending jobs add to the database in ``output_dir``. If it lacks the table, they first copy the
-input table there. Each intake is appended under the name ``load``. Its verdicts are stored before
-any of its rows, so a job that is started again acts on the same verdicts, and a name that is
-already loaded changes nothing.
+These jobs add to the database in ``output_dir``. If it lacks the table, they first copy the input
+table there. Each job checks what its description says, and also the rules stored with the database.
+An intake is taken in once, under the name ``load``; another intake needs another name.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +14,17 @@ from rollbook.functions.dates import iso_date
 from rollbook.operators.admission import assess_batches, with_batch_reason
 from rollbook.operators.constraints import (
     REASON,
-    RowRules,
     accepted,
     already_used,
     assign_keys,
     conform,
     refused,
     validate,
+    with_fault,
 )
 from rollbook.operators.duplicates import last_per_key, repeated, upsert
-from rollbook.operators.joins import flag_matches
-from rollbook.plans.school.database import FIRST_LOAD, SchoolDatabase
+from rollbook.operators.tasks import TASK_ROWS
+from rollbook.plans.school.database import SchoolDatabase, Step
 from rollbook.plans.school.design import (
     STUDENT_INTAKE_RULES,
     STUDENT_KEY,
@@ -36,52 +33,9 @@ from rollbook.plans.school.design import (
     student_parents,
 )
 from rollbook.sources import schemas
-from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.tables import concurrently, publish_all
-from rollbook.sources.workspace import materialize, output_folder
-
-DEFAULT_LOAD = "intake"
-
-
-@dataclass(frozen=True)
-class _Intake:
-    """One named load of the input table ``source`` into the stored ``table``."""
-
-    school: SchoolDatabase
-    source: str
-    table: str
-    load: str
-
-    def __post_init__(self) -> None:
-        if self.load == FIRST_LOAD:
-            raise ValueError(f"the load name {FIRST_LOAD!r} belongs to the table's first rows")
-
-    @property
-    def rows(self) -> DataFrame:
-        return read_table(self.school.spark, self.school.data_dir, self.source)
-
-    def decide(self, assess: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Store what ``assess`` makes of the incoming and the stored rows; an earlier record wins.
-
-        The table is created meanwhile, if need be.
-        """
-        stored = self.school.read(self.table, without=self.load)
-        record = partial(self.school.keep, f"verdicts_{self.source}", self.load)
-        verdicts, _ = concurrently(
-            self.school.spark,
-            lambda: record(assess(self.rows, stored)),
-            lambda: self.school.create_as_copy(self.table),
-        )
-        return verdicts
-
-    def append(self, validated: DataFrame) -> DataFrame:
-        """Append the rows without a reason, keep the others as they came, and return the former."""
-        appended, _ = concurrently(
-            self.school.spark,
-            lambda: self.school.append(self.table, self.load, accepted(validated)),
-            lambda: self.school.keep(f"refused_{self.source}", self.load, refused(validated)),
-        )
-        return appended
+from rollbook.sources.inputs import read_tables
+from rollbook.sources.tables import LOAD, concurrently
+from rollbook.sources.workspace import materialize
 
 
 def _outcome() -> Column:
@@ -92,34 +46,81 @@ def _if_inserted(value: Column, name: str) -> Column:
     return F.when(F.col(REASON).isNull(), value).alias(name)
 
 
+def _validated_students(
+    step: Step, rows: DataFrame, references: bool = False, key: bool = False
+) -> DataFrame:
+    """Incoming students with the ``reason`` that each has by itself, under the stored rules too."""
+    rules = keyed(STUDENT_INTAKE_RULES) if key or step.design.student_key else STUDENT_INTAKE_RULES
+    if not (references or step.design.references):
+        return validate(rows, rules)
+    return validate(rows, rules, student_parents(*map(step.school.read, ["teachers", "courses"])))
+
+
+def _take_in(step: Step, source: str, table: str, validated: DataFrame) -> None:
+    """Append the rows without a reason, and keep the others as they came."""
+    concurrently(
+        step.school.spark,
+        partial(step.append, table, accepted(validated)),
+        partial(step.keep, f"refused_{source}", refused(validated)),
+    )
+
+
 def insert_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = DEFAULT_LOAD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "inserted_rows"
 ) -> DataFrame:
     """Append each incoming student row that is well formed and has a known course and teacher.
 
-    There is no key, so repeats are inserted too. Returns the outcome of every incoming row.
+    Repeats are inserted too, unless the database has the student key: then a row whose key is
+    stored or on an earlier valid row is a ``duplicate_key``. Returns the outcome of every row.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    intake = _Intake(school, "student_intake", "students", load)
-    parents = student_parents(school.read("teachers"), school.read("courses"))
-    verdicts = intake.decide(lambda rows, _: validate(rows, STUDENT_INTAKE_RULES, parents))
-    intake.append(verdicts)
-    return verdicts.select(
+    insert_students(school, load)
+    return school.written("student_verdicts", load).select(
         "row_id", "student_no", _if_inserted(iso_date("birth_date"), "birth_date"), _outcome()
     )
 
 
-def _append_batches(
-    school: SchoolDatabase, load: str, rules: RowRules, key: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Append the admitted batches of students, and return the verdicts and the appended rows."""
-    intake = _Intake(school, "student_intake", "students", load)
-    verdicts = intake.decide(partial(assess_batches, batch="batch_no", rules=rules, key=key))
-    return verdicts, intake.append(with_batch_reason(intake.rows, "batch_no", verdicts))
+def insert_students(school: SchoolDatabase, load: str, which: str = "true") -> None:
+    """The step of ``insert_rows``, for the incoming rows that meet the SQL condition ``which``."""
+
+    def insert(step: Step) -> None:
+        incoming = school.given("student_intake").where(which)
+        checked = _validated_students(step, incoming, references=True)
+        if step.design.student_key:
+            typed = accepted(checked).withColumn("birth_date", iso_date("birth_date"))
+            repeats = already_used(typed, school.read("students"), STUDENT_KEY, "row_id")
+            checked = with_fault(checked, repeats, "row_id", "duplicate_key")
+        _take_in(step, "student_intake", "students", step.keep("student_verdicts", checked))
+
+    school.apply(load, "insert_rows", ["student_intake"], insert, which=which)
+
+
+def offer_batches(
+    step: Step, rows: DataFrame, key: bool = False, task_rows: int = TASK_ROWS
+) -> None:
+    """Append the admitted batches of students. ``key`` checks the key even if it is not stored."""
+    verdicts = assess_batches(
+        _validated_students(step, rows, key=key),
+        step.school.read("students"),
+        "batch_no",
+        STUDENT_KEY if key or step.design.student_key else (),
+        task_rows,
+    )
+    judged = with_batch_reason(rows, "batch_no", step.keep("batch_verdicts", verdicts))
+    _take_in(step, "student_intake", "students", judged)
+
+
+def drop_student_key(step: Step) -> None:
+    """Take the student key out of the stored rules, and leave the others."""
+    step.design.student_key = False
 
 
 def constrained_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = DEFAULT_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: str = "keyed_batches",
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Admit each batch of incoming students whole or not at all, in order, under the student key.
 
@@ -128,23 +129,28 @@ def constrained_append(
     blocks nothing, so a corrected one can follow it. Returns the verdict on every batch.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    verdicts, _ = _append_batches(school, load, keyed(STUDENT_INTAKE_RULES), STUDENT_KEY)
-    return verdicts
+    rows = school.given("student_intake")
+    offer = partial(offer_batches, rows=rows, key=True, task_rows=task_rows)
+    school.apply(load, "constrained_append", ["student_intake"], offer)
+    return school.written("batch_verdicts", load)
 
 
 def keyless_append_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = DEFAULT_LOAD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "keyless_batches"
 ) -> DataFrame:
-    """Append every well-formed batch with the key rule off, then list the repeated numbers.
+    """Drop the student key for good, append every valid batch, then list the repeated numbers.
 
-    The audit reads the stored table. ``appended`` counts the copies that came with this load.
+    The audit reads the stored table. ``appended`` counts the copies that are in this load.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    _, appended = _append_batches(school, load, STUDENT_INTAKE_RULES)
-    table = school.read("students", without=load).unionByName(
-        appended.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    return repeated(table, ["student_no"], F.count("is_new").alias("appended"))
+
+    def append(step: Step) -> None:
+        drop_student_key(step)
+        offer_batches(step, school.given("student_intake"))
+
+    school.apply(load, "keyless_append_audit", ["student_intake"], append)
+    appended = F.count_if(F.col(LOAD) == load).alias("appended")
+    return repeated(school.read_loads("students"), ["student_no"], appended)
 
 
 def teacher_verdicts(intake: DataFrame, stored: DataFrame) -> DataFrame:
@@ -152,19 +158,15 @@ def teacher_verdicts(intake: DataFrame, stored: DataFrame) -> DataFrame:
     checked = validate(intake, TEACHER_INTAKE_RULES)
     well_formed = accepted(checked)
     for column, fault in (("teacher_no", "duplicate_key"), ("phone_no", "duplicate_phone")):
-        repeats = already_used(well_formed, stored, column, "row_id")
-        checked = (
-            flag_matches(checked, repeats, ["row_id"], "repeats")
-            .withColumn(REASON, F.coalesce(REASON, F.when(F.col("repeats"), fault)))
-            .drop("repeats")
-        )
+        repeats = already_used(well_formed, stored, [column], "row_id")
+        checked = with_fault(checked, repeats, "row_id", fault)
     checked = materialize(checked)
     numbered = assign_keys(accepted(checked), stored, "teacher_no", "row_id")
-    return numbered.unionByName(refused(checked), allowMissingColumns=True)
+    return numbered.drop("generated").unionByName(refused(checked), allowMissingColumns=True)
 
 
 def teacher_intake_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = DEFAULT_LOAD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "new_teachers"
 ) -> DataFrame:
     """Append incoming teachers under the key and the unique phone, numbering those without one.
 
@@ -172,10 +174,20 @@ def teacher_intake_load(
     even one that was refused in turn. Returns the outcome of every incoming row.
     """
     school = SchoolDatabase.at(spark, data_dir, output_dir)
-    intake = _Intake(school, "teacher_intake", "teachers", load)
-    verdicts = intake.decide(teacher_verdicts)
-    intake.append(verdicts.drop("generated"))
-    return verdicts.select("row_id", _if_inserted(F.col("teacher_no"), "teacher_no"), _outcome())
+    insert_teachers(school, load)
+    return school.written("teacher_verdicts", load).select(
+        "row_id", _if_inserted(F.col("teacher_no"), "teacher_no"), _outcome()
+    )
+
+
+def insert_teachers(school: SchoolDatabase, load: str) -> None:
+    """The step of ``teacher_intake_load``."""
+
+    def insert(step: Step) -> None:
+        verdicts = teacher_verdicts(school.given("teacher_intake"), school.read("teachers"))
+        _take_in(step, "teacher_intake", "teachers", step.keep("teacher_verdicts", verdicts))
+
+    school.apply(load, "teacher_intake_load", ["teacher_intake"], insert)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,18 +199,25 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_keys(intake, teachers, "teacher_no", "row_id")
 
 
-def student_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge incoming students into a new copy of the table by its key; the row sent last wins.
+def student_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "upsert"
+) -> DataFrame:
+    """Merge incoming students into the table by its key; the row sent last wins.
 
-    The winner replaces all stored rows of its key, nulls included. Malformed rows are set aside.
+    The winner replaces all stored rows of its key, nulls included. Invalid rows are set aside.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
-    students, intake = read_tables(spark, data_dir, "students", "student_intake")
-    checked = validate(intake, keyed(STUDENT_INTAKE_RULES))
-    latest = last_per_key(accepted(checked), STUDENT_KEY, "sent_at", "row_id")
-    winners = materialize(conform(latest, schemas.STUDENTS))
-    tables = {
-        "students": upsert(students, winners, STUDENT_KEY),
-        "refused_student_intake": refused(checked),
-    }
-    return publish_all(output_dir, tables)["students"]
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
+
+    def merge(step: Step) -> None:
+        checked = _validated_students(step, school.given("student_intake"), key=True)
+        latest = last_per_key(accepted(checked), STUDENT_KEY, "sent_at", "row_id")
+        winners = materialize(conform(latest, schemas.STUDENTS))
+        merged = upsert(school.read("students"), winners, STUDENT_KEY)
+        concurrently(
+            spark,
+            partial(step.replace, "students", merged),
+            partial(step.keep, "refused_student_intake", refused(checked)),
+        )
+
+    school.apply(load, "student_upsert", ["student_intake"], merge)
+    return school.written("students", load)

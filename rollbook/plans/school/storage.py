@@ -1,24 +1,23 @@
-"""Storing the school's tables so that common reads touch only a small part of them."""
+"""Storing the school's tables so that common reads touch only a small part of them.
+
+The lookups belong to the database in ``output_dir``, and follow every later change to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.school.design import (
-    BIRTH_RANGES,
-    BY_EMAIL,
-    BY_PHONE,
-    BY_STUDENT_NO,
-    PLACEHOLDER_EMAIL,
-)
+from rollbook.plans.school.database import SchoolDatabase
+from rollbook.plans.school.design import BIRTH_RANGES, LOOKUPS, PLACEHOLDER_EMAIL
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, table_bytes
-from rollbook.sources.lookup import LookupLayout, buckets_for
+from rollbook.sources.origins import claim_output
 from rollbook.sources.sorted_files import publish_sorted
-from rollbook.sources.workspace import output_folder
 
 
 def _path(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> str:
-    return files.join(output_folder(spark, data_dir, output_dir), table)
+    """Where to store a rearranged copy of the input's students."""
+    folder = claim_output(spark, data_dir, output_dir, table, ["students"], [table])
+    return files.join(folder, table)
 
 
 def students_by_birth_range(
@@ -43,18 +42,14 @@ def students_born_in_year(
     return BIRTH_RANGES.scan_year(students_by_birth_range(spark, data_dir, output_dir), year)
 
 
-def _look_up(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    table: str,
-    layout: LookupLayout,
-    value: object,
-) -> DataFrame:
-    path = _path(spark, data_dir, output_dir, f"{table}_by_{layout.column}")
-    buckets = buckets_for(table_bytes(spark, data_dir, table))
-    layout.create(read_table(spark, data_dir, table), path, buckets)
-    return layout.find(spark, path, value)
+def provide_lookup(school: SchoolDatabase, name: str) -> str:
+    """The path of one of LOOKUPS, which is laid out first if the database lacks it."""
+    school.apply(name, "lookup", [], lambda step: step.add_lookup(name))
+    return school.path(name)
+
+
+def _look_up(school: SchoolDatabase, name: str, value: object) -> DataFrame:
+    return LOOKUPS[name].layout.find(school.spark, provide_lookup(school, name), value)
 
 
 def teacher_phone_lookup(
@@ -64,10 +59,10 @@ def teacher_phone_lookup(
 
     Without a number, the phone of the teacher with the lowest number is looked up.
     """
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
     if phone_no is None:
-        teachers = read_table(spark, data_dir, "teachers")
-        phone_no = teachers.agg(F.min_by("phone_no", "teacher_no")).first()[0]
-    return _look_up(spark, data_dir, output_dir, "teachers", BY_PHONE, phone_no)
+        phone_no = school.read("teachers").agg(F.min_by("phone_no", "teacher_no")).first()[0]
+    return _look_up(school, "teachers_by_phone_no", phone_no)
 
 
 def student_email_lookup(
@@ -80,7 +75,7 @@ def student_email_lookup(
 
     The case of the letters A to Z is ignored; everything else must match exactly.
     """
-    return _look_up(spark, data_dir, output_dir, "students", BY_EMAIL, email)
+    return _look_up(SchoolDatabase.at(spark, data_dir, output_dir), "students_by_email", email)
 
 
 def student_number_lookup(
@@ -90,9 +85,10 @@ def student_number_lookup(
 
     Without a number, the lowest one is looked up.
     """
+    school = SchoolDatabase.at(spark, data_dir, output_dir)
     if student_no is None:
-        student_no = read_table(spark, data_dir, "students").agg(F.min("student_no")).first()[0]
-    return _look_up(spark, data_dir, output_dir, "students", BY_STUDENT_NO, student_no)
+        student_no = school.read("students").agg(F.min("student_no")).first()[0]
+    return _look_up(school, "students_by_student_no", student_no)
 
 
 def students_sorted_export(

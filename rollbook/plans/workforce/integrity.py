@@ -12,8 +12,8 @@ from rollbook.operators.joins import snapshot
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import publish_all
-from rollbook.sources.workspace import output_folder
 
 # For each rule, how many of the identical copies of a row break it.
 PERIOD_RULES = {
@@ -54,7 +54,9 @@ def hr_integrity_report(
     Every rule has a row, even if nothing breaks it. The rows behind the counts go to
     ``faults/<table>``.
     """
-    folder = files.join(output_folder(spark, data_dir, output_dir), "faults")
+    reads = ["employees", *RULES]
+    output_dir = claim_output(spark, data_dir, output_dir, "hr_integrity_report", reads, ["faults"])
+    folder = files.join(output_dir, "faults")
     employees = read_table(spark, data_dir, "employees")
     histories = {name: read_table(spark, data_dir, name) for name in RULES}
     faults = publish_all(

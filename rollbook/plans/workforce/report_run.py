@@ -21,8 +21,8 @@ from rollbook.plans.workforce import (
 from rollbook.plans.workforce.totals import yearly_pay_by_dept
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import cached, concurrently, create, read_folders
-from rollbook.sources.workspace import output_folder
 
 STANDARD_REPORTS = (
     pay.avg_salary_by_year,
@@ -55,11 +55,13 @@ def hr_report_run(
     a run that was stopped writes only the reports still missing. The two intermediate results
     that several reports need are cached, and Spark substitutes them into those reports' plans.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
+    tables = {report: f"{report.__name__}/as_of={as_of}" for report in STANDARD_REPORTS}
+    reads = ["employees", "salaries", "dept_emp", "dept_manager"]
+    folder = claim_output(spark, data_dir, output_dir, "hr_report_run", reads, [*tables.values()])
 
     def run(report: Callable[..., DataFrame]) -> DataFrame:
         dated = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
-        path = files.join(output_dir, report.__name__, f"as_of={as_of}")
+        path = files.join(folder, tables[report])
         if not files.exists(spark, path):
             create(report(spark, data_dir, **dated), path)
         return read_folders(spark, [path], StructType()).agg(

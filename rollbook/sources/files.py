@@ -1,9 +1,10 @@
 """Folder operations on any file system that Spark can reach."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,20 +37,51 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside ``folder``, if it exists."""
+def version(spark: SparkSession, path: str) -> str:
+    """Text that tells a file or folder from any other, and from itself before a change."""
+    system, location = _locate(spark, path)
+    content, changed = system.getContentSummary(location), system.getFileStatus(location)
+    return (
+        f"{qualified(spark, path)} ({content.getFileCount()} files, {content.getLength()} bytes, "
+        f"changed at {changed.getModificationTime()})"
+    )
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly inside ``folder``, if it exists."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders directly inside ``folder``, if it exists."""
     prefix = f"{column}="
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return [name.removeprefix(prefix) for name in names(spark, folder) if name.startswith(prefix)]
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file, or None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a new, small JSON file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
 
 
 def rename(spark: SparkSession, folder: str, target: str) -> None:
     """Give ``folder`` the unused name ``target``."""
     system, source = _locate(spark, folder)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     if not system.rename(source, destination):
         raise OSError(f"could not rename {folder} to {target}")
 

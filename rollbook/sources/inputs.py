@@ -58,10 +58,10 @@ def read_stream(
     with one alternative, which matches a file as well as a folder.
     """
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    stream = (
+    return (
         spark.readStream.schema(TABLES[table])
         .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", ANY_FILE_AGE)
+        .option("recursiveFileLookup", True)
         .parquet(files.join(folder, "{" + _stored_name(spark, data_dir, table) + "}"))
     )
-    return _declared_columns(stream, table)

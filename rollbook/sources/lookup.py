@@ -1,6 +1,6 @@
 """Tables laid out for finding rows by one value, where a database would use an index.
 
-The value's hash picks one bucket folder. Its files are sorted by that hash, so Parquet's row
+The value's hash picks one bucket folder in each load. Its files are sorted by that hash, so row
 group statistics and page index lead straight to the few pages that can hold the value.
 """
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rollbook.operators.joins import skew_join
 from rollbook.sources import files
-from rollbook.sources.tables import create, no_rows, read_folders
+from rollbook.sources.tables import FIRST_LOAD, LOAD, load_of, read_folders, read_loads
 
 BUCKET_BYTES = 256 * 2**20
 MIN_BUCKETS = 16
@@ -39,14 +40,29 @@ class LookupLayout:
     def _folded(self, value: Column) -> Column:
         return self.fold(value) if self.fold else value
 
+    @staticmethod
+    def load_folder(path: str, buckets: int, load: str) -> str:
+        """The bucket count is part of the path, so that a reader cannot assume a wrong one."""
+        return load_of(files.join(path, f"{_BUCKETS}={buckets}"), load)
+
+    @staticmethod
+    def bucket_count(spark: SparkSession, path: str) -> int:
+        """How many buckets the table at ``path`` has."""
+        if not (counts := files.partition_values(spark, path, _BUCKETS)):
+            raise FileNotFoundError(f"there is no lookup table at {path}")
+        return int(counts[0])
+
     def create(self, rows: DataFrame, path: str, buckets: int = MIN_BUCKETS) -> None:
-        """Store ``rows`` for lookups, unless a table is there already.
+        """Store ``rows`` for lookups, unless a table is there already."""
+        if not files.exists(rows.sparkSession, path):
+            with files.staged(rows.sparkSession, path) as staging:
+                self.write_load(rows, self.load_folder(staging, buckets, FIRST_LOAD), buckets)
+
+    def write_load(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """Write the content of one ``load_folder``.
 
-        The bucket count becomes part of the path, so a reader cannot assume a wrong one.
         Rebalancing spreads a bucket that a frequent value has swollen over several tasks.
         """
-        if files.partition_values(rows.sparkSession, path, _BUCKETS):
-            return
         arranged = (
             rows.to(self.schema)
             .withColumn(_HASH, F.xxhash64(self._folded(F.col(self.column))))
@@ -54,25 +70,35 @@ class LookupLayout:
             .hint("rebalance", _BUCKET)
             .sortWithinPartitions(_BUCKET, _HASH)
         )
-        create(arranged, files.join(path, f"{_BUCKETS}={buckets}"), [_BUCKET])
+        arranged.write.parquet(folder, partitionBy=_BUCKET)
 
     def find(self, spark: SparkSession, path: str, value: object) -> DataFrame:
         """The stored rows with the given value; null matches nothing.
 
         Only the value's bucket is listed and read, so the cost does not grow with the table.
         """
-        bucket_counts = files.partition_values(spark, path, _BUCKETS)
-        if not bucket_counts:
-            raise FileNotFoundError(f"there is no lookup table at {path}")
-        buckets = int(bucket_counts[0])
+        buckets = self.bucket_count(spark, path)
         wanted = self._folded(F.lit(value).cast(self.schema[self.column].dataType))
         (hashed,) = spark.range(1, numPartitions=1).select(F.xxhash64(wanted)).first()
-        folder = files.join(path, f"{_BUCKETS}={buckets}", f"{_BUCKET}={hashed % buckets}")
-        if not files.exists(spark, folder):
-            return no_rows(spark, self.schema)
+        loads = files.partition_values(spark, files.join(path, f"{_BUCKETS}={buckets}"), LOAD)
+        folders = (
+            files.join(self.load_folder(path, buckets, load), f"{_BUCKET}={hashed % buckets}")
+            for load in loads
+        )
         stored = StructType([*self.schema, StructField(_HASH, LongType())])
         return (
-            read_folders(spark, [folder], stored)
+            read_folders(spark, [each for each in folders if files.exists(spark, each)], stored)
             .where((F.col(_HASH) == hashed) & (self._folded(F.col(self.column)) == wanted))
             .drop(_HASH)
         )
+
+    def find_all(self, path: str, wanted: DataFrame) -> DataFrame:
+        """The stored rows with any value that ``wanted`` has in the lookup column.
+
+        Each comes with that value, folded, as ``lookup_value``, and with its ``load``.
+        """
+        spark = wanted.sparkSession
+        folder = files.join(path, f"{_BUCKETS}={self.bucket_count(spark, path)}")
+        value = self._folded(F.col(self.column)).alias("lookup_value")
+        stored = read_loads(spark, folder, self.schema).select(value, *self.schema.names, LOAD)
+        return skew_join(stored, wanted.select(value).distinct(), ["lookup_value"], "left_semi")

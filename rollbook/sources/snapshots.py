@@ -1,71 +1,53 @@
 """A table of dated snapshots in which any period can be computed again."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import in_period
 from rollbook.sources import files
-from rollbook.sources.tables import load_of, no_rows, publish, read_folders
-
-
-class _Load(NamedTuple):
-    number: int
-    first: date
-    last: date
-
-    @classmethod
-    def named(cls, name: str) -> "_Load":
-        number, first, last = name.split("_")
-        return cls(int(number), date.fromisoformat(first), date.fromisoformat(last))
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:06d}_{self.first}_{self.last}"
-
-    def covers(self, other: "_Load") -> bool:
-        return self.first <= other.first and other.last <= self.last
-
-    def overlaps(self, other: "_Load") -> bool:
-        return self.first <= other.last and other.first <= self.last
+from rollbook.sources.revisions import RevisedFolder
+from rollbook.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Each load covers a period of ``date_column`` and hides that period in earlier loads.
-
-    Replacing a period is a single rename, so readers see all of the old rows or all of the
-    new ones, and a date that no longer has rows disappears too.
-    """
+    """A Parquet table partitioned by ``date_column``, which holds every date once."""
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str
 
-    def _loads(self) -> list[_Load]:
-        return sorted(map(_Load.named, files.partition_values(self.spark, self.path, "load")))
-
-    def replace(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make ``rows`` the table's content from ``first`` to ``last``, both included."""
-        number = max((load.number for load in self._loads()), default=0) + 1
-        covered = rows.where(in_period(self.date_column, first, last))
-        publish(covered, load_of(self.path, _Load(number, first, last).name))
+    def _dates(self, folder: str) -> list[str]:
+        return files.partition_values(self.spark, folder, self.date_column)
+
+    def replace(self, rows: DataFrame, first: date, last: date, once_as: str | None = None) -> None:
+        """Make ``rows`` the table's content from ``first`` to ``last``, both included.
+
+        A date that no longer has rows disappears. Under a name ``once_as`` that the table has
+        seen before, nothing happens.
+        """
+        folder, name = RevisedFolder.open(self.spark, self.path), once_as or uuid.uuid4().hex
+        if folder.note(name) is not None:
+            return
+        with folder.revise(name, {"first": str(first), "last": str(last)}) as revision:
+            for day in self._dates(self.path):
+                if first <= date.fromisoformat(day) <= last:
+                    revision.retire(f"{self.date_column}={day}")
+            written = files.join(revision.staging, "written")
+            covered = rows.where(in_period(self.date_column, first, last))
+            by_date = covered.hint("rebalance", self.date_column)
+            by_date.write.parquet(written, partitionBy=self.date_column)
+            for part in (f"{self.date_column}={day}" for day in self._dates(written)):
+                files.rename(self.spark, files.join(written, part), revision.add(part))
 
     def read(self) -> DataFrame:
-        """The current rows of every date."""
-        loads = self._loads()
-        parts = []
-        for place, load in enumerate(loads):
-            newer = [other for other in loads[place + 1 :] if other.overlaps(load)]
-            if any(other.covers(load) for other in newer):
-                continue
-            rows = read_folders(self.spark, [load_of(self.path, load.name)], self.schema)
-            for other in newer:
-                rows = rows.where(~in_period(self.date_column, other.first, other.last))
-            parts.append(rows)
-        return reduce(DataFrame.union, parts or [no_rows(self.spark, self.schema)])
+        """The rows of every date."""
+        RevisedFolder.open(self.spark, self.path)
+        if not self._dates(self.path):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -1,8 +1,8 @@
 """Output tables: plain Parquet folders that appear whole or not at all.
 
-A published folder is never changed. A job that stops can therefore simply be started again:
-it skips the folders that exist and writes the rest. A table that grows holds one such folder
-per load, named ``load=<name>``, so loading under the same name twice appends once.
+A job that stops can simply be started again: it skips the folders that exist and writes the rest.
+That they are its own is for ``origins.claim_output`` to ensure. A table that grows holds one folder
+per load, named ``load=<name>``.
 """
 
 import re
@@ -21,6 +21,9 @@ from rollbook.sources import files
 
 CONCURRENT_JOBS = 6
 
+LOAD = "load"
+FIRST_LOAD = "initial"
+
 _NO_REASON = "none"
 
 Result = TypeVar("Result")
@@ -88,19 +91,20 @@ def publish_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataF
     return dict(zip(tables, concurrently(spark, *writes), strict=True))
 
 
-def load_of(table: str, load: str) -> str:
-    """The folder of one named load of a growing table."""
+def check_load_name(load: str) -> None:
+    """Raise unless ``load`` can name a folder."""
     if not re.fullmatch(r"[\w.-]+", load):
         raise ValueError(f"a load name consists of letters, digits, '_', '.' and '-': {load!r}")
-    return files.join(table, f"load={load}")
 
 
-def read_loads(
-    spark: SparkSession, table: str, schema: StructType, without: str | None = None
-) -> DataFrame:
-    """Read a growing table, optionally as it is without one of its loads."""
-    rows = read_folders(spark, [table], StructType([*schema, StructField("load", StringType())]))
-    return rows.where(~F.col("load").eqNullSafe(without)).select(*schema.names)
+def load_of(table: str, load: str) -> str:
+    """The folder of one named load of a growing table."""
+    return files.join(table, f"{LOAD}={load}")
+
+
+def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Read a growing table, each row with the name of its ``load`` and any other partition."""
+    return read_folders(spark, [table], StructType([*schema, StructField(LOAD, StringType())]))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.catalog import Job, result_sql
+from rollbook.sources import files
 from rollbook.sources.schemas import TABLES
 
 # Unrounded results of floating-point arithmetic; all other columns must match exactly.
@@ -28,8 +30,19 @@ AS_ON_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Thresholds lowered so that a few thousand rows count as a skewed partition.
+TINY_SKEW = AS_ON_A_CLUSTER | {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -114,6 +127,22 @@ def assert_matches_sql(job: Job, result: DataFrame, data_dir: str) -> int:
     return expected.num_rows
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop_after(monkeypatch, renames: int) -> None:
+    """Let a job rename so many folders, and fail at every later one."""
+    calls, move = count(), files.rename
+
+    def limited(*arguments):
+        if next(calls) >= renames:
+            raise Stopped
+        move(*arguments)
+
+    monkeypatch.setattr(files, "rename", limited)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

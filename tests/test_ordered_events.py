@@ -16,7 +16,7 @@ from rollbook.operators.replay import replay_changes
 from rollbook.operators.tasks import TASK_ROWS
 from rollbook.plans.school import changes
 from rollbook.plans.school.intake import constrained_append
-from rollbook.sources.schemas import STUDENTS
+from rollbook.sources.schemas import STUDENTS, TABLES
 from tests.support import bag, frame, input_rows, rows_of, stored
 
 
@@ -90,15 +90,19 @@ def test_replay_follows_chains_swaps_and_reused_numbers(spark, task_rows):
 
 
 @pytest.mark.parametrize(
-    ("job", "parent", "tables"),
+    ("job", "parent", "tables", "task_rows"),
     [
-        (changes.teacher_change_replay, changes.TEACHERS, "sample"),
-        (changes.teacher_change_replay, changes.TEACHERS, "crowded"),
-        (changes.teacher_change_replay, changes.TEACHERS, "empty"),
-        (changes.course_change_replay, changes.COURSES, "awkward"),
+        (changes.teacher_change_replay, changes.TEACHERS, "sample", TASK_ROWS),
+        (changes.teacher_change_replay, changes.TEACHERS, "crowded", TASK_ROWS),
+        (changes.teacher_change_replay, changes.TEACHERS, "crowded", 20),
+        (changes.teacher_change_replay, changes.TEACHERS, "empty", TASK_ROWS),
+        (changes.course_change_replay, changes.COURSES, "awkward", TASK_ROWS),
+        (changes.course_change_replay, changes.COURSES, "awkward", 20),
     ],
 )
-def test_replayed_changes_reach_the_students(spark, request, output, job, parent, tables):
+def test_replayed_changes_reach_the_students(
+    spark, request, output, job, parent, tables, task_rows
+):
     data_dir = request.getfixturevalue(tables)
     originals, students = input_rows(data_dir, parent.table), input_rows(data_dir, "students")
     fates = replay_one_by_one([row[0] for row in originals], input_rows(data_dir, parent.requests))
@@ -112,10 +116,10 @@ def test_replayed_changes_reach_the_students(spark, request, output, job, parent
             if row[place] not in fates or fates[row[place]][0] is not None
         )
 
-    result = job(spark, data_dir, output)
+    result, columns = job(spark, data_dir, output, task_rows=task_rows), TABLES[parent.table].names
     assert bag(result) == Counter((old, *fate, enrolments[old]) for old, fate in fates.items())
-    assert stored(spark, output, parent.table) == following(originals, 0)
-    assert stored(spark, output, "students") == following(students, foreign_key)
+    assert stored(spark, output, parent.table, *columns) == following(originals, 0)
+    assert stored(spark, output, "students", *STUDENTS.names) == following(students, foreign_key)
 
 
 def typed_student(number, teacher, course, name, email, born):
@@ -130,8 +134,11 @@ def typed_student(number, teacher, course, name, email, born):
         return None
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "crowded", "empty"])
-def test_constrained_append(spark, request, tables, output):
+@pytest.mark.parametrize(
+    ("tables", "task_rows"),
+    [*((name, TASK_ROWS) for name in ("sample", "awkward", "crowded", "empty")), ("sample", 60)],
+)
+def test_constrained_append(spark, request, tables, task_rows, output):
     data_dir = request.getfixturevalue(tables)
     table, batches = input_rows(data_dir, "students"), defaultdict(list)
     for _, batch, _, *values in input_rows(data_dir, "student_intake"):
@@ -149,5 +156,6 @@ def test_constrained_append(spark, request, tables, output):
             table += rows
         expected.append((batch, len(rows), verdict))
 
-    assert sorted(rows_of(constrained_append(spark, data_dir, output))) == expected
+    verdicts = constrained_append(spark, data_dir, output, task_rows=task_rows)
+    assert sorted(rows_of(verdicts)) == expected
     assert stored(spark, output, "students", *STUDENTS.names) == Counter(table)

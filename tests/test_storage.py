@@ -131,6 +131,7 @@ def test_replacing_a_period_leaves_other_dates_alone(spark, output):
     table.replace(days(2, 2, 9), date(2020, 1, 2), date(2020, 1, 4))
     current = {day.day: version for day, version in rows_of(table.read())}
     assert current == {1: 1, 2: 2, 5: 1}
+    assert bag(spark.read.parquet(output).select("day", "version")) == bag(table.read())
     table.replace(days(3, 4), date.min, date.max)
     assert rows_of(table.read()) == [(date(2020, 1, 4), 3)]
 
@@ -139,3 +140,4 @@ def test_a_backfill_in_overlapping_parts_equals_one_in_full(spark, crowded, outp
     monthly_dept_payroll_backfill(spark, crowded, output, as_of=date(2010, 3, 15))
     result = monthly_dept_payroll_backfill(spark, crowded, output, since=date(2004, 12, 31))
     assert assert_matches_sql(monthly_dept_payroll_backfill, result, crowded)
+    assert stored(spark, output, "monthly_dept_payroll", *result.columns) == bag(result)
