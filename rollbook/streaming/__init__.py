@@ -3,7 +3,7 @@
 By default a job takes in everything that has arrived, stops, and returns its table; started
 again with the same ``output_dir``, it goes on where it left off. Given ``every``, such as
 ``"1 minute"``, it keeps running and looks for new files at that interval. A micro-batch takes
-about ``batch_bytes`` of input, which also bounds what a hot key can send to one task.
+about ``batch_bytes`` of input. Any Parquet reader can read the tables meanwhile.
 
 No row is ever too late, so there are no watermarks and state grows with the number of keys.
 On a cluster that state is kept on disk, unless the session chooses otherwise.

@@ -1,72 +1,105 @@
-"""A stored table with one current row per key, written one micro-batch at a time."""
+"""A Parquet table in hash buckets of its key, changed one micro-batch at a time."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from rollbook.operators.constraints import conform
 from rollbook.sources import files
-from rollbook.sources.tables import publish, read_folders
+from rollbook.sources.revisions import RevisedFolder
+from rollbook.sources.tables import cached, no_rows, read_folders
 
-_BATCH = "_batch"
+_BUCKET = "bucket"
+_CREATION = "creation"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A micro-batch stores only the rows that it changes, so its cost follows its own size.
+    """One file per bucket, which together hold just the current rows, for any reader.
 
-    After ``max_changes`` such sets, the next micro-batch stores a whole snapshot instead, and
-    readers need nothing older. Folders are named by micro-batch, which makes a replay harmless.
+    A micro-batch reads and rewrites only the buckets of its own keys.
     """
 
-    spark: SparkSession
-    path: str
+    folder: RevisedFolder
     schema: StructType
     keys: Sequence[str]
-    max_changes: int = 15
+    buckets: int
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return files.join(self.path, kind, f"batch={batch_id}")
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
+    ) -> "KeyedTable":
+        """The table at ``path``. If there is none, an empty one is made with so many buckets."""
+        folder = RevisedFolder.open(spark, path)
+        if folder.note(_CREATION) is None:
+            with folder.revise(_CREATION, {"keys": list(keys), "buckets": buckets}) as revision:
+                written = files.join(revision.staging, "written")
+                no_rows(spark, schema).write.parquet(written)
+                files.rename(spark, _only_file(spark, written), revision.add("schema.parquet"))
+        layout = folder.note(_CREATION)
+        if layout["keys"] != list(keys):
+            raise ValueError(f"the table at {path} has the key {layout['keys']}")
+        return cls(folder, schema, keys, layout["buckets"])
 
-    def _batches(self, kind: str, before: float = inf) -> list[int]:
-        stored = files.partition_values(self.spark, files.join(self.path, kind), "batch")
-        return sorted(batch_id for batch_id in map(int, stored) if batch_id < before)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_folders(self.folder.spark, [self.folder.path], self.schema)
 
-    def _live_folders(self, before: float) -> list[str]:
-        """The latest snapshot and the sets of changes after it."""
-        snapshots = self._batches("snapshots", before)
-        if not snapshots:
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the micro-batch has been stored."""
+        return self.folder.note(str(batch_id)) is not None
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of ``wanted``, which is read twice, from their buckets alone."""
+        return self._matching(self._read(self._files_for(wanted)), wanted, "semi")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` in place of all rows with their keys, unless that batch is stored."""
+        if self.has_batch(batch_id):
+            return
+        spark, rows = self.folder.spark, conform(rows, self.schema)
+        with cached(rows), self.folder.revise(str(batch_id)) as revision:
+            written = files.join(revision.staging, "written")
+            (
+                self._matching(self._read(self._files_for(rows)), rows, "anti")
+                .union(rows)
+                .withColumn(_BUCKET, self._bucket())
+                .repartitionById(self.buckets, _BUCKET)
+                .write.option("maxRecordsPerFile", 0)
+                .parquet(written, partitionBy=_BUCKET)
+            )
+            for bucket in files.partition_values(spark, written, _BUCKET):
+                new = _only_file(spark, files.join(written, f"{_BUCKET}={bucket}"))
+                files.rename(spark, new, revision.replace(_file_name(int(bucket))))
+
+    def _bucket(self) -> Column:
+        typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(self.buckets)).cast("int")
+
+    def _files_for(self, rows: DataFrame) -> list[str]:
+        """The stored buckets that can hold the keys of ``rows``."""
+        present = files.names(self.folder.spark, self.folder.path)
+        if not any(name.startswith(_BUCKET) for name in present):
             return []
-        later = [each for each in self._batches("changes", before) if each > snapshots[-1]]
-        changes = [self._folder("changes", batch_id) for batch_id in later]
-        return [self._folder("snapshots", snapshots[-1]), *changes]
+        touched = rows.select(self._bucket()).distinct().collect()
+        return sorted({_file_name(bucket) for (bucket,) in touched}.intersection(present))
 
-    def _read_stamped(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return read_folders(self.spark, folders, schema)
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        paths = [files.join(self.folder.path, name) for name in names]
+        return read_folders(self.folder.spark, paths, self.schema)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """A key is in each folder at most once, which bounds this window."""
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    def _matching(self, stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        wanted = others.select(F.struct(*self.keys).alias("_key"))
+        return stored.join(wanted, F.struct(*self.keys) == F.col("_key"), how)
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The current rows, or the rows as they were before a given micro-batch."""
-        folders = self._live_folders(before)
-        rows = self._read_stamped(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert ``rows``, which hold no key twice, replacing the stored rows of their keys."""
-        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH))
-        folders = self._live_folders(before=batch_id)
-        if not folders:
-            publish(stamped, self._folder("snapshots", batch_id))
-        elif len(folders) <= self.max_changes:
-            publish(stamped, self._folder("changes", batch_id))
-        else:
-            merged = self._newest(self._read_stamped(folders).union(stamped))
-            publish(merged, self._folder("snapshots", batch_id))
+def _file_name(bucket: int) -> str:
+    return f"{_BUCKET}-{bucket:05d}.parquet"
+
+
+def _only_file(spark: SparkSession, folder: str) -> str:
+    (name,) = (name for name in files.names(spark, folder) if name.endswith(".parquet"))
+    return files.join(folder, name)

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rollbook.operators.tasks import runs_in_tasks
 from rollbook.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, apply_defaults, is_single_machine
 from rollbook.sources import files
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import cached, no_rows
 from rollbook.streaming.keyed_table import KeyedTable
 
@@ -48,17 +50,31 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stream_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, fixed: Sequence[str], *writes: str
+) -> str:
+    """A stream's output folder, reserved for its data folder and the ``fixed`` tables there."""
+    source = files.qualified(spark, data_dir)
+    return claim_output(spark, data_dir, output_dir, "a stream", fixed, writes, source=source)
+
+
 def run(
     spark: SparkSession, output_dir: str, writers: Mapping[str, DataStreamWriter], every: str | None
 ) -> None:
-    """Run named streaming queries side by side until all have ended or one fails."""
+    """Run named streaming queries, each of which may read what those before it write.
+
+    Without ``every`` they catch up in turn. With it, they run side by side until stopped or until
+    one fails.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with _state_defaults(spark):
-            for name, writer in writers.items():
-                progress = files.join(output_dir, "_checkpoints", name)
+        for name, writer in writers.items():
+            progress = files.join(output_dir, "_checkpoints", name)
+            with _state_defaults(spark):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+            if not every:
+                queries[-1].awaitTermination()
         while queries:
             queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
     finally:
@@ -66,6 +82,21 @@ def run(
             query.stop()
 
 
+def keyed_table(spark: SparkSession, path: str, schema: StructType, *keys: str) -> KeyedTable:
+    """The table at ``path``. A new one gets as many buckets as a stream has state stores."""
+    with _state_defaults(spark):
+        buckets = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return KeyedTable.open(spark, path, schema, keys, buckets)
+
+
+def fixed_table(rows: DataFrame, output_dir: str, name: str, *keys: str) -> KeyedTable:
+    """``rows`` as they were when the stream ``name`` first started, laid out for its lookups."""
+    path = files.join(output_dir, "_fixed", name)
+    table = keyed_table(rows.sparkSession, path, rows.schema, *keys)
+    table.upsert(rows, batch_id=0)
+    return table
+
+
 def maintain(
     totals: DataFrame,
     keys: Sequence[str],
@@ -80,7 +111,7 @@ def maintain(
     """
     spark = totals.sparkSession
     schema = finish(no_rows(spark, totals.schema)).schema
-    table = KeyedTable(spark, files.join(output_dir, name), schema, keys)
+    table = keyed_table(spark, files.join(output_dir, name), schema, *keys)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # State is saved only as a micro-batch is read to its end, which must also happen when

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import accepted, conform, refused, validate
+from rollbook.operators.constraints import REASON, conform, validate
 from rollbook.plans.school.design import BIRTH_RANGES, STUDENT_INTAKE_RULES, student_parents
 from rollbook.plans.school.enrolments import with_teacher_names
 from rollbook.sources import files, schemas
 from rollbook.sources.inputs import MICRO_BATCH_BYTES, read_stream, read_table, read_tables
-from rollbook.sources.workspace import output_folder
+from rollbook.sources.tables import FIRST_LOAD, create, load_of, no_rows, publish_split
 from rollbook.sources.year_ranges import PARTITION
-from rollbook.streaming.running import drop_repeats, maintain, run
+from rollbook.streaming.running import drop_repeats, fixed_table, maintain, run, stream_folder
 
 
 def stream_student_intake(
@@ -22,25 +22,27 @@ def stream_student_intake(
 ) -> DataFrame:
     """Validate incoming students, drop exact repeats and append the rest by birth-year range.
 
-    Invalid rows go to ``refused_student_intake`` as they came, with their reason.
+    One query validates each micro-batch as a batch job, in which Spark can split a hot course. It
+    puts the valid rows in ``student_intake``, and the others in ``refused_student_intake`` with
+    their reason. A second query follows the valid rows and keeps the state that drops repeats.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
+    valid, invalid = "student_intake", "refused_student_intake"
+    folder = stream_folder(spark, data_dir, output_dir, [], "students", valid, invalid)
     parents = student_parents(*read_tables(spark, data_dir, "teachers", "courses"))
-    intake = read_stream(spark, data_dir, "student_intake", batch_bytes)
-    checked = validate(intake, STUDENT_INTAKE_RULES, parents)
-    typed = conform(accepted(checked), schemas.STUDENTS)
-    students = BIRTH_RANGES.assign(drop_repeats(typed, typed.columns))
 
-    sinks = {
-        "students": students.writeStream.partitionBy(PARTITION),
-        "refused_student_intake": refused(checked).writeStream,
-    }
-    writers = {
-        name: sink.format("parquet").option("path", files.join(output_dir, name))
-        for name, sink in sinks.items()
-    }
-    run(spark, output_dir, writers, every)
-    return spark.read.schema(students.schema).parquet(files.join(output_dir, "students"))
+    def sort_out(rows: DataFrame, batch_id: int) -> None:
+        paths = (load_of(files.join(folder, name), str(batch_id)) for name in (valid, invalid))
+        publish_split(validate(rows, STUDENT_INTAKE_RULES, parents), REASON, *paths)
+
+    arrivals = read_stream(spark, data_dir, "student_intake", batch_bytes)
+    create(no_rows(spark, arrivals.schema), load_of(files.join(folder, valid), FIRST_LOAD))
+    typed = conform(read_stream(spark, folder, valid, batch_bytes), schemas.STUDENTS)
+    students = BIRTH_RANGES.assign(drop_repeats(typed, typed.columns))
+    path = files.join(folder, "students")
+    sink = students.writeStream.format("parquet").partitionBy(PARTITION).option("path", path)
+    writers = {valid: arrivals.writeStream.foreachBatch(sort_out), "students": sink}
+    run(spark, folder, writers, every)
+    return spark.read.schema(students.schema).parquet(path)
 
 
 def stream_students_per_teacher(
@@ -51,14 +53,16 @@ def stream_students_per_teacher(
     batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each known teacher's number of enrolments up to date as student rows arrive."""
-    teachers = read_table(spark, data_dir, "teachers")
+    name = "students_per_teacher"
+    folder = stream_folder(spark, data_dir, output_dir, ["teachers"], name)
+    teachers = fixed_table(read_table(spark, data_dir, "teachers"), folder, name, "teacher_no")
     return maintain(
         read_stream(spark, data_dir, "students", batch_bytes).groupBy("teacher_no").count(),
         ["teacher_no"],
-        output_folder(spark, data_dir, output_dir),
-        "students_per_teacher",
+        folder,
+        name,
         every,
-        finish=lambda counts: with_teacher_names(counts, teachers),
+        finish=lambda counts: with_teacher_names(counts, teachers.look_up(counts)),
     )
 
 
@@ -80,19 +84,17 @@ def stream_duplicate_keys(
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    students = read_table(spark, data_dir, "students")
+    name = "duplicate_keys"
+    folder = stream_folder(spark, data_dir, output_dir, ["students"], name)
+    counts = read_table(spark, data_dir, "students").groupBy("student_no").count()
+    stored = fixed_table(counts.toDF("student_no", "stored_rows"), folder, name, "student_no")
 
     def flag(numbers: DataFrame) -> DataFrame:
-        stored = (
-            students.groupBy("student_no")
-            .agg(F.count("*").alias("stored_rows"))
-            .join(numbers, "student_no", "left_semi")
-        )
         return (
-            stored.join(numbers, "student_no", "right")
+            stored.look_up(numbers)
+            .join(numbers, "student_no", "right")
             .fillna(0, subset=["stored_rows"])
             .where(F.col("stored_rows") + F.col("streamed_rows") > 1)
         )
 
-    output_dir = output_folder(spark, data_dir, output_dir)
-    return maintain(arrivals, ["student_no"], output_dir, "duplicate_keys", every, finish=flag)
+    return maintain(arrivals, ["student_no"], folder, name, every, finish=flag)

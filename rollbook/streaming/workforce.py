@@ -2,18 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.functions.numbers import rounded_mean
+from rollbook.functions.numbers import rounded_mean, wide
+from rollbook.operators.duplicates import COPIES, count_copies
+from rollbook.operators.joins import skew_join, snapshot
 from rollbook.plans.workforce import REPORT_DATE
-from rollbook.plans.workforce.totals import current_pay_by_dept, mean_salary
+from rollbook.plans.workforce.totals import mean_salary, salary_totals
 from rollbook.sources import files
 from rollbook.sources.inputs import MICRO_BATCH_BYTES, read_stream, read_table
-from rollbook.sources.tables import no_rows
-from rollbook.sources.workspace import output_folder
-from rollbook.streaming.keyed_table import KeyedTable
-from rollbook.streaming.running import drop_repeats, maintain, run
+from rollbook.sources.tables import cached
+from rollbook.streaming.running import (
+    drop_repeats,
+    fixed_table,
+    keyed_table,
+    maintain,
+    run,
+    stream_folder,
+)
+
+_REPORT = "dept_no string, pairs bigint, avg_salary double, total decimal(38, 0)"
 
 
 def stream_current_avg_salary_by_dept(
@@ -28,32 +38,31 @@ def stream_current_avg_salary_by_dept(
 
     Pay is added up per person before it meets the assignments. That takes two aggregates in a
     row, which a stream cannot keep as state, so each micro-batch adds its totals to those in the
-    stored report.
+    stored report, which also holds the ``total`` pay for that purpose.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
     name = f"current_avg_salary_by_dept/as_of={as_of}"
-    salaries = read_stream(spark, data_dir, "salaries", batch_bytes)
-    dept_emp = read_table(spark, data_dir, "dept_emp")
-    no_totals = current_pay_by_dept(no_rows(spark, salaries.schema), dept_emp, as_of)
-    schema = no_totals.select("*", mean_salary()).schema
-    report = KeyedTable(spark, files.join(output_dir, name), schema, ["dept_no"])
+    folder = stream_folder(spark, data_dir, output_dir, ["dept_emp"], name)
+    current = snapshot(read_table(spark, data_dir, "dept_emp"), as_of)
+    posts = fixed_table(count_copies(current, current.columns), folder, name, "emp_no")
+    report = keyed_table(spark, files.join(folder, name), StructType.fromDDL(_REPORT), "dept_no")
 
     def add(records: DataFrame, batch_id: int) -> None:
-        arrived = current_pay_by_dept(records, dept_emp, as_of).withColumn("changed", F.lit(True))
-        totals = (
-            report.read(before=batch_id)
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("dept_no")
-            .agg(
-                F.sum("total").alias("total"),
-                F.sum("count").alias("count"),
-                F.bool_or("changed").alias("changed"),
-            )
-        )
-        report.upsert(totals.where("changed").select("*", mean_salary()), batch_id)
+        with cached(snapshot(records, as_of).groupBy("emp_no").agg(*salary_totals())) as people:
+            pairs = skew_join(posts.look_up(people), people, ["emp_no"])
+            with cached(_dept_totals(pairs, F.col(COPIES))) as arrived:
+                before = report.look_up(arrived).select("dept_no", "total", "pairs")
+                totals = _dept_totals(arrived.union(before), F.lit(1))
+                rows = totals.select("*", F.col("count").alias("pairs"), mean_salary())
+                report.upsert(rows, batch_id)
+
+    salaries = read_stream(spark, data_dir, "salaries", batch_bytes)
+    run(spark, folder, {name: salaries.writeStream.foreachBatch(add)}, every)
+    return report.read().drop("total")
+
 
-    run(spark, output_dir, {name: salaries.writeStream.foreachBatch(add)}, every)
-    return report.read().select("dept_no", F.col("count").alias("pairs"), "avg_salary")
+def _dept_totals(rows: DataFrame, weight: Column) -> DataFrame:
+    sums = [F.sum(wide(name) * weight).alias(name) for name in ("total", "count")]
+    return rows.groupBy("dept_no").agg(*sums)
 
 
 def stream_latest_salary(
@@ -78,8 +87,8 @@ def stream_latest_salary(
             F.count("*").alias("notices"),
         )
     )
-    output_dir = output_folder(spark, data_dir, output_dir)
-    return maintain(latest, ["emp_no"], output_dir, "latest_salary", every)
+    folder = stream_folder(spark, data_dir, output_dir, [], "latest_salary")
+    return maintain(latest, ["emp_no"], folder, "latest_salary", every)
 
 
 def stream_daily_salary_changes(
@@ -104,5 +113,5 @@ def stream_daily_salary_changes(
             rounded_mean("salary").alias("avg_salary"),
         )
     )
-    output_dir = output_folder(spark, data_dir, output_dir)
-    return maintain(daily, ["recorded_day"], output_dir, "daily_salary_changes", every)
+    folder = stream_folder(spark, data_dir, output_dir, [], "daily_salary_changes")
+    return maintain(daily, ["recorded_day"], folder, "daily_salary_changes", every)

@@ -1,18 +1,24 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
 import time
+from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.streaming import school, workforce
 from rollbook.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    TINY_SKEW,
     add_file,
     assert_matches_sql,
+    bag,
+    executed_plan,
     frame,
     rows_of,
     settings,
@@ -29,13 +35,25 @@ STREAMED_TABLE = {
     workforce.stream_daily_salary_changes: "salary_changes",
 }
 
+STORED_TABLE = {
+    school.stream_student_intake: "students",
+    school.stream_students_per_teacher: "students_per_teacher",
+    school.stream_duplicate_keys: "duplicate_keys",
+    workforce.stream_current_avg_salary_by_dept: "current_avg_salary_by_dept",
+    workforce.stream_latest_salary: "latest_salary",
+    workforce.stream_daily_salary_changes: "daily_salary_changes",
+}
+
 
-def forget_commit(output_dir: str, batch_id: int) -> None:
+def forget_last_commits(output_dir: str) -> None:
     """Leave things as after a crash between storing a micro-batch and recording it as done."""
-    records = list(Path(output_dir).glob(f"_checkpoints/**/commits/*{batch_id}*"))
-    assert records
-    for record in records:
-        record.unlink()
+    logs = list(Path(output_dir).glob("_checkpoints/**/commits"))
+    assert logs
+    for log in logs:
+        last = max(int(record.name) for record in log.glob("[0-9]*"))
+        assert last >= 2
+        for name in (str(last), f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
@@ -50,9 +68,11 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(spark, tmp_path, output,
         assert assert_matches_sql(job, job(spark, data_dir, output, batch_bytes=1), data_dir)
 
         # The empty first file and the two deliveries made one micro-batch each.
-        forget_commit(output, batch_id=2)
+        forget_last_commits(output)
         add_file(data_dir, STREAMED_TABLE[job], rows[2::3])
-        assert assert_matches_sql(job, job(spark, data_dir, output), data_dir)
+        result = job(spark, data_dir, output)
+        assert assert_matches_sql(job, result, data_dir)
+        assert stored(spark, output, STORED_TABLE[job], *result.columns) == bag(result)
 
 
 def wait_for(path: Path, job: Future) -> None:
@@ -93,18 +113,47 @@ def test_streamed_rows_that_are_invalid_are_kept_with_their_reason(spark, awkwar
     assert set(stored(spark, output, "refused_student_intake", "row_id").values()) == {1}
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_snapshots(spark, output):
+def test_a_keyed_table_holds_the_newest_row_of_each_key_for_any_reader(spark, output):
     def rows(pairs):
         return frame(spark, pairs, "key int, value int")
 
-    table = KeyedTable(spark, output, rows([]).schema, ["key"], max_changes=2)
-    assert table.read().isEmpty()
+    table = KeyedTable.open(spark, output, rows([]).schema, ["key"], buckets=3)
+    assert spark.read.parquet(output).isEmpty()
     expected = {}
     for batch_id in range(8, 14):
         changes = {None: batch_id, batch_id % 4: batch_id}
-        earlier, expected = expected, expected | changes
-        table.upsert(rows(changes.items()), batch_id)
+        expected |= changes
         table.upsert(rows(changes.items()), batch_id)
-        assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert dict(rows_of(table.read(before=13))) == earlier
-    assert {path.name for path in Path(output, "snapshots").iterdir()} == {"batch=8", "batch=11"}
+        table.upsert(rows([(0, -1)]), batch_id)
+        assert bag(table.read()) == bag(spark.read.parquet(output)) == Counter(expected.items())
+
+
+def test_a_small_micro_batch_reads_and_rewrites_only_its_own_bucket(spark, output):
+    rows = spark.range(1_000).withColumn("value", F.lit(0))
+    table = KeyedTable.open(spark, output, rows.schema, ["id"], buckets=8)
+    table.upsert(rows, 0)
+    change = frame(spark, [(7, 1)], "id long, value int")
+    assert len(table.look_up(change).inputFiles()) == 1
+    table.upsert(change, 1)
+    assert rows_of(table.look_up(change)) == [(7, 1)] and table.read().count() == 1_000
+    assert len(list(Path(output).glob("_history/*/replaced/*.parquet"))) == 1
+
+
+def test_a_hot_course_is_validated_by_several_tasks(spark, tmp_path, monkeypatch):
+    # Made-up students, a third of them in course 0.
+    courses = [0 if row % 3 == 0 else row for row in range(24_000)]
+    sent = datetime(2024, 7, 1)
+    rows = [(n, 1, sent, n, None, course, "Al", None, None) for n, course in enumerate(courses)]
+    data_dir = write_tables(tmp_path, courses=[(0, "Latin", None, None)])
+    for part in range(4):
+        add_file(data_dir, "student_intake", rows[part::4])
+    plans, publish = [], school.publish_split
+
+    def watched(validated, *arguments):
+        plans.append(executed_plan(validated))
+        return publish(validated, *arguments)
+
+    monkeypatch.setattr(school, "publish_split", watched)
+    with settings(spark, TINY_SKEW):
+        assert school.stream_student_intake(spark, data_dir).count() == 8_000
+    assert len(plans) == 1 and "skew=true" in plans[0]
