@@ -1,86 +1,46 @@
-"""Workforce figures from sketches, whose size does not grow with the data."""
+"""Workforce figures from summaries that are far smaller than the data."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import quotient, wide
+from rollbook.functions.numbers import wide
 from rollbook.functions.sketches import distinct_sketch
-from rollbook.operators.crowding import find_crowds
 from rollbook.operators.duplicates import COPIES, count_copies
-from rollbook.operators.joins import snapshot
+from rollbook.operators.joins import skew_join, snapshot
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import publish
-from rollbook.sources.workspace import output_folder
 
 PERCENTILES = (10, 25, 50, 75, 90)
-# A sketched rank is off by at most one part in this many.
-RANK_ACCURACY = 1_000
-# A crowded person's pay is cut into this many equal slices, each stood for by its middle value.
-PAY_SLICES = 200
 
 
 def approx_salary_quantiles_by_dept(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Percentiles of each department's current pay, to within one percentage point of rank.
+    """Percentiles of each department's current pay.
 
-    Each is a salary that occurs in the department. ``pairs`` is exact.
+    Each is the lowest salary that at least that share of the department's ``pairs`` do not
+    exceed. They are read off the number of pairs at each salary, which makes them exact, and
+    repeated rows are counted before they are paired.
     """
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    posts = snapshot(dept_emp, as_of)
-    pay = snapshot(salaries, as_of).where(F.col("salary").isNotNull())
-    split = find_crowds(posts, "emp_no")
-    if split is None:
-        return _sketched_percentiles(posts.join(pay, "emp_no"))
-    return _weighted_percentiles(posts, _condensed_pay(*split(pay)))
-
-
-def _sketched_percentiles(pairs: DataFrame) -> DataFrame:
-    ranks = [percentile / 100 for percentile in PERCENTILES]
-    sketched = pairs.groupBy("dept_no").agg(
-        F.count("*").alias("pairs"),
-        F.percentile_approx("salary", ranks, RANK_ACCURACY).alias("salaries"),
-    )
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "salaries")
-    return sketched.select("*", F.explode(by_percentile).alias("pct", "salary")).select(
-        "dept_no", "pct", "pairs", "salary"
-    )
-
-
-def _condensed_pay(ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Pay records with a ``weight``; those of a crowded person shrink to PAY_SLICES rows."""
-    middles = [(place + 0.5) / PAY_SLICES for place in range(PAY_SLICES)]
-    sketched = (
-        crowded.groupBy("emp_no")
-        .agg(
-            F.count("*").alias("records"),
-            F.percentile_approx("salary", middles, RANK_ACCURACY).alias("salaries"),
-        )
-        .select("emp_no", "records", F.explode("salaries").alias("salary"))
-    )
-    # Weights are in units of one record divided by PAY_SLICES, which keeps them whole.
-    others = ordinary.withColumn("weight", F.lit(PAY_SLICES))
-    return others.unionByName(sketched.withColumnRenamed("records", "weight"))
-
-
-def _weighted_percentiles(posts: DataFrame, pay: DataFrame) -> DataFrame:
-    """Spark's sketch takes no weights, so these percentiles come from running totals."""
+    posts = count_copies(snapshot(dept_emp, as_of), ["emp_no", "dept_no"])
+    pay = snapshot(salaries, as_of).dropna(subset="salary").groupBy("emp_no", "salary").count()
     levels = (
-        count_copies(posts, ["emp_no", "dept_no"])
-        .join(pay, "emp_no")
+        skew_join(posts, pay, ["emp_no"])
         .groupBy("dept_no", "salary")
-        .agg(F.sum(wide("weight") * F.col(COPIES)).alias("weight"))
+        .agg(F.sum(F.col(COPIES) * F.col("count")).alias("pairs"))
     )
     return (
-        running_totals(levels, ["dept_no"], "salary", ["weight"])
+        running_totals(levels, ["dept_no"], "salary", ["pairs"])
         .withColumn("pct", F.explode(F.lit(list(PERCENTILES))))
-        .where(F.col("weight_so_far") * 100 >= F.col("weight_in_all") * F.col("pct"))
-        .groupBy("dept_no", "pct", quotient("weight_in_all", PAY_SLICES).alias("pairs"))
+        .where(wide("pairs_so_far") * 100 >= wide("pairs_in_all") * F.col("pct"))
+        .groupBy("dept_no", "pct", F.col("pairs_in_all").alias("pairs"))
         .agg(F.min("salary").alias("salary"))
     )
 
@@ -111,11 +71,10 @@ def approx_paid_staff_by_year(
 
     One small sketch per year is stored, and the figures come from those alone.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
-    sketches = publish(
-        yearly_staff_sketches(read_table(spark, data_dir, "salaries")),
-        files.join(output_dir, "yearly_staff_sketches"),
-    )
+    name = "yearly_staff_sketches"
+    folder = claim_output(spark, data_dir, output_dir, name, ["salaries"], [name])
+    salaries = read_table(spark, data_dir, "salaries")
+    sketches = publish(yearly_staff_sketches(salaries), files.join(folder, name))
     # One row per year, so this window is small although it has no partition.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("salary_year"))
     return sketches.select(

@@ -1,14 +1,16 @@
 """Estimates stay within their stated error of the exact figures."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from rollbook.catalog import result_sql
+from rollbook.functions.dates import OPEN_END
 from rollbook.plans.school.enrolments import approx_distinct_students_per_teacher
 from rollbook.plans.workforce import estimates
 from rollbook.plans.workforce.listings import current_pay_by_assignment
-from tests.support import input_rows, rows_of, run_sql, sample_folder
+from tests.support import bag, input_rows, rows_of, run_sql, sample_folder, write_tables
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "crowded", "empty"])
@@ -40,6 +42,14 @@ def test_salary_percentiles_are_within_a_point_of_rank(spark, data_dir):
         assert sum(each <= salary for each in salaries[dept]) >= pairs * (pct - 1) / 100
 
 
+def test_one_persons_many_posts_change_no_other_department(spark, sample, tmp_path):
+    posts = [(-1, "elsewhere", date(2000, 1, 1), OPEN_END)] * 33
+    tables = {name: input_rows(sample, name) for name in ("salaries", "dept_emp")}
+    busier = write_tables(tmp_path, **tables | {"dept_emp": tables["dept_emp"] + posts})
+    before, after = (estimates.approx_salary_quantiles_by_dept(spark, d) for d in (sample, busier))
+    assert bag(before) == bag(after)
+
+
 def test_paid_staff_come_from_the_stored_sketches(spark, data_dir, output):
     owners = defaultdict(list)
     for person, _, start, _ in input_rows(data_dir, "salaries"):
