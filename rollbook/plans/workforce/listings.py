@@ -98,16 +98,21 @@ def intake_and_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's yearly rank by new assignments; ties share a rank, none is skipped."""
-    intake = intake_by_dept_year(spark, data_dir).where(F.col("year").isNotNull())
+    """Each department's yearly rank by new assignments; ties share a rank, none is skipped.
+
+    Undated assignments are ranked as a null year.
+    """
+    intake = intake_by_dept_year(spark, data_dir)
     # k distinct counts take at least k * (k + 1) / 2 assignments, so this window stays small.
     busiest_first = Window.partitionBy("year").orderBy(F.desc("quantity"))
+    # Within a struct, null equals null.
+    level = F.struct("year", "quantity").alias("level")
     ranks = (
         intake.select("year", "quantity")
         .distinct()
-        .withColumn("intake_rank", F.dense_rank().over(busiest_first).cast("bigint"))
+        .select(level, F.dense_rank().over(busiest_first).cast("bigint").alias("intake_rank"))
     )
-    return skew_join(intake, ranks, ["year", "quantity"]).select(*intake.columns, "intake_rank")
+    return skew_join(intake.select("*", level), ranks, ["level"]).drop("level")
 
 
 def managers_today(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,15 +257,13 @@ def peak_salary_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_beside_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated pay record beside the mean of all records that start in the same year."""
-    records = (
-        read_table(spark, data_dir, "salaries")
-        .where(F.col("from_date").isNotNull())
-        .select("emp_no", "salary", F.year("from_date").alias("salary_year"))
-    )
+    """Every pay record beside the mean of all that start in the same year, or are undated too."""
+    salaries = read_table(spark, data_dir, "salaries")
+    records = salaries.select("emp_no", "salary", F.year("from_date").alias("salary_year"))
     # One row per year: small enough to broadcast, so the records need no shuffle.
     means = records.groupBy("salary_year").agg(rounded_mean("salary").alias("avg_salary"))
-    return records.join(F.broadcast(means), "salary_year").select(*records.columns, "avg_salary")
+    same_year = F.col("salary_year").eqNullSafe(F.col("year"))
+    return records.join(F.broadcast(means.toDF("year", "avg_salary")), same_year).drop("year")
 
 
 def career_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
