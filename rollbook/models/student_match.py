@@ -5,24 +5,32 @@ to some level in each field. How often each level occurs between strangers is co
 frequency of values, or else measured on random pairs. How often it occurs within one person is
 found by expectation maximisation, which needs only the number of candidate pairs for each
 combination of levels.
+
+Records are compared as profiles, which are their distinct cleaned values, so student numbers have
+no say in what is compared. There is a block for every combination of fields in which likely
+duplicates can agree. Within a block, each profile is compared with one hub per set of missing
+fields. It agrees with such a hub at least as well as with any profile that shares no finer block
+with it, so its best partner and its cluster are found without forming all pairs.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import prod
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import clean_name, is_within_one_edit
-from rollbook.operators.components import links_to_lowest
+from rollbook.operators.components import connected_components
+from rollbook.operators.joins import skew_join
 from rollbook.operators.similarity import within_one_edit
 from rollbook.plans.school.design import STAND_IN_BIRTH_DATE, personal_address
 from rollbook.sources.inputs import read_table
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import concurrently, publish_all
-from rollbook.sources.workspace import materialize, output_folder
+from rollbook.sources.workspace import materialize
 
 # How far two records can agree in each field. A missing value counts neither for nor against.
 LEVELS = {
@@ -32,8 +40,27 @@ LEVELS = {
 }
 MISSING = "missing"
 
-# Records are compared if they are equal in one of these, or born on one day and one edit apart.
-BLOCKS = (("address",), ("name", "birth_date"), ("mailbox", "birth_date"), ("mailbox", "name"))
+# Profiles are compared if they are equal in one of these combinations of fields,
+BLOCKS = (
+    ("address",),
+    ("address", "name"),
+    ("address", "birth_date"),
+    ("mailbox", "name"),
+    ("mailbox", "birth_date"),
+    ("mailbox", "name", "birth_date"),
+    ("name", "birth_date"),
+)
+# or if they are equal in one of these and their names are one edit apart.
+SPELLING_BLOCKS = (
+    ("birth_date",),
+    ("address",),
+    ("address", "birth_date"),
+    ("mailbox", "birth_date"),
+)
+FIELDS = ("name", "address", "mailbox", "birth_date")
+
+# Numbers are put in one cluster from this probability on, unless the caller gives another.
+LIKELY = 0.5
 
 # Columns in which strangers agree too rarely for random pairs to show it, with the level meant.
 RARE_LEVELS = {
@@ -100,15 +127,16 @@ def _level_rates(pairs: Mapping[Pattern, float]) -> Rates:
 
 
 def student_match_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, likely: float = LIKELY
 ) -> DataFrame:
-    """Score pairs of student numbers by the probability that they are one person.
+    """Find for every student number the one most likely to be the same person, and their cluster.
 
-    Each pair comes with the agreement of its most convincing two records. Where many records
-    agree in the same fields, each is paired with one of them, so the pairs connect the group
-    without listing all its combinations. What the model learned is stored as ``agreement_rates``.
+    ``partner_no`` comes with its probability and the agreement of the two closest records; all are
+    null if no other number shares a block. ``cluster_no`` is the lowest number reached through
+    matches that are at least ``likely``. What the model learned is stored as ``agreement_rates``.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
+    job, names = "student_match_model", ["matches", "agreement_rates"]
+    folder = claim_output(spark, data_dir, output_dir, job, ["students"], names, likely=likely)
     records = materialize(_records(read_table(spark, data_dir, "students")))
     record_count = records.count()
     candidates, random_counts, rare_rates = concurrently(
@@ -124,18 +152,47 @@ def student_match_model(
     for pattern in counts:
         is_pattern = F.array(*LEVELS) == F.lit(list(pattern))
         probability = F.when(is_pattern, model.probability(pattern)).otherwise(probability)
-    levels = [F.col(field).alias(f"{field}_agreement") for field in LEVELS]
-    scores = (
-        candidates.groupBy("student_no_a", "student_no_b")
-        .agg(F.max(F.struct(probability.alias("match_probability"), *levels)).alias("best"))
-        .select("student_no_a", "student_no_b", "best.*")
+    scored = _from_both_ends(candidates.withColumn("match_probability", probability))
+    clusters = _clusters(records, scored.where(F.col("match_probability") >= likely))
+    matches = (
+        _best_partners(records, scored)
+        .join(clusters, "student_no", "left")
+        .withColumn("cluster_no", F.coalesce("cluster_no", "student_no"))
     )
     rates = spark.createDataFrame(model.rates()).coalesce(1)
-    return publish_all(output_dir, {"matches": scores, "agreement_rates": rates})["matches"]
+    return publish_all(folder, dict(zip(names, (matches, rates), strict=True)))["matches"]
+
+
+def _from_both_ends(pairs: DataFrame) -> DataFrame:
+    swapped = pairs.withColumns({"one": F.col("other"), "other": F.col("one")})
+    return pairs.union(swapped.where(F.col("one.profile") != F.col("other.profile")))
+
+
+def _best_partners(records: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every number with the best match of any of its profiles."""
+    agreement = [F.col(field).alias(f"{field}_agreement") for field in LEVELS]
+    offer = F.struct("match_probability", *agreement, "other.lowest", "other.highest")
+    offers = scored.groupBy("one.profile").agg(F.max(offer).alias("offer"))
+    partner = F.coalesce(F.nullif(F.col("lowest"), F.col("student_no")), "highest")
+    details = ["match_probability", *(f"{field}_agreement" for field in LEVELS)]
+    return (
+        skew_join(records, offers.select("profile", "offer.*"), ["profile"], "left")
+        .groupBy("student_no")
+        .agg(F.max(F.struct(*details, partner.alias("partner_no"))).alias("best"))
+        .select("student_no", "best.partner_no", *(f"best.{name}" for name in details))
+    )
+
+
+def _clusters(records: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matching profiles are linked by their lowest numbers, and those to their other numbers."""
+    matched = matches.select("one.profile", "one.lowest").distinct()
+    within = skew_join(records, matched, ["profile"]).select("lowest", "student_no")
+    links = within.union(matches.select("one.lowest", "other.lowest"))
+    return connected_components(links).toDF("student_no", "cluster_no")
 
 
 def _records(students: DataFrame) -> DataFrame:
-    """The distinct cleaned descriptions of each student number, identified by ``record``."""
+    """The distinct cleaned descriptions of each student number; equal ones share a ``profile``."""
     address = personal_address()
     # The given and family name at the start of an address, without a tag or the domain.
     mailbox = F.regexp_extract(address, r"^[^.@+]*(\.[^.@+]*)?", 0)
@@ -146,31 +203,76 @@ def _records(students: DataFrame) -> DataFrame:
         F.nullif(mailbox, F.lit("")).alias("mailbox"),
         F.nullif(F.col("birth_date"), F.lit(STAND_IN_BIRTH_DATE)).alias("birth_date"),
     )
-    return described.distinct().withColumn("record", F.xxhash64(*described.columns))
+    return described.distinct().withColumn("profile", _hash_of(*FIELDS))
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    def block_of(fields: tuple[str, ...]) -> Column:
+def _hash_of(*fields: str) -> Column:
+    """A hash of the fields' values that also tells which fields they are."""
+    return F.xxhash64(*(part for field in fields for part in (F.lit(field), F.col(field))))
+
+
+def _in_blocks(profiles: DataFrame, blocks: Sequence[Sequence[str]]) -> DataFrame:
+    """Each profile under every ``block`` whose fields it has, with the ``gaps`` in its fields."""
+
+    def block_of(fields: Sequence[str]) -> Column:
         complete = F.concat(*[F.col(field).cast("string") for field in fields]).isNotNull()
-        return F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
+        return F.when(complete, _hash_of(*fields))
 
-    blocks = records.select("record", F.explode(F.array(*map(block_of, BLOCKS))).alias("block"))
-    equal = links_to_lowest(blocks, "record", ["block"])
-    spellings = records.groupBy("birth_date", "name").agg(F.min("record").alias("record"))
-    misspelled = within_one_edit(spellings, "record", "birth_date", "name").select("a", "b")
+    gaps = F.hash(*[F.col(field).isNull() for field in FIELDS]).alias("gaps")
+    block = F.explode(F.array(*map(block_of, blocks))).alias("block")
+    return profiles.select("profile", "name", gaps, block).where(F.col("block").isNotNull())
 
-    def side(end: str, name: str) -> DataFrame:
-        return records.select(F.col("record").alias(end), F.struct(*records.columns).alias(name))
 
-    pairs = equal.union(misspelled).distinct()
-    return pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """The profiles to compare. One that several numbers share is also paired with itself."""
+    profiles = materialize(
+        records.groupBy("profile", *FIELDS).agg(
+            F.min("student_no").alias("lowest"),
+            F.max("student_no").alias("highest"),
+            F.count("*").alias("numbers"),
+        )
+    )
+    members = _in_blocks(profiles, BLOCKS)
+    hubs = (
+        members.groupBy("block", "gaps")
+        .agg(F.min("profile").alias("hub"), F.count("*").alias("profiles"))
+        .withColumn("profiles", F.sum("profiles").over(Window.partitionBy("block")))
+        .where(F.col("profiles") > 1)
+    )
+    equal = skew_join(members, hubs.select("block", "hub"), ["block"]).select("profile", "hub")
+    spellings = _in_blocks(profiles, SPELLING_BLOCKS).groupBy("block", "name", "gaps")
+    spellings = spellings.agg(F.min("profile").alias("profile"))
+    varied = spellings.groupBy("block").count().where(F.col("count") > 1)
+    misspelled = within_one_edit(
+        skew_join(spellings, varied, ["block"], "left_semi"), "profile", "block", "name"
+    )
+    reused = _in_blocks(profiles.where(F.col("numbers") > 1), BLOCKS)
+    pairs = (
+        misspelled.select("a", "b")
+        .union(equal.where(F.col("profile") != F.col("hub")))
+        .union(reused.select("profile", "profile"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    for end, name in (("a", "one"), ("b", "other")):
+        side = profiles.select(F.col("profile").alias(end), F.struct("*").alias(name))
+        pairs = skew_join(pairs, side, [end])
+    weight = F.when(F.col("a") == F.col("b"), F.col("one.numbers") - 1).otherwise(1)
+    several = F.least("one.lowest", "other.lowest") < F.greatest("one.highest", "other.highest")
+    return pairs.where(several).select("one", "other", weight.alias("weight"))
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Throw the records into lots of about two, and pair the first and last of each lot."""
-    whole = F.struct(*records.columns)
-    return records.groupBy(F.pmod("record", F.lit(record_count // 2 + 1))).agg(
-        F.min_by(whole, "record").alias("one"), F.max_by(whole, "record").alias("other")
+    """Throw the profiles into lots of about two, and pair the first and last of each lot."""
+    whole = F.struct(*FIELDS)
+    return (
+        records.groupBy(F.pmod("profile", F.lit(record_count // 2 + 1)))
+        .agg(
+            F.min_by(whole, "profile").alias("one"),
+            F.max_by(whole, "profile").alias("other"),
+            (F.min("profile") < F.max("profile")).cast("int").alias("weight"),
+        )
+        .where(F.col("weight") > 0)
     )
 
 
@@ -192,7 +294,7 @@ def _rare_rates(records: DataFrame) -> Rates:
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    """The level of agreement in each field, for the pairs of two different student numbers."""
+    """The level of agreement in each field, for pairs that count ``weight`` times."""
     one, other = F.col("one"), F.col("other")
 
     def level(field: str, **partly: Column) -> Column:
@@ -201,9 +303,10 @@ def _compare(pairs: DataFrame) -> DataFrame:
             choice = choice.when(test, name)
         return choice.when(one[field] != other[field], "different").otherwise(MISSING)
 
-    return pairs.where(one["student_no"] != other["student_no"]).select(
-        F.least(one["student_no"], other["student_no"]).alias("student_no_a"),
-        F.greatest(one["student_no"], other["student_no"]).alias("student_no_b"),
+    return pairs.select(
+        "one",
+        "other",
+        "weight",
         level("name", one_edit=is_within_one_edit(one["name"], other["name"])).alias("name"),
         level("address", same_mailbox=one["mailbox"] == other["mailbox"]).alias("email"),
         level("birth_date").alias("birth_date"),
@@ -212,5 +315,5 @@ def _compare(pairs: DataFrame) -> DataFrame:
 
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, int]:
     """Pairs per combination of levels, of which there are only a few dozen."""
-    counted = compared.groupBy(*LEVELS).count().collect()
+    counted = compared.groupBy(*LEVELS).sum("weight").collect()
     return {tuple(pattern): count for *pattern, count in sorted(counted)}

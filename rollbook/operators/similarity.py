@@ -25,7 +25,8 @@ def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> Data
     smallest distance. Rows with a null block or a null or empty text match nothing.
     """
     entries = rows.select(member, block, text).toDF(*_ENTRY).where(F.col("block").isNotNull())
-    candidates = by_crowding([_halves(entries)], "half", _pairs_sharing_a_half, _pairs_by_deletion)
+    halves = _halves(materialize(entries.distinct()))
+    candidates = by_crowding([halves], "half", _pairs_sharing_a_half, _pairs_by_deletion)
 
     # Candidates were found through hashes, so the values themselves decide here.
     return (

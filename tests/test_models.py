@@ -116,20 +116,26 @@ def test_the_pay_line_is_exact_for_flat_and_for_straight_pay(spark, tmp_path):
     assert straight[1:] == pytest.approx((3, 1_000, 40_000, 1))
 
 
-def test_planted_double_registrations_are_found_and_lookalikes_are_not(spark, tmp_path, output):
-    # All people and their mistyped names are made up for the test.
-    rng = Random(1)
+def made_up_people(rng: Random, count: int) -> list[tuple]:
+    """Names, addresses and birthdays, all made up for the tests."""
+    people = []
+    for number in range(count):
+        given, family = (
+            "".join(rng.choices(["ka", "lo", "mi", "ru", "te", "vos"], k=3)) for _ in range(2)
+        )
+        born = date(2001, 1, 1) + timedelta(rng.randrange(2_000))
+        people.append((f"{given} {family}", f"{given}.{family}{number}@post.example", born))
+    return people
 
-    def word():
-        return "".join(rng.choices(["ka", "lo", "mi", "ru", "te", "vos"], k=3))
 
-    def birthday():
-        return date(2001, 1, 1) + timedelta(rng.randrange(2_000))
+def matches_of(spark, folder, entries: dict, output=None) -> dict:
+    school = write_tables(folder, students=[(n, 1, 1, *row) for n, row in entries.items()])
+    return {row.student_no: row for row in student_match_model(spark, school, output).collect()}
 
-    people = []
-    for number in range(4_000):
-        given, family = word(), word()
-        people.append((f"{given} {family}", f"{given}.{family}{number}@post.example", birthday()))
+
+def test_planted_double_registrations_are_found_and_lookalikes_are_not(spark, tmp_path, output):
+    # The mistyped names are made up for the test.
+    *people, first, second, third = made_up_people(Random(1), 4_003)
     again = {}
     for number, (name, email, born) in enumerate(people[:300]):
         again[number] = [
@@ -140,22 +146,58 @@ def test_planted_double_registrations_are_found_and_lookalikes_are_not(spark, tm
     for number in range(310, 314):
         name, email, born = people[number]
         again[number] = (", ".join(reversed(name.split())), email, born)
-    siblings = {n: (f"{word()} {word()}", people[n][1], birthday()) for n in range(300, 303)}
+    siblings = {
+        number: (name, people[number][1], born)
+        for number, (name, _, born) in enumerate([first, second, third], 300)
+    }
     entries = dict(enumerate(people)) | {n + 10_000: row for n, row in (again | siblings).items()}
-    school = write_tables(tmp_path, students=[(n, 1, 1, *row) for n, row in entries.items()])
 
-    scores = {row[:2]: row[2] for row in rows_of(student_match_model(spark, school, output))}
-    found = {pair for pair, probability in scores.items() if probability > 0.5}
+    matches = matches_of(spark, tmp_path / "school", entries, output)
+    found = {
+        tuple(sorted(row[:2])) for row in matches.values() if (row.match_probability or 0) > 0.5
+    }
     planted = {(number, number + 10_000) for number in again}
     assert len(found & planted) >= 0.98 * max(len(found), len(planted))
     assert {(number, number + 10_000) for number in range(310, 314)} <= found
-    assert all(scores[number, number + 10_000] < 0.5 for number in siblings)
+    assert all(matches[a].cluster_no == matches[b].cluster_no for a, b in found)
+    for number in siblings:
+        assert matches[number].partner_no == number + 10_000
+        assert matches[number].match_probability < 0.5 and matches[number].cluster_no == number
     rates = {row[:2]: row[2:] for row in stored(spark, output, "agreement_rates")}
     assert rates["name", "one_edit"][0] == pytest.approx(1 / 3, abs=0.05)
 
 
+def test_triples_share_a_cluster_despite_siblings_and_however_they_are_numbered(spark, tmp_path):
+    rng = Random(2)
+    people = made_up_people(rng, 3_100)
+    entries = dict(enumerate(people[:3_000]))
+    for number, (name, email, born) in enumerate(people[:100]):
+        sibling, _, sibling_born = people[3_000 + number]
+        entries[10_000 + number] = (name, email, None)
+        entries[20_000 + number] = (name + "x" * (number % 2), email, born)
+        entries[30_000 + number] = (sibling, email, sibling_born)
+
+    def grouping(folder, numbering):
+        matches = matches_of(spark, folder, {numbering[n]: row for n, row in entries.items()})
+        clusters = defaultdict(set)
+        for number in entries:
+            clusters[matches[numbering[number]].cluster_no].add(number)
+        return set(map(frozenset, clusters.values()))
+
+    groups = grouping(tmp_path / "as given", {number: number for number in entries})
+    for number in range(100):
+        (own,) = (group for group in groups if number in group)
+        assert {10_000 + number, 20_000 + number} < own and 30_000 + number not in own
+    shuffled = dict(zip(entries, rng.sample(list(entries), len(entries))))
+    assert grouping(tmp_path / "renumbered", shuffled) == groups
+
+
 @pytest.mark.parametrize("tables", ["awkward", "crowded", "empty"])
-def test_match_scores_are_probabilities_of_distinct_pairs(spark, request, tables):
-    rows = rows_of(student_match_model(spark, request.getfixturevalue(tables)))
-    assert len({row[:2] for row in rows}) == len(rows)
-    assert all(a < b and 0 <= probability <= 1 for a, b, probability, *_ in rows)
+def test_every_number_gets_one_row_with_another_as_partner(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = rows_of(student_match_model(spark, data_dir))
+    numbers = {row[0] for row in input_rows(data_dir, "students")}
+    assert sorted(row[0] for row in rows) == sorted(numbers)
+    for number, partner, probability, *_, cluster in rows:
+        assert cluster <= number != partner
+        assert probability is None if partner is None else 0 <= probability <= 1
