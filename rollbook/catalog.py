@@ -7,7 +7,16 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from rollbook.models import attrition, next_salary, pay_tenure, student_match
-from rollbook.plans.school import build, changes, checks, duplicates, enrolments, intake, storage
+from rollbook.plans.school import (
+    build,
+    changes,
+    checks,
+    duplicates,
+    enrolments,
+    intake,
+    lifecycles,
+    storage,
+)
 from rollbook.plans.workforce import (
     departments,
     estimates,
@@ -18,6 +27,7 @@ from rollbook.plans.workforce import (
     pay_comparison,
     pay_history,
     payroll,
+    payroll_changes,
     report_run,
     staff,
 )
@@ -31,6 +41,7 @@ JOB_MODULES = (
     pay,
     pay_comparison,
     payroll,
+    payroll_changes,
     pay_history,
     departments,
     managers,
@@ -41,6 +52,7 @@ JOB_MODULES = (
     build,
     intake,
     changes,
+    lifecycles,
     checks,
     duplicates,
     storage,

@@ -23,21 +23,23 @@ def explode_range(
 def spread_range(rows: DataFrame, first: int, last: str, name: str) -> DataFrame:
     """Like ``explode_range``, for ranges of any length.
 
-    Long ranges are cut into chunks, which are spread over the cluster before they are expanded.
-    Chunks grow with the square root of the range, so neither they nor their list gets large. The
-    partition count is fixed because adaptive execution would merge the tiny rows into one task.
+    Short ranges are expanded where they are. Long ones are cut into chunks, which are spread over
+    the cluster first; if there are none, adaptive execution skips that stage. Chunks grow with the
+    square root of the range, so neither they nor their list gets large. The partition count is
+    fixed because adaptive execution would merge the tiny rows into one task.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     start, end = F.lit(first).cast("bigint"), F.col(last).cast("bigint")
+    is_long = end - start >= CHUNK_ROWS
     step = F.greatest(F.ceil(F.sqrt(end - start)), F.lit(CHUNK_ROWS))
     chunks = (
-        rows.where(start <= end)
+        rows.where(is_long)
         .withColumn("_chunk", F.explode(F.sequence(start, end, step)))
         .repartition(tasks, *rows.columns, "_chunk")
     )
-    chunk_end = F.least(F.col("_chunk") + step - 1, end)
-    return chunks.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
+    spread = explode_range(chunks, "_chunk", F.least(F.col("_chunk") + step - 1, end), name)
+    return explode_range(rows.where(~is_long), start, end, name).union(spread.drop("_chunk"))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

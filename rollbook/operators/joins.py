@@ -32,6 +32,15 @@ def skew_join(
     )
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """``rows`` behind one shuffle that all their readers in a plan share, so they are made once.
+
+    Spark reuses a shuffle only if its readers prune no different columns from it, and columns by
+    which rows are dealt cannot be pruned.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def join_expanded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of tables that were exploded into many rows, with neither side broadcast.
 

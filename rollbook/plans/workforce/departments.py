@@ -22,6 +22,7 @@ from rollbook.plans.workforce.totals import (
     yearly_pay_by_dept,
 )
 from rollbook.sources.inputs import read_table, read_tables
+from rollbook.sources.workspace import materialize
 
 # A department is large above this many assignments, or above one part in so many of them all.
 LARGE_DEPARTMENT = 15_000
@@ -64,14 +65,22 @@ def intake_by_dept_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _intake_leaders_and_their_pay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each year's leaders by intake, and the ``yearly_pay_by_dept`` of those departments alone."""
+    winners = materialize(group_leaders(intake_by_dept_year(spark, data_dir), "year", "quantity"))
+    salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
+    posts = skew_join(dept_emp, winners, ["dept_no"], "left_semi")
+    return [winners, yearly_pay_by_dept(salaries, posts)]
+
+
 def top_intake_dept_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, the departments with the most new assignments and their mean pay that year.
 
     The mean is that of ``avg_salary_by_dept_year``. A winner for which that report has no row is
     left out and not replaced.
     """
-    winners = group_leaders(intake_by_dept_year(spark, data_dir), "year", "quantity")
-    means = yearly_means(yearly_pay_by_dept(*read_tables(spark, data_dir, "salaries", "dept_emp")))
+    winners, yearly_pay = _intake_leaders_and_their_pay(spark, data_dir)
+    means = yearly_means(yearly_pay)
     return (
         winners.join(means.withColumnRenamed("salary_year", "year"), ["dept_no", "year"])
         .select(
@@ -90,8 +99,8 @@ def top_intake_dept_per_year_running(spark: SparkSession, data_dir: str) -> Data
     The mean is that of ``running_avg_salary_by_dept_year``. It is null for undated assignments
     and for a year in which none of the members' pay records starts.
     """
-    winners = group_leaders(intake_by_dept_year(spark, data_dir), "year", "quantity")
-    means = running_means(yearly_pay_by_dept(*read_tables(spark, data_dir, "salaries", "dept_emp")))
+    winners, yearly_pay = _intake_leaders_and_their_pay(spark, data_dir)
+    means = running_means(yearly_pay)
     return winners.join(
         means.withColumnRenamed("salary_year", "year"), ["dept_no", "year"], "left"
     ).select("year", "dept_no", "quantity", "avg_salary")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import before_year, has_days
 from rollbook.functions.numbers import rounded_mean, rounded_ratio
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import unmatched
 from rollbook.operators.overlaps import yearly_overlap_totals
 from rollbook.operators.periods import clip, count_covering
 from rollbook.plans.workforce import REPORT_DATE
@@ -71,9 +70,7 @@ def running_avg_salary_by_dept_year(spark: SparkSession, data_dir: str) -> DataF
     give their department that year too.
     """
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    never_paid = unmatched(dept_emp, salaries, ["emp_no"]).select("dept_no").distinct()
-    years = yearly_pay_by_dept(salaries, dept_emp).unionByName(never_paid, allowMissingColumns=True)
-    return running_means(years).distinct()
+    return running_means(yearly_pay_by_dept(salaries, dept_emp, with_unpaid=True))
 
 
 def avg_salary_by_active_year(

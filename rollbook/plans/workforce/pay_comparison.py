@@ -9,11 +9,10 @@ from rollbook.functions.dates import valid_on
 from rollbook.functions.numbers import rounded_ratio, wide
 from rollbook.operators.duplicates import COPIES, count_copies
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import point_in_time_join, skew_join
+from rollbook.operators.joins import point_in_time_join, shared, skew_join
 from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources.inputs import read_tables
-from rollbook.sources.workspace import checkpoint
 
 TOP_GAPS = 10
 
@@ -63,11 +62,11 @@ def _memberships(pay: DataFrame, posts: DataFrame, as_of: date) -> DataFrame:
         F.count(current_salary).alias("count"),
     )
     held = count_copies(posts, ["emp_no", "dept_no"], F.count_if(valid_on(as_of)).alias("current"))
-    members = checkpoint(skew_join(held, people, ["emp_no"]))
+    members = shared(skew_join(held, people, ["emp_no"]))
     totals = (
-        members.where((F.col("current") > 0) & (F.col("count") > 0))
-        .groupBy("dept_no")
+        members.groupBy("dept_no")
         .agg(*[F.sum(wide(name) * F.col("current")).alias(name) for name in ("total", "count")])
+        .where(F.col("count") > 0)
     )
     return skew_join(members.drop("total", "count"), totals, ["dept_no"])
 

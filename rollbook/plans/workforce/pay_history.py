@@ -7,12 +7,14 @@ from rollbook.functions.dates import OPEN_END, days_between, has_days
 from rollbook.operators.constraints import REASON, accepted, refused
 from rollbook.operators.duplicates import last_per_key
 from rollbook.operators.joins import skew_join
+from rollbook.operators.layering import newest_on_each_day
 from rollbook.operators.overlaps import overlap_join
 from rollbook.operators.periods import gaps_and_overlaps
 from rollbook.sources import files
 from rollbook.sources.inputs import read_table, read_tables
+from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import publish, publish_all
-from rollbook.sources.workspace import materialize, output_folder
+from rollbook.sources.workspace import materialize
 
 
 def pay_steps(salaries: DataFrame) -> DataFrame:
@@ -49,20 +51,43 @@ def pay_assignment_timeline(
 
     It has a row for each distinct assignment and distinct pay record that share a day.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
-    dept_emp, salaries = read_tables(spark, data_dir, "dept_emp", "salaries")
+    name, reads = "pay_assignment_timeline", ["dept_emp", "salaries"]
+    folder = claim_output(spark, data_dir, output_dir, name, reads, [name])
+    dept_emp, salaries = read_tables(spark, data_dir, *reads)
     timeline = overlap_join(dept_emp.distinct(), salaries.distinct(), "emp_no").select(
         "emp_no", "dept_no", "salary", "from_date", "to_date"
     )
-    return publish(timeline, files.join(output_dir, "pay_assignment_timeline"))
+    return publish(timeline, files.join(folder, name))
+
+
+def pay_history_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a pay history with one salary per person and day, in runs as long as they can be.
+
+    Of the records valid on a day, the one that started last counts, and of those the highest. An
+    older record thus applies again after a shorter one within it. Records without an amount or
+    without a day are kept in ``unusable_salaries`` with their reason.
+    """
+    names = ["repaired_salaries", "unusable_salaries"]
+    folder = claim_output(spark, data_dir, output_dir, "pay_history_repair", ["salaries"], names)
+    reason = (
+        F.when(F.col("salary").isNull(), "missing_salary")
+        .when(has_days().isNull(), "missing_date")
+        .when(~has_days(), "reversed_period")
+    )
+    checked = read_table(spark, data_dir, "salaries").withColumn(REASON, reason)
+    tables = newest_on_each_day(accepted(checked), "emp_no", "salary"), refused(checked)
+    return publish_all(folder, dict(zip(names, tables, strict=True)))["repaired_salaries"]
 
 
 def salary_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge pay notices into the pay history, and store it beside the notices set aside."""
-    output_dir = output_folder(spark, data_dir, output_dir)
-    salaries, notices = read_tables(spark, data_dir, "salaries", "salary_changes")
+    reads, writes = ["salaries", "salary_changes"], ["salaries", "refused_salary_changes"]
+    output_dir = claim_output(spark, data_dir, output_dir, "salary_history_merge", reads, writes)
+    salaries, notices = read_tables(spark, data_dir, *reads)
     notices = notices.withColumn(
         REASON,
         F.when(F.col("salary").isNull(), "missing_salary").when(

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rollbook.functions.dates import last_month_ended, month_end, month_number
 from rollbook.functions.numbers import from_cents, monthly_cents, rounded_ratio, wide
@@ -16,6 +17,7 @@ from rollbook.operators.windows import running_totals
 from rollbook.plans.workforce import REPORT_DATE
 from rollbook.sources import files
 from rollbook.sources.inputs import read_tables
+from rollbook.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from rollbook.sources.snapshots import SnapshotTable
 from rollbook.sources.workspace import output_folder
 
@@ -129,7 +131,21 @@ def _merge_unaffordable(levels: DataFrame, limit: int) -> DataFrame:
 def month_end_payroll(
     salaries: DataFrame, dept_emp: DataFrame, since: date, until: date
 ) -> DataFrame:
-    """Per department and month end from ``since`` to ``until``, the totals of the valid pairs.
+    """Per department and month end from ``since`` to ``until``, the valid pairs and their pay."""
+    weighted = salaries.withColumn("weight", F.lit(1))
+    return with_mean_pay(month_end_totals(weighted, dept_emp, since, until))
+
+
+def with_mean_pay(totals: DataFrame) -> DataFrame:
+    """The ``month_end_totals`` that have a pair, with their ``avg_salary``."""
+    mean = rounded_ratio("annual_payroll", "pairs")
+    return totals.where(F.col("pairs") > 0).withColumn("avg_salary", mean)
+
+
+def month_end_totals(
+    salaries: DataFrame, dept_emp: DataFrame, since: date, until: date
+) -> DataFrame:
+    """The ``pairs`` and ``annual_payroll`` of each month, each pay record counted ``weight`` times.
 
     A pair is noted only where it starts and where it ends. The totals become one row per month at
     the very end, when there is one series per department.
@@ -141,7 +157,8 @@ def month_end_payroll(
         )
         for history in (dept_emp, salaries.where(F.col("salary").isNotNull()))
     )
-    pay = pay.withColumns({"pairs": F.lit(1), "annual_payroll": F.col("salary").cast("bigint")})
+    weight = F.col("weight").cast("bigint")
+    pay = pay.withColumns({"pairs": weight, "annual_payroll": F.col("salary") * weight})
 
     def shared_months(posts: DataFrame, pay: DataFrame) -> DataFrame:
         pay = pay.withColumnsRenamed({"first": "paid_from", "last": "paid_to"})
@@ -164,16 +181,16 @@ def month_end_payroll(
         )
 
     spans = by_crowding([posts, pay], "emp_no", shared_months, month_by_month)
-    return (
-        totals_at_every_point(spans, ["dept_no"], measures)
-        .where(F.col("pairs") > 0)
-        .select(
-            month_end("point").alias("month_end"),
-            "dept_no",
-            *measures,
-            rounded_ratio("annual_payroll", "pairs").alias("avg_salary"),
-        )
+    totals = totals_at_every_point(spans, ["dept_no"], measures)
+    return totals.select(month_end("point").alias("month_end"), "dept_no", *measures)
+
+
+def payroll_snapshots(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The stored table of ``month_end_payroll`` in an output folder."""
+    schema = schema_of(
+        month_end=DATE, dept_no=TEXT, pairs=BIGINT, annual_payroll=BIGINT, avg_salary=DoubleType()
     )
+    return SnapshotTable(spark, files.join(folder, "monthly_dept_payroll"), schema, "month_end")
 
 
 def monthly_dept_payroll_backfill(
@@ -188,10 +205,7 @@ def monthly_dept_payroll_backfill(
     The period runs from ``since`` to the as-of date. A later run into the same folder replaces
     the months of its own period and leaves all others as they are.
     """
-    output_dir = output_folder(spark, data_dir, output_dir)
+    table = payroll_snapshots(spark, output_folder(spark, data_dir, output_dir))
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    months = month_end_payroll(salaries, dept_emp, since, as_of)
-    path = files.join(output_dir, "monthly_dept_payroll")
-    table = SnapshotTable(spark, path, months.schema, "month_end")
-    table.replace(months, since, as_of)
+    table.replace(month_end_payroll(salaries, dept_emp, since, as_of), since, as_of)
     return table.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import rounded_ratio, wide
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.duplicates import COPIES, count_copies
-from rollbook.operators.joins import skew_join, snapshot
+from rollbook.operators.joins import snapshot
 
 
 def salary_totals() -> list[Column]:
@@ -25,37 +25,45 @@ def mean_salary() -> Column:
     return rounded_ratio("total", "count").alias("avg_salary")
 
 
-def current_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame, as_of: date) -> DataFrame:
-    """Per department, the ``total`` and ``count`` of the salaries in its current pairs."""
-    people = snapshot(salaries, as_of).groupBy("emp_no").agg(*salary_totals())
-    return (
-        skew_join(snapshot(dept_emp, as_of), people, ["emp_no"])
-        .groupBy("dept_no")
-        .agg(F.sum(wide("total")).alias("total"), F.sum("count").alias("count"))
-    )
-
-
-def yearly_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame) -> DataFrame:
-    """Per department and pay start year, the ``total`` and ``count`` over pairs of any date."""
-    records = salaries.select(
+def _pay_by_dept(posts: DataFrame, pay: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Per department and ``keys`` of the pay, the ``total`` and ``count`` over all pairs."""
+    records = pay.select(
         "emp_no",
-        F.year("from_date").alias("salary_year"),
+        *keys,
         F.col("salary").alias("total"),
         F.col("salary").isNotNull().cast("int").alias("count"),
     )
     sums = [F.sum(name).alias(name) for name in ("total", "count")]
 
     def paired(posts: DataFrame, pay: DataFrame) -> DataFrame:
-        return posts.join(pay, "emp_no")
+        return posts.join(pay, "emp_no", how)
 
     def condensed(posts: DataFrame, pay: DataFrame) -> DataFrame:
-        years = pay.groupBy("emp_no", "salary_year").agg(*sums)
-        weighted = {name: wide(name) * F.col(COPIES) for name in ("total", "count")}
-        return paired(count_copies(posts, posts.columns), years).withColumns(weighted).drop(COPIES)
+        totals = pay.groupBy("emp_no", *keys).agg(*sums)
+        weighted = {"total": wide("total") * F.col(COPIES), "count": F.col("count") * F.col(COPIES)}
+        return paired(count_copies(posts, posts.columns), totals).withColumns(weighted).drop(COPIES)
+
+    if how == "left":
+        # Spark cannot split the right side of a left join, so no person may have many rows there.
+        records = records.groupBy("emp_no", *keys).agg(*sums)
+    pairs = by_crowding([posts.select("emp_no", "dept_no"), records], "emp_no", paired, condensed)
+    return pairs.groupBy("dept_no", *keys).agg(*sums)
+
+
+def current_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame, as_of: date) -> DataFrame:
+    """Per department, the ``total`` and ``count`` of the salaries in its current pairs."""
+    return _pay_by_dept(snapshot(dept_emp, as_of), snapshot(salaries, as_of))
+
+
+def yearly_pay_by_dept(
+    salaries: DataFrame, dept_emp: DataFrame, with_unpaid: bool = False
+) -> DataFrame:
+    """Per department and pay start year, the ``total`` and ``count`` over pairs of any date.
 
-    posts = dept_emp.select("emp_no", "dept_no")
-    pairs = by_crowding([posts, records], "emp_no", paired, condensed)
-    return pairs.groupBy("dept_no", "salary_year").agg(*sums)
+    ``with_unpaid`` gives the departments of members who were never paid a null year.
+    """
+    pay = salaries.withColumn("salary_year", F.year("from_date"))
+    return _pay_by_dept(dept_emp, pay, "salary_year", how="left" if with_unpaid else "inner")
 
 
 def yearly_means(yearly_pay: DataFrame) -> DataFrame:

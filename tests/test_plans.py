@@ -7,19 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.constraints import ForeignKey, RowRules, validate
+from rollbook.operators.expansion import repeat_rows
 from rollbook.operators.joins import skew_join
-from rollbook.plans.school import enrolments, storage
-from rollbook.plans.workforce import managers, pay
-from tests.support import AS_ON_A_CLUSTER, executed_plan, frame, rows_of, settings
-
-# Thresholds lowered so that a few thousand rows count as a skewed partition.
-TINY_SKEW = AS_ON_A_CLUSTER | {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from rollbook.plans.school import checks, enrolments, storage
+from rollbook.plans.workforce import managers, pay, pay_comparison
+from tests.support import AS_ON_A_CLUSTER, TINY_SKEW, executed_plan, frame, rows_of, settings
 
 
 def scan_details(plan: str, detail: str) -> list[str]:
@@ -46,6 +39,38 @@ def test_counting_students_reads_one_of_their_columns(spark, sample):
     assert "struct<teacher_no:bigint>" in scan_details(plan, "ReadSchema")
 
 
+def final_plan(result) -> str:
+    return executed_plan(result).split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [
+        (pay.current_avg_salary_by_dept, 2, 4),
+        (pay.running_avg_salary_by_dept_year, 2, 5),
+        (pay_comparison.top_salary_gap_current, 3, 9),
+        (checks.check_foreign_key, 3, 2),
+    ],
+)
+def test_no_table_is_scanned_or_shuffled_more_than_it_must_be(spark, sample, job, scans, shuffles):
+    with settings(spark, AS_ON_A_CLUSTER):
+        plan = final_plan(job(spark, sample))
+    assert (plan.count("FileScan"), plan.count("- Exchange ")) == (scans, shuffles)
+
+
+def test_short_ranges_are_expanded_without_a_shuffle(spark):
+    counted = spark.range(9).withColumn("copies", F.col("id") % 3)
+    assert "Exchange" not in final_plan(repeat_rows(counted, "copies"))
+
+
+def test_rows_are_not_shuffled_to_check_them_against_a_large_parent(spark):
+    parent = ForeignKey("id", spark.range(2, 20_000), "unknown")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        checked = validate(spark.range(20_000), RowRules(), [parent])
+        assert "- Exchange " not in final_plan(checked)
+    assert sorted(rows_of(checked.dropna())) == [(0, "unknown"), (1, "unknown")]
+
+
 def test_the_nth_manager_is_limited_before_the_shuffle(spark, sample):
     with settings(spark, AS_ON_A_CLUSTER):
         plan = executed_plan(managers.nth_manager_per_dept(spark, sample))
@@ -70,7 +95,7 @@ def test_a_lookup_opens_one_file_and_pushes_its_value_down(spark, sample, output
 
 def test_lookup_files_are_sorted_by_hash(spark, sample, output):
     storage.student_email_lookup(spark, sample, output)
-    for path in Path(output).rglob("*.parquet"):
+    for path in Path(output, "students_by_email").rglob("*.parquet"):
         hashes = pq.ParquetFile(path).read()["lookup_hash"].to_pylist()
         assert hashes == sorted(hashes)
 

@@ -8,18 +8,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook.plans.school import build, changes, checks, duplicates, intake
+from rollbook.plans.school import build, changes, checks, duplicates, intake, storage
 from rollbook.plans.school.design import BIRTH_RANGES
 from rollbook.plans.workforce import REPORT_DATE, integrity, pay_history, payroll, report_run
-from rollbook.sources import files
 from rollbook.sources.inputs import read_table
+from rollbook.sources.origins import OtherOrigin
 from rollbook.sources.schemas import STUDENT_INTAKE, STUDENTS, TABLES, TEACHER_INTAKE
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     bag,
     input_rows,
     rows_of,
     run_sql,
+    stop_after,
     stored,
     write_tables,
 )
@@ -36,25 +38,10 @@ RESTARTABLE_JOBS = [
     changes.cascade_update,
     duplicates.students_deduplicate,
     pay_history.salary_history_merge,
+    pay_history.pay_history_repair,
 ]
 
 
-class Stopped(Exception):
-    pass
-
-
-def stop_after(monkeypatch, renames: int) -> None:
-    """Let a job finish so many folders, and fail at every later one."""
-    calls, move = count(), files.rename
-
-    def limited(*arguments):
-        if next(calls) >= renames:
-            raise Stopped
-        move(*arguments)
-
-    monkeypatch.setattr(files, "rename", limited)
-
-
 def everything_in(output_dir) -> Counter:
     return Counter(
         (path.parent.relative_to(output_dir), row)
@@ -208,7 +195,8 @@ def test_a_cascading_delete_removes_the_parents_and_makes_no_orphan(spark, awkwa
     for table, key, log in changes.PARENTS:
         doomed = {old for _, old, new in input_rows(awkward, log) if new is None}
         parents = input_rows(awkward, table)
-        assert stored(spark, output, table) == Counter(r for r in parents if r[0] not in doomed)
+        remaining = stored(spark, output, table, *TABLES[table].names)
+        assert remaining == Counter(row for row in parents if row[0] not in doomed)
         deleted = {row[:1] for row in parents if row[0] in doomed}
         assert deleted and deleted.isdisjoint(stored(spark, output, "students", key))
 
@@ -217,7 +205,7 @@ def test_a_cascading_update_keeps_every_student_with_the_same_parents(spark, awk
     changes.cascade_update(spark, awkward, output)
     for table, key, _ in changes.PARENTS:
         before = {number: rest for number, *rest in input_rows(awkward, table)}
-        after = {number: rest for number, *rest in stored(spark, output, table)}
+        after = {n: rest for n, *rest in stored(spark, output, table, *TABLES[table].names)}
         assert len(after) == len(before) and after != before
         for old, new in stored(spark, output, "students", f"old_{key}", key):
             assert after[new] == before[old] if old in before else new == old
@@ -236,7 +224,7 @@ def test_deduplication_keeps_a_most_complete_row_and_loses_none(spark, request,
     assert sorted((row[0], row.count(None), *row[6:]) for row in kept) == sorted(
         (number, nulls, nulls, copies[number]) for number, nulls in fewest_nulls.items()
     )
-    surplus = stored(spark, output, "surplus_students")
+    surplus = stored(spark, output, "surplus_students", *STUDENTS.names)
     assert stored(spark, output, "students", *STUDENTS.names) + surplus == Counter(students)
 
 
@@ -255,6 +243,33 @@ def test_unusable_notices_are_kept_with_their_reason(spark, awkward, output):
     )
 
 
+def test_a_repaired_history_needs_no_repair_and_unusable_rows_are_kept(
+    spark, awkward, tmp_path, output
+):
+    repaired = rows_of(pay_history.pay_history_repair(spark, awkward, output))
+    again = pay_history.pay_history_repair(spark, write_tables(tmp_path / "in", salaries=repaired))
+    assert bag(again) == Counter(repaired)
+    unusable = [row for row in input_rows(awkward, "salaries") if None in row or row[2] > row[3]]
+    kept = stored(spark, output, "unusable_salaries", *TABLES["salaries"].names)
+    assert kept == Counter(unusable)
+
+
+@pytest.mark.parametrize(
+    "job", [pay_history.salary_history_merge, integrity.hr_integrity_report, storage.partition_scan]
+)
+def test_output_from_other_input_is_not_taken_for_finished(spark, awkward, empty, output, job):
+    job(spark, empty, output)
+    with pytest.raises(OtherOrigin, match="another output folder"):
+        job(spark, awkward, output)
+
+
+def test_rows_whose_birth_date_is_lost_in_typing_are_kept_as_given(spark, awkward, output):
+    undated = build.typed_student_intake(spark, awkward, output).where("birth_date IS NULL").count()
+    kept = stored(spark, output, "undated_student_intake", "birth_date", "reason")
+    never_dated = sum(row[-1] is None for row in input_rows(awkward, "student_intake"))
+    assert ("2001-02-29", "bad_date") in kept and kept.total() == undated - never_dated
+
+
 def test_the_integrity_report_stores_the_rows_behind_its_counts(spark, awkward, output):
     integrity.hr_integrity_report(spark, awkward, output)
     faults = stored(spark, output, "faults/salaries")
