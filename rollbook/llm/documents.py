@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rollbook.llm import ragged
 from rollbook.operators.joins import unmatched
@@ -68,21 +68,24 @@ def map_batches(
     as many instalments as it likes. Other columns are carried along, unless an output takes
     their name.
     """
-    made = StructType.fromDDL(outputs)
-    kinds, replaced = to_arrow_schema(made).types, {*inputs, *made.names}
-    carried = [at for at, name in enumerate(rows.columns) if name.lower() not in replaced]
-    schema = StructType([*(rows.schema[at] for at in carried), *made])
+    made, names = StructType.fromDDL(outputs), [name.lower() for name in rows.columns]
+    kinds, read = to_arrow_schema(made).types, [names.index(name) for name in inputs]
+    carried = [at for at, name in enumerate(names) if name not in {*inputs, *made.names}]
+    fields = [*(rows.schema[at] for at in carried), *made]
+    # Columns go by their position, as mapInArrow cannot take every name that Spark allows.
+    schema = StructType([StructField(f"_{at}", each.dataType) for at, each in enumerate(fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             done = 0
-            for columns in compute(*(batch[name] for name in inputs)):
+            for columns in compute(*batch.select(read).columns):
                 arrays = [pa.array(*typed) for typed in zip(columns, kinds, strict=True)]
                 others = batch.select(carried).slice(done, len(arrays[0])).columns
                 done += len(arrays[0])
                 yield pa.record_batch([*others, *arrays], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    numbered = rows.toDF(*(f"_{at}" for at in range(len(names))))
+    return numbered.mapInArrow(run, schema).toDF(*(each.name for each in fields))
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:

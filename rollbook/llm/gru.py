@@ -154,7 +154,7 @@ class Network:
         """
         lanes = min(_MAX_LANES, 1 + len(units) // (WINDOW * _LEAST_UPDATES))
         length = -(-len(units) // lanes)
-        inputs, targets = (np.resize(each, (lanes, length)).T for each in (np.roll(units, 1), units))
+        inputs, targets = (np.resize(np.roll(units, lag), (lanes, length)).T for lag in (1, 0))
         network = Network(self.hidden, self.flat.copy())
         mean, square = np.zeros((2, len(self.flat)), self.flat.dtype)
         state = np.zeros((lanes, self.hidden), self.flat.dtype)

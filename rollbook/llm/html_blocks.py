@@ -129,7 +129,7 @@ def read_page(html: str) -> Page:
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's class or id without digits, the furniture it is named as, and if it is hidden."""
+    """An element's class or id without digits, its words for furniture, and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [values.get(attribute, "") for attribute in ("class", "id", "role")]
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}

@@ -98,7 +98,7 @@ def _without_furniture(page: Page) -> list[Block]:
     mains = [0, *accumulate(block.path.in_main for block in page.blocks)]
     changes = [0] * len(chars)
     for run in page.furniture:
-        text, headline, main = (sums[run.stop] - sums[run.start] for sums in (chars, headlines, mains))
+        text, headline, main = (n[run.stop] - n[run.start] for n in (chars, headlines, mains))
         if not (headline and 2 * text > chars[-1] and (main or not mains[-1])):
             changes[run.start] += 1
             changes[run.stop] -= 1

@@ -20,7 +20,7 @@ from rollbook.llm.token_counts import PieceCounter, count_tokens
 from rollbook.llm.toxicity import THRESHOLD, score_toxicity
 from rollbook.operators.joins import skew_join
 from rollbook.sources import files
-from rollbook.sources.workspace import output_folder
+from rollbook.sources.origins import claim_output
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,10 @@ def packed_sequences(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Pack all documents into training sequences, store them as ``sequences``, and read them."""
-    path = files.join(output_folder(spark, data_dir, output_dir), "sequences")
+    job, table, options = "packed_sequences", "sequences", {"ranks": ranks, "length": length}
+    folder = claim_output(spark, data_dir, output_dir, job, ["documents"], [table], **options)
     codec = BytePairCodec.from_rank_file(ranks)
-    return write_packed(_documents(spark, data_dir), codec, path, length)
+    return write_packed(_documents(spark, data_dir), codec, files.join(folder, table), length)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

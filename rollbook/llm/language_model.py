@@ -139,8 +139,8 @@ class _Vocabulary:
         # A shape's unit stands for its words without a unit of their own, and for an unseen word.
         self.unit_counts = np.full(UNITS, np.finfo(np.float32).eps, np.float64)
         self.unit_counts[:own] = smoothed[:own]
-        self.unit_counts[_WORD_UNITS:] = tokens + _SMOOTHING * (distinct + 1)
-        self.unit_counts[_WORD_UNITS:] -= np.bincount(keys[:own] % _SHAPES, smoothed[:own], _SHAPES)
+        taken = np.bincount(keys[:own] % _SHAPES, (smoothed * (seen > 0))[:own], _SHAPES)
+        self.unit_counts[_WORD_UNITS:] = tokens + _SMOOTHING * (distinct + 1) - taken
         self._keys = pd.Index(keys)
         self._log_counts = np.log10(np.append(smoothed, _SMOOTHING))
 

@@ -149,8 +149,8 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """The verified links between members and the leaders of their buckets."""
 
     def estimate(size, registers, leader_size, leader_registers) -> Iterator[list]:
-        sketches = (ragged.flat_bytes(each)[0].view("<u2") for each in (registers, leader_registers))
-        left, right = (each.reshape(-1, REGISTERS) for each in sketches)
+        sketches = (ragged.flat_bytes(each)[0] for each in (registers, leader_registers))
+        left, right = (each.view("<u2").reshape(-1, REGISTERS) for each in sketches)
         joint = JointEstimate(left, right, size.to_numpy(), leader_size.to_numpy())
         yield [joint.may_reach(percent / 100, _RISK)]
 

@@ -64,7 +64,9 @@ class Settings:
     evidence: int = 3
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Score every row from the texts that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
     Returns ``doc_id``, the probability ``score`` that the text is toxic, the ``evidence`` as the
