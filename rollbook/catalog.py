@@ -1,8 +1,9 @@
 """The jobs that the library offers, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -66,11 +67,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of JOB_MODULES that takes a session and a data folder, by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every public function of the modules that takes a session and a data folder, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from rollbook.catalog import jobs
+from rollbook.catalog import Job, jobs
 from rollbook.session import build_session
 
 OPTION_HELP = {
@@ -34,11 +34,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -50,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that ``argv`` names, and show the start of its result or save all of it."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered or jobs()).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
