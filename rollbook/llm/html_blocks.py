@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 
@@ -16,8 +17,8 @@ def _names(text: str) -> frozenset[str]:
 
 
 # HTML elements, by how they bear on the text.
-HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PROSE = HEADINGS | _names(
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names(
     "p pre blockquote address ul ol li dl dt dd figure figcaption details summary hgroup "
     "table caption thead tbody tfoot tr td th"
 )
@@ -35,7 +36,7 @@ _ENDS = {
     "tr": _names("p td th tr"),
     **dict.fromkeys(["tbody", "tfoot"], _names("p td th tr thead tbody")),
 }
-_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
+_ENDED_BY_ANY_BLOCK = _HEADINGS | {"p"}
 
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_WORDS = _names(
@@ -56,6 +57,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COUNTER = re.compile(r"[-_]\d+\b")
+# Names such as "has-sidebar", "tag-cookies" or "post-header" belong to the article all the same.
+_REMARK = re.compile(
+    r"(?:\b|_)(?:has|with|without|no|tag|category)[-_]\S*|(?:article|post|entry|story)[-_]+header"
+)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -70,6 +76,7 @@ class TagPath:
 
     tag: str = ""
     parent: "TagPath | None" = None
+    name: str = ""
     container: "TagPath" = field(init=False)
     in_article: bool = field(init=False)
     in_main: bool = field(init=False)
@@ -87,26 +94,45 @@ class TagPath:
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries, and how many of its characters are not in links."""
+    """The text between two block boundaries, and how many of its characters are not in links.
+
+    ``holder`` numbers the one element, among all on the path's container, that the block is in.
+    """
 
     path: TagPath
+    holder: int
     text: str
     unlinked: int
 
 
+class Furniture(NamedTuple):
+    """The blocks of an element whose tag or names, its ``marks``, say that it is no content."""
+
+    start: int
+    stop: int
+    marks: frozenset[str]
+
+
 class Page(NamedTuple):
-    """A page's blocks in order, and the runs of them that its markup calls furniture."""
+    """A page's blocks in order, and the runs of them that its markup calls furniture.
+
+    ``nameless`` has the blocks of each container element without a class or id. Sharing a path
+    says little about such elements.
+    """
 
     blocks: list[Block]
-    furniture: list[range]
+    furniture: list[Furniture]
+    nameless: dict[TagPath, list[slice]]
 
 
 class _Element(NamedTuple):
     tag: str
     path: TagPath
+    holder: int = 0
     unread: bool = False
     linked: bool = False
-    furniture_from: int | None = None
+    first_block: int = 0
+    marks: frozenset[str] = frozenset()
 
 
 def read_page(html: str) -> Page:
@@ -128,23 +154,27 @@ def read_page(html: str) -> Page:
     return reader.finish()
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's class or id without digits, its words for furniture, and if it is hidden."""
+def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's class or id without counters, its words for furniture, and if it is hidden."""
+    if not attributes:
+        return "", frozenset(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [values.get(attribute, "") for attribute in ("class", "id", "role")]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return re.sub(r"[-_]\d+\b", "", names[0] or names[1]), words & _FURNITURE_WORDS, hidden
+    words = map(str.lower, _NAME_WORD.findall(_REMARK.sub("", " ".join(names))))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    hidden = hidden or bool(_INVISIBLE.search(values.get("style", "")))
+    return _COUNTER.sub("", names[0] or names[1]), _FURNITURE_WORDS.intersection(words), hidden
 
 
 class _Reader:
     """Follows the open elements of one page and gathers its blocks."""
 
     def __init__(self) -> None:
-        self.page = Page([], [])
+        self.page = Page([], [], {})
         self.stack = [_Element("", TagPath())]
         self.open_tags: Counter[str] = Counter()
         self.paths: dict[tuple[TagPath, str, str], TagPath] = {}
+        self.numbers = count(1)
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -161,30 +191,34 @@ class _Reader:
             if tag in ("br", "hr") and not self.stack[-1].unread:
                 self._end_block()
             return
-        name, marks, hidden = _describe(attributes) if attributes else ("", set(), False)
+        name, marks, hidden = _describe(attributes)
         if tag in _BLOCKS:
             element = self._block(tag, name, marks, hidden)
         else:
             outer = self.stack[-1]
             unread = outer.unread or hidden or tag in _UNREAD
             linked = outer.linked or (tag == "a" and "href" in attributes.lower())
-            element = _Element(tag, outer.path, unread, linked)
+            element = _Element(tag, outer.path, outer.holder, unread, linked)
         self.stack.append(element)
         self.open_tags[tag] += 1
 
-    def _block(self, tag: str, name: str, marks: set[str], hidden: bool) -> _Element:
+    def _block(self, tag: str, name: str, marks: frozenset[str], hidden: bool) -> _Element:
         while (inner := self.stack[-1].path.tag) in _ENDS.get(tag, _ENDED_BY_ANY_BLOCK):
             self.end(inner)
         self._end_block()
         outer = self.stack[-1]
-        step = (outer.path, tag, name)
-        if step not in self.paths:
-            self.paths[step] = TagPath(tag, outer.path)
-        marks = marks | ({tag} & _FURNITURE)
+        path = self._path(outer.path, tag, name)
+        holder = next(self.numbers) if path.container is path else outer.holder
+        marks = frozenset() if tag == "main" else marks | ({tag} & _FURNITURE)
         # Within an article, a header holds the headline.
-        furniture = marks - {"header"} if outer.path.in_main else marks
-        first = len(self.page.blocks) if furniture and tag != "main" else None
-        return _Element(tag, self.paths[step], outer.unread or hidden, outer.linked, first)
+        marks = marks - {"header"} if outer.path.in_main else marks
+        unread, first_block = outer.unread or hidden, len(self.page.blocks)
+        return _Element(tag, path, holder, unread, outer.linked, first_block, marks)
+
+    def _path(self, parent: TagPath, tag: str, name: str = "") -> TagPath:
+        if (parent, tag, name) not in self.paths:
+            self.paths[parent, tag, name] = TagPath(tag, parent, name)
+        return self.paths[parent, tag, name]
 
     def end(self, tag: str) -> None:
         if self.open_tags[tag]:
@@ -198,15 +232,20 @@ class _Reader:
             self._end_block()
         element = self.stack.pop()
         self.open_tags[element.tag] -= 1
-        if element.furniture_from is not None:
-            self.page.furniture.append(range(element.furniture_from, len(self.page.blocks)))
+        path, run = element.path, (element.first_block, len(self.page.blocks))
+        if element.marks:
+            self.page.furniture.append(Furniture(*run, element.marks))
+        if element.tag == path.tag and path.container is path and not path.name:
+            self.page.nameless.setdefault(path, []).append(slice(*run))
         return element.tag
 
     def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                unlinked = max(0, len(text) - self.linked)
-                self.page.blocks.append(Block(self.stack[-1].path, text, unlinked))
+                inner, unlinked = self.stack[-1], max(0, len(text) - self.linked)
+                is_link = inner.path.tag == "li" and not unlinked
+                path = self._path(inner.path, "a") if is_link else inner.path
+                self.page.blocks.append(Block(path, inner.holder, text, unlinked))
             self.pieces, self.linked = [], 0
 
     def finish(self) -> Page:

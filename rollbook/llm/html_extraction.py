@@ -14,37 +14,46 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from rollbook.llm.documents import map_texts
-from rollbook.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
+from rollbook.llm.html_blocks import Block, Page, TagPath, read_page
 
-THRESHOLD = 0.3
+THRESHOLD = 0.02
 
 # Sentence punctuation of the Latin, Chinese, Japanese, Arabic and Devanagari scripts.
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؛؟।]")
 # Gaussian weights of the blocks from two before to two after.
 _KERNEL = [(shift, math.exp(-(shift**2) / 2)) for shift in range(-2, 3)]
-# What a path's score is multiplied by for each step between its container and the best one.
-_STEP_DECAY = 0.5
+# What each step between two paths leaves of a neighbour's weight in smoothing, and of the score of
+# a container that lies so far from the article.
+_NEIGHBOUR_DECAY, _DISTANCE_DECAY = 0.25, 0.1
 _MAX_STEPS = 4
-# What it is multiplied by within <main>, again within <article>, and beside the headline.
-_MARKUP_BOOST = 4
+# What a score is multiplied by within <main>, again within <article>, and beside the headline.
+_MARKUP_BOOST = 8
+# Furniture that a site may also name a wrapper of the article after.
+_ALSO_WRAPPERS = {"form", "sidebar", "widget", "ad", "ads", "comments", "sponsored", "modal"}
 
 
 @dataclass(slots=True)
 class _PathTotals:
-    """What lies on one tag path. A run is a stretch of the page that stays in its container."""
+    """What lies on one tag path, and over how many elements of its container that is spread."""
 
     nodes: int = 0
-    runs: int = 0
-    last_run: int = -1
+    holders: int = 0
+    last_holder: int = -1
     chars: int = 0
     unlinked: int = 0
     punctuation: int = 0
 
     def fused_ratios(self) -> float:
-        """The geometric mean of text per node and per run, raised by punctuation per node."""
-        text = self.unlinked / math.sqrt(self.nodes * self.runs)
+        """The geometric mean of text per node and per holder, raised by punctuation per node.
+
+        An article has all its text in one holder, whereas each comment or teaser has its own.
+        """
+        text = self.unlinked / math.sqrt(self.nodes * self.holders)
         return text * math.sqrt(1 + self.punctuation / self.nodes) * self.unlinked / self.chars
 
+    def is_mostly_links(self) -> bool:
+        return 2 * self.unlinked < self.chars
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace the column ``html`` by ``text``, the ``main_text`` of each whole page.
@@ -63,57 +72,90 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of a page's article in page order, one per line.
 
-    A tag path is content if its smoothed score reaches ``threshold`` times that of the best path
-    and its text is not mostly links. Of paths that tie for best, the first leads.
+    A tag path is content if its smoothed score, weighted by its distance from the best path,
+    reaches ``threshold`` times the best score, and its text is not mostly links. Of paths that tie
+    for best, the first leads.
     """
-    blocks = _without_furniture(read_page(html))
+    page = read_page(html)
+    blocks = _without_furniture(page)
     totals = _path_totals(blocks)
     scores = _smoothed(blocks, _path_scores(blocks, totals))
     if not any(scores.values()):
         return ""
-    best = max(scores, key=scores.get)
-    content = {
-        container
-        for container, score in scores.items()
-        if score * _closeness(container, best) >= threshold * scores[best]
-    }
-    content |= _enclosed(blocks, content, best)
-    paths = {
-        path
-        for path, total in totals.items()
-        if path.container in content and (2 * total.unlinked >= total.chars or path.tag in HEADINGS)
+    scope, content = _content_paths(blocks, scores, threshold)
+    paths = {path for path in content if path.tag == "h1" or not totals[path].is_mostly_links()}
+    lookalikes = _lookalike_holders(page, scope)
+    return "\n".join(
+        block.text for block in blocks if block.path in paths and block.holder not in lookalikes
+    )
+
+
+def _lookalike_holders(page: Page, scope: TagPath) -> set[int]:
+    """What lies in nameless elements with the article's path, but less text and no headline."""
+    # Sections continue one another.
+    runs = [] if scope.tag == "section" else page.nameless.get(scope, [])
+    headlined, others = 0, []
+    for element in (page.blocks[run] for run in runs):
+        if any(block.path.tag == "h1" for block in element):
+            headlined = max(headlined, sum(block.unlinked for block in element))
+        else:
+            others.append(element)
+    return {
+        block.holder
+        for element in others
+        if sum(block.unlinked for block in element if block.path.container is scope) < headlined
+        for block in element
     }
-    paths |= {path for path in totals if path.tag == "h1" and path.container is _around(best)}
-    return "\n".join(block.text for block in blocks if block.path in paths)
+
+
+def _content_paths(
+    blocks: list[Block], scores: dict[TagPath, float], threshold: float
+) -> tuple[TagPath, set[TagPath]]:
+    """The container that spans the article, and the paths that pass the threshold."""
+    best, paths = max(scores, key=scores.get), {block.path for block in blocks}
+    # The article reaches as far up as its headline, which may stand one level above the text.
+    scope, headlines = best, set()
+    for container in (best, _around(best)):
+        if headlines := {p for p in paths if p.tag == "h1" and _is_within(p, container)}:
+            scope = container if container.parent else best
+            break
+
+    def weight(container: TagPath) -> float:
+        in_article = headlines and scope.parent and _is_within(container, scope)
+        return _MARKUP_BOOST if in_article else _DISTANCE_DECAY ** _steps(container, best)
+
+    needed = threshold * scores[best]
+    containers = {each for each, score in scores.items() if score * weight(each) >= needed}
+    content = headlines | {path for path in paths if path.container in containers}
+    return scope, content | _enclosed(blocks, content, scope)
 
 
 def _without_furniture(page: Page) -> list[Block]:
     """Leave out what the markup calls a menu, advert, comment and the like.
 
-    An element with the headline and most of the text only wraps the article, whatever its name.
+    An element with the headline and most of the page's text may only wrap the article. On a page
+    without a headline, that is believed of a form alone.
     """
-    prose = (block.unlinked * (block.path.tag != "h1") for block in page.blocks)
-    chars = [0, *accumulate(prose)]
-    headlines = [0, *accumulate(block.path.tag == "h1" for block in page.blocks)]
-    mains = [0, *accumulate(block.path.in_main for block in page.blocks)]
+    blocks = page.blocks
+    chars = [0, *accumulate(block.unlinked for block in blocks)]
+    headlines = [0, *accumulate(block.path.tag == "h1" for block in blocks)]
     changes = [0] * len(chars)
-    for run in page.furniture:
-        text, headline, main = (n[run.stop] - n[run.start] for n in (chars, headlines, mains))
-        if not (headline and 2 * text > chars[-1] and (main or not mains[-1])):
-            changes[run.start] += 1
-            changes[run.stop] -= 1
-    return [block for block, depth in zip(page.blocks, accumulate(changes)) if not depth]
+    for start, stop, marks in page.furniture:
+        has_article = headlines[stop] > headlines[start] if headlines[-1] else marks == {"form"}
+        has_most_text = 2 * (chars[stop] - chars[start]) > chars[-1]
+        if not (marks <= _ALSO_WRAPPERS and has_article and has_most_text):
+            changes[start] += 1
+            changes[stop] -= 1
+    return [block for block, depth in zip(blocks, accumulate(changes)) if not depth]
 
 
 def _path_totals(blocks: list[Block]) -> dict[TagPath, _PathTotals]:
     totals: dict[TagPath, _PathTotals] = defaultdict(_PathTotals)
-    run, container = 0, None
     for block in blocks:
-        run += block.path.container is not container
-        container, total = block.path.container, totals[block.path]
+        total = totals[block.path]
         total.nodes += 1
-        total.runs += total.last_run != run
-        total.last_run = run
+        total.holders += total.last_holder != block.holder
+        total.last_holder = block.holder
         total.chars += len(block.text)
         total.unlinked += block.unlinked
         total.punctuation += len(_PUNCTUATION.findall(block.text))
@@ -146,7 +188,7 @@ def _smoothed(blocks: list[Block], scores: dict[TagPath, float]) -> dict[TagPath
         for shift, weight in _KERNEL:
             if 0 <= at + shift < len(blocks):
                 other = blocks[at + shift].path
-                weight *= 1 if other is block.path else _closeness(block.path, other) ** 2
+                weight *= _NEIGHBOUR_DECAY ** _steps(block.path, other)
                 weighted += weight * scores[other]
                 weights += weight
         along_page[block.path].append(weighted / weights)
@@ -156,13 +198,15 @@ def _smoothed(blocks: list[Block], scores: dict[TagPath, float]) -> dict[TagPath
     return shared
 
 
-def _closeness(one: TagPath, other: TagPath) -> float:
-    """1 for equal paths, and less for each step that leads from one to the other."""
+def _steps(one: TagPath, other: TagPath) -> float:
+    """How many steps up and down lead from one path to the other; endless if they are far apart."""
+    if one is other:
+        return 0
     lineage = _lineage(other)
     for steps, path in enumerate(_lineage(one)):
         if path in lineage:
-            return _STEP_DECAY ** (steps + lineage.index(path))
-    return 0.0
+            return steps + lineage.index(path)
+    return math.inf
 
 
 def _lineage(path: TagPath) -> list[TagPath]:
@@ -176,11 +220,15 @@ def _around(container: TagPath) -> TagPath | None:
     return container.parent and container.parent.container
 
 
-def _enclosed(blocks: list[Block], content: set[TagPath], best: TagPath) -> set[TagPath]:
-    """Containers within the best one that occur only between its blocks, such as boxed quotes."""
-    chosen = [at for at, block in enumerate(blocks) if block.path.container in content]
+def _is_within(path: TagPath, container: TagPath | None) -> bool:
+    return container in _lineage(path.container)[:2]
+
+
+def _enclosed(blocks: list[Block], content: set[TagPath], scope: TagPath) -> set[TagPath]:
+    """Paths within ``scope`` that occur only between blocks of content, such as a boxed quote."""
+    chosen = [at for at, block in enumerate(blocks) if block.path in content]
     if not chosen:
         return set()
-    inner = {block.path.container for block in blocks[chosen[0] : chosen[-1]]}
-    outer = {block.path.container for block in blocks[: chosen[0]] + blocks[chosen[-1] :]}
-    return {container for container in inner - outer if best in _lineage(container)}
+    inner = {block.path for block in blocks[chosen[0] : chosen[-1]]}
+    outer = {block.path for block in blocks[: chosen[0]] + blocks[chosen[-1] :]}
+    return {path for path in inner - outer if _is_within(path, scope)}

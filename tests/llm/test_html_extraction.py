@@ -25,8 +25,10 @@ PAGES = {
     "classes that tell nothing": f"""<div class=a><ul>{MENU}</ul></div>
         <div class=b>We use cookies, sorry.</div>
         <div class=c><div class=d>{ARTICLE}</div><div class=e><p>Buy shoes, now!</p></div></div>
-        <div class=f>{f"<div class=g><div class=h>Jo</div>{COMMENT}</div>" * 20}</div>
+        <div class=f>{f'<div class=g><div class=h>Jo</div>{COMMENT}</div>' * 20}</div>
         <div class=i>Copyright, all rights reserved.</div>""",
+    "no classes at all": f"""<div><ul>{MENU}</ul></div><div>{ARTICLE}</div>
+        <div><h3>Replies</h3>{f'<div>{COMMENT}</div>' * 9}</div><div><p>Copyright.</p></div>""",
     "a layout table": f"""<table><tr><td class=l><ul>{MENU}</ul><td class=m>{ARTICLE}
         <td class=r>Buy shoes!<tr><td>Copyright.</table>""",
     "a form and a sidebar class around everything": f"""<form><div class="has-sidebar">
@@ -34,6 +36,13 @@ PAGES = {
     "a headline outside the body of the text": "<div class=x>"
     + ARTICLE.replace("</h1>", "</h1><div class=y>")
     + f"</div><ul>{MENU}</ul></div>",
+    "a division for each paragraph": "<div class=x>"
+    + ARTICLE.replace("<p>", "<div class=y>").replace("</p>", "</div>")
+    + f"</div><div class=z>{f'<div>{COMMENT}</div>' * 40}</div>",
+    "an article in two parts": f"""<div class=x><h1>Bridge saved</h1><p>{FIRST}</p>
+        <div class=y><p>{SECOND}</p><p>Good.</p></div><div class=z><p>{THIRD}</p></div></div>""",
+    "classes that remark on the article": f"""<div class="post tag-cookies has-comments">
+        {ARTICLE}</div><div class=comments><h2>Replies</h2>{COMMENT * 30}</div>""",
     "unclosed and stray tags": f"</div></b><article>{ARTICLE.replace('</p>', '<b>')}",
     "code and hidden text": f"""<title>{FIRST}</title><style>p {{ color: red }}</style>
         <script>if (a < b) write("<p>{FIRST}</p>")</script><!-- <p>{FIRST}</p> -->
@@ -48,12 +57,17 @@ def test_only_the_article_is_left(build):
 
 def test_short_parts_of_the_article_stay_with_its_paragraphs():
     page = f"""<div class=x><p>{FIRST}<h2>Costs</h2><ul><li>Steel<li>Paint</ul>
-        <table><tr><td>2025<td>40</table><div class=box>At last!</div>
+        <ul>{MENU}</ul>        <table><tr><td>2025<td>40</table><div class=box>At last!</div>
         <p>See <a href=/plan>the plan</a>.<p>{SECOND}</div><div class=y>Share</div>"""
     middle = ["Costs", "Steel", "Paint", "2025", "40", "At last!", "See the plan."]
     assert main_text(page).split("\n") == [FIRST, *middle, SECOND]
 
 
+def test_a_site_name_as_first_heading_does_not_displace_the_article():
+    page = f"<div><h1>The Daily</h1><p>All the news</p></div><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page).endswith(f"{FIRST}\n{SECOND}")
+
+
 def test_references_are_decoded_once_and_white_space_is_tidied():
     page = "<p>  Fi<i>sh</i> &amp;\n\tchips &lt;b&gt; &amp;lt; caf&#233; &#x1F33F; 1 < 2 </p>"
     assert main_text(page) == "Fish & chips <b> &lt; café 🌿 1 < 2"
