@@ -14,6 +14,7 @@ from rollbook.operators.duplicates import (
 )
 from rollbook.operators.joins import skew_join
 from rollbook.operators.similarity import within_one_edit
+from rollbook.operators.tasks import TASK_ROWS
 from rollbook.plans.school.database import SchoolDatabase, Step
 from rollbook.plans.school.design import personal_address
 from rollbook.sources.inputs import read_table
@@ -78,7 +79,9 @@ def student_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumnsRenamed({"a": "student_no_a", "b": "student_no_b"})
 
 
-def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_identity_clusters(
+    spark: SparkSession, data_dir: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Group the student numbers that chains of shared email addresses show to be one person.
 
     Every number gets the lowest number of its cluster, and the cluster's size.
@@ -88,7 +91,7 @@ def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     address = F.explode(F.array(personal_address())).alias("address")
     addresses = students.select("student_no", address)
     links = links_to_lowest(addresses, "student_no", ["address"])
-    clusters = connected_components(links).toDF("student_no", "cluster_no")
+    clusters = connected_components(links, task_rows).toDF("student_no", "cluster_no")
     sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
     return (
         students.select("student_no")

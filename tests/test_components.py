@@ -8,7 +8,8 @@ import pytest
 
 from rollbook.operators import components
 from rollbook.operators.tasks import TASK_ROWS
-from tests.support import frame, rows_of
+from rollbook.plans.school.duplicates import student_identity_clusters
+from tests.support import assert_matches_sql, frame, rows_of
 
 
 def lowest_reachable(links):
@@ -50,3 +51,8 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     result = components.connected_components(chain, task_rows=4_000)
     assert rows_of(result.groupBy("component").count()) == [(0, 20_001)]
     assert 1 < len(seeds) <= 6
+
+
+def test_identity_clusters_are_the_same_when_no_task_may_finish_them(spark, sample):
+    clusters = student_identity_clusters(spark, sample, task_rows=20)
+    assert assert_matches_sql(student_identity_clusters, clusters, sample)
