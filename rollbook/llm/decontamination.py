@@ -92,7 +92,10 @@ class PassageFinder:
             windows = list(_windows(texts[row], sorted(places), len(item), budget))
             if any(item in window for window in windows):
                 found[row][number] = 0
-            elif (distance := min(substring_distance(item, each) for each in windows)) <= budget:
+                continue
+            roomy = (window for window in windows if len(window) >= len(item) - budget)
+            distance = min((substring_distance(item, each) for each in roomy), default=math.inf)
+            if distance <= budget:
                 found[row][number] = distance
         return found
 

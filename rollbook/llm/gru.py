@@ -146,7 +146,7 @@ class Network:
             slopes.embedding[:, column] = np.bincount(read, values, UNITS)
         return slopes.flat / len(read), state
 
-    def trained_on(self, units: np.ndarray, rates: tuple[float, float]) -> "Network":
+    def trained_on(self, units: np.ndarray, rates: list[float]) -> "Network":
         """A copy after one pass over a stream of documents, by truncated backpropagation.
 
         The stream is cut into lanes that are read side by side. The learning rate moves from the

@@ -6,7 +6,7 @@ their first two bytes and their last, and are told apart within a shape by their
 every token has a probability, and the score is that of the complete text.
 
 Counts cover every training word, and training reads every training token once. It runs in rounds:
-replicas of the network each learn from a bounded share of the documents, and their weights are
+replicas of the network each learn from a share of the documents, and their weights are
 averaged. Documents go to replicas by a hash, so the model does not depend on the partitioning.
 """
 
@@ -29,7 +29,8 @@ from rollbook.sources.workspace import materialize
 HIDDEN = 24
 ROUNDS = 4
 LEARNING_RATE = 0.03
-REPLICA_TOKENS = 1_500_000
+# A round has one replica for so many tokens, up to a number of replicas that then read more each.
+REPLICA_TOKENS, MAX_REPLICAS = 1_500_000, 20_000
 # The most words whose counts each task holds. Rarer words are looked up by a join.
 COMMON_WORDS = 400_000
 
@@ -177,25 +178,29 @@ def _most_common(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, hidden: int, rounds: int) -> Network:
     network = Network.untrained(hidden, vocabulary.unit_counts)
-    replicas = max(1, math.ceil(vocabulary.tokens / (rounds * REPLICA_TOKENS)))
     dealt = encoded.select("units", F.xxhash64("doc_id", "units").alias("draw"))
     for number in range(rounds):
         share = dealt.where(F.pmod(F.shiftright("draw", 32), F.lit(rounds)) == number)
-        rates = tuple(LEARNING_RATE * (1 - done / rounds) for done in (number, number + 1))
-        network = _train_round(share, replicas, network, rates)
+        rates = [LEARNING_RATE * (1 - done / rounds) for done in (number, number + 1)]
+        network = _train_round(share, max(1, vocabulary.tokens / rounds), network, rates)
     return network
 
 
-def _train_round(
-    share: DataFrame, replicas: int, network: Network, rates: tuple[float, float]
-) -> Network:
-    """The mean of the networks that the replicas make of ``network``, weighted by their tokens."""
+def _train_round(share: DataFrame, tokens: float, network: Network, rates: list[float]) -> Network:
+    """The mean of the networks that the replicas make of ``network``, weighted by their tokens.
+
+    ``share`` has about so many ``tokens``, over which the learning rate runs through ``rates``.
+    """
+    replicas = min(MAX_REPLICAS, math.ceil(tokens / REPLICA_TOKENS))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        replica, done = network, 0
         for batch in filter(len, batches):
             units = ragged.flat_bytes(batch["units"])[0].view("<u2")
-            weights = network.trained_on(units, rates).flat
-            yield pa.record_batch({"tokens": [len(units)], "weights": [weights]})
+            own_rates = np.interp([done, done + len(units)], [0, tokens / replicas], rates)
+            replica, done = replica.trained_on(units, own_rates.tolist()), done + len(units)
+        if done:
+            yield pa.record_batch({"tokens": [done], "weights": [replica.flat]})
 
     means = (
         share.repartitionById(replicas, F.pmod("draw", F.lit(replicas)).cast("int"))

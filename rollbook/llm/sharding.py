@@ -25,9 +25,11 @@ from rollbook.sources.workspace import materialize
 
 SHARDS = 16
 TOLERANCE = 0.01
+PART_BYTES = 2**30
 
-# Keys are hexadecimal, so two more digits put 256 probes into each range that is still open.
-_DIGITS_PER_PASS = 2
+# Keys are hexadecimal. A pass looks two digits further, which puts 256 probes into each open range,
+# unless that would make more probes than this; then it looks one digit further.
+_MANY_PROBES = 2**16
 _BEYOND_ALL_KEYS = "G"
 
 
@@ -67,9 +69,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLE
         {key: F.concat(*digits), "size": F.octet_length(text).cast("long") + 1}
     )
 
-    per_shard = math.ceil(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)) / shards)
     sizes = materialize(keyed.select(F.col(key).alias("key"), "size"))
-    splitters = find_splitters(sizes, shards, per_shard, tolerance)
+    splitters = find_splitters(sizes, shards, tolerance)
+    per_shard = (len(splitters) + 1) // shards
     rows_before = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_before[at - at % per_shard] for at, rows in enumerate(rows_before)]
 
@@ -90,19 +92,19 @@ def write_shards(
     return publish(assign_shards(docs, shards, tolerance), path, partition_by=["shard"])
 
 
-def find_splitters(
-    sizes: DataFrame, shards: int, per_shard: int, tolerance: float
-) -> list[Splitter]:
-    """The ascending keys that cut rows of ``key`` and ``size`` into ``shards * per_shard`` parts.
+def find_splitters(sizes: DataFrame, shards: int, tolerance: float) -> list[Splitter]:
+    """The ascending keys that cut rows of ``key`` and ``size`` into equally many parts per shard.
 
-    Every ``per_shard``-th one ends a shard and is held to the tolerance. The others only share
-    out the work, and may miss by half a part. What is collected grows with the parts alone.
+    There are at least as many parts as shuffle partitions, and enough to keep them near PART_BYTES.
+    Splitters that end a shard are held to the tolerance. The others only share out the work, and
+    may miss by half a part. What is collected grows with the parts alone.
     """
-    parts = shards * per_shard
-    ranges = _histogram(sizes, {"": Splitter("", 0, 0)}, _DIGITS_PER_PASS)
+    ranges = _histogram(sizes, {"": Splitter("", 0, 0)})
     if not ranges:
-        return [Splitter(_BEYOND_ALL_KEYS, 0, 0)] * (parts - 1)
-    total = ranges[-1].upper.bytes_below
+        return [Splitter(_BEYOND_ALL_KEYS, 0, 0)] * (shards - 1)
+    total, tasks = ranges[-1].upper.bytes_below, sizes.sparkSession.conf.get(SHUFFLE_PARTITIONS)
+    per_shard = math.ceil(max(int(tasks), total / PART_BYTES) / shards)
+    parts = shards * per_shard
     targets = [total * cut / parts for cut in range(1, parts)]
     shard_ends = targets[per_shard - 1 :: per_shard]
     walls = [
@@ -137,11 +139,12 @@ def _refine(
             return [found[target] for target in targets]
         # Skipping the digits that a range's keys share gets through a run of copies in one pass.
         prefixes = {commonprefix([each.lower.key, each.last_key]): each.lower for each in unsettled}
-        ranges = _histogram(sizes, prefixes, _DIGITS_PER_PASS)
+        ranges = _histogram(sizes, prefixes)
 
 
-def _histogram(sizes: DataFrame, prefixes: dict[str, Splitter], digits: int) -> list[_Range]:
+def _histogram(sizes: DataFrame, prefixes: dict[str, Splitter]) -> list[_Range]:
     """Split the keys with each prefix by their next digits. ``prefixes`` says what lies below."""
+    digits = 2 if 256 * len(prefixes) <= _MANY_PROBES else 1
     starts = (F.substring("key", 1, length) for length in {len(prefix) for prefix in prefixes})
     prefix = F.coalesce(*(F.when(start.isin(*prefixes), start) for start in starts))
     cells = (
