@@ -19,7 +19,7 @@ SLICE_BYTES = 2**19
 
 # The size of an id filter never exceeds this many 64-bit words, which is 16 MiB.
 MAX_FILTER_WORDS = 2**21
-_IDS_PER_FILTER_WORD = 4
+_IDS_PER_FILTER_WORD, _MAX_OVERLOAD, _FILTER_TASKS = 4, 8, 4
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -109,25 +109,28 @@ def map_texts(
     )
 
 
-def probably_among(chosen: DataFrame) -> Column:
-    """A test of ``doc_id`` that passes the id of every ``doc_key`` in ``chosen``, and few others.
+def probably_among(chosen: DataFrame, column: str = "doc_id") -> Column:
+    """A test of an id ``column`` that passes every id that ``chosen`` has there, and few others.
 
     Placed before an exact join, it keeps the texts of other documents out of the shuffle. It is a
-    Bloom filter of at most MAX_FILTER_WORDS, so beyond some tens of millions of ids it passes
-    more and more rows, which costs time and changes no result. ``chosen`` is read twice.
+    Bloom filter of at most MAX_FILTER_WORDS. Some tens of millions of ids would fill that, and
+    then the test passes every row, which changes no result. ``chosen`` is read twice.
     """
-    size = min(MAX_FILTER_WORDS, chosen.count() // _IDS_PER_FILTER_WORD + 1)
-    hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
+    size = chosen.count() // _IDS_PER_FILTER_WORD + 1
+    if size > _MAX_OVERLOAD * MAX_FILTER_WORDS:
+        return F.lit(True)
+    size = min(size, MAX_FILTER_WORDS)
+    hashed, one = F.xxhash64(F.col(column).cast("long")), F.lit(1).cast("long")
     word = F.pmod(hashed, F.lit(size))
     places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (40, 46, 52, 58))
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = (
-        chosen.select("doc_key.doc_id")
-        .select(word.alias("word"), mask.alias("bits"))
+        chosen.select(word.alias("word"), mask.alias("bits"))
         .union(chosen.sparkSession.range(size).withColumn("bits", F.lit(0)))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
+        .coalesce(_FILTER_TASKS)
         .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
     )
     return F.get(words.scalar(), word.cast("int")).bitwiseAND(mask) == mask
@@ -135,18 +138,18 @@ def probably_among(chosen: DataFrame) -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is not in ``rejected``, with all their columns."""
-    suspect = probably_among(rejected)
-    cleared = _not_rejected(docs.where(suspect), rejected)
+    suspect = probably_among(rejected.select("doc_key.doc_id"))
+    cleared = unmatched(_packed(docs.where(suspect)), rejected, ["doc_key"])
     return docs.where(~suspect).union(cleared.select("row.*"))
 
 
 def without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Of the documents in ``verdicts``, leave one row of each that is ``kept``. Others all stay."""
-    suspect = probably_among(verdicts)
-    cleared = _not_rejected(docs.where(suspect), verdicts.where(~F.col("kept")))
-    return docs.where(~suspect).union(cleared.dropDuplicates(["doc_key"]).select("row.*"))
+    suspect = probably_among(verdicts.select("doc_key.doc_id"))
+    once = _packed(docs.where(suspect)).dropDuplicates(["doc_key"])
+    cleared = once.join(verdicts.where(~F.col("kept")).distinct(), "doc_key", "anti")
+    return docs.where(~suspect).union(cleared.select("row.*"))
 
 
-def _not_rejected(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    packed = docs.select(document_key(), F.struct("*").alias("row"))
-    return unmatched(packed, rejected, ["doc_key"])
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key(), F.struct("*").alias("row"))

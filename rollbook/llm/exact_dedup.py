@@ -39,9 +39,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     outlines = materialize(_outlined(docs, prefix_chars).drop("text"))
     same_length = skew_join(outlines, _repeated(outlines, ["length"]), ["length"], "semi")
     open_groups = materialize(_repeated(same_length, _OUTLINE))
-    survivors = materialize(skew_join(outlines, open_groups, _OUTLINE, "semi").select("doc_key"))
+    survivors = skew_join(outlines, open_groups, _OUTLINE, "semi").select("doc_key.doc_id")
 
-    reread = _outlined(docs.where(probably_among(survivors)), prefix_chars)
+    reread = _outlined(docs.where(probably_among(materialize(survivors))), prefix_chars)
     hashed = materialize(
         reread.select("doc_key", *_OUTLINE, F.unhex(F.sha2("text", 256)).alias("digest"))
     )

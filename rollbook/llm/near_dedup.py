@@ -132,7 +132,7 @@ def _with_shingles(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Some nodes with their ``shingles``, for which their documents are read again."""
     nodes = materialize(nodes.select("doc_key", "node", "size", "registers"))
     shingled = map_texts(
-        keyed_texts(docs.where(probably_among(nodes))),
+        keyed_texts(docs.where(probably_among(nodes.select("doc_key.doc_id")))),
         lambda texts: [_signed_lists(*shingle_sets(texts, width))],
         "shingles array<long>",
     )

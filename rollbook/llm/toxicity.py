@@ -92,7 +92,7 @@ def score_toxicity(
         yield [np.interp(votes, steps, chances), evidence]
 
     outputs = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
-    scored = map_batches(counted.hint("rebalance"), ["terms", "counts"], score, outputs)
+    scored = map_batches(counted, ["terms", "counts"], score, outputs)
     return scored.select("doc_key.doc_id", "score", "evidence", "doc_key")
 
 
@@ -129,6 +129,10 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
     return _sampled(texts, settings.max_examples / max(1, texts.count()), seed=0)
 
 
+def _probably_example(examples: DataFrame) -> Column:
+    return probably_among(examples.select("doc_key.doc_id"))
+
+
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The 64-bit keys of each text's terms and the texts' offsets, for one kind after another."""
     words = Words.of(plain_words(texts))
@@ -153,7 +157,7 @@ def _telling_terms(docs: DataFrame, examples: DataFrame, settings: Settings) ->
                     yield pa.record_batch({"term": keys, "all": holders, "toxic": holders * label})
 
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    candidates = docs.where(probably_among(examples)).select(document_key(), whole_text())
+    candidates = docs.where(_probably_example(examples)).select(document_key(), whole_text())
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     table = [toxic, clean], [n_toxic - toxic, n_all - n_toxic - clean]
     chosen = (
@@ -206,7 +210,7 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
 def _indexed_examples(counted: DataFrame, examples: DataFrame, settings: Settings) -> DataFrame:
     candidates = counted.withColumn("doc_id", F.col("doc_key.doc_id"))
     vectors = materialize(
-        skew_join(candidates.where(probably_among(examples)), examples, ["doc_key"]).distinct()
+        skew_join(candidates.where(_probably_example(examples)), examples, ["doc_key"]).distinct()
     )
     postings = vectors.agg(F.sum(F.size("terms"))).first()[0] or 1
     sample = _sampled(vectors, settings.max_postings / postings, seed=1)

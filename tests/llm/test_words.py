@@ -45,8 +45,10 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
 
 def test_the_id_filter_passes_few_others_and_even_a_full_one_changes_no_result(spark, monkeypatch):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
-    chosen = keyed_texts(docs.where("doc_id < 1000"))
+    chosen = docs.where("doc_id < 1000")
     passed = {doc_id for doc_id, _ in rows_of(docs.where(probably_among(chosen)))}
     assert set(range(1_000)) <= passed and len(passed) < 1_400
-    monkeypatch.setattr(documents_module, "MAX_FILTER_WORDS", 1)
-    assert without(docs, chosen).agg(F.min("doc_id"), F.count("*")).first() == (1_000, 19_000)
+    for words in (40, 1):
+        monkeypatch.setattr(documents_module, "MAX_FILTER_WORDS", words)
+        others = without(docs, keyed_texts(chosen))
+        assert others.agg(F.min("doc_id"), F.count("*")).first() == (1_000, 19_000)
