@@ -116,7 +116,7 @@ def probably_among(chosen: DataFrame, column: str = "doc_id") -> Column:
     Bloom filter of at most MAX_FILTER_WORDS. Some tens of millions of ids would fill that, and
     then the test passes every row, which changes no result. ``chosen`` is read twice.
     """
-    size = chosen.count() // _IDS_PER_FILTER_WORD + 1
+    size = chosen.agg(F.approx_count_distinct(column)).first()[0] // _IDS_PER_FILTER_WORD + 1
     if size > _MAX_OVERLOAD * MAX_FILTER_WORDS:
         return F.lit(True)
     size = min(size, MAX_FILTER_WORDS)

@@ -119,6 +119,8 @@ def _content_paths(
         if headlines := {p for p in paths if p.tag == "h1" and _is_within(p, container)}:
             scope = container if container.parent else best
             break
+    else:
+        headlines = {path for path in paths if path.tag == "h1" and path.in_main}
 
     def weight(container: TagPath) -> float:
         in_article = headlines and scope.parent and _is_within(container, scope)
@@ -221,7 +223,8 @@ def _around(container: TagPath) -> TagPath | None:
 
 
 def _is_within(path: TagPath, container: TagPath | None) -> bool:
-    return container in _lineage(path.container)[:2]
+    """Whether a path lies in the container, or in one directly inside it."""
+    return container is not None and container in (path.container, _around(path.container))
 
 
 def _enclosed(blocks: list[Block], content: set[TagPath], scope: TagPath) -> set[TagPath]:
@@ -231,4 +234,4 @@ def _enclosed(blocks: list[Block], content: set[TagPath], scope: TagPath) -> set
         return set()
     inner = {block.path for block in blocks[chosen[0] : chosen[-1]]}
     outer = {block.path for block in blocks[: chosen[0]] + blocks[chosen[-1] :]}
-    return {path for path in inner - outer if _is_within(path, scope)}
+    return {path for path in inner - outer if scope in _lineage(path.container)}

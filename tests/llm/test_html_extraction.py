@@ -36,6 +36,9 @@ PAGES = {
     "a headline outside the body of the text": "<div class=x>"
     + ARTICLE.replace("</h1>", "</h1><div class=y>")
     + f"</div><ul>{MENU}</ul></div>",
+    "a headline far above the text": "<main>"
+    + ARTICLE.replace("</h1>", "</h1><div><div><div>")
+    + f"</main><div>{COMMENT}</div>",
     "a division for each paragraph": "<div class=x>"
     + ARTICLE.replace("<p>", "<div class=y>").replace("</p>", "</div>")
     + f"</div><div class=z>{f'<div>{COMMENT}</div>' * 40}</div>",
