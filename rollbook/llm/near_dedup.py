@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
 from rollbook.llm.documents import (
+    document_key,
     keyed_texts,
     map_batches,
     map_texts,
     probably_among,
+    text_slices,
+    whole_text,
     without_copies,
 )
-from rollbook.llm.set_sketch import REGISTERS, JointEstimate, sketch_sets
+from rollbook.llm.set_sketch import REGISTERS, JointEstimate, shared_bands, sketch_sets
 from rollbook.llm.shingles import (
     overlap_matrix,
     pairwise_overlaps,
@@ -48,6 +51,9 @@ BAND_REGISTERS = 4
 _RISK = 1e-9
 # A tile holds two blocks of about this many shingles. Small sets count as if they had the least.
 _BLOCK_SHINGLES, _LEAST_SHINGLES = 2**17, 256
+# Node numbers fit into so many bits, for up to four million partitions.
+_NODE_BITS = 55
+_COMPARED = ("size", "registers", "shingles")
 
 
 def near_duplicates(
@@ -69,22 +75,24 @@ def near_duplicates(
     """
     if not (0 < percent <= 100 and width > 0 and 0 < band <= REGISTERS):
         raise ValueError("the similarity, shingle width or band size is out of range")
-    sketched = materialize(_sketched(docs, width))
+    sketched = materialize(_sketched(docs, width, band))
     nodes = materialize(
         sketched.where(F.col("size") > 0)
-        .groupBy("digest", "size", "registers")
-        .agg(F.min("doc_key").alias("doc_key"), F.count("*").alias("copies"))
+        .groupBy("digest", "registers")
+        .agg(F.min("doc_key"), F.max("pull"), F.count("*"))
+        .toDF("digest", "registers", "doc_key", "pull", "copies")
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = materialize(_bucket_members(nodes, band))
-    sets = materialize(_with_shingles(docs, nodes.join(members, "node", "semi"), width))
+    sets = materialize(_sets_of(docs, nodes, members, width))
 
-    components = connected_components(_links_to_leaders(members, sets, percent))
-    unsettled = materialize(_in_mixed_buckets(_labelled(members, components)))
-    if not (further := _further_links(unsettled, sets, percent)).isEmpty():
+    components = connected_components(_links_to_leaders(sets, percent))
+    unsettled = materialize(_in_mixed_buckets(members, components))
+    suspects = materialize(_with_foreign_shingles(unsettled, sets, percent))
+    if not (further := materialize(_links_within_tiles(suspects, percent))).isEmpty():
         components = connected_components(components.union(further))
 
-    labelled = _labelled(nodes.drop("size", "registers"), components)
+    labelled = _labelled(nodes.drop("registers"), components)
     groups = labelled.groupBy("component").agg(
         F.min("doc_key").alias("keeper"), F.sum("copies").alias("group_size")
     )
@@ -107,71 +115,81 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return without_copies(docs, materialize(verdicts))
 
 
-def _sketched(docs: DataFrame, width: int) -> DataFrame:
-    def sketch(texts: pa.Array) -> list:
-        shingles, offsets = shingle_sets(texts, width)
-        registers = sketch_sets(shingles, offsets).ravel()
-        rows = ragged.binary_array(registers, np.arange(len(offsets)) * REGISTERS)
-        return [np.diff(offsets), set_digests(shingles, offsets), rows]
+def _sketched(docs: DataFrame, width: int, band: int) -> DataFrame:
+    """The ``size``, ``digest`` and ``registers`` of each row's set, and its ``pull`` as a leader.
+
+    The pull counts the bands that it shares with other sets in the same batch. Among very many
+    near copies, that is highest for the most typical. It affects only how much work is left.
+    """
+
+    def sketch(texts: pa.Array) -> Iterator[list]:
+        sizes, digests, sketches = [], [], []
+        for shingles, offsets in (shingle_sets(part, width) for part in text_slices(texts)):
+            sizes += np.diff(offsets).tolist()
+            digests += set_digests(shingles, offsets)
+            sketches.append(sketch_sets(shingles, offsets))
+        registers = np.concatenate(sketches)
+        rows = ragged.binary_array(registers.ravel(), np.arange(len(texts) + 1) * REGISTERS)
+        yield [sizes, digests, rows, shared_bands(registers, band)]
 
-    return map_texts(keyed_texts(docs), sketch, "size long, digest binary, registers binary")
+    outputs = "size long, digest binary, registers binary, pull int"
+    return map_batches(docs.select(document_key(), whole_text()), ["text"], sketch, outputs)
 
 
 def _bucket_members(nodes: DataFrame, band: int) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``. Its ``pull`` sums the sizes of all its buckets."""
+    """Each ``node`` of each shared ``bucket``, with the bucket's ``leader`` and ``members``."""
     starts = range(1, 2 * (REGISTERS - band) + 2, 2 * band)
     buckets = [F.xxhash64(F.lit(at), F.substring("registers", at, 2 * band)) for at in starts]
-    banded = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    return skew_join(banded.hint("merge"), shared, ["bucket"]).select(
-        "bucket", "node", F.sum("count").over(W.partitionBy("node")).alias("pull")
+    banded = nodes.withColumn("bucket", F.explode(F.array(*buckets)))
+    # One number that sorts by pull and then by node spares the aggregate a sort.
+    standing = F.shiftleft(F.col("pull").cast("long"), _NODE_BITS) + F.col("node")
+    shared = (
+        banded.groupBy("bucket")
+        .agg((F.max(standing) % 2**_NODE_BITS).alias("leader"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
     )
+    seats = banded.select("bucket", "node", "doc_key.doc_id")
+    return skew_join(seats.hint("merge"), shared, ["bucket"])
 
 
-def _with_shingles(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Some nodes with their ``shingles``, for which their documents are read again."""
-    nodes = materialize(nodes.select("doc_key", "node", "size", "registers"))
-    shingled = map_texts(
-        keyed_texts(docs.where(probably_among(nodes.select("doc_key.doc_id")))),
-        lambda texts: [_signed_lists(*shingle_sets(texts, width))],
-        "shingles array<long>",
-    )
-    first_row = F.row_number().over(W.partitionBy("doc_key").orderBy("doc_key")) == 1
-    once = shingled.withColumn("first_row", first_row).where("first_row")
-    return once.join(nodes.hint("merge"), "doc_key").select("node", "size", "registers", "shingles")
+def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Each member's ``leaders``, ``size``, ``registers`` and ``shingles``, from its text again."""
 
+    def describe(texts: pa.Array) -> list:
+        shingles, offsets = shingle_sets(texts, width)
+        return [np.diff(offsets), ragged.list_array(shingles.view(np.int64), offsets)]
 
-def _signed_lists(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return ragged.list_array(shingles.view(np.int64), offsets)
-
+    texts = keyed_texts(docs.where(probably_among(members)))
+    led = members.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    first_row = F.row_number().over(W.partitionBy("doc_key").orderBy("doc_key")) == 1
+    return (
+        map_texts(texts, describe, "size long, shingles array<long>")
+        .withColumn("first_row", first_row)
+        .where("first_row")
+        .join(nodes.join(led, "node"), "doc_key")
+        .select("node", "leaders", *_COMPARED)
+    )
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The verified links between members and the leaders of their buckets."""
 
-    def estimate(size, registers, leader_size, leader_registers) -> Iterator[list]:
-        sketches = (ragged.flat_bytes(each)[0] for each in (registers, leader_registers))
-        left, right = (each.view("<u2").reshape(-1, REGISTERS) for each in sketches)
-        joint = JointEstimate(left, right, size.to_numpy(), leader_size.to_numpy())
-        yield [joint.may_reach(percent / 100, _RISK)]
+def _links_to_leaders(sets: DataFrame, percent: int) -> DataFrame:
+    """The links between members and the leaders of their buckets: estimated, then verified."""
 
-    def verify(size, shingles, leader_size, leader_shingles) -> Iterator[list]:
-        common = pairwise_overlaps(shingles, leader_shingles)
-        yield [similar_enough(common, size.to_numpy(), leader_size.to_numpy(), percent)]
+    def judge(*columns: pa.Array) -> Iterator[list]:
+        sizes = [each.to_numpy() for each in columns[0::3]]
+        sketches = (ragged.flat_bytes(each)[0].view("<u2") for each in columns[1::3])
+        joint = JointEstimate(*(each.reshape(-1, REGISTERS) for each in sketches), *sizes)
+        likely = joint.may_reach(percent / 100, _RISK)
+        common = np.zeros(len(likely), np.int64)
+        common[likely] = pairwise_overlaps(*(each.filter(likely) for each in columns[2::3]))
+        yield [similar_enough(common, *sizes, percent)]
 
-    leader = F.max_by("node", F.struct("pull", "node")).alias("leader")
-    pairs = (
-        skew_join(members, members.groupBy("bucket").agg(leader), ["bucket"])
-        .where(F.col("node") != F.col("leader"))
-        .select("node", "leader")
-        .distinct()
-    )
-    for column, test in (("registers", estimate), ("shingles", verify)):
-        own = sets.select("node", "size", column)
-        leaders = own.toDF("leader", "leader_size", f"leader_{column}")
-        both = skew_join(skew_join(pairs, own, ["node"]), leaders, ["leader"])
-        tested = map_batches(both, [*own.columns[1:], *leaders.columns[1:]], test, "passed boolean")
-        pairs = tested.where("passed").drop("passed")
-    return pairs
+    own = sets.select("node", F.explode("leaders").alias("leader"), *_COMPARED)
+    own = own.where(F.col("node") != F.col("leader"))
+    leaders = sets.where(F.array_contains("leaders", F.col("node"))).select("node", *_COMPARED)
+    leaders = leaders.toDF("leader", *(f"leader_{name}" for name in _COMPARED))
+    compared = [*_COMPARED, *leaders.columns[1:]]
+    judged = map_batches(skew_join(own, leaders, ["leader"]), compared, judge, "linked boolean")
+    return judged.where("linked").drop("linked")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -183,27 +201,41 @@ def _is_mixed() -> Column:
     return F.min("component") < F.max("component")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that may hold a missing link. A mere pair has been compared."""
-    buckets = members.groupBy("bucket").agg((_is_mixed() & (F.count("*") > 2)).alias("open"))
-    return skew_join(members.drop("pull"), buckets.where("open"), ["bucket"], "semi")
+def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes of buckets that may hold a missing link, with the ``leaders`` of those buckets.
 
-
-def _further_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar members of a bucket which are in different components."""
-    suspects = materialize(_with_foreign_shingles(members, sets, percent))
-    seats = members.select("bucket", "node").join(suspects.drop("shingles"), "node")
-    buckets = seats.groupBy("bucket").agg(
-        F.min("node").alias("anchor"), F.min("size").alias("smallest"), _is_mixed().alias("mixed")
+    In a bucket of two, the only pair has been compared.
+    """
+    labelled = _labelled(members.where(F.col("members") > 2), components)
+    mixed = labelled.groupBy("bucket").agg(_is_mixed().alias("mixed")).where("mixed")
+    return (
+        skew_join(labelled, mixed, ["bucket"], "semi")
+        .groupBy("node")
+        .agg(F.min("component").alias("component"), F.collect_set("leader").alias("leaders"))
     )
-    # Buckets with the same lowest node hold much the same members, so they are searched as one.
-    groups = (
-        skew_join(seats, buckets.where("mixed"), ["bucket"])
-        .where(similar_enough(F.col("foreign"), F.col("size"), F.col("smallest"), percent))
-        .select("anchor", "node", "component", "size")
-        .distinct()
+
+
+def _with_foreign_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes that share enough ``shingles`` with other components for a link, and only those."""
+    wanted = sets.where(probably_among(nodes, "node")).select("node", "size", "shingles")
+    nodes = materialize(wanted.join(nodes, "node"))
+    held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
+    foreign = held.groupBy("shingle").agg(_is_mixed().alias("mixed")).where("mixed")
+    return (
+        skew_join(held.drop("component"), foreign.hint("merge"), ["shingle"], "semi")
+        .groupBy("node")
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .join(nodes.drop("shingles"), "node")
+        .where(100 * F.size("shingles").cast("long") >= percent * F.col("size"))
     )
 
+
+def _links_within_tiles(suspects: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar nodes with a common leader and different components.
+
+    The buckets of one leader hold much the same members, so they are searched as one group.
+    """
+
     def connect(tile: pa.Table) -> pa.Table:
         node, component, size = (tile[name].to_numpy() for name in ("node", "component", "size"))
         overlaps = overlap_matrix(tile["shingles"].combine_chunks())
@@ -211,36 +243,24 @@ def _further_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
         a, b = np.nonzero(similar & (component[:, None] < component))
         return label_small_graph(pa.table({"a": node[a], "b": node[b]}))
 
-    tiles = _tiled(_in_blocks(groups).join(suspects, "node")).groupBy("anchor", "low", "high")
-    return materialize(tiles.applyInArrow(connect, "node long, component long"))
+    groups = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
+    tiles = _tiled(_in_blocks(groups, percent)).groupBy("leader", "low", "high")
+    return tiles.applyInArrow(connect, "node long, component long")
 
 
-def _with_foreign_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes that share enough ``shingles`` with other components for a link, and only those."""
-    nodes = members.select("node", "component").distinct()
-    held = sets.join(nodes, "node").select(
-        "node", "component", "size", F.explode("shingles").alias("shingle")
-    )
-    foreign = held.groupBy("shingle").agg(_is_mixed().alias("mixed")).where("mixed")
-    return (
-        skew_join(held, foreign.hint("merge"), ["shingle"], "semi")
-        .groupBy("node", "component", "size")
-        .agg(F.collect_list("shingle").alias("shingles"), F.count("*").alias("foreign"))
-        .where(100 * F.col("foreign") >= percent * F.col("size"))
-    )
-
+def _in_blocks(groups: DataFrame, percent: int) -> DataFrame:
+    """Give each node of each ``leader`` a ``block``, and say how many blocks it ``meets``.
 
-def _in_blocks(groups: DataFrame) -> DataFrame:
-    """Give each node of each ``anchor`` a ``block``, and say how many blocks it ``meets``.
-
-    The group's largest component gets the last blocks, which need not meet one another.
+    The group's largest component gets the last blocks, which need not meet one another. Nodes
+    whose foreign shingles would not do even for the group's smallest set are left out.
     """
     weight = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES))).alias("weight")
     plans = (
-        groups.groupBy("anchor", "component")
-        .agg(weight)
-        .groupBy("anchor")
+        groups.groupBy("leader", "component")
+        .agg(weight, F.min("size").alias("smallest"))
+        .groupBy("leader")
         .agg(
+            F.min("smallest").alias("smallest"),
             F.max_by("component", F.struct("weight", "component")).alias("largest"),
             F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("first_blocks"),
             F.ceil(F.max("weight") / _BLOCK_SHINGLES).alias("last_blocks"),
@@ -248,11 +268,13 @@ def _in_blocks(groups: DataFrame) -> DataFrame:
         .where(F.col("first_blocks") > 0)
     )
     first, last, spread = F.col("first_blocks"), F.col("last_blocks"), F.xxhash64("node")
-    in_largest = F.col("component") == F.col("largest")
+    in_largest, foreign = F.col("component") == F.col("largest"), F.size("shingles").cast("long")
     block = F.when(in_largest, first + F.pmod(spread, last)).otherwise(F.pmod(spread, first))
     meets = F.when(in_largest, first).otherwise(first + last)
-    return skew_join(groups, plans, ["anchor"]).select(
-        "anchor", "node", block.alias("block"), meets.alias("meets")
+    return (
+        skew_join(groups, plans, ["leader"])
+        .where(similar_enough(foreign, F.col("size"), F.col("smallest"), percent))
+        .select(*groups.columns, block.alias("block"), meets.alias("meets"))
     )
 
 

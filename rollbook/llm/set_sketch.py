@@ -45,6 +45,21 @@ def sketch_sets(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return levels.clip(0, _HIGHEST).astype("<u2")
 
 
+def shared_bands(sketches: np.ndarray, band: int) -> np.ndarray:
+    """In how many bands of registers each sketch agrees with another that is not its equal."""
+    _, firsts, places = np.unique(_as_bytes(sketches), return_index=True, return_inverse=True)
+    shared = np.zeros(len(firsts), np.int32)
+    for start in range(0, REGISTERS - band + 1, band):
+        values = _as_bytes(sketches[firsts, start : start + band])
+        _, bucket, members = np.unique(values, return_inverse=True, return_counts=True)
+        shared += members[bucket] > 1
+    return shared[places]
+
+
+def _as_bytes(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
+
+
 class JointEstimate:
     """What pairs of sketches, of sets with known sizes, say about their Jaccard similarity."""
 

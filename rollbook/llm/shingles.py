@@ -51,7 +51,7 @@ def pairwise_overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 
 def _each_set(sets: pa.ListArray) -> list[np.ndarray]:
     values, offsets = ragged.flat_values(sets)
-    return np.split(values, offsets[1:-1])
+    return np.split(values, offsets[1:])[:-1]
 
 
 def overlap_matrix(sets: pa.ListArray) -> np.ndarray:
