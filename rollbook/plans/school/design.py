@@ -61,7 +61,8 @@ class Design:
     """What one stored database holds, and the rules that it keeps beyond those of single rows.
 
     Under ``references``, every student refers to a stored course and teacher. Under
-    ``student_key``, no two students share STUDENT_KEY. ``birth_ranges`` partitions the students.
+    ``student_key``, no two students share STUDENT_KEY. ``unique_phones`` holds once it does, as
+    every intake of teachers checks it. ``birth_ranges`` partitions the students.
     """
 
     tables: list[str] = field(default_factory=list)

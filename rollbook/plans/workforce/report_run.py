@@ -18,9 +18,8 @@ from rollbook.plans.workforce import (
     pay_comparison,
     payroll,
 )
-from rollbook.plans.workforce.totals import yearly_pay_by_dept
 from rollbook.sources import files
-from rollbook.sources.inputs import read_tables
+from rollbook.sources.inputs import read_table
 from rollbook.sources.origins import claim_output
 from rollbook.sources.tables import cached, concurrently, create, read_folders
 
@@ -52,8 +51,8 @@ def hr_report_run(
     """Publish every standard workforce report for one date, and count the rows of each.
 
     A report goes to ``<report>/as_of=<date>``, so runs for several dates can share a folder, and
-    a run that was stopped writes only the reports still missing. The two intermediate results
-    that several reports need are cached, and Spark substitutes them into those reports' plans.
+    a run that was stopped writes only the reports still missing. Current pay, which many reports
+    need, is cached, and Spark substitutes it into those reports' plans.
     """
     tables = {report: f"{report.__name__}/as_of={as_of}" for report in STANDARD_REPORTS}
     reads = ["employees", "salaries", "dept_emp", "dept_manager"]
@@ -70,7 +69,6 @@ def hr_report_run(
             F.count("*").alias("row_count"),
         )
 
-    salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    with cached(snapshot(salaries, as_of)), cached(yearly_pay_by_dept(salaries, dept_emp)):
+    with cached(snapshot(read_table(spark, data_dir, "salaries"), as_of)):
         counts = concurrently(spark, *[partial(run, report) for report in STANDARD_REPORTS])
     return reduce(DataFrame.union, counts)

@@ -143,6 +143,19 @@ def stop_after(monkeypatch, renames: int) -> None:
     monkeypatch.setattr(files, "rename", limited)
 
 
+def finished_despite_stops(monkeypatch, job: Job, *arguments) -> DataFrame:
+    """Run a job again and again, letting each attempt get a little further, and then once more."""
+    for renames in count(3, 2):
+        with monkeypatch.context() as patch:
+            stop_after(patch, renames)
+            try:
+                job(*arguments)
+            except Stopped:
+                continue
+        assert renames > 3
+        return job(*arguments)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.plans.school import build, changes, duplicates, intake, lifecycles, storage
 from rollbook.sources.origins import OtherOrigin
-from tests.support import Stopped, bag, rows_of, stop_after, stored, write_tables
+from tests.support import bag, finished_despite_stops, rows_of, stored, write_tables
 
 BORN = date(2001, 5, 5)
 JULY, OCTOBER = datetime(2024, 7, 1), datetime(2024, 10, 1)
@@ -112,19 +112,6 @@ def test_lookups_follow_appends_and_cascades(spark, folder, output):
     assert courses() == [20]
 
 
-def finished_despite_stops(monkeypatch, job, *arguments):
-    """Run a job again and again, letting each attempt get a little further."""
-    for renames in count(3, 2):
-        with monkeypatch.context() as patch:
-            stop_after(patch, renames)
-            try:
-                job(*arguments)
-            except Stopped:
-                continue
-        assert renames > 3
-        return job(*arguments)
-
-
 def test_the_linked_lifecycle(spark, folder, output, monkeypatch):
     late = offers((2, 6, 2, 10), (2, 7, 1, 10), sent=OCTOBER, first_row=2)
     data_dir = folder(

@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.functions.dates import OPEN_END
 from rollbook.plans.school import build, changes, checks, duplicates, intake, storage
 from rollbook.plans.school.design import BIRTH_RANGES
 from rollbook.plans.workforce import REPORT_DATE, integrity, pay_history, payroll, report_run
+from rollbook.plans.workforce.payroll_changes import payroll_restatement
 from rollbook.sources.inputs import read_table
 from rollbook.sources.origins import OtherOrigin
 from rollbook.sources.schemas import STUDENT_INTAKE, STUDENTS, TABLES, TEACHER_INTAKE
@@ -18,6 +20,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     bag,
+    finished_despite_stops,
     input_rows,
     rows_of,
     run_sql,
@@ -93,6 +96,27 @@ def test_a_stopped_backfill_keeps_the_old_months(spark, awkward, empty, output,
     assert everything_in(output) == before
 
 
+def test_a_restatement_that_keeps_stopping_loses_no_old_figure(
+    spark, tmp_path, output, monkeypatch
+):
+    april, may, june = (date(2020, month, 1) for month in (4, 5, 6))
+    firm = write_tables(
+        tmp_path / "firm",
+        salaries=[(1, 100, april, OPEN_END)],
+        dept_emp=[(1, "A", april, OPEN_END), (2, "B", june, OPEN_END)],
+        salary_changes=[(n, n, 60 * n, may, datetime(2024, 10, 1)) for n in (1, 2)],
+    )
+    changed = finished_despite_stops(monkeypatch, payroll_restatement, spark, firm, output)
+    assert sorted((day.month, *figures) for day, *figures in rows_of(changed)) == [
+        (5, "A", 1, 1, 100, 60),
+        (6, "A", 1, 1, 100, 60),
+        (6, "B", 0, 1, 0, 120),
+    ]
+    months = stored(spark, output, "monthly_dept_payroll", "month_end", "dept_no", "avg_salary")
+    restated = sorted((day.month, *figures) for day, *figures in months.elements())
+    assert restated == [(4, "A", 100), (5, "A", 60), (6, "A", 60), (6, "B", 120)]
+
+
 @pytest.mark.parametrize("job", [build.school_build_linked, build.school_build_partitioned])
 def test_stored_and_refused_rows_add_up_to_the_input(spark, crowded, output, job):
     job(spark, crowded, output)
