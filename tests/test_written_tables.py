@@ -73,7 +73,8 @@ def test_a_job_that_keeps_stopping_ends_like_an_unbroken_one(
 
 def test_a_stopped_report_run_finishes_the_missing_reports(spark, awkward, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_after(patch, 7)
+        # Each report takes one rename to claim its table, and later one to publish it.
+        stop_after(patch, len(report_run.STANDARD_REPORTS) + 7)
         report_run.hr_report_run(spark, awkward, output)
     early_files = set(Path(output).rglob("*.parquet"))
 
