@@ -36,11 +36,10 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """``doc_key``: the id with a hash of the text. It is never null, and sorts null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"),
-    ).alias("doc_key")
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", text_hash)
+    # Typed as it is read back from Parquet; a join would otherwise cast it and shuffle again.
+    return key.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>").alias("doc_key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -109,18 +108,18 @@ def map_texts(
     )
 
 
-def probably_among(chosen: DataFrame, column: str = "doc_id") -> Column:
-    """A test of an id ``column`` that passes every id that ``chosen`` has there, and few others.
+def probably_among(chosen: DataFrame) -> Column:
+    """A test that passes every ``doc_id`` in ``chosen``, and few others.
 
     Placed before an exact join, it keeps the texts of other documents out of the shuffle. It is a
     Bloom filter of at most MAX_FILTER_WORDS. Some tens of millions of ids would fill that, and
     then the test passes every row, which changes no result. ``chosen`` is read twice.
     """
-    size = chosen.agg(F.approx_count_distinct(column)).first()[0] // _IDS_PER_FILTER_WORD + 1
+    size = chosen.agg(F.approx_count_distinct("doc_id")).first()[0] // _IDS_PER_FILTER_WORD + 1
     if size > _MAX_OVERLOAD * MAX_FILTER_WORDS:
         return F.lit(True)
     size = min(size, MAX_FILTER_WORDS)
-    hashed, one = F.xxhash64(F.col(column).cast("long")), F.lit(1).cast("long")
+    hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
     word = F.pmod(hashed, F.lit(size))
     places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (40, 46, 52, 58))
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
@@ -147,7 +146,8 @@ def without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Of the documents in ``verdicts``, leave one row of each that is ``kept``. Others all stay."""
     suspect = probably_among(verdicts.select("doc_key.doc_id"))
     once = _packed(docs.where(suspect)).dropDuplicates(["doc_key"])
-    cleared = once.join(verdicts.where(~F.col("kept")).distinct(), "doc_key", "anti")
+    dropped = verdicts.where(~F.col("kept")).select("doc_key").distinct()
+    cleared = once.join(dropped, "doc_key", "anti")
     return docs.where(~suspect).union(cleared.select("row.*"))
 
 

@@ -26,7 +26,6 @@ from rollbook.llm.documents import (
     keyed_texts,
     map_batches,
     map_texts,
-    probably_among,
     text_slices,
     whole_text,
     without,
@@ -48,7 +47,7 @@ _DOUBT = 0.1
 class Settings:
     """How the scorer learns.
 
-    It learns from a sample of about ``max_examples`` distinct labelled texts, and indexes as many
+    It learns from a sample of at most ``max_examples`` distinct labelled texts, and indexes as many
     of them as make about ``max_postings``. Both samples are drawn by a hash of the text. A term is
     kept if its G statistic reaches ``min_association`` and it multiplies the odds of toxicity by
     ``min_odds_ratio``, up to the ``max_terms`` strongest. ``neighbours`` examples vote, and the
@@ -84,7 +83,7 @@ def score_toxicity(
     counted = materialize(_with_term_counts(keyed_texts(docs), terms))
     idf = _inverse_frequencies(counted, len(terms))
     indexed = _indexed_examples(counted, examples, settings)
-    voters = _Voters(indexed.toArrow(), idf, settings)
+    voters = _Voters(indexed.where(F.size("terms") > 0).toArrow(), idf, settings)
     steps, chances = _calibration(indexed, voters)
 
     def score(terms: pa.ListArray, counts: pa.ListArray) -> Iterator[list]:
@@ -126,11 +125,14 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
         .agg(F.min("doc_key").alias("doc_key"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
         .select("doc_key", "toxic")
     )
-    return _sampled(texts, settings.max_examples / max(1, texts.count()), seed=0)
+    # Thinning out first keeps the sort small. The limit is what makes a broadcast safe.
+    thinned = _sampled(texts, 2 * settings.max_examples / max(1, texts.count()), seed=0)
+    return materialize(thinned.orderBy("doc_key.text_hash").limit(settings.max_examples))
 
 
-def _probably_example(examples: DataFrame) -> Column:
-    return probably_among(examples.select("doc_key.doc_id"))
+def _of_examples(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """One of the rows of each example, with its label. No other row is shuffled."""
+    return rows.join(F.broadcast(examples), "doc_key").dropDuplicates(["doc_key"])
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -157,12 +159,10 @@ def _telling_terms(docs: DataFrame, examples: DataFrame, settings: Settings) ->
                     yield pa.record_batch({"term": keys, "all": holders, "toxic": holders * label})
 
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    candidates = docs.where(_probably_example(examples)).select(document_key(), whole_text())
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     table = [toxic, clean], [n_toxic - toxic, n_all - n_toxic - clean]
     chosen = (
-        skew_join(candidates, examples, ["doc_key"])
-        .dropDuplicates(["doc_key"])
+        _of_examples(docs.select(document_key(), whole_text()), examples)
         .mapInArrow(count, "term long, all long, toxic long")
         .groupBy("term")
         .agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
@@ -208,13 +208,10 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _indexed_examples(counted: DataFrame, examples: DataFrame, settings: Settings) -> DataFrame:
-    candidates = counted.withColumn("doc_id", F.col("doc_key.doc_id"))
-    vectors = materialize(
-        skew_join(candidates.where(_probably_example(examples)), examples, ["doc_key"]).distinct()
-    )
+    vectors = materialize(_of_examples(counted, examples))
     postings = vectors.agg(F.sum(F.size("terms"))).first()[0] or 1
     sample = _sampled(vectors, settings.max_postings / postings, seed=1)
-    return sample.select("doc_id", "doc_key.text_hash", "toxic", "terms", "counts")
+    return sample.select("doc_key.doc_id", "doc_key.text_hash", "toxic", "terms", "counts")
 
 
 def tf_idf(terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> SparseRows:
@@ -229,8 +226,7 @@ class _Voters:
     """The indexed examples that have a term, and how they vote on other vectors."""
 
     def __init__(self, examples: pa.Table, idf: np.ndarray, settings: Settings) -> None:
-        has_terms = examples["terms"].combine_chunks().value_lengths().to_numpy() > 0
-        examples = examples.filter(has_terms).sort_by("text_hash")
+        examples = examples.sort_by("text_hash")
         terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
         self._index = BlockMaxIndex(tf_idf(terms, counts, idf), len(idf))
         self._ids, self._hashes, self._labels = (
