@@ -44,7 +44,7 @@ def test_predictions_halve_the_error_without_seeing_later_pay(spark, sample, tmp
     error = median(abs(predicted - actual) / actual for *_, actual, predicted in rows)
     baseline = median(abs(last - actual) / actual for _, last, _, actual, _ in rows)
     assert error <= baseline / 2
-    (reported,) = stored(spark, output, f"as_of={REPORT_DATE}/metrics")
+    (reported,) = stored(spark, output, f"next_salary_model/as_of={REPORT_DATE}/metrics")
     assert reported == pytest.approx((len(rows), error, baseline), rel=0.01)
 
     masked = [
@@ -81,7 +81,7 @@ def test_risks_rank_later_leavers_without_seeing_later_history(spark, sample, tm
     leavers, stayers = ([risk for _, left, risk in rows if left is kind] for kind in (True, False))
     auc = mean((a > b) + (a == b) / 2 for a in leavers for b in stayers)
     assert auc >= 0.7
-    (reported,) = stored(spark, output, f"as_of={REPORT_DATE}/metrics")
+    (reported,) = stored(spark, output, f"attrition_risk_model/as_of={REPORT_DATE}/metrics")
     assert reported == pytest.approx((len(leavers), len(stayers), auc), rel=1e-3)
 
     def as_known(table):
