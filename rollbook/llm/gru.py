@@ -28,29 +28,28 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
 
 
 class _Step(NamedTuple):
-    """What one step of the cell computed, for the backward pass."""
+    """What one step of the cell computed, for the backward pass. States are columns."""
 
+    read: np.ndarray
     before: np.ndarray
-    reset: np.ndarray
-    update: np.ndarray
+    gates: np.ndarray
     recalled: np.ndarray
-    candidate: np.ndarray
     after: np.ndarray
 
 
 class Network:
     """The model's weights, as named views of the one vector ``flat``.
 
-    The three slices of the gate weights serve the reset gate, the update gate and the candidate
-    state. The last column of the output weights is their bias.
+    The rows of the gate weights serve the reset gate, then the update gate, then the candidate
+    state. The last column of the input and output weights is their bias. Array operations are
+    done in place wherever they can be, as that keeps them in the processor's cache.
     """
 
     def __init__(self, hidden: int, flat: np.ndarray | None = None) -> None:
         shapes = [
             (UNITS, hidden),
-            (3, hidden, hidden),
-            (3, hidden, hidden),
-            (3, 1, hidden),
+            (3 * hidden, hidden + 1),
+            (3 * hidden, hidden),
             (CLASSES, hidden + 1),
             (CLASSES, CLASS_SIZE, hidden + 1),
         ]
@@ -58,7 +57,7 @@ class Network:
         self.hidden = hidden
         self.flat = np.zeros(offsets[-1], np.float32) if flat is None else flat
         views = map(np.reshape, np.split(self.flat, offsets[1:-1]), shapes)
-        self.embedding, self.input, self.recurrent, self.bias, self.to_class, self.to_unit = views
+        self.embedding, self.input, self.recurrent, self.to_class, self.to_unit = views
 
     def __reduce__(self) -> tuple:
         return Network, (self.hidden, self.flat)
@@ -71,22 +70,52 @@ class Network:
         for weights in (network.input, network.recurrent):
             weights[:] = random.normal(0, hidden**-0.5, weights.shape)
         # Cells start with memories from two steps to some dozens.
-        network.bias[1] = np.linspace(-4, 0, hidden)
+        network.input[:, -1] = 0
+        network.input[hidden : 2 * hidden, -1] = np.linspace(-2, 0, hidden)
         counts = unit_counts.reshape(CLASSES, CLASS_SIZE)
         network.to_class[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
         network.to_unit[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
-    def _drives(self) -> np.ndarray:
-        """What each unit, when read, adds to the three gates."""
-        return self.embedding @ self.input + self.bias
-
-    def _step(self, drive: np.ndarray, state: np.ndarray) -> _Step:
-        recalled = state @ self.recurrent
-        reset, update = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2] + recalled[:2]))
-        candidate = np.tanh(drive[2] + reset * recalled[2])
-        after = state + update * (candidate - state)
-        return _Step(state, reset, update, recalled[2], candidate, after)
+    def _readings(self) -> np.ndarray:
+        """Each unit's embedding, followed by a 1 for the bias."""
+        return np.insert(self.embedding, self.hidden, 1, axis=1)
+
+    def _step(self, read: np.ndarray, state: np.ndarray) -> _Step:
+        gates, recalled = self.input @ read.T, self.recurrent @ state
+        split = 2 * self.hidden
+        sigmoids, candidate, kept = gates[:split], gates[split:], recalled[split:]
+        sigmoids += recalled[:split]
+        # The logistic function of twice the sum.
+        np.tanh(sigmoids, out=sigmoids)
+        sigmoids += 1
+        sigmoids *= 0.5
+        kept = kept * sigmoids[: self.hidden]
+        candidate += kept
+        after = np.tanh(candidate, out=candidate) - state
+        after *= sigmoids[self.hidden :]
+        after += state
+        return _Step(read, state, gates, kept, after)
+
+    def _step_back(self, step: _Step, at_after: np.ndarray, slopes: "Network") -> np.ndarray:
+        """The gradient of the state before a step. ``step.gates`` becomes that of the gates."""
+        reset, update, candidate = step.gates.reshape(3, *at_after.shape)
+        taken = at_after * update
+        np.subtract(candidate, step.after, out=update)
+        update *= taken
+        np.subtract(1, np.square(candidate, out=candidate), out=candidate)
+        candidate *= taken
+        at_recalled = candidate * reset
+        np.subtract(candidate, at_recalled, out=reset)
+        reset *= step.recalled
+        step.gates[: 2 * self.hidden] *= 2
+        at_recurrent = np.concatenate([reset, update, at_recalled])
+        slopes.input += step.gates @ step.read
+        slopes.recurrent += at_recurrent @ step.before.T
+        at_before = self.recurrent.T @ at_recurrent
+        at_before += at_after
+        at_before -= taken
+        return at_before
 
     def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each document's probability. Documents end with END.
@@ -95,18 +124,17 @@ class Network:
         """
         order = np.argsort(-np.diff(offsets), kind="stable")
         starts, lengths = offsets[order], np.diff(offsets)[order]
-        drives, state = self._drives(), np.zeros((len(order), self.hidden), self.flat.dtype)
+        readings, state = self._readings(), np.zeros((self.hidden, len(order)), self.flat.dtype)
         totals, done = np.zeros(len(order)), 0
         while lanes := np.count_nonzero(lengths > done):
             steps = np.arange(done, min(lengths[0], done + 1 + _SCORED_AT_ONCE // lanes))[:, None]
             inside = steps < lengths[:lanes]
             places = np.where(inside, starts[:lanes] + steps, 0)
-            state, states = state[:lanes], []
-            for drive in drives.take(units[places - 1], axis=1).swapaxes(0, 1):
-                states.append(state := self._step(drive, state).after)
-            output = _Output(self, np.array(states)[inside], units[places[inside]])
-            lane = np.nonzero(inside)[1][output.order]
-            totals[order[:lanes]] += np.bincount(lane, output.log_likelihoods(), lanes)
+            state, states = state[:, :lanes], []
+            for read in readings.take(units[places - 1], axis=0):
+                states.append(state := self._step(read, state).after)
+            likelihoods = _Output(self, states, units[places]).log_likelihoods()
+            totals[order[:lanes]] += likelihoods.sum(axis=0, where=inside, dtype=float)
             done += len(steps)
         return totals
 
@@ -114,36 +142,25 @@ class Network:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss in one window of steps by lanes, and the state after it."""
-        steps = []
-        for read, drive in zip(inputs, self._drives().take(inputs, axis=1).swapaxes(0, 1)):
+        steps, restarts = [], [np.flatnonzero(units == END) for units in inputs]
+        for read, restarting in zip(self._readings().take(inputs, axis=0), restarts):
             state = state.copy()
-            state[read == END] = 0
-            steps.append(self._step(drive, state))
+            state[:, restarting] = 0
+            steps.append(self._step(read, state))
             state = steps[-1].after
         slopes = Network(self.hidden, np.zeros_like(self.flat))
-        output = _Output(self, np.concatenate([step.after for step in steps]), targets.ravel())
-        from_output = output.backward(slopes).reshape(*inputs.shape, self.hidden)
-
-        at_drives = np.empty((3, *from_output.shape), self.flat.dtype)
-        backwards, carried = self.recurrent.mT.copy(), 0
-        for at, step in reversed(list(enumerate(steps))):
-            at_state = carried + from_output[at]
-            taken = at_state * step.update
-            at_gates = np.empty((3, *state.shape), self.flat.dtype)
-            at_drives[2, at] = taken * (1 - step.candidate**2)
-            at_gates[2] = at_drives[2, at] * step.reset
-            at_gates[1] = taken * (step.candidate - step.after)
-            at_gates[0] = at_gates[2] * step.recalled * (1 - step.reset)
-            at_drives[:2, at] = at_gates[:2]
-            slopes.recurrent += step.before.T @ at_gates
-            carried = at_state - taken + (at_gates @ backwards).sum(axis=0)
-            carried[inputs[at] == END] = 0
-
-        at_drives, read = at_drives.reshape(3, -1, self.hidden), inputs.ravel().astype(np.intp)
-        slopes.bias[:] = np.ones((1, len(read)), self.flat.dtype) @ at_drives
-        slopes.input[:] = self.embedding.take(read, axis=0).T @ at_drives
-        for column, values in enumerate((self.input @ at_drives.mT).sum(axis=0)):
-            slopes.embedding[:, column] = np.bincount(read, values, UNITS)
+        from_output = _Output(self, [step.after for step in steps], targets).backward(slopes)
+
+        at_state = np.zeros_like(state)
+        at_readings = np.empty((self.hidden, *inputs.shape), state.dtype)
+        for at in reversed(range(len(steps))):
+            at_state += from_output[at].T
+            at_state = self._step_back(steps[at], at_state, slopes)
+            at_state[:, restarts[at]] = 0
+            np.matmul(self.input[:, :-1].T, steps[at].gates, out=at_readings[:, at])
+        read = inputs.ravel().astype(np.intp)
+        for column, values in enumerate(at_readings):
+            slopes.embedding[:, column] = np.bincount(read, values.ravel(), UNITS)
         return slopes.flat / len(read), state
 
     def trained_on(self, units: np.ndarray, rates: list[float]) -> "Network":
@@ -157,7 +174,7 @@ class Network:
         inputs, targets = (np.resize(np.roll(units, lag), (lanes, length)).T for lag in (1, 0))
         network = Network(self.hidden, self.flat.copy())
         mean, square = np.zeros((2, len(self.flat)), self.flat.dtype)
-        state = np.zeros((lanes, self.hidden), self.flat.dtype)
+        state = np.zeros((self.hidden, lanes), self.flat.dtype)
         for update, start in enumerate(range(0, length, WINDOW), 1):
             window = slice(start, start + WINDOW)
             slopes, state = network.gradient(inputs[window], targets[window], state)
@@ -172,46 +189,60 @@ class Network:
 
 
 class _Output:
-    """Both softmaxes for some states and the units that followed, in ``order`` of their classes."""
+    """Both softmaxes for the states of some steps and the units that followed them.
+
+    The tokens are sorted by class, so that each class takes one matrix product.
+    """
 
-    def __init__(self, network: Network, states: np.ndarray, targets: np.ndarray) -> None:
+    def __init__(self, network: Network, states: list[np.ndarray], targets: np.ndarray) -> None:
         self._network = network
-        self.order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[self.order].astype(np.intp), CLASS_SIZE)
-        self._states = np.ones((len(targets), network.hidden + 1), states.dtype)
-        self._states[:, :-1] = states.take(self.order, axis=0)
+        order, columns = np.argsort(targets, axis=None, kind="stable"), np.arange(targets.size)
+        self._places = np.empty(targets.shape, np.intp)
+        self._places.ravel()[order] = columns
+        rows = np.empty((*targets.shape, network.hidden + 1), network.flat.dtype)
+        rows[..., -1] = 1
+        for row, state in zip(rows, states):
+            row[:, :-1] = state.T
+        self._states = rows.reshape(targets.size, -1).take(order, axis=0)
+
+        units = targets.take(order)
+        classes = units // CLASS_SIZE
         bounds = pairwise(np.searchsorted(classes, np.arange(CLASSES + 1)).tolist())
         self._runs = [(at, slice(*ends)) for at, ends in enumerate(bounds) if ends[0] < ends[1]]
-
-        self._of_class = _softmax(network.to_class @ self._states.T)
-        logits = np.empty((CLASS_SIZE, len(targets)), states.dtype)
+        self._of_class = _Softmax(network.to_class @ self._states.T, classes)
+        logits = np.empty((CLASS_SIZE, targets.size), rows.dtype)
         for at, run in self._runs:
             np.matmul(network.to_unit[at], self._states[run].T, out=logits[:, run])
-        self._of_unit = _softmax(logits)
-        columns = np.arange(len(targets))
-        self._true_class, self._true_unit = (classes, columns), (members, columns)
+        self._of_unit = _Softmax(logits, units - classes * CLASS_SIZE)
 
     def log_likelihoods(self) -> np.ndarray:
-        chances = self._of_class[self._true_class], self._of_unit[self._true_unit]
-        return np.log(np.maximum(chances, np.finfo(np.float32).tiny)).sum(axis=0)
+        """The log-probability of each target."""
+        return (self._of_class.log_chances + self._of_unit.log_chances)[self._places]
 
     def backward(self, slopes: Network) -> np.ndarray:
-        """Fill in the gradient of the output weights, and return that of the states as given."""
-        self._of_class[self._true_class] -= 1
-        self._of_unit[self._true_unit] -= 1
-        slopes.to_class[:] = self._of_class @ self._states
-        at_states = self._of_class.T @ self._network.to_class
+        """Fill in the gradient of the output weights, and return that of each target's state."""
+        at_class, at_unit = self._of_class.backward(), self._of_unit.backward()
+        slopes.to_class[:] = at_class @ self._states
+        at_states = at_class.T @ self._network.to_class[:, :-1]
         for at, run in self._runs:
-            slopes.to_unit[at] = self._of_unit[:, run] @ self._states[run]
-            at_states[run] += self._of_unit[:, run].T @ self._network.to_unit[at]
-        places = np.empty_like(self.order)
-        places[self.order] = np.arange(len(places))
-        return at_states.take(places, axis=0)[:, :-1].copy()
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+            slopes.to_unit[at] = at_unit[:, run] @ self._states[run]
+            at_states[run] += at_unit[:, run].T @ self._network.to_unit[at, :, :-1]
+        return at_states.take(self._places, axis=0)
+
+
+class _Softmax:
+    """The softmax of each column of ``logits``, which it overwrites, and the true row of each."""
+
+    def __init__(self, logits: np.ndarray, true_rows: np.ndarray) -> None:
+        self._true = true_rows.astype(np.intp) * len(true_rows) + np.arange(len(true_rows))
+        logits -= logits.max(axis=0)
+        true_logits = logits.take(self._true)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = self._odds.sum(axis=0)
+        self.log_chances = true_logits - np.log(self._totals)
+
+    def backward(self) -> np.ndarray:
+        """The gradient of the logits."""
+        self._odds *= 1 / self._totals
+        self._odds.ravel()[self._true] -= 1
+        return self._odds

@@ -25,9 +25,9 @@ def one_by_one(network: Network, units) -> float:
     for unit in units:
         if previous == END:
             state = np.zeros(network.hidden)
-        drive = network.embedding[previous] @ network.input + network.bias[:, 0]
-        recalled = state @ network.recurrent
-        reset, update = 1 / (1 + np.exp(-drive[:2] - recalled[:2]))
+        drive = (network.input @ np.append(network.embedding[previous], 1)).reshape(3, -1)
+        recalled = (network.recurrent @ state).reshape(3, -1)
+        reset, update = 1 / (1 + np.exp(-2 * (drive[:2] + recalled[:2])))
         state = (1 - update) * state + update * np.tanh(drive[2] + reset * recalled[2])
         kind, member = divmod(unit, CLASS_SIZE)
         for weights, true in ((network.to_class, kind), (network.to_unit[kind], member)):
@@ -49,12 +49,12 @@ def test_the_gradient_equals_finite_differences(network):
     targets = rng.integers(1, UNITS, (7, 3))
     targets[3, 1] = END
     inputs = np.vstack([[END] * 3, targets[:-1]])
-    slopes, _ = network.gradient(inputs, targets, np.zeros((3, network.hidden)))
+    slopes, _ = network.gradient(inputs, targets, np.zeros((network.hidden, 3)))
 
     def loss(flat):
         return -sum(one_by_one(Network(5, flat), lane) for lane in targets.T) / targets.size
 
-    for part in ("embedding", "input", "recurrent", "bias", "to_class", "to_unit"):
+    for part in ("embedding", "input", "recurrent", "to_class", "to_unit"):
         step = Network(5, np.zeros_like(network.flat))
         getattr(step, part)[:] = rng.normal(0, 1e-6, getattr(step, part).shape)
         change = (loss(network.flat + step.flat) - loss(network.flat - step.flat)) / 2
