@@ -45,9 +45,8 @@ def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         edges = _simplified(_relabel(_relabel(edges, merge, "a"), merge, "b"))
         merges.append(merge)
 
-    labels = materialize(
-        edges.groupBy(F.lit(True)).applyInArrow(label_small_graph, "node long, component long")
-    )
+    remaining = edges.coalesce(1).groupBy(F.lit(True))
+    labels = materialize(remaining.applyInArrow(label_small_graph, "node long, component long"))
     if not merges:
         return labels
     for merge in reversed(merges):
