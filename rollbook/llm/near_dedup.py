@@ -87,10 +87,11 @@ def near_duplicates(
     sets = materialize(_sets_of(docs, nodes, members, width))
 
     components = connected_components(_links_to_leaders(sets, percent))
-    unsettled = materialize(_in_mixed_buckets(members, components))
-    suspects = materialize(_with_foreign_shingles(unsettled, sets, percent))
-    if not (further := materialize(_links_within_tiles(suspects, percent))).isEmpty():
-        components = connected_components(components.union(further))
+    in_crowds = sets.where("in_crowd").select("node", "size", "shingles")
+    unsettled = materialize(in_crowds.join(_in_mixed_buckets(members, components), "node"))
+    suspects = materialize(_with_foreign_shingles(unsettled, percent))
+    if not suspects.isEmpty():
+        components = connected_components(components.union(_links_within_tiles(suspects, percent)))
 
     labelled = _labelled(nodes.drop("registers"), components)
     groups = labelled.groupBy("component").agg(
@@ -137,7 +138,10 @@ def _sketched(docs: DataFrame, width: int, band: int) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, band: int) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, with the bucket's ``leader`` and ``members``."""
+    """Each ``node`` of each shared ``bucket``, with the bucket's ``leader``.
+
+    ``in_crowd`` says that the bucket has more than two members, and so a pair without its leader.
+    """
     starts = range(1, 2 * (REGISTERS - band) + 2, 2 * band)
     buckets = [F.xxhash64(F.lit(at), F.substring("registers", at, 2 * band)) for at in starts]
     banded = nodes.withColumn("bucket", F.explode(F.array(*buckets)))
@@ -147,6 +151,7 @@ def _bucket_members(nodes: DataFrame, band: int) -> DataFrame:
         banded.groupBy("bucket")
         .agg((F.max(standing) % 2**_NODE_BITS).alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
+        .select("bucket", "leader", (F.col("members") > 2).alias("in_crowd"))
     )
     seats = banded.select("bucket", "node", "doc_key.doc_id")
     return skew_join(seats.hint("merge"), shared, ["bucket"])
@@ -160,14 +165,16 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, members: DataFrame, width: int)
         return [np.diff(offsets), ragged.list_array(shingles.view(np.int64), offsets)]
 
     texts = keyed_texts(docs.where(probably_among(members)))
-    led = members.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    led = members.groupBy("node").agg(
+        F.collect_set("leader").alias("leaders"), F.max("in_crowd").alias("in_crowd")
+    )
     first_row = F.row_number().over(W.partitionBy("doc_key").orderBy("doc_key")) == 1
     return (
         map_texts(texts, describe, "size long, shingles array<long>")
         .withColumn("first_row", first_row)
         .where("first_row")
         .join(nodes.join(led, "node"), "doc_key")
-        .select("node", "leaders", *_COMPARED)
+        .select("node", "leaders", "in_crowd", *_COMPARED)
     )
 
 
@@ -202,23 +209,18 @@ def _is_mixed() -> Column:
 
 
 def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes of buckets that may hold a missing link, with the ``leaders`` of those buckets.
-
-    In a bucket of two, the only pair has been compared.
-    """
-    labelled = _labelled(members.where(F.col("members") > 2), components)
+    """The nodes of buckets that may hold a missing link, and whom those are ``mixed_under``."""
+    labelled = _labelled(members.where("in_crowd"), components)
     mixed = labelled.groupBy("bucket").agg(_is_mixed().alias("mixed")).where("mixed")
     return (
         skew_join(labelled, mixed, ["bucket"], "semi")
         .groupBy("node")
-        .agg(F.min("component").alias("component"), F.collect_set("leader").alias("leaders"))
+        .agg(F.min("component").alias("component"), F.collect_set("leader").alias("mixed_under"))
     )
 
 
-def _with_foreign_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_foreign_shingles(nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that share enough ``shingles`` with other components for a link, and only those."""
-    wanted = sets.where(probably_among(nodes, "node")).select("node", "size", "shingles")
-    nodes = materialize(wanted.join(nodes, "node"))
     held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
     foreign = held.groupBy("shingle").agg(_is_mixed().alias("mixed")).where("mixed")
     return (
@@ -243,7 +245,7 @@ def _links_within_tiles(suspects: DataFrame, percent: int) -> DataFrame:
         a, b = np.nonzero(similar & (component[:, None] < component))
         return label_small_graph(pa.table({"a": node[a], "b": node[b]}))
 
-    groups = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
+    groups = suspects.withColumn("leader", F.explode("mixed_under")).drop("mixed_under")
     tiles = _tiled(_in_blocks(groups, percent)).groupBy("leader", "low", "high")
     return tiles.applyInArrow(connect, "node long, component long")
 
