@@ -17,8 +17,8 @@ def _names(text: str) -> frozenset[str]:
 
 
 # HTML elements, by how they bear on the text.
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PROSE = _HEADINGS | _names(
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = HEADINGS | _names(
     "p pre blockquote address ul ol li dl dt dd figure figcaption details summary hgroup "
     "table caption thead tbody tfoot tr td th"
 )
@@ -28,6 +28,7 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _RAW_TEXT = _names("script style title textarea noscript iframe noembed noframes")
 _UNREAD = _names("template svg canvas object audio video select button label datalist")
 _IMPLIED = _names("html head body")
+_FIELDS = _names("form input select")
 # A start tag ends these elements if they are the innermost open blocks.
 _ENDS = {
     "li": _names("p li"),
@@ -36,7 +37,7 @@ _ENDS = {
     "tr": _names("p td th tr"),
     **dict.fromkeys(["tbody", "tfoot"], _names("p td th tr thead tbody")),
 }
-_ENDED_BY_ANY_BLOCK = _HEADINGS | {"p"}
+_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
 
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_WORDS = _names(
@@ -44,7 +45,7 @@ _FURNITURE_WORDS = _names(
     "header masthead topbar banner footer contentinfo copyright "
     "sidebar aside complementary widget related recommended share sharing social "
     "notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login "
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
+    "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo "
     "comment comments reply replies respond discussion"
 )
 
@@ -96,14 +97,29 @@ class TagPath:
 class Block(NamedTuple):
     """The text between two block boundaries, and how many of its characters are not in links.
 
-    ``holder`` numbers the one element, among all on the path's container, that the block is in.
+    ``number`` is its place on the page. ``holder`` numbers the one element, among all on the
+    path's container, that the block is in.
     """
 
+    number: int
     path: TagPath
     holder: int
     text: str
     unlinked: int
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether the block is a heading of the first level."""
+        return self.path.tag == "h1"
+
+
+class Box(NamedTuple):
+    """The blocks of an element that lays out the page, and whether it has fields to fill in."""
+
+    start: int
+    stop: int
+    has_fields: bool
+
 
 class Furniture(NamedTuple):
     """The blocks of an element whose tag or names, its ``marks``, say that it is no content."""
@@ -114,15 +130,15 @@ class Furniture(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's blocks in order, and the runs of them that its markup calls furniture.
-
-    ``nameless`` has the blocks of each container element without a class or id. Sharing a path
-    says little about such elements.
-    """
+    """A page's blocks in order, the runs that its markup calls furniture, and its boxes by path."""
 
     blocks: list[Block]
     furniture: list[Furniture]
-    nameless: dict[TagPath, list[slice]]
+    boxes: dict[TagPath, list[Box]]
+
+    def within(self, box: Box) -> list[Block]:
+        """The blocks of a box, of which it has at least one."""
+        return self.blocks[box.start : box.stop]
 
 
 class _Element(NamedTuple):
@@ -133,6 +149,8 @@ class _Element(NamedTuple):
     linked: bool = False
     first_block: int = 0
     marks: frozenset[str] = frozenset()
+    fields_before: int = 0
+    in_marked_span: bool = False
 
 
 def read_page(html: str) -> Page:
@@ -177,28 +195,36 @@ class _Reader:
         self.numbers = count(1)
         self.pieces: list[str] = []
         self.linked = 0
+        self.has_unmarked_text = False
+        self.fields = 0
 
     def text(self, raw: str) -> None:
         inner = self.stack[-1]
         if not inner.unread:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self.pieces.append(text)
+            self.has_unmarked_text |= not inner.in_marked_span and bool(text.strip())
             if inner.linked:
                 self.linked += len(" ".join(text.split()))
 
     def start(self, tag: str, attributes: str) -> None:
+        self.fields += tag in _FIELDS
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             if tag in ("br", "hr") and not self.stack[-1].unread:
                 self._end_block()
             return
         name, marks, hidden = _describe(attributes)
-        if tag in _BLOCKS:
-            element = self._block(tag, name, marks, hidden)
+        # Custom elements, such as <cookie-banner>, carry their name in the tag.
+        tag_marks = _FURNITURE_WORDS.intersection(tag.split("-") if "-" in tag else ())
+        if tag in _BLOCKS or tag_marks:
+            element = self._block(tag, name, marks | tag_marks, hidden)
         else:
             outer = self.stack[-1]
             unread = outer.unread or hidden or tag in _UNREAD
             linked = outer.linked or (tag == "a" and "href" in attributes.lower())
-            element = _Element(tag, outer.path, outer.holder, unread, linked)
+            # Within prose, such names are those of styles, like a "comment" in a code listing.
+            marked = outer.in_marked_span or (bool(marks) and outer.path.tag not in _PROSE)
+            element = _Element(tag, outer.path, outer.holder, unread, linked, in_marked_span=marked)
         self.stack.append(element)
         self.open_tags[tag] += 1
 
@@ -212,8 +238,10 @@ class _Reader:
         marks = frozenset() if tag == "main" else marks | ({tag} & _FURNITURE)
         # Within an article, a header holds the headline.
         marks = marks - {"header"} if outer.path.in_main else marks
+        # HTML reserves an article within an article for comments and the like.
+        marks = marks | {"comment"} if tag == "article" and outer.path.in_article else marks
         unread, first_block = outer.unread or hidden, len(self.page.blocks)
-        return _Element(tag, path, holder, unread, outer.linked, first_block, marks)
+        return _Element(tag, path, holder, unread, outer.linked, first_block, marks, self.fields)
 
     def _path(self, parent: TagPath, tag: str, name: str = "") -> TagPath:
         if (parent, tag, name) not in self.paths:
@@ -228,25 +256,28 @@ class _Reader:
             self._end_block()
 
     def _pop(self) -> str:
-        if self.stack[-1].tag in _BLOCKS:
+        if is_block := self.stack[-1].tag == self.stack[-1].path.tag:
             self._end_block()
         element = self.stack.pop()
         self.open_tags[element.tag] -= 1
         path, run = element.path, (element.first_block, len(self.page.blocks))
         if element.marks:
             self.page.furniture.append(Furniture(*run, element.marks))
-        if element.tag == path.tag and path.container is path and not path.name:
-            self.page.nameless.setdefault(path, []).append(slice(*run))
+        if is_block and path.tag not in _PROSE and run[0] < run[1]:
+            box = Box(*run, has_fields=self.fields > element.fields_before)
+            self.page.boxes.setdefault(path, []).append(box)
         return element.tag
 
     def _end_block(self) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
+            if self.has_unmarked_text:
+                text = " ".join("".join(self.pieces).split())
                 inner, unlinked = self.stack[-1], max(0, len(text) - self.linked)
                 is_link = inner.path.tag == "li" and not unlinked
                 path = self._path(inner.path, "a") if is_link else inner.path
-                self.page.blocks.append(Block(path, inner.holder, text, unlinked))
-            self.pieces, self.linked = [], 0
+                blocks = self.page.blocks
+                blocks.append(Block(len(blocks), path, inner.holder, text, unlinked))
+            self.pieces, self.linked, self.has_unmarked_text = [], 0, False
 
     def finish(self) -> Page:
         while len(self.stack) > 1:

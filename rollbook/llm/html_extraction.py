@@ -9,12 +9,12 @@ import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from rollbook.llm.documents import map_texts
-from rollbook.llm.html_blocks import Block, Page, TagPath, read_page
+from rollbook.llm.html_blocks import Block, TagPath, read_page
+from rollbook.llm.html_furniture import header_headline, without_furniture, without_inserts
 
 THRESHOLD = 0.02
 
@@ -28,8 +28,6 @@ _NEIGHBOUR_DECAY, _DISTANCE_DECAY = 0.25, 0.1
 _MAX_STEPS = 4
 # What a score is multiplied by within <main>, again within <article>, and beside the headline.
 _MARKUP_BOOST = 8
-# Furniture that a site may also name a wrapper of the article after.
-_ALSO_WRAPPERS = {"form", "sidebar", "widget", "ad", "ads", "comments", "sponsored", "modal"}
 
 
 @dataclass(slots=True)
@@ -77,35 +75,15 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     for best, the first leads.
     """
     page = read_page(html)
-    blocks = _without_furniture(page)
+    blocks = without_furniture(page)
     totals = _path_totals(blocks)
     scores = _smoothed(blocks, _path_scores(blocks, totals))
     if not any(scores.values()):
         return ""
     scope, content = _content_paths(blocks, scores, threshold)
     paths = {path for path in content if path.tag == "h1" or not totals[path].is_mostly_links()}
-    lookalikes = _lookalike_holders(page, scope)
-    return "\n".join(
-        block.text for block in blocks if block.path in paths and block.holder not in lookalikes
-    )
-
-
-def _lookalike_holders(page: Page, scope: TagPath) -> set[int]:
-    """What lies in nameless elements with the article's path, but less text and no headline."""
-    # Sections continue one another.
-    runs = [] if scope.tag == "section" else page.nameless.get(scope, [])
-    headlined, others = 0, []
-    for element in (page.blocks[run] for run in runs):
-        if any(block.path.tag == "h1" for block in element):
-            headlined = max(headlined, sum(block.unlinked for block in element))
-        else:
-            others.append(element)
-    return {
-        block.holder
-        for element in others
-        if sum(block.unlinked for block in element if block.path.container is scope) < headlined
-        for block in element
-    }
+    article = without_inserts(page, [block for block in blocks if block.path in paths], scope)
+    return "\n".join(block.text for block in header_headline(page, article, scope) + article)
 
 
 def _content_paths(
@@ -132,25 +110,6 @@ def _content_paths(
     return scope, content | _enclosed(blocks, content, scope)
 
 
-def _without_furniture(page: Page) -> list[Block]:
-    """Leave out what the markup calls a menu, advert, comment and the like.
-
-    An element with the headline and most of the page's text may only wrap the article. On a page
-    without a headline, that is believed of a form alone.
-    """
-    blocks = page.blocks
-    chars = [0, *accumulate(block.unlinked for block in blocks)]
-    headlines = [0, *accumulate(block.path.tag == "h1" for block in blocks)]
-    changes = [0] * len(chars)
-    for start, stop, marks in page.furniture:
-        has_article = headlines[stop] > headlines[start] if headlines[-1] else marks == {"form"}
-        has_most_text = 2 * (chars[stop] - chars[start]) > chars[-1]
-        if not (marks <= _ALSO_WRAPPERS and has_article and has_most_text):
-            changes[start] += 1
-            changes[stop] -= 1
-    return [block for block, depth in zip(blocks, accumulate(changes)) if not depth]
-
-
 def _path_totals(blocks: list[Block]) -> dict[TagPath, _PathTotals]:
     totals: dict[TagPath, _PathTotals] = defaultdict(_PathTotals)
     for block in blocks:
@@ -168,12 +127,19 @@ def _path_scores(blocks: list[Block], totals: dict[TagPath, _PathTotals]) -> dic
     headlined = {
         following.path.container
         for block, following in zip(blocks, blocks[1:])
-        if block.path.tag == "h1"
+        if block.is_headline
     }
+    with_headline = headlined | {block.path.container for block in blocks if block.is_headline}
+
+    def hints(path: TagPath) -> int:
+        # Many articles without the page's headline are its teasers or comments.
+        is_listed = path.in_article and totals[path].holders > 1
+        if is_listed and with_headline and path.container not in with_headline:
+            return 0
+        return path.in_main + path.in_article + (path.container in headlined)
+
     return {
-        path: total.fused_ratios()
-        * _MARKUP_BOOST ** (path.in_main + path.in_article + (path.container in headlined))
-        for path, total in totals.items()
+        path: total.fused_ratios() * _MARKUP_BOOST ** hints(path) for path, total in totals.items()
     }
 
 

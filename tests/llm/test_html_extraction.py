@@ -14,8 +14,38 @@ ARTICLE = f"<h1>Bridge saved</h1><p>{FIRST}</p><p>{SECOND}</p><p>Good.</p><p>{TH
 EXPECTED = ["Bridge saved", FIRST, SECOND, "Good.", THIRD]
 MENU = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "Sport"))
 COMMENT = "<p>I crossed it daily, for ten years, and never, not once, did I feel safe on it.</p>"
+TEASER = f"<article><h3><a href=/ferry>The ferry</a></h3>{COMMENT}</article>"
+
+
+def thread(tag: str, length: int) -> str:
+    comments = (f"<{tag} class=g><div class=h>Jo {n}</div>{COMMENT}</{tag}>" for n in range(length))
+    return f"<div class=q><h2>Your thoughts</h2>{''.join(comments)}</div>"
+
+
+def interrupted_by(insert: str) -> str:
+    return f"<article>{ARTICLE}</article>".replace("<p>Good.", f"{insert}<p>Good.")
+
 
 PAGES = {
+    "comments as articles in the article": f"<article>{ARTICLE}{thread('article', 1)}</article>",
+    "unnamed comments in the article": f"<article>{ARTICLE}{thread('div', 5)}</article>",
+    "unnamed comments in the same division": f"<div class=x>{ARTICLE}{thread('div', 5)}</div>",
+    "only the comments are articles": f"<div class=x>{ARTICLE}</div>{thread('article', 8)}",
+    "only the teasers are articles": f"<div class=x>{ARTICLE}</div><div>{TEASER * 4}</div>",
+    "an advert in a span": interrupted_by("<span class=ad><b>Buy shoes,</b> now!</span>"),
+    "an advert in a custom element": interrupted_by("<site-ad><p>Buy shoes, now!</p></site-ad>"),
+    "an unnamed advert": interrupted_by("<div><p>Buy shoes, now!</p><a href=/shop>Shop</a></div>"),
+    "an unnamed sign-up box": interrupted_by("<div><p>Get our letter.</p><input name=to></div>"),
+    "a header within a division": "<div class=x><header>"
+    + ARTICLE.replace("</h1>", "</h1></header>"),
+    "a wrapper named after the menu": f"<div class='page nav-closed'><main>{ARTICLE}</main></div>",
+    "a wrapper named after the sidebar": f"""<div class=sidebar-left><article>{ARTICLE}</article>
+        </div><div class=comments>{COMMENT * 30}</div>""",
+    "an article named after its topic": f"<article class=social-issues>{ARTICLE}</article>",
+    "an article wrapped in another": f"<article><article>{ARTICLE}</article></article>",
+    "an unclosed menu": f"<nav><ul>{MENU}</ul><main><article>{ARTICLE}</article></main>",
+    "a teaser with a headline of its own": f"""<aside><article><h1>Ferry</h1>{COMMENT * 9}</article>
+        </aside><article>{ARTICLE}</article>""",
     "semantic tags": f"""<header><h1>The Daily</h1></header><nav>{MENU}</nav>
         <main><article>{ARTICLE}<footer>Filed under roads.</footer></article></main>
         <aside>{COMMENT}</aside><form><p>Sign up, today!</p></form><footer>{FIRST}</footer>""",
@@ -66,6 +96,24 @@ def test_short_parts_of_the_article_stay_with_its_paragraphs():
     assert main_text(page).split("\n") == [FIRST, *middle, SECOND]
 
 
+@pytest.mark.parametrize(
+    ("insert", "lines"),
+    [
+        ("<div><div>Step</div><p>Paint it.</p></div>" * 2, ["Step", "Paint it."] * 2),
+        ("<pre><span class=comment># in metres</span></pre>", ["# in metres"]),
+        ("<div>See <span class=related>the plan</span>.</div>", ["See the plan."]),
+        ("<div><button>Copy</button><pre>span = 40</pre></div>", ["span = 40"]),
+    ],
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(insert, lines):
+    assert main_text(interrupted_by(insert)).split("\n") == [*EXPECTED[:3], *lines, *EXPECTED[3:]]
+
+
+def test_sections_at_the_end_are_no_comments():
+    page = f"<article>{ARTICLE}{f'<div><h2>Costs</h2><p>{FIRST}</p></div>' * 2}</article>"
+    assert main_text(page).split("\n") == EXPECTED + ["Costs", FIRST] * 2
+
+
 def test_a_site_name_as_first_heading_does_not_displace_the_article():
     page = f"<div><h1>The Daily</h1><p>All the news</p></div><div><p>{FIRST}<p>{SECOND}</div>"
     assert main_text(page).endswith(f"{FIRST}\n{SECOND}")
