@@ -9,7 +9,7 @@ from rollbook.functions.dates import last_year_ended
 from rollbook.functions.numbers import quotient, wide
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.expansion import explode_range
-from rollbook.operators.joins import skew_join, snapshot
+from rollbook.operators.joins import shared, skew_join, snapshot
 from rollbook.operators.periods import clip, count_covering
 from rollbook.operators.ranking import group_leaders
 from rollbook.operators.windows import number_rows
@@ -22,7 +22,6 @@ from rollbook.plans.workforce.totals import (
     yearly_pay_by_dept,
 )
 from rollbook.sources.inputs import read_table, read_tables
-from rollbook.sources.workspace import materialize
 
 # A department is large above this many assignments, or above one part in so many of them all.
 LARGE_DEPARTMENT = 15_000
@@ -67,10 +66,9 @@ def intake_by_dept_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _intake_leaders_and_their_pay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Each year's leaders by intake, and the ``yearly_pay_by_dept`` of those departments alone."""
-    winners = materialize(group_leaders(intake_by_dept_year(spark, data_dir), "year", "quantity"))
+    winners = shared(group_leaders(intake_by_dept_year(spark, data_dir), "year", "quantity"))
     salaries, dept_emp = read_tables(spark, data_dir, "salaries", "dept_emp")
-    posts = skew_join(dept_emp, winners, ["dept_no"], "left_semi")
-    return [winners, yearly_pay_by_dept(salaries, posts)]
+    return [winners, yearly_pay_by_dept(salaries, dept_emp, only=winners)]
 
 
 def top_intake_dept_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

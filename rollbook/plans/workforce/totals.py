@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import rounded_ratio, wide
 from rollbook.operators.crowding import by_crowding
 from rollbook.operators.duplicates import COPIES, count_copies
-from rollbook.operators.joins import snapshot
+from rollbook.operators.joins import skew_join, snapshot
 
 
 def salary_totals() -> list[Column]:
@@ -25,7 +25,9 @@ def mean_salary() -> Column:
     return rounded_ratio("total", "count").alias("avg_salary")
 
 
-def _pay_by_dept(posts: DataFrame, pay: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def _pay_by_dept(
+    posts: DataFrame, pay: DataFrame, *keys: str, how: str = "inner", only: DataFrame | None = None
+) -> DataFrame:
     """Per department and ``keys`` of the pay, the ``total`` and ``count`` over all pairs."""
     records = pay.select(
         "emp_no",
@@ -36,7 +38,8 @@ def _pay_by_dept(posts: DataFrame, pay: DataFrame, *keys: str, how: str = "inner
     sums = [F.sum(name).alias(name) for name in ("total", "count")]
 
     def paired(posts: DataFrame, pay: DataFrame) -> DataFrame:
-        return posts.join(pay, "emp_no", how)
+        wanted = posts if only is None else skew_join(posts, only, ["dept_no"], "left_semi")
+        return wanted.join(pay, "emp_no", how)
 
     def condensed(posts: DataFrame, pay: DataFrame) -> DataFrame:
         totals = pay.groupBy("emp_no", *keys).agg(*sums)
@@ -56,14 +59,19 @@ def current_pay_by_dept(salaries: DataFrame, dept_emp: DataFrame, as_of: date) -
 
 
 def yearly_pay_by_dept(
-    salaries: DataFrame, dept_emp: DataFrame, with_unpaid: bool = False
+    salaries: DataFrame,
+    dept_emp: DataFrame,
+    with_unpaid: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Per department and pay start year, the ``total`` and ``count`` over pairs of any date.
 
-    ``with_unpaid`` gives the departments of members who were never paid a null year.
+    ``with_unpaid`` gives the departments of members who were never paid a null year. ``only``
+    holds the ``dept_no`` of the departments that are wanted, if not all are.
     """
     pay = salaries.withColumn("salary_year", F.year("from_date"))
-    return _pay_by_dept(dept_emp, pay, "salary_year", how="left" if with_unpaid else "inner")
+    how = "left" if with_unpaid else "inner"
+    return _pay_by_dept(dept_emp, pay, "salary_year", how=how, only=only)
 
 
 def yearly_means(yearly_pay: DataFrame) -> DataFrame:
