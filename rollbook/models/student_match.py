@@ -11,6 +11,9 @@ no say in what is compared. There is a block for every combination of fields in
 duplicates can agree. Within a block, each profile is compared with one hub per set of missing
 fields. It agrees with such a hub at least as well as with any profile that shares no finer block
 with it, so its best partner and its cluster are found without forming all pairs.
+
+A record that is alone in all its blocks is in no pair. Such records count towards the rates between
+strangers, and are set aside before the others are copied into their blocks.
 """
 
 from collections import Counter
@@ -25,12 +28,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import clean_name, is_within_one_edit
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import skew_join
+from rollbook.operators.lookalikes import sharing_a_block, spelled_alike
 from rollbook.operators.similarity import within_one_edit
 from rollbook.plans.school.design import STAND_IN_BIRTH_DATE, personal_address
 from rollbook.sources.inputs import read_table
 from rollbook.sources.origins import claim_output
-from rollbook.sources.tables import concurrently, publish_all
-from rollbook.sources.workspace import materialize
+from rollbook.sources.tables import publish_all
+from rollbook.sources.workspace import materialize, sparing_disk
 
 # How far two records can agree in each field. A missing value counts neither for nor against.
 LEVELS = {
@@ -58,6 +62,8 @@ SPELLING_BLOCKS = (
     ("mailbox", "birth_date"),
 )
 FIELDS = ("name", "address", "mailbox", "birth_date")
+# Columns of a record that are cheaper to work out again than to store or shuffle.
+DERIVED = ("mailbox", "profile")
 
 # Numbers are put in one cluster from this probability on, unless the caller gives another.
 LIKELY = 0.5
@@ -137,32 +143,46 @@ def student_match_model(
     """
     job, names = "student_match_model", ["matches", "agreement_rates"]
     folder = claim_output(spark, data_dir, output_dir, job, ["students"], names, likely=likely)
-    records = materialize(_records(read_table(spark, data_dir, "students")))
-    record_count = records.count()
-    candidates, random_counts, rare_rates = concurrently(
-        spark,
-        lambda: materialize(_compare(_candidate_pairs(records))),
-        lambda: _pattern_counts(_compare(_random_pairs(records, record_count))),
-        lambda: _rare_rates(records),
-    )
-    counts = _pattern_counts(candidates)
-    model = MatchModel.fit(counts, _level_rates(random_counts) | rare_rates, record_count)
-
-    probability = F.lit(None).cast("double")
-    for pattern in counts:
-        is_pattern = F.array(*LEVELS) == F.lit(list(pattern))
-        probability = F.when(is_pattern, model.probability(pattern)).otherwise(probability)
-    scored = _from_both_ends(candidates.withColumn("match_probability", probability))
-    clusters = _clusters(records, scored.where(F.col("match_probability") >= likely))
-    matches = (
-        _best_partners(records, scored)
-        .join(clusters, "student_no", "left")
-        .withColumn("cluster_no", F.coalesce("cluster_no", "student_no"))
-    )
+    students = read_table(spark, data_dir, "students")
+    # The steps run one after another, so the disk holds the shuffles of only one at a time.
+    with sparing_disk(spark):
+        records = _records(students)
+        record_count = records.count()
+        random_counts = _pattern_counts(_compare(_random_pairs(records, record_count)))
+        sharing_inbox = _stored(sharing_a_block(records.drop(*DERIVED), _inbox()))
+        strangers = _level_rates(random_counts) | _rare_rates(records, sharing_inbox)
+        comparable = _comparable(records, sharing_inbox)
+        compared = _compare(_candidate_pairs(comparable))
+        candidates = materialize(
+            compared.withColumns({end: F.col(end).dropFields(*FIELDS) for end in ("one", "other")})
+        )
+        counts = _pattern_counts(candidates)
+        model = MatchModel.fit(counts, strangers, record_count)
+
+        probability = F.lit(None).cast("double")
+        for pattern in counts:
+            is_pattern = F.array(*LEVELS) == F.lit(list(pattern))
+            probability = F.when(is_pattern, model.probability(pattern)).otherwise(probability)
+        scored = _from_both_ends(candidates.withColumn("match_probability", probability))
+        clusters = _clusters(comparable, scored.where(F.col("match_probability") >= likely))
+        found = materialize(_best_partners(comparable, scored).join(clusters, "student_no", "left"))
+    matches = _for_every_number(students, found)
     rates = spark.createDataFrame(model.rates()).coalesce(1)
     return publish_all(folder, dict(zip(names, (matches, rates), strict=True)))["matches"]
 
 
+def _for_every_number(students: DataFrame, found: DataFrame) -> DataFrame:
+    """One row per student number. A number without a likely match is a cluster of its own."""
+    found = found.withColumnRenamed("student_no", "found_no")
+    return (
+        students.select("student_no")
+        .distinct()
+        .join(found, F.col("student_no").eqNullSafe(F.col("found_no")), "left")
+        .drop("found_no")
+        .withColumn("cluster_no", F.coalesce("cluster_no", "student_no"))
+    )
+
+
 def _from_both_ends(pairs: DataFrame) -> DataFrame:
     swapped = pairs.withColumns({"one": F.col("other"), "other": F.col("one")})
     return pairs.union(swapped.where(F.col("one.profile") != F.col("other.profile")))
@@ -193,17 +213,47 @@ def _clusters(records: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _records(students: DataFrame) -> DataFrame:
     """The distinct cleaned descriptions of each student number; equal ones share a ``profile``."""
-    address = personal_address()
-    # The given and family name at the start of an address, without a tag or the domain.
-    mailbox = F.regexp_extract(address, r"^[^.@+]*(\.[^.@+]*)?", 0)
     described = students.select(
         "student_no",
         F.nullif(clean_name("student_name"), F.lit("")).alias("name"),
-        address,
-        F.nullif(mailbox, F.lit("")).alias("mailbox"),
+        personal_address(),
         F.nullif(F.col("birth_date"), F.lit(STAND_IN_BIRTH_DATE)).alias("birth_date"),
     )
-    return described.distinct().withColumn("profile", _hash_of(*FIELDS))
+    # The given and family name at the start of an address, without a tag or the domain.
+    mailbox = F.regexp_extract("address", r"^[^.@+]*(\.[^.@+]*)?", 0)
+    return _stored(described.distinct().withColumn("mailbox_length", F.char_length(mailbox)))
+
+
+def _stored(records: DataFrame) -> DataFrame:
+    """Materialize records, and add the DERIVED columns as they are read."""
+    with_mailbox = materialize(records).withColumn("mailbox", _mailbox())
+    return with_mailbox.withColumn("profile", _hash_of(*FIELDS))
+
+
+def _mailbox() -> Column:
+    return F.when(F.col("mailbox_length") > 0, F.left("address", "mailbox_length"))
+
+
+def _inbox() -> Column:
+    """What two records share exactly if their addresses or their mailboxes are equal."""
+    return F.coalesce(_mailbox(), "address")
+
+
+def _comparable(records: DataFrame, sharing_inbox: DataFrame) -> DataFrame:
+    """The records that may be in a pair, and whether that may be ``by_mail``.
+
+    Under each of BLOCKS and SPELLING_BLOCKS, two records share an address, or a mailbox and another
+    field, or a birth date and, but for one edit, a name. So a profile's records stay together.
+    """
+    others = ["address", "name", "birth_date"]
+    by_mail = materialize(sharing_a_block(sharing_inbox.drop(*DERIVED), _inbox(), any_of=others))
+    by_birth = materialize(spelled_alike(records.drop(*DERIVED), F.col("birth_date"), "name"))
+    return _stored(
+        by_mail.withColumn("by_mail", F.lit(True))
+        .union(by_birth.withColumn("by_mail", F.lit(False)))
+        .groupBy(*by_mail.columns)
+        .agg(F.max("by_mail").alias("by_mail"))
+    )
 
 
 def _hash_of(*fields: str) -> Column:
@@ -212,11 +262,12 @@ def _hash_of(*fields: str) -> Column:
 
 
 def _in_blocks(profiles: DataFrame, blocks: Sequence[Sequence[str]]) -> DataFrame:
-    """Each profile under every ``block`` whose fields it has, with the ``gaps`` in its fields."""
+    """Each profile under every ``block`` that it may share, with the ``gaps`` in its fields."""
 
     def block_of(fields: Sequence[str]) -> Column:
         complete = F.concat(*[F.col(field).cast("string") for field in fields]).isNotNull()
-        return F.when(complete, _hash_of(*fields))
+        needs_mail = "address" in fields or "mailbox" in fields
+        return F.when(F.col("by_mail") & complete if needs_mail else complete, _hash_of(*fields))
 
     gaps = F.hash(*[F.col(field).isNull() for field in FIELDS]).alias("gaps")
     block = F.explode(F.array(*map(block_of, blocks))).alias("block")
@@ -226,7 +277,7 @@ def _in_blocks(profiles: DataFrame, blocks: Sequence[Sequence[str]]) -> DataFram
 def _candidate_pairs(records: DataFrame) -> DataFrame:
     """The profiles to compare. One that several numbers share is also paired with itself."""
     profiles = materialize(
-        records.groupBy("profile", *FIELDS).agg(
+        records.groupBy("profile", *FIELDS, "by_mail").agg(
             F.min("student_no").alias("lowest"),
             F.max("student_no").alias("highest"),
             F.count("*").alias("numbers"),
@@ -240,16 +291,19 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         .where(F.col("profiles") > 1)
     )
     equal = skew_join(members, hubs.select("block", "hub"), ["block"]).select("profile", "hub")
-    spellings = _in_blocks(profiles, SPELLING_BLOCKS).groupBy("block", "name", "gaps")
-    spellings = spellings.agg(F.min("profile").alias("profile"))
-    varied = spellings.groupBy("block").count().where(F.col("count") > 1)
-    misspelled = within_one_edit(
-        skew_join(spellings, varied, ["block"], "left_semi"), "profile", "block", "name"
+    named = _in_blocks(profiles, SPELLING_BLOCKS)
+    spelling = F.xxhash64("name", "gaps")
+    blocks = named.groupBy("block").agg((F.min(spelling) < F.max(spelling)).alias("varied"))
+    spellings = (
+        skew_join(named, blocks.where("varied"), ["block"], "left_semi")
+        .groupBy("block", "name", "gaps")
+        .agg(F.min("profile").alias("profile"))
     )
+    misspelled = within_one_edit(spellings, "profile", "block", "name")
     reused = _in_blocks(profiles.where(F.col("numbers") > 1), BLOCKS)
     pairs = (
-        misspelled.select("a", "b")
-        .union(equal.where(F.col("profile") != F.col("hub")))
+        materialize(misspelled.select("a", "b"))
+        .union(materialize(equal.where(F.col("profile") != F.col("hub")).distinct()))
         .union(reused.select("profile", "profile"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -263,33 +317,36 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Throw the profiles into lots of about two, and pair the first and last of each lot."""
-    whole = F.struct(*FIELDS)
+    """Throw the profiles into lots of about two, and pair the first and last of each lot.
+
+    Of emails these pairs need only tell whether they differ, so a hash of the inbox stands in.
+    """
+    inbox = F.when(F.col("address").isNotNull(), F.xxhash64(_inbox()))
+    whole = F.struct("profile", "name", inbox.alias("address"), "birth_date")
+    ends = [F.col(end).withField("mailbox", F.col(f"{end}.address")) for end in ("one", "other")]
     return (
         records.groupBy(F.pmod("profile", F.lit(record_count // 2 + 1)))
-        .agg(
-            F.min_by(whole, "profile").alias("one"),
-            F.max_by(whole, "profile").alias("other"),
-            (F.min("profile") < F.max("profile")).cast("int").alias("weight"),
-        )
-        .where(F.col("weight") > 0)
+        .agg(F.min(whole).alias("one"), F.max(whole).alias("other"))
+        .where(F.col("one.profile") < F.col("other.profile"))
+        .select(*ends, F.lit(1))
+        .toDF("one", "other", "weight")
     )
 
 
-def _rare_rates(records: DataFrame) -> Rates:
+def _rare_rates(records: DataFrame, sharing_inbox: DataFrame) -> Rates:
     """For each of RARE_LEVELS, the share of all pairs that agree, without forming a pair."""
     n = F.col("count").cast("double")
-    totals = (
-        records.unpivot([], list(RARE_LEVELS), "column", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column", F.xxhash64("value"))
-        .count()
-        .groupBy("column")
-        .agg(F.sum(n * (n - 1) / 2), F.sum(n) * (F.sum(n) - 1) / 2)
-    )
+
+    def agreeing(column: str) -> float:
+        rows = records if column == "name" else sharing_inbox
+        counts = rows.where(F.col(column).isNotNull()).groupBy(F.xxhash64(column)).count()
+        return counts.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+
+    filled = records.agg(*map(F.count, RARE_LEVELS)).first()
     return {
-        RARE_LEVELS[column]: (agreeing + SMOOTHING) / (pairs + 2 * SMOOTHING)
-        for column, agreeing, pairs in totals.collect()
+        level: (agreeing(column) + SMOOTHING) / (values * (values - 1) / 2 + 2 * SMOOTHING)
+        for (column, level), values in zip(RARE_LEVELS.items(), filled, strict=True)
+        if values
     }
 
 

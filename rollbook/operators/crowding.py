@@ -22,13 +22,14 @@ Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 Route = Callable[..., DataFrame]
 
 
-def find_crowds(rows: DataFrame, key: str) -> Split | None:
+def find_crowds(rows: DataFrame, key: str, crowd_rows: int | None = None) -> Split | None:
     """Look for keys on more than CROWD_ROWS rows; ``key`` is a whole number and never null.
 
     Returns a function that splits any table into its ordinary and its crowded keys, or None if no
-    key is crowded.
+    key is crowded. ``crowd_rows``, if given, takes the place of CROWD_ROWS.
     """
-    keys = rows.groupBy(key).count().where(F.col("count") > CROWD_ROWS).select(key)
+    most = CROWD_ROWS if crowd_rows is None else crowd_rows
+    keys = rows.groupBy(key).count().where(F.col("count") > most).select(key)
     listed = sorted(value for (value,) in keys.take(LISTED_KEYS + 1))
     if not listed:
         return None
@@ -43,15 +44,19 @@ def find_crowds(rows: DataFrame, key: str) -> Split | None:
 
 
 def by_crowding(
-    tables: Sequence[DataFrame], key: str, ordinary: Route, crowded: Route
+    tables: Sequence[DataFrame],
+    key: str,
+    ordinary: Route,
+    crowded: Route,
+    crowd_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``crowded`` to the keys that crowd the first table and ``ordinary`` to all others.
 
     Both receive their share of every table. ``ordinary`` can join and use windows freely, since a
-    key has at most CROWD_ROWS rows in the first table. That table is read an extra time to count
-    its keys, so it should be the smallest.
+    key has at most ``crowd_rows`` rows in the first table, by default CROWD_ROWS. That table is
+    read an extra time to count its keys, so it should be the smallest.
     """
-    split = find_crowds(tables[0], key)
+    split = find_crowds(tables[0], key, crowd_rows)
     if split is None:
         return ordinary(*tables)
     ordinary_shares, crowded_shares = zip(*map(split, tables), strict=True)

@@ -25,7 +25,7 @@ def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> Data
     smallest distance. Rows with a null block or a null or empty text match nothing.
     """
     entries = rows.select(member, block, text).toDF(*_ENTRY).where(F.col("block").isNotNull())
-    halves = _halves(materialize(entries.distinct()))
+    halves = with_halves(materialize(entries.distinct()))
     candidates = by_crowding([halves], "half", _pairs_sharing_a_half, _pairs_by_deletion)
 
     # Candidates were found through hashes, so the values themselves decide here.
@@ -41,11 +41,11 @@ def within_one_edit(rows: DataFrame, member: str, block: str, text: str) -> Data
     )
 
 
-def _halves(entries: DataFrame) -> DataFrame:
+def with_halves(entries: DataFrame) -> DataFrame:
     """Each entry once per ``half``; ``kept`` is its length, negative for the second half.
 
-    A match goes by the halves of its shorter text, so a text also offers those that a partner
-    one code point shorter would have.
+    Entries have a ``block`` and a ``text``. A match goes by the halves of its shorter text, so a
+    text also offers those that a partner one code point shorter would have.
     """
     length = F.nullif(F.char_length("text"), F.lit(0))
     sizes = F.sequence(F.shiftright(length - 1, 1), F.shiftright(length, 1))

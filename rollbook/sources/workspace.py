@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.session import is_single_machine
+from rollbook.session import apply_defaults, is_single_machine
 from rollbook.sources import files
 
+LITTLE_DISK = {
+    # Otherwise shuffle files stay until the session happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every machine can reach.
@@ -40,6 +48,20 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return output_dir
 
 
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Compress working tables harder, and let Spark drop each action's shuffle files as it ends.
+
+    This holds for the whole session meanwhile. Settings that the user has made win.
+    """
+    applied = apply_defaults(spark, LITTLE_DISK)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and pin them, with their partitioning, in the shared folder."""
     spark = rows.sparkSession

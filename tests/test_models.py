@@ -5,15 +5,20 @@ from collections import defaultdict
 from datetime import date, timedelta
 from random import Random
 from statistics import mean, median
+from string import ascii_lowercase
 
 import pytest
 
 from rollbook.functions.dates import OPEN_END
+from rollbook.models import student_match
 from rollbook.models.attrition import attrition_risk_model
 from rollbook.models.next_salary import next_salary_model
 from rollbook.models.pay_tenure import pay_tenure_regression
 from rollbook.models.student_match import student_match_model
 from rollbook.plans.workforce import REPORT_DATE
+from rollbook.sources import files
+from rollbook.sources.inputs import table_bytes
+from rollbook.sources.workspace import shared_folder
 from tests.support import input_rows, rows_of, stored, write_tables
 
 
@@ -192,6 +197,45 @@ def test_triples_share_a_cluster_despite_siblings_and_however_they_are_numbered(
     assert grouping(tmp_path / "renumbered", shuffled) == groups
 
 
+def test_students_who_resemble_nobody_fill_only_one_working_table(spark, tmp_path, output):
+    # The names and addresses are made up for the test.
+    rng = Random(3)
+    entries = {}
+    for number in range(20_000):
+        given, family = ("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(2))
+        born = date(2001, 1, 1) + timedelta(rng.randrange(100))
+        entries[number] = (f"{given} {family}", f"{given}.{family}@post.example", born)
+    entries[20_000] = entries[0]
+
+    before = files.size(spark, shared_folder(spark))
+    matches = matches_of(spark, tmp_path / "school", entries, output)
+    written = files.size(spark, shared_folder(spark)) - before
+    assert {n: row.cluster_no for n, row in matches.items()} == {n: n % 20_000 for n in entries}
+    assert written < 1.5 * table_bytes(spark, str(tmp_path / "school"), "students")
+
+
+def test_setting_records_aside_changes_no_match(spark, tmp_path, monkeypatch):
+    # The names and addresses are made up for the test, from so few parts that many agree by chance.
+    rng = Random(4)
+    entries = {
+        number: (
+            "".join(rng.choices("abc", k=rng.randrange(7))),
+            rng.choice([None, "@{}", "m.{}@one", "m.{}@two", "m.{}+tag@one"]),
+            rng.choice([None, *(date(2001, 1, day) for day in range(1, 25))]),
+        )
+        for number in range(1_500)
+    }
+    entries = {
+        number: (name, email and email.format(rng.randrange(900)), born)
+        for number, (name, email, born) in entries.items()
+    }
+    sifted = matches_of(spark, tmp_path / "sifted", entries)
+    for name in ("sharing_a_block", "spelled_alike"):
+        monkeypatch.setattr(student_match, name, lambda rows, *_, **__: rows)
+    assert sifted == matches_of(spark, tmp_path / "whole", entries)
+    assert 0.2 < mean(row.partner_no is None for row in sifted.values()) < 0.8
+
+
 @pytest.mark.parametrize("tables", ["awkward", "crowded", "empty"])
 def test_every_number_gets_one_row_with_another_as_partner(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
