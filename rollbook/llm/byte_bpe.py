@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
-from rollbook.llm.documents import SLICE_BYTES, map_batches, text_slices, whole_text
+from rollbook.llm.documents import SLICE_BYTES, map_batches, release_memory, text_slices, whole_text
 from rollbook.llm.merge_replay import MergeTable, replay_merges
 from rollbook.llm.pretokenizer import character_classes, split_words
 from rollbook.llm.vocabularies import read_ranked_tokens
@@ -40,11 +40,14 @@ class BytePairCodec:
         return len(self._tokens)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The token ids of each of at least one text, from a single replay, in instalments."""
+        """The token ids of each of at least one text, each word encoded once, in instalments."""
         words, offsets = zip(*(split_words(part, self._classes) for part in text_slices(texts)))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        coded = pa.chunked_array(words).dictionary_encode()
         del words
+        coded = coded.combine_chunks()
+        release_memory()
         encoded, done = self._encode_words(coded.dictionary), 0
+        release_memory()
         for first_words in offsets:
             ids = encoded.take(coded.indices.slice(done, first_words[-1]))
             done += first_words[-1]

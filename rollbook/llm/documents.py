@@ -21,6 +21,7 @@ SLICE_BYTES = 2**19
 MAX_FILTER_WORDS = 2**21
 _IDS_PER_FILTER_WORD, _MAX_OVERLOAD, _FILTER_TASKS = 4, 8, 4
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -55,6 +56,35 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def release_memory() -> None:
+    """Hand back to the operating system what the allocators have kept of freed arrays."""
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        # Whichever pool is asked, Arrow releases the one that is the default at the time.
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+
+
+def map_in_arrow(
+    rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow``, with each task's working memory released when the task ends.
+
+    Spark reuses its Python workers, so later stages would otherwise run on top of that memory.
+    Meanwhile Arrow shares the system's allocator with numpy, as its own never gives all back.
+    """
+
+    def run(batches: Batches) -> Batches:
+        usual_pool = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from compute(batches)
+        finally:
+            pa.set_memory_pool(usual_pool)
+            release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_batches(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -84,7 +114,7 @@ def map_batches(
                 yield pa.record_batch([*others, *arrays], schema.names)
 
     numbered = rows.toDF(*(f"_{at}" for at in range(len(names))))
-    return numbered.mapInArrow(run, schema).toDF(*(each.name for each in fields))
+    return map_in_arrow(numbered, run, schema).toDF(*(each.name for each in fields))
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:

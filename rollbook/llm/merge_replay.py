@@ -1,8 +1,9 @@
 """Applying the merges of a BPE vocabulary to many words at once.
 
-All words lie in one linked list of tokens. An inverted index lists, for each pair of tokens that
-can merge, the positions where it stands. The merges are replayed in rank order: each is applied at
-all its positions in one step, and only the pairs beside those positions are indexed anew.
+Some megabytes of words at a time lie in one linked list of tokens. An inverted index lists, for
+each pair of tokens that can merge, the positions where it stands. The merges are replayed in rank
+order: each is applied at all its positions in one step, and only the pairs beside those positions
+are indexed anew.
 """
 
 import heapq
@@ -14,6 +15,9 @@ import pyarrow as pa
 
 from rollbook.llm import ragged
 
+# The bytes of words in one linked list. With its index, the list takes many times as much.
+_LINKED_AT_ONCE = 2 * 2**20
+
 
 class MergeTable:
     """The pair of tokens from which each token of a ranked vocabulary is formed.
@@ -69,13 +73,20 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 def replay_merges(table: MergeTable, words: pa.BinaryArray) -> pa.ListArray:
     """The token ids of each word, after merging always the leftmost pair of the lowest rank."""
-    data, offsets = ragged.flat_bytes(words)
-    replay = _Replay(table, data, offsets)
+    runs = ragged.row_slices(ragged.flat_bytes(words)[1], _LINKED_AT_ONCE)
+    merged = [_merged(table, words[rows]) for rows in runs]
+    return pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
+
+
+def _merged(table: MergeTable, words: pa.BinaryArray) -> pa.ListArray:
+    replay = _Replay(table, *ragged.flat_bytes(words))
     while replay.ranks:
         replay.apply_next()
-    left = replay.tokens != table.gap
-    lengths = np.add.reduceat(left, replay.gaps, dtype=np.int32)[:-1]
-    return ragged.list_array(replay.tokens[left], ragged.offsets_of(lengths))
+    tokens, gaps = replay.tokens, replay.gaps
+    del replay
+    left = tokens != table.gap
+    lengths = np.add.reduceat(left, gaps, dtype=np.int32)[:-1]
+    return ragged.list_array(tokens[left], ragged.offsets_of(lengths))
 
 
 class _Replay:
@@ -90,7 +101,7 @@ class _Replay:
         size = len(self.tokens)
         self.after = np.arange(1, size + 1, dtype=np.int32)
         self.before = np.arange(-1, size - 1, dtype=np.int32)
-        self.positions: dict[int, list[bytes]] = {}
+        self.positions: dict[int, bytearray] = {}
         self.ranks: list[int] = []
         for start in range(0, size - 1, self._INDEXED_AT_ONCE):
             self._index(np.arange(start, min(start + self._INDEXED_AT_ONCE, size - 1)))
@@ -109,15 +120,15 @@ class _Replay:
         bounds = [*(4 * firsts).tolist(), len(packed)]
         for rank, start, end in zip(ranks[firsts].tolist(), bounds, bounds[1:]):
             if rank not in self.positions:
-                self.positions[rank] = []
+                self.positions[rank] = bytearray()
                 heapq.heappush(self.ranks, rank)
-            self.positions[rank].append(packed[start:end])
+            self.positions[rank] += packed[start:end]
 
     def apply_next(self) -> None:
         """Apply the pending merge of the lowest rank wherever its pair still stands."""
         rank = heapq.heappop(self.ranks)
         left, right = self.table.pairs[rank].tolist()
-        at = np.frombuffer(b"".join(self.positions.pop(rank)), np.int32).astype(np.intp)
+        at = np.frombuffer(self.positions.pop(rank), np.int32).astype(np.intp)
         at = at[(self.tokens[at] == left) & (self.tokens.take(self.after[at]) == right)]
         if not len(at):
             return

@@ -25,6 +25,7 @@ from rollbook.llm.documents import (
     document_key,
     keyed_texts,
     map_batches,
+    map_in_arrow,
     map_texts,
     text_slices,
     whole_text,
@@ -161,9 +162,9 @@ def _telling_terms(docs: DataFrame, examples: DataFrame, settings: Settings) ->
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     table = [toxic, clean], [n_toxic - toxic, n_all - n_toxic - clean]
+    labelled = _of_examples(docs.select(document_key(), whole_text()), examples)
     chosen = (
-        _of_examples(docs.select(document_key(), whole_text()), examples)
-        .mapInArrow(count, "term long, all long, toxic long")
+        map_in_arrow(labelled, count, "term long, all long, toxic long")
         .groupBy("term")
         .agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
         .withColumn("association", _g_statistic(*table))
